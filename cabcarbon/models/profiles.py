@@ -82,7 +82,7 @@ def trip_profiles(trips: DataFrame, count: int = 6, seed: int = 0) -> DataFrame:
     moments = points.selectExpr(
         *(f"sum(pow({axis}, {power}) * trips) / sum(trips)" for power in (1, 2) for axis in AXES)
     ).first()
-    if None in moments:
+    if moments[0] is None:
         return literal_frame(spark, [], schema(CENTRES, trips=LONG, total_kg=DOUBLE))
     mean, mean_square = np.reshape(moments, (2, len(AXES)))
     variance = mean_square - mean**2

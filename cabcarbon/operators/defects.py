@@ -13,10 +13,12 @@ from cabcarbon.schemas import TRIP_IDENTITY
 from cabcarbon.settings import FLEETS, LIMITS, Fleet, Limits
 
 
-def row_counts(rows: DataFrame, fleets: Sequence[Fleet] = FLEETS) -> DataFrame:
-    """Each fleet's ``row_count``."""
-    counts = rows.groupBy("fleet").agg(F.count("*").alias("row_count"))
-    return fill_grid(fleet_grid(rows.sparkSession, fleets), counts)
+def row_counts(raw: DataFrame, cleaned: DataFrame, fleets: Sequence[Fleet] = FLEETS) -> DataFrame:
+    """Each fleet's ``raw_rows``, ``cleaned_rows`` and ``removed_rows``."""
+    before = raw.groupBy("fleet").agg(F.count("*").alias("raw_rows"))
+    after = cleaned.groupBy("fleet").agg(F.count("*").alias("cleaned_rows"))
+    counts = fill_grid(fleet_grid(raw.sparkSession, fleets), before.join(after, "fleet", "left"))
+    return counts.withColumn("removed_rows", F.col("raw_rows") - F.col("cleaned_rows"))
 
 
 def row_checks(limits: Limits = LIMITS) -> dict[str, Column]:

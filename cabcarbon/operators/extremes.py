@@ -17,6 +17,7 @@ GRAINS = {
     "week": "week_of_year",
     "month": "month_of_year",
 }
+ENDS = ("heaviest", "lightest")
 
 # Means that agree to so many decimals tie, so that the order of summation picks no winner.
 TIE_DECIMALS = 9

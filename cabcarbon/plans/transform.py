@@ -22,7 +22,7 @@ def transform(source: Warehouse, target: Warehouse, fleets: Sequence[Fleet] = FL
     lookup = spark.table(source.register(source.vehicle_emissions))
     enriched = target.enriched_trips.replace(enrich(cleaned, lookup, fleets))
     target.refresh(target.enriched_trips)
-    csv_files.write_export(enriched, target.exports_folder)
+    csv_files.write_export(enriched, target.exports_folder, fleets)
     csv_files.check_export(spark, target.exports_folder)
     return enriched
 

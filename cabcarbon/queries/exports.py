@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcarbon.operators import export_lines
+from cabcarbon.operators.enrichment import enrich
 from cabcarbon.plans import analyze
-from cabcarbon.queries.shared_sql import FINDINGS
+from cabcarbon.queries.shared_sql import FINDINGS, WITH_CO2
+from cabcarbon.sources import csv_files
 from cabcarbon.sources.dataset import Dataset
 from cabcarbon.sources.warehouse import Warehouse
 
@@ -91,6 +93,22 @@ FROM findings
 """
 
 
+def scan_csv_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched trips as analysis sees them after they have been exported to CSV files."""
+    data, exports = Dataset(spark, folder), Warehouse.scratch(spark).exports_folder
+    csv_files.write_export(enrich(data.cleaned_trips(), data.lookup()), exports, data.fleets)
+    lines = csv_files.read_export_lines(spark, csv_files.find_exports(spark, exports, data.fleets))
+    return export_lines.analysis_trips(lines).drop("export_file", "line_no")
+
+
+SCAN_CSV_TRIPS_SQL = f"""{WITH_CO2}
+SELECT fleet, pickup_datetime, dropoff_datetime, trip_distance, kg AS trip_co2_kgs,
+    duration_minutes::DOUBLE AS duration_minutes, avg_mph, hour_of_day, day_of_week, week_of_year,
+    month_of_year
+FROM co2 WHERE kg >= 0
+"""
+
+
 def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per exported file: the required columns that it lacks, and its broken lines."""
     return export_lines.file_audit(Dataset(spark, folder).export_lines())

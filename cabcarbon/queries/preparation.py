@@ -1,15 +1,63 @@
 """Cleaning and enriching trips, and accounting for the rows lost on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cabcarbon.operators import defects, enrichment
+from cabcarbon.operators import cleaning, defects, enrichment
 from cabcarbon.plans import clean, load, transform
-from cabcarbon.queries.shared_sql import RULES, WITH_CLEANED, WITH_CO2
+from cabcarbon.queries.shared_sql import EXPECTED_FILES, RULES, WITH_CLEANED, WITH_CO2, WITH_RAW
+from cabcarbon.settings import YEARS
 from cabcarbon.sources.csv_files import read_export
 from cabcarbon.sources.dataset import Dataset
+from cabcarbon.sources.landing import expected_files
 from cabcarbon.sources.warehouse import Warehouse
 
 
+def source_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every monthly file that the fleets should have published, with the rows delivered in it."""
+    data = Dataset(spark, folder)
+    file = ["fleet", "source_file"]
+    delivered = data.raw_trips().groupBy(*file).agg(F.count("*").alias("row_count"))
+    return expected_files(spark, data.fleets, YEARS).join(delivered, file, "left").fillna(0)
+
+
+SOURCE_MANIFEST_SQL = f"""{WITH_RAW}, {EXPECTED_FILES}
+SELECT fleet, source_file, file_year, file_month, count(raw.fleet) AS row_count
+FROM expected LEFT JOIN raw USING (fleet, source_file) GROUP BY ALL
+"""
+
+
+def union_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of both fleets under common column names, uncleaned."""
+    return Dataset(spark, folder).raw_trips()
+
+
+UNION_TRIPS_SQL = f"{WITH_RAW} SELECT * FROM raw"
+
+
+def dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fleet's distinct rows across all its files, before any cleaning rule."""
+    return cleaning.distinct_trips(Dataset(spark, folder).raw_trips())
+
+
+DEDUPE_TRIPS_SQL = f"{WITH_RAW} SELECT DISTINCT * EXCLUDE (source_file) FROM raw"
+
+
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fleet's rows before and after cleaning, and the difference."""
+    data = Dataset(spark, folder)
+    return defects.row_counts(data.raw_trips(), data.cleaned_trips())
+
+
+ROW_COUNTS_SQL = f"""{WITH_CLEANED}
+SELECT *, raw_rows - cleaned_rows AS removed_rows FROM (
+    SELECT fleet, (SELECT count(*) FROM raw WHERE raw.fleet = fleets.fleet) AS raw_rows,
+        (SELECT count(*) FROM cleaned WHERE cleaned.fleet = fleets.fleet) AS cleaned_rows
+    FROM fleets
+)
+"""
+
+
 def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The stored and verified table of distinct, plausible trips."""
     warehouse = Warehouse.scratch(spark)

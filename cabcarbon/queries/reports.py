@@ -17,6 +17,65 @@ def trip_findings(spark: SparkSession, folder: str) -> DataFrame:
 TRIP_FINDINGS_SQL = f"{WITH_CO2}, {FINDINGS} SELECT * FROM findings"
 
 
+def largest_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fleet's trip with the most CO2."""
+    return extremes.largest_trips(Dataset(spark, folder).co2_trips()).drop("trip_rank")
+
+
+LARGEST_TRIP_SQL = f"""{WITH_CO2}, {FINDINGS}
+SELECT fleet, pickup_datetime, dropoff_datetime, trip_distance, co2_kgs AS trip_co2_kgs,
+    duration_minutes
+FROM findings WHERE finding = 'largest_trip'
+"""
+
+
+def _extremes_of(data: Dataset, grain: str) -> DataFrame:
+    labels = {f"{end}_label": extremes.bucket_label(f"{end}_bucket") for end in extremes.ENDS}
+    return extremes.calendar_extremes(data.co2_trips(), grains=[grain]).withColumns(labels)
+
+
+EXTREME_PERIODS = f"""{WITH_CO2}, {FINDINGS}
+SELECT heavy.fleet, heavy.finding[10:] AS grain,
+    heavy.bucket AS heaviest_bucket, heavy.co2_kgs AS heaviest_avg_kg,
+    light.bucket AS lightest_bucket, light.co2_kgs AS lightest_avg_kg,
+    heavy.bucket_label AS heaviest_label, light.bucket_label AS lightest_label
+FROM findings AS heavy JOIN findings AS light ON heavy.fleet = light.fleet
+    AND heavy.finding LIKE 'heaviest%' AND light.finding = 'lightest_' || heavy.finding[10:]
+"""
+
+
+def extreme_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The pickup hour with the highest and with the lowest mean CO2 per trip."""
+    return _extremes_of(Dataset(spark, folder), "hour")
+
+
+EXTREME_HOURS_SQL = f"{EXTREME_PERIODS} WHERE grain = 'hour'"
+
+
+def extreme_weekdays(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekday with the highest and with the lowest mean CO2 per trip."""
+    return _extremes_of(Dataset(spark, folder), "weekday")
+
+
+EXTREME_WEEKDAYS_SQL = f"{EXTREME_PERIODS} WHERE grain = 'weekday'"
+
+
+def extreme_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ISO week with the highest and with the lowest mean CO2 per trip."""
+    return _extremes_of(Dataset(spark, folder), "week")
+
+
+EXTREME_WEEKS_SQL = f"{EXTREME_PERIODS} WHERE grain = 'week'"
+
+
+def extreme_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The month with the highest and with the lowest mean CO2 per trip."""
+    return _extremes_of(Dataset(spark, folder), "month")
+
+
+EXTREME_MONTHS_SQL = f"{EXTREME_PERIODS} WHERE grain = 'month'"
+
+
 def monthly_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     """The stored series for a chart of total CO2 by month of the year, one line per fleet."""
     comparison = series.monthly_comparison(Dataset(spark, folder).co2_trips())

@@ -94,6 +94,14 @@ findings AS (
     ) = 1
 )"""
 
+# To follow `fleets`. `expected`: the monthly files of the reporting years.
+EXPECTED_FILES = """
+expected AS (
+    SELECT fleet, 2015 + number // 12 AS file_year, 1 + number % 12 AS file_month,
+        printf('%s_tripdata_%d-%02d.parquet', fleet, file_year, file_month) AS source_file
+    FROM (SELECT fleet, unnest(range(120)) AS number FROM fleets)
+)"""
+
 # The first day of the month with which `source_file` ends.
 FILE_MONTH = r"""try_strptime(
     regexp_extract(source_file, '(\d{4}-(0[1-9]|1[0-2]))\.parquet$', 1), '%Y-%m'

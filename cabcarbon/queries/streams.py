@@ -29,7 +29,7 @@ STREAM_INGEST_TRIPS_SQL = f"{WITH_RAW} SELECT * FROM raw"
 def stream_clean_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched trips, cleaned as they arrived and without repeats from any later batch."""
     data = Dataset(spark, folder)
-    return CleanAndEnrich(Warehouse.scratch(spark), data.lookup).catch_up(_trip_stream(data))
+    return CleanAndEnrich(Warehouse.scratch(spark), data).catch_up(_trip_stream(data))
 
 
 STREAM_CLEAN_ENRICH_SQL = ENRICH_TRIPS_SQL
@@ -55,7 +55,7 @@ FROM flagged GROUP BY fleet, source_file
 def stream_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals in which late trips update the month of their pickup."""
     data = Dataset(spark, folder)
-    return MonthlyTotals(Warehouse.scratch(spark), data.lookup).catch_up(_trip_stream(data))
+    return MonthlyTotals(Warehouse.scratch(spark), data).catch_up(_trip_stream(data))
 
 
 STREAM_MONTHLY_TOTALS_SQL = f"""{WITH_CO2}
@@ -68,7 +68,7 @@ FROM co2 GROUP BY ALL
 def stream_daily_close(spark: SparkSession, folder: str, allowed_days_late: int = 7) -> DataFrame:
     """Daily totals of the trips that were delivered in time and are rightly dated."""
     data = Dataset(spark, folder)
-    job = DailyClose(Warehouse.scratch(spark), data.lookup, allowed_days_late=allowed_days_late)
+    job = DailyClose(Warehouse.scratch(spark), data, allowed_days_late=allowed_days_late)
     return job.catch_up(_trip_stream(data))
 
 
@@ -90,7 +90,7 @@ FROM timely JOIN vehicle_emissions ON vehicle_type = fleet || '_taxi' GROUP BY A
 def stream_running_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Each fleet's largest trip and its heaviest and lightest hour, refreshed batch by batch."""
     data = Dataset(spark, folder)
-    return RunningExtremes(Warehouse.scratch(spark), data.lookup).catch_up(_trip_stream(data))
+    return RunningExtremes(Warehouse.scratch(spark), data).catch_up(_trip_stream(data))
 
 
 STREAM_RUNNING_EXTREMES_SQL = f"""{WITH_CO2},
@@ -112,8 +112,7 @@ FROM largest JOIN means USING (fleet) GROUP BY ALL
 def stream_sliding_district_co2(spark: SparkSession, folder: str) -> DataFrame:
     """CO2 per pickup district over three-hour spans that advance every hour."""
     data = Dataset(spark, folder)
-    job = SlidingDistrictTotals(Warehouse.scratch(spark), data.lookup, data.zones)
-    return job.catch_up(_trip_stream(data))
+    return SlidingDistrictTotals(Warehouse.scratch(spark), data).catch_up(_trip_stream(data))
 
 
 STREAM_SLIDING_DISTRICT_CO2_SQL = f"""{WITH_CO2},
@@ -128,7 +127,7 @@ SELECT district, window_start, count(*) AS trips, sum(kg) AS total_kg FROM spans
 def stream_zone_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Spells of three or more pickups in a zone, each within ten minutes of the one before."""
     data = Dataset(spark, folder)
-    return ZoneSpells(Warehouse.scratch(spark), data.lookup).catch_up(_trip_stream(data))
+    return ZoneSpells(Warehouse.scratch(spark), data).catch_up(_trip_stream(data))
 
 
 STREAM_ZONE_SPELLS_SQL = f"""{WITH_CO2},

@@ -12,8 +12,9 @@ from cabcarbon.operators.export_lines import REQUIRED_COLUMNS
 from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.schemas import ENRICHED_TRIPS, STRING, VEHICLE_EMISSIONS, schema
 from cabcarbon.settings import Fleet
+from cabcarbon.sources.literals import literal_frame
 from cabcarbon.sources.scratch import checkpoint
-from cabcarbon.sources.storage import Storage, literal
+from cabcarbon.sources.storage import Storage, join, literal
 
 # Spark's default format would cut timestamps to milliseconds.
 EXPORT_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -32,14 +33,15 @@ def read_lookup(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*VEHICLE_EMISSIONS.names)
 
 
-def write_export(enriched: DataFrame, folder: str) -> None:
-    """Replace the CSV export: one subfolder per fleet, every part with a header."""
-    (
-        enriched.select(*ENRICHED_TRIPS.names)
-        .write.partitionBy("fleet")
-        .options(partitionOverwriteMode="static", **EXPORT_OPTIONS)
-        .csv(folder, mode="overwrite")
-    )
+def write_export(enriched: DataFrame, folder: str, fleets: Sequence[Fleet]) -> None:
+    """Replace the CSV export: a subfolder of parts per fleet, or just a header if it has no trips."""
+    spark = enriched.sparkSession
+    writer = enriched.select(*ENRICHED_TRIPS.names).write.partitionBy("fleet")
+    writer.options(partitionOverwriteMode="static", **EXPORT_OPTIONS).csv(folder, mode="overwrite")
+    for fleet in fleets:
+        own_folder = join(folder, f"fleet={fleet.name}")
+        if not Storage(spark).exists(own_folder):
+            literal_frame(spark, [], ENRICHED_TRIPS).drop("fleet").write.csv(own_folder, header=True)
 
 
 def check_export(spark: SparkSession, folder: str) -> None:

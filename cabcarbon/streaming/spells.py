@@ -5,8 +5,6 @@ a slot can be summed up at once, in any number of batches. Spells are then strun
 slots, of which even the busiest zone has only as many as the calendar.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from cabcarbon.functions.aggregates import sums
 from cabcarbon.functions.clock import seconds, slot
 from cabcarbon.operators.enrichment import known_co2
 from cabcarbon.schemas import DOUBLE, LONG, WALL_CLOCK, schema
-from cabcarbon.settings import FLEETS, LIMITS, Fleet, Limits
+from cabcarbon.sources.dataset import Dataset
 from cabcarbon.sources.warehouse import Warehouse
 from cabcarbon.streaming.base import NewTripsJob
 
@@ -61,15 +59,9 @@ class ZoneSpells(NewTripsJob):
     name = "zone_spells"
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        read_lookup: Callable[[], DataFrame],
-        fleets: Sequence[Fleet] = FLEETS,
-        limits: Limits = LIMITS,
-        gap_seconds: int = 600,
-        min_trips: int = 3,
+        self, warehouse: Warehouse, data: Dataset, gap_seconds: int = 600, min_trips: int = 3
     ) -> None:
-        super().__init__(warehouse, read_lookup, fleets, limits)
+        super().__init__(warehouse, data)
         self.gap_seconds = gap_seconds
         self.min_trips = min_trips
         self.table = self.tables.table("spells", SPELLS)

@@ -1,7 +1,6 @@
 """Streams that keep totals per period: months, closed days and sliding spans."""
 
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from cabcarbon.functions.filenames import file_month
 from cabcarbon.operators.enrichment import known_co2
 from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.schemas import DATE, DOUBLE, LONG, RAW_TRIPS, STRING, WALL_CLOCK, schema
-from cabcarbon.settings import FLEETS, LIMITS, Fleet, Limits
+from cabcarbon.sources.dataset import Dataset
 from cabcarbon.sources.table import LayoutColumn, Table
 from cabcarbon.sources.warehouse import Warehouse
 from cabcarbon.streaming.base import NewTripsJob
@@ -99,15 +98,8 @@ class DailyClose(PeriodTotals):
     period = "pickup_date"
     columns = schema(fleet=STRING, pickup_date=DATE, trips=LONG, total_kg=DOUBLE)
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        read_lookup: Callable[[], DataFrame],
-        fleets: Sequence[Fleet] = FLEETS,
-        limits: Limits = LIMITS,
-        allowed_days_late: int = 7,
-    ) -> None:
-        super().__init__(warehouse, read_lookup, fleets, limits)
+    def __init__(self, warehouse: Warehouse, data: Dataset, allowed_days_late: int = 7) -> None:
+        super().__init__(warehouse, data)
         self.allowed_days_late = allowed_days_late
         self.set_aside = self.batch_table("set_aside", schema(RAW_TRIPS, reason=STRING))
 
@@ -128,21 +120,12 @@ class SlidingDistrictTotals(PeriodTotals):
     period = "window_start"
     columns = schema(district=STRING, window_start=WALL_CLOCK, trips=LONG, total_kg=DOUBLE)
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        read_lookup: Callable[[], DataFrame],
-        read_zones: Callable[[], DataFrame],
-        fleets: Sequence[Fleet] = FLEETS,
-        limits: Limits = LIMITS,
-        span_hours: int = 3,
-    ) -> None:
-        super().__init__(warehouse, read_lookup, fleets, limits)
-        self.read_zones = read_zones
+    def __init__(self, warehouse: Warehouse, data: Dataset, span_hours: int = 3) -> None:
+        super().__init__(warehouse, data)
         self.span_hours = span_hours
 
     def subtotals(self, trips: DataFrame) -> DataFrame:
-        districts = self.read_zones().selectExpr("locationid AS pulocationid", "district")
+        districts = self.data.zones().selectExpr("locationid AS pulocationid", "district")
         return (
             trips.join(broadcast_if_small(districts), "pulocationid", "left")
             .select("*", F.window("pickup_datetime", f"{self.span_hours} hours", "1 hour"))
