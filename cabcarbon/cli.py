@@ -45,7 +45,7 @@ STREAM_JOBS: dict[str, Callable[[Warehouse, Dataset], StreamJob]] = {
 
 
 def parse_fleet(text: str) -> Fleet:
-    """``yellow``, ``yellow=hybrid_cab`` for another vehicle, or ``blue=van:bpep_`` for a new fleet."""
+    """'yellow', 'yellow=hybrid_cab' for another vehicle, or 'blue=van:bpep_' for a new fleet."""
     name, _, description = text.partition("=")
     vehicle_type, has_prefix, prefix = description.partition(":")
     if has_prefix:
@@ -57,13 +57,13 @@ def parse_fleet(text: str) -> Fleet:
 
 
 def parse_years(text: str) -> range | None:
-    """``2024``, ``2015-2024``, or ``all`` for every file whatever its name."""
+    """'2024', '2015-2024', or 'all' for every file whatever its name."""
     first, _, last = text.partition("-")
     return None if text == "all" else range(int(first), int(last or first) + 1)
 
 
 def parse_period(text: str) -> DateRange:
-    """``2024-01-01..2024-06-30``."""
+    """The pickup days to report on, such as '2024-01-01..2024-06-30'."""
     first, _, last = text.partition("..")
     return DateRange(date.fromisoformat(first), date.fromisoformat(last))
 
@@ -121,7 +121,8 @@ def _load_new(args: Namespace, output: Warehouse) -> None:
 def _merge(args: Namespace, output: Warehouse) -> None:
     """Add the unseen trips of some loaded files to the cleaned trips."""
     files = literal_frame(output.spark, zip(args.files), schema(source_file=STRING))
-    clean.merge_new_trips(output.raw_trips.read(in_files_of(files)), output, args.batch, _limits(args))
+    raw = output.raw_trips.read(in_files_of(files))
+    clean.merge_new_trips(raw, output, args.batch, _limits(args))
 
 
 def _quarantine(args: Namespace, output: Warehouse) -> DataFrame:
@@ -172,7 +173,7 @@ OPTIONS = {
     "--output": {"required": True, "help": "warehouse folder to write"},
     "--fleets": {"nargs": "+", "type": parse_fleet, "default": FLEETS, "help": parse_fleet.__doc__},
     "--years": {"type": parse_years, "default": YEARS, "help": parse_years.__doc__},
-    "--period": {"type": parse_period, "help": "pickup days to report on, as FIRST..LAST"},
+    "--period": {"type": parse_period, "help": parse_period.__doc__},
     "--max-miles": {"type": float, "default": LIMITS.max_miles},
     "--max-seconds": {"type": int, "default": LIMITS.max_seconds},
     "--strict": {"action": "store_true", "help": "fail if an export lacks required columns"},

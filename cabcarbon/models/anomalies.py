@@ -3,14 +3,15 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.clock import pickup_year
 from cabcarbon.functions.parsing import is_finite
 from cabcarbon.models.designs import USUAL_FARE, USUAL_MILES, USUAL_MINUTES
 from cabcarbon.models.features import TIME_OF_WEEK, ZONE_PAIR, with_model_features
-from cabcarbon.models.staged import Design, Stage, StagedModel, approximate_median
+from cabcarbon.models.staged import LOG_RESOLUTION, Design, Stage, StagedModel
+from cabcarbon.operators.ranking import binned_medians
 from cabcarbon.schemas import ROUTE, TRIP_TIMES
 
 INSPECTED_COLUMNS = (
@@ -71,9 +72,13 @@ def deviations(featured: DataFrame, models: Mapping[str, StagedModel]) -> DataFr
     return featured.select(*INSPECTED_COLUMNS, *models)
 
 
-def _spread(aspect: str) -> Column:
-    deviation = MAD_TO_DEVIATION * approximate_median(F.abs(aspect))
-    return F.greatest(deviation, F.lit(MIN_SPREAD)).alias(f"{aspect}_spread")
+def _spreads(deviating: DataFrame) -> DataFrame:
+    """One row per fleet, with a map from each aspect to its robust standard deviation."""
+    stacked = deviating.unpivot("fleet", list(EXPECTATIONS), "aspect", "deviation")
+    typical = binned_medians(stacked, ["fleet", "aspect"], F.abs("deviation"), LOG_RESOLUTION)
+    spread = F.greatest(MAD_TO_DEVIATION * F.col("median"), F.lit(MIN_SPREAD))
+    by_aspect = F.map_from_entries(F.collect_list(F.struct("aspect", spread)))
+    return typical.groupBy("fleet").agg(by_aspect.alias("spreads"))
 
 
 def anomaly_scores(deviating: DataFrame, threshold: float = 6.0) -> DataFrame:
@@ -81,14 +86,13 @@ def anomaly_scores(deviating: DataFrame, threshold: float = 6.0) -> DataFrame:
 
     ``suspect_aspect`` names that deviation, and each ``<aspect>_ratio`` is actual over usual.
     """
-    spreads = deviating.groupBy("fleet").agg(*map(_spread, EXPECTATIONS))
     scored_aspects = [
-        F.expr(f"struct(abs({aspect}) / {aspect}_spread AS score, '{aspect}' AS aspect)")
+        F.expr(f"struct(abs({aspect}) / spreads.{aspect} AS score, '{aspect}' AS aspect)")
         for aspect in EXPECTATIONS
     ]
     # There is one row of spreads per fleet.
     return (
-        deviating.join(F.broadcast(spreads), "fleet")
+        deviating.join(F.broadcast(_spreads(deviating)), "fleet", "left")
         .withColumn("worst", F.greatest(*scored_aspects))
         .selectExpr(
             *INSPECTED_COLUMNS,

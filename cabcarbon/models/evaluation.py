@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcarbon.models.staged import approximate_median
-
 # Scores from 0 to 1 are compared at this many decimals, which bounds the levels to be sorted.
 SCORE_DECIMALS = 4
 
@@ -15,7 +13,7 @@ def absolute_errors(held_out: DataFrame, actual: str, predicted: str, baseline:
     for source, column in [("model", predicted), ("baseline", baseline)]:
         error = F.abs(F.col(column) - F.col(actual))
         errors.append(F.avg(error).alias(f"{source}_mean_error"))
-        errors.append(approximate_median(error).alias(f"{source}_median_error"))
+        errors.append(F.percentile_approx(error, 0.5).alias(f"{source}_median_error"))
     return held_out.groupBy("fleet").agg(F.count(actual).alias("held_out"), *errors)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 MIN_SHARE_OF_NEIGHBOURS = 0.2
 
 # The yearly trend is kept within these factors.
-TREND_LIMITS = (0.8, 1.25)
+MIN_TREND = 0.8
+MAX_TREND = 1.25
 
 
 def _median(value: Column | str, window: WindowSpec) -> Column:
@@ -38,7 +39,7 @@ def forecast_year(months: DataFrame, year: int) -> DataFrame:
         .withColumn("history", F.when(years_ahead < 0, F.col("total_kg")))
         .withColumn("usable", F.when(history > MIN_SHARE_OF_NEIGHBOURS * neighbours, history))
         .withColumn("growth", F.col("usable") / F.lag("usable", 12).over(in_order))
-        .withColumn("trend", F.least(F.greatest(trend, F.lit(TREND_LIMITS[0])), F.lit(TREND_LIMITS[1])))
+        .withColumn("trend", F.least(F.greatest(trend, F.lit(MIN_TREND)), F.lit(MAX_TREND)))
         .withColumn("detrended", F.col("usable") / F.pow("trend", years_ahead))
         .withColumn("relative", F.col("detrended") / F.avg("detrended").over(same_year))
         .withColumn("season", F.coalesce(_median("relative", same_month), F.lit(1.0)))

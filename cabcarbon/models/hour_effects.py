@@ -24,7 +24,11 @@ ADJUSTED_MEANS = schema(
 
 
 def _normal_equations(trips: DataFrame) -> DataFrame:
-    """Per fleet and hour: its CO2 in ``excess`` of its zones' means, and its ``overlap`` with each hour."""
+    """One equation per fleet and hour. A zone's window holds at most its 24 hourly totals.
+
+    ``excess`` is the hour's CO2 above the means of its zones, and ``overlap`` says how much it
+    shares those zones with each hour of the day.
+    """
     zone = Window.partitionBy("fleet", "pulocationid")
     overlaps = [f"sum(trips / zone_trips * coalesce(zone_hours[{hour}], 0))" for hour in HOURS]
     return (

@@ -44,7 +44,7 @@ def _settled_centres(points: np.ndarray, weights: np.ndarray, centres: np.ndarra
     for _ in range(MAX_STEPS):
         nearest = _squared_distances(points, centres).argmin(axis=1)
         mass = np.bincount(nearest, weights, len(centres))[:, None]
-        moments = np.column_stack([np.bincount(nearest, weights * p, len(centres)) for p in points.T])
+        moments = np.transpose([np.bincount(nearest, weights * p, len(centres)) for p in points.T])
         previous, centres = centres, np.divide(moments, mass, out=centres.copy(), where=mass > 0)
         if np.array_equal(centres, previous):
             break
@@ -56,16 +56,16 @@ def _best_centres(points: np.ndarray, weights: np.ndarray, count: int, seed: int
     random = np.random.default_rng(seed)
     starts = [_seed_centres(points, weights, count, random) for _ in range(RESTARTS)]
     solutions = [_settled_centres(points, weights, start) for start in starts]
-    best = min(solutions, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
+    costs = [weights @ _squared_distances(points, centres).min(axis=1) for centres in solutions]
+    best = solutions[np.argmin(costs)]
     return best[np.lexsort(best.T[::-1])]
 
 
 def _grid_cells(points: DataFrame) -> np.ndarray:
     """One row per occupied cell: the mean of its points on both axes, and its trips."""
-    cell = [
-        F.expr(f"least(greatest(floor({axis} * {CELLS_PER_DEVIATION}), -{OUTERMOST_CELL}), {OUTERMOST_CELL})")
-        for axis in AXES
-    ]
+    edge = F.lit(OUTERMOST_CELL)
+    steps = [F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in AXES]
+    cell = [F.least(F.greatest(step, -edge), edge) for step in steps]
     means = [F.expr(f"sum({axis} * trips) / sum(trips) AS {axis}") for axis in AXES]
     cells = points.groupBy(*cell).agg(*means, *sums("trips"))
     return np.array(sorted(cells.collect()))[:, len(AXES) :]

@@ -1,6 +1,6 @@
 """A regression model made of lookup tables, each correcting the ones before it.
 
-What drives a trip is categorical: zones, routes, hours, bands of distance. So each stage groups the
+What shapes a trip is categorical: zones, routes, hours, bands of distance. So each stage groups the
 training rows by a few keys and stores, per cell, the typical error left by the earlier stages.
 Fitting a stage is one aggregation and applying it one join. Medians make it indifferent to broken
 meters, and a null or unseen key simply gets no correction.
@@ -11,16 +11,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabcarbon.operators.joins import broadcast_if_small
+from cabcarbon.operators.ranking import binned_medians
 from cabcarbon.sources.storage import Storage, join
 from cabcarbon.sources.table import Table
 
 MANIFEST = "model.json"
-MEDIAN_ACCURACY = 1000
+
+# Medians of logarithms are exact to this much, which is a factor of 0.2%.
+LOG_RESOLUTION = 0.002
 
 
 @dataclass(frozen=True)
@@ -48,22 +51,19 @@ class Design:
     by_median: bool = True
 
 
-def approximate_median(value: Column) -> Column:
-    """An aggregate for the median that needs bounded memory however large the group."""
-    return F.percentile_approx(value, 0.5, MEDIAN_ACCURACY)
-
-
 def _fit_stage(estimated: DataFrame, stage: Stage, design: Design) -> DataFrame:
     """Per cell, the share of the estimate to ``keep`` and the ``shift`` to add to it."""
+    known = estimated.dropna(subset=[*stage.keys, design.target])
     target = F.col(design.target)
     value = target if stage.takeover else target - F.col("estimate")
-    typical = approximate_median(value) if design.by_median else F.avg(value)
+    if design.by_median:
+        cells = binned_medians(known, stage.keys, value, LOG_RESOLUTION)
+    else:
+        cells = known.groupBy(*stage.keys).agg(F.count("*"), F.avg(value))
     trust = (stage.takeover or 1.0) * F.col("rows") / (F.col("rows") + stage.prior_rows)
     keep = 1 - trust if stage.takeover else F.lit(1.0)
     return (
-        estimated.dropna(subset=[*stage.keys, design.target])
-        .groupBy(*stage.keys)
-        .agg(F.count("*").alias("rows"), typical.alias("typical"))
+        cells.toDF(*stage.keys, "rows", "typical")
         .where(F.col("rows") >= stage.min_rows)
         .select(*stage.keys, keep.alias("keep"), (trust * F.col("typical")).alias("shift"))
     )

@@ -36,7 +36,7 @@ def _settle(source: np.ndarray, target: np.ndarray, weight: np.ndarray, scale: f
 
 
 def _mergers_in_memory(edges: dict[str, np.ndarray], scale: float) -> list[tuple[int, int]]:
-    """The Louvain method (Blondel et al., 2008): settle, contract the groups, and settle again."""
+    """The Louvain method (Blondel et al., 2008): settle, make each group a node, repeat."""
     ids, source, target = number_nodes(edges["source"], edges["target"])
     group = np.arange(len(ids))
     while len(ids):
@@ -49,7 +49,7 @@ def _mergers_in_memory(edges: dict[str, np.ndarray], scale: float) -> list[tuple
 
 
 def _mergers_on_cluster(edges: DataFrame, scale: float) -> DataFrame:
-    """Merge every node with the neighbour that gains most, which at least halves those that gain."""
+    """Merge every node with the neighbour with which it gains most, if it gains with any."""
     degrees = edges.groupBy("source").agg(F.sum("weight").alias("degree"))
     partners = (
         edges.where("source <> target")
@@ -74,7 +74,7 @@ def travel_areas(
     """The ``area_id`` of each ``locationid``, from ``trips`` per route with both zones known.
 
     An area is named after its smallest zone. A higher ``resolution`` gives smaller areas. A graph
-    too large for memory is first contracted on the cluster, until it fits or nothing gains.
+    too large for memory is first coarsened on the cluster, until it fits or nothing gains.
     """
     edges = checkpoint(
         routes.selectExpr(
@@ -91,8 +91,8 @@ def travel_areas(
         if mergers.isEmpty():
             return areas.select("locationid", "area_id")
         areas = checkpoint(_relabel(areas, "area_id", mergers))
-        contracted = _relabel(_relabel(edges, "source", mergers), "target", mergers)
-        edges = checkpoint(contracted.groupBy("source", "target").agg(*sums("weight")))
+        coarser = _relabel(_relabel(edges, "source", mergers), "target", mergers)
+        edges = checkpoint(coarser.groupBy("source", "target").agg(*sums("weight")))
     mergers = literal_frame(routes.sparkSession, _mergers_in_memory(small_edges, scale), MERGERS)
     return _relabel(areas, "area_id", mergers).select("locationid", "area_id")
 

@@ -52,14 +52,17 @@ def _paths_on_cluster(legs: DataFrame) -> DataFrame:
     key = ["fleet", "origin_id", "locationid"]
     onward = checkpoint(legs.withColumnRenamed("pulocationid", "locationid"))
     paths = onward.where("locationid = origin_id").selectExpr(
-        *("fleet", "origin_id", "dolocationid AS locationid"),
-        *("leg_kg AS path_kg", "leg_kg AS direct_kg", "true AS improved"),
+        "fleet",
+        "origin_id",
+        "dolocationid AS locationid",
+        "leg_kg AS path_kg",
+        "leg_kg AS direct_kg",
+        "true AS improved",
     )
     while not paths.where("improved").isEmpty():
-        offers = (
-            paths.where("improved")
-            .join(onward, key)
-            .selectExpr("fleet", "origin_id", "dolocationid AS locationid", "path_kg + leg_kg AS offer")
+        extended = paths.where("improved").join(onward, key)
+        offers = extended.selectExpr(
+            "fleet", "origin_id", "dolocationid AS locationid", "path_kg + leg_kg AS offer"
         )
         best = F.least(F.min("path_kg"), F.min("offer"))
         paths = checkpoint(

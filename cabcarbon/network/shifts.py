@@ -18,9 +18,11 @@ from cabcarbon.functions.hashing import trip_fingerprint
 from cabcarbon.network.areas import travel_areas
 from cabcarbon.operators.geography import on_known_route
 from cabcarbon.operators.joins import broadcast_if_small
+from cabcarbon.operators.ranking import binned_medians
 from cabcarbon.schemas import ROUTE, TRIP_TIMES
 from cabcarbon.sources.scratch import checkpoint, materialize
 
+CARRIED_COLUMNS = ("fleet", "vendorid", *TRIP_TIMES, *ROUTE, "trip_distance", "co2_grams_per_mile")
 DEPOT = ["shift", "fleet", "vendor"]
 POOL = [*DEPOT, "lane"]
 
@@ -45,8 +47,9 @@ class ShiftRules:
 def _typical_miles(trips: DataFrame) -> DataFrame:
     """Trips and median distance per pair of zones, both directions together, lower zone first."""
     pair = [F.least(*ROUTE).alias("pulocationid"), F.greatest(*ROUTE).alias("dolocationid")]
-    median = F.percentile_approx("trip_distance", 0.5, 100).alias("empty_miles")
-    return on_known_route(trips).groupBy(*pair).agg(trip_count(), median)
+    by_pair = on_known_route(trips).select(*pair, "trip_distance")
+    medians = binned_medians(by_pair, ROUTE, F.col("trip_distance"), resolution=0.05)
+    return medians.toDF(*ROUTE, "trips", "empty_miles")
 
 
 def _in_pools(trips: DataFrame, areas: DataFrame, rules: ShiftRules) -> DataFrame:
@@ -125,7 +128,7 @@ def chain_trips(trips: DataFrame, rules: ShiftRules = ShiftRules()) -> DataFrame
         F.struct("pickup_datetime", trip_fingerprint().alias("fingerprint")).alias("trip"),
         slot(shift_clock, rules.shift_hours * HOUR).alias("shift"),
         F.coalesce(F.col("vendorid").cast("string"), F.lit("")).alias("vendor"),
-        *("fleet", "vendorid", *TRIP_TIMES, *ROUTE, "trip_distance", "co2_grams_per_mile"),
+        *CARRIED_COLUMNS,
     )
     stored = materialize(described, "shift-trips")
     miles = checkpoint(_typical_miles(stored))

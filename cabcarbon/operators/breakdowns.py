@@ -22,12 +22,13 @@ def co2_cube(trips: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> D
     """
     measures = ["trips", "total_miles", "total_kg"]
     rolled_up = F.concat(*(F.grouping(name).cast("string") for name in dimensions))
+    all_fleets = F.grouping("fleet").alias("all_fleets")
     return (
         trips.select("*", pickup_year())
         .groupBy("fleet", *dimensions)
         .agg(trip_count(), total_miles(), total_kg())
         .cube("fleet", *dimensions)
-        .agg(F.grouping("fleet").alias("all_fleets"), rolled_up.alias("rolled_up"), *sums(*measures))
+        .agg(all_fleets, rolled_up.alias("rolled_up"), *sums(*measures))
         .where("all_fleets = 0")
         .select("fleet", "rolled_up", *dimensions, *measures)
     )

@@ -56,7 +56,8 @@ def distinct_trips(rows: DataFrame) -> DataFrame:
 
     Each task drops its own repeats before the shuffle, so a much-copied row overloads none.
     """
-    return rows.selectExpr(*TRIP_IDENTITY).distinct().selectExpr(*CLEANED_TRIPS.names)
+    # Unlike distinct(), groupBy() keeps the order of the keys.
+    return rows.groupBy(*TRIP_IDENTITY).count().selectExpr(*CLEANED_TRIPS.names)
 
 
 def clean(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame:

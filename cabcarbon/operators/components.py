@@ -23,8 +23,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its other parents, to its lowest parent."""
     with_lowest = links.join(_lowest_parents(links, "node"), "node", "left")
-    relinked = with_lowest.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
-    return relinked.distinct()
+    relinked = with_lowest.selectExpr("IF(parent = lowest, node, parent)", "lowest")
+    return relinked.toDF("node", "parent").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

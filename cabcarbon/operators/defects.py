@@ -90,11 +90,11 @@ def row_outcomes(
         **broken_rules(limits),
         "not_positive": F.expr(f"({HAS_DISTANCE} AND {HAS_DURATION}) IS NOT TRUE"),
     }
-    outcome = F.coalesce(*(F.when(applies, name) for name, applies in removals.items()), F.lit("kept"))
+    fates = [F.when(applies, name) for name, applies in removals.items()]
     counts = (
         raw.groupBy(*TRIP_IDENTITY)
         .agg(F.count("*").alias("copies"))
-        .groupBy("fleet", outcome.alias("fate"))
+        .groupBy("fleet", F.coalesce(*fates, F.lit("kept")).alias("fate"))
         .agg(F.count("*").alias("originals"), F.sum(F.col("copies") - 1).alias("repeats"))
         .selectExpr("fleet", "stack(2, fate, originals, 'duplicate', repeats) AS (outcome, part)")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.aggregates import total_kg, trip_count
+from cabcarbon.functions.formulas import co2_kgs
 from cabcarbon.operators.grids import fill_grid, for_each_fleet, number_grid
 from cabcarbon.operators.ranking import interpolated_percentile, value_ranks
 from cabcarbon.schemas import TRIP_TIMES
@@ -52,12 +53,11 @@ def rank_in_zone(trips: DataFrame) -> DataFrame:
     """
     zone = ["fleet", "pulocationid"]
     placed = trips.where("pulocationid IS NOT NULL")
-    means = placed.groupBy(*zone).agg(F.avg("trip_co2_kgs").alias("zone_mean_kg"))
-    ranks = value_ranks(placed, zone, "trip_distance").join(means, zone)
+    ranks = value_ranks(placed, zone, "trip_distance")
     return placed.join(ranks, [*zone, "trip_distance"]).selectExpr(
         *zone,
         *TRIP_TIMES,
         "trip_co2_kgs",
         "at_most / group_size AS zone_percentile",
-        "try_divide(trip_co2_kgs, zone_mean_kg) AS ratio_to_zone_mean",
+        f"try_divide(trip_co2_kgs, {co2_kgs('group_mean')}) AS ratio_to_zone_mean",
     )

@@ -1,4 +1,4 @@
-"""Adding CO2, duration, speed and calendar columns to cleaned trips. Nothing here shuffles trips."""
+"""Adding CO2, duration, speed and calendar columns to cleaned trips, without a shuffle."""
 
 from collections.abc import Sequence
 

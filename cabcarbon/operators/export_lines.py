@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cabcarbon.functions.aggregates import sum_where
 from cabcarbon.functions.parsing import parse_integer, parse_number, parse_timestamp
 from cabcarbon.operators.joins import broadcast_if_small
+from cabcarbon.sources.scratch import checkpoint
 
 # The columns that analysis requires, each with the conversion of its text.
 PARSERS = {
@@ -28,20 +29,24 @@ PARSERS = {
 REQUIRED_COLUMNS = tuple(PARSERS)
 ESSENTIAL_COLUMNS = ("pickup_datetime", "dropoff_datetime", "trip_distance", "trip_co2_kgs")
 LINE_KEY = ("fleet", "export_file", "line_no")
-WITHOUT_HEADER = {"header_fields": 0, "missing_columns": ",".join(sorted(REQUIRED_COLUMNS))}
 
 
-def _fields() -> Column:
-    return F.split("line_text", ",")
+def _field_count() -> Column:
+    return F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(","))) + 1
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file with a line 1: its field count, and where each required column stands, if at all."""
+    """Per file: its ``header_fields``, and where the required columns stand or which are missing.
+
+    A file without a line 1 has a header of no fields. The result is computed right away.
+    """
     positions = F.transform(F.lit(list(REQUIRED_COLUMNS)), lambda c: F.array_position("names", c))
     absent = F.array_except(F.lit(sorted(REQUIRED_COLUMNS)), "names")
-    return (
-        lines.where("line_no = 1")
-        .withColumn("names", _fields())
+    return checkpoint(
+        lines.selectExpr("export_file", "IF(line_no = 1, line_text, NULL) AS header")
+        .distinct()
+        .groupBy("export_file")
+        .agg(F.expr("coalesce(split(max(header), ','), array()) AS names"))
         .select(
             "export_file",
             F.size("names").cast("long").alias("header_fields"),
@@ -51,28 +56,26 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def text_fields(lines: DataFrame) -> DataFrame:
+def text_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The required columns as trimmed text, for the well-formed data lines of accepted files."""
-    headers = file_headers(lines).where("missing_columns = ''").drop("missing_columns")
     values = [
         f"trim(try_element_at(fields, positions[{index}])) AS {name}"
         for index, name in enumerate(REQUIRED_COLUMNS)
     ]
-    commas = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(",")))
     return (
         lines.where("line_no > 1")
-        .join(broadcast_if_small(headers), "export_file")
-        .where(commas + 1 == F.col("header_fields"))
-        .withColumn("fields", _fields())
+        .join(broadcast_if_small(headers.where("missing_columns = ''")), "export_file")
+        .where(_field_count() == F.col("header_fields"))
+        .withColumn("fields", F.split("line_text", ","))
         .selectExpr(*LINE_KEY, *values)
     )
 
 
-def typed_fields(lines: DataFrame) -> DataFrame:
+def typed_fields(texts: DataFrame) -> DataFrame:
     """``text_fields`` converted to their types; a value that does not fit becomes null."""
     parsed = F.struct(*(parse(F.col(name)).alias(name) for name, parse in PARSERS.items()))
     # Filters are not pushed through a generator, so later ones do not split and parse again.
-    return text_fields(lines).select(*LINE_KEY, F.inline(F.array(parsed)))
+    return texts.select(*LINE_KEY, F.inline(F.array(parsed)))
 
 
 def complete_trips(typed: DataFrame) -> DataFrame:
@@ -85,25 +88,17 @@ def valid_measures(typed: DataFrame) -> DataFrame:
     return typed.where("trip_distance > 0 AND duration_minutes > 0 AND trip_co2_kgs >= 0")
 
 
-def analysis_trips(lines: DataFrame) -> DataFrame:
+def analysis_trips(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The exported trips that are fit for analysis. Nothing is recomputed, and repeats stay."""
-    return valid_measures(complete_trips(typed_fields(lines)))
-
-
-def rejected_files(lines: DataFrame) -> DataFrame:
-    """The files that analysis leaves out, with the ``missing_columns`` of each."""
-    files = lines.select("export_file").distinct().join(file_headers(lines), "export_file", "left")
-    rejected = files.fillna(WITHOUT_HEADER).where("missing_columns <> ''")
-    return rejected.select("export_file", "missing_columns")
+    return valid_measures(complete_trips(typed_fields(text_fields(lines, headers))))
 
 
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per file: whether it has the required columns, and how many lines do not fit its header."""
     return (
-        lines.groupBy("export_file", F.size(_fields()).alias("field_count"))
+        lines.groupBy("export_file", _field_count().alias("field_count"))
         .agg(F.count_if(F.col("line_no") > 1).alias("lines"))
-        .join(file_headers(lines), "export_file", "left")
-        .fillna(WITHOUT_HEADER)
+        .join(file_headers(lines), "export_file")
         .withColumn("accepted", F.col("missing_columns") == "")
         .groupBy("export_file", "accepted", "missing_columns", "header_fields")
         .agg(
@@ -123,7 +118,7 @@ def field_audit(lines: DataFrame) -> DataFrame:
         for name, parse in PARSERS.items()
     ]
     return (
-        text_fields(lines)
+        text_fields(lines, file_headers(lines))
         .groupBy("fleet")
         .agg(F.count("*").alias("lines"), *tallies)
         .unpivot(["fleet", "lines"], list(REQUIRED_COLUMNS), "column_name", "tally")

@@ -138,7 +138,11 @@ def findings(trips: DataFrame) -> DataFrame:
             "message",
             F.format_string(
                 "The %s %s of the %s fleet is %s, with a mean of %s kg of CO2 per trip.",
-                *("extreme", "grain", "fleet", "bucket_label", kilograms),
+                "extreme",
+                "grain",
+                "fleet",
+                "bucket_label",
+                kilograms,
             ),
         )
     )
@@ -150,7 +154,9 @@ def findings(trips: DataFrame) -> DataFrame:
             "message",
             F.format_string(
                 "The largest trip of the %s fleet began at %s and gave %s kg of CO2.",
-                *("fleet", F.col("pickup_datetime").cast("string"), kilograms),
+                "fleet",
+                F.col("pickup_datetime").cast("string"),
+                kilograms,
             ),
         )
     )

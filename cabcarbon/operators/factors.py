@@ -42,7 +42,8 @@ def revised_lookup(lookup: DataFrame, revisions: DataFrame, as_of: date) -> Data
 
 def with_last_entered_factors(lookup: DataFrame, revisions: DataFrame) -> DataFrame:
     """The lookup with each known type's most recently entered factor, whatever its date."""
-    entered = _latest(revisions.dropna(subset="co2_grams_per_mile"), ["vehicle_type"], "revision_id")
+    with_a_factor = revisions.dropna(subset="co2_grams_per_mile")
+    entered = _latest(with_a_factor, ["vehicle_type"], "revision_id")
     changes = entered.selectExpr("vehicle_type", "co2_grams_per_mile AS entered", "revision_id")
     return (
         lookup.select(*VEHICLE_EMISSIONS.names)

@@ -55,7 +55,7 @@ def top_routes(trips: DataFrame, count: int = 20) -> DataFrame:
 def district_flows(
     trips: DataFrame, zones: DataFrame, fleets: Sequence[Fleet] = FLEETS
 ) -> DataFrame:
-    """Trips and each fleet's CO2 per pair of districts, and the pair's share of its origin's CO2."""
+    """Trips and each fleet's CO2 per pair of districts, and its share of the origin's CO2."""
     origins = zones.selectExpr("locationid AS pulocationid", "district AS from_district")
     destinations = zones.selectExpr("locationid AS dolocationid", "district AS to_district")
     by_fleet = [

@@ -28,17 +28,18 @@ def poolable_trips(trips: DataFrame, max_wait_seconds: int = 300, seats: int = 4
         "pulocationid IS NOT NULL AND dolocationid IS NOT NULL"
         f" AND passenger_count BETWEEN 1 AND {seats - 1}"
     )
+    blocks_in_reach = F.sequence(*(F.expr(f"(start + {by}) DIV {width}") for by in (-wait, wait)))
     parties = (
         trips.groupBy(
             micros("pickup_datetime").alias("start"),
-            *("dropoff_datetime", *ROUTE, "fleet", "hour_of_day"),
+            "dropoff_datetime",
+            *ROUTE,
+            "fleet",
+            "hour_of_day",
             F.when(can_share, F.col("passenger_count")).alias("party"),
         )
         .agg(trip_count(), total_kg())
-        .selectExpr(
-            "*",
-            f"explode(sequence((start - {wait}) DIV {width}, (start + {wait}) DIV {width})) AS block",
-        )
+        .withColumn("block", F.explode(blocks_in_reach))
     )
 
     block = Window.partitionBy("block", *ROUTE)

@@ -28,7 +28,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     cells = []
     for position, column in enumerate(rows.schema):
         if column.dataType not in supported:
-            raise TypeError(f"Cannot profile {column.name} of type {column.dataType.simpleString()}")
+            raise TypeError(f"Cannot profile the column {column.simpleString()}")
         cells.append(f"{position}L")
         cells += [
             column.name if kind == column.dataType else f"CAST(NULL AS {kind.simpleString()})"

@@ -1,4 +1,4 @@
-"""Exact ranks, percentiles and top rows of groups too large for one task."""
+"""Ranks, percentiles and top rows of groups too large for one task."""
 
 from collections.abc import Sequence
 
@@ -25,11 +25,11 @@ def _value_range(value: Column) -> Column:
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value; keys must not be null, and values must be finite.
+    """One row per group and distinct value, which must be finite.
 
-    ``ties`` rows have that value, ``at_most`` rows have it or a smaller one, and the group has
-    ``group_size`` rows. Rows are first counted per value. The running count is then taken within
-    narrow ranges of values and offset by the ranges below, so no task sorts a whole group.
+    ``ties`` rows have that value and ``at_most`` rows have it or a smaller one; ``group_size`` and
+    ``group_mean`` describe the group. Rows are first counted per value. The running count is then
+    taken within narrow ranges of values and offset by the ranges below, so no task sorts a group.
     """
     in_range = [*keys, "value_range"]
     counts = (
@@ -40,17 +40,20 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     group = Window.partitionBy(*keys)
     ranges = (
         counts.groupBy(*in_range)
-        .agg(F.sum("ties").alias("size"))
+        .agg(F.sum("ties").alias("size"), F.sum(F.col("ties") * F.col(value)).alias("total"))
         .select(
-            *in_range,
+            F.struct(*in_range).alias("range"),
             (F.sum("size").over(group.orderBy("value_range")) - F.col("size")).alias("below"),
             F.sum("size").over(group).alias("group_size"),
+            (F.sum("total").over(group) / F.sum("size").over(group)).alias("group_mean"),
         )
     )
-    running = F.sum("ties").over(Window.partitionBy(*in_range).orderBy(value))
-    # An outer join implies no filters, which would keep the two sides from sharing one shuffle.
-    return counts.join(ranges, in_range, "left").select(
-        *keys, value, "ties", (F.col("below") + running).alias("at_most"), "group_size"
+    at_most = F.col("below") + F.sum("ties").over(Window.partitionBy("range").orderBy(value))
+    # A struct key matches nulls and implies no filter, so both sides share one count of the rows.
+    return (
+        counts.withColumn("range", F.struct(*in_range))
+        .join(ranges, "range")
+        .select(*keys, value, "ties", at_most.alias("at_most"), "group_size", "group_mean")
     )
 
 
@@ -65,3 +68,27 @@ def interpolated_percentile(value: str, share: float) -> Column:
     lower = F.max(F.when(holds_position(F.floor(position)), F.col(value)))
     upper = F.max(F.when(holds_position(F.ceil(position)), F.col(value)))
     return lower + (upper - lower) * F.max(position - F.floor(position))
+
+
+def binned_medians(
+    rows: DataFrame, keys: Sequence[str], value: Column, resolution: float
+) -> DataFrame:
+    """Per group, its non-null values as ``rows``, and their ``median`` to within ``resolution``.
+
+    Unlike ``percentile_approx``, this gives the same result however the rows are partitioned. The
+    window sees one row per bin, so it suits values of bounded range, such as logarithms.
+    """
+    group = Window.partitionBy(*keys)
+    return (
+        rows.select(*keys, value.alias("value"))
+        .where("value IS NOT NULL")
+        .groupBy(*keys, F.floor(F.col("value") / resolution).alias("bin"))
+        .agg(F.count("*").alias("ties"), F.min("value").alias("median"))
+        .select(
+            "*",
+            F.sum("ties").over(group.orderBy("bin")).alias("at_most"),
+            F.sum("ties").over(group).alias("rows"),
+        )
+        .where(holds_position(F.ceil(F.col("rows") / 2)))
+        .select(*keys, "rows", "median")
+    )

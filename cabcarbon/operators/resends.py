@@ -30,7 +30,7 @@ CELL_STEPS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def _points_in_runs(trips: DataFrame, tolerance: int) -> DataFrame:
-    """The points that may be in a cluster, each with its ``run``, named by the run's first point."""
+    """The points that may be in a cluster, each with its ``run``, named by its first point."""
     width = tolerance * BLOCK_LENGTH_IN_TOLERANCES
     by_pickup = Window.partitionBy("block", *SHARED_COLUMNS).orderBy("start", "end")
     start, end = F.col("start"), F.col("end")
@@ -73,7 +73,7 @@ def _links_between_runs(points: DataFrame, tolerance: int) -> DataFrame:
     placed = points.selectExpr(
         "*", f"stack({2 * len(CELL_STEPS)}, {steps}) AS (dx, dy, is_neighbour)"
     ).selectExpr(
-        *("run", "dx", "dy", "is_neighbour"),
+        "*",
         *(f"run.{name}" for name in SHARED_COLUMNS),
         f"start DIV {tolerance} - is_neighbour * dx AS cell_x",
         f"end DIV {tolerance} - is_neighbour * dy AS cell_y",

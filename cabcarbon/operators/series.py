@@ -44,17 +44,16 @@ def hour_weekday_grid(trips: DataFrame, fleets: Sequence[Fleet] = FLEETS) -> Dat
     return week.join(totals, week.columns, "left").fillna(0, additive)
 
 
-def monthly_totals(trips: DataFrame) -> DataFrame:
-    """Trips and CO2 per fleet and pickup month, for the months that have trips."""
-    return trips.groupBy("fleet", pickup_month()).agg(trip_count(), total_kg())
-
-
 def monthly_series(
     trips: DataFrame, period: DateRange = REPORTING_PERIOD, fleets: Sequence[Fleet] = FLEETS
 ) -> DataFrame:
     """Trips and CO2 per fleet for every month of a period, 0 for an empty one."""
-    months = for_each_fleet(month_grid(trips.sparkSession, period), fleets)
-    return fill_grid(months, monthly_totals(trips.where(period.contains("pickup_datetime"))))
+    totals = (
+        trips.where(period.contains("pickup_datetime"))
+        .groupBy("fleet", pickup_month())
+        .agg(trip_count(), total_kg())
+    )
+    return fill_grid(for_each_fleet(month_grid(trips.sparkSession, period), fleets), totals)
 
 
 def year_on_year(months: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ def prepare_exports(lines: DataFrame, warehouse: Warehouse, strict: bool = False
     Files that lack required columns are left out and listed in the table ``rejected_exports``. The
     first of them are also named in a warning, or with ``strict``, in an error.
     """
-    rejected = warehouse.save("rejected_exports", export_lines.rejected_files(lines))
+    headers = export_lines.file_headers(lines)
+    rejected = headers.where("missing_columns <> ''").select("export_file", "missing_columns")
+    warehouse.table("rejected_exports").write(rejected)
     named = rejected.orderBy("export_file").take(REJECTIONS_TO_NAME)
     if named:
         listed = "; ".join(f"{row.export_file} lacks {row.missing_columns}" for row in named)
@@ -50,7 +52,7 @@ def prepare_exports(lines: DataFrame, warehouse: Warehouse, strict: bool = False
         if strict:
             raise MissingColumnsError(message)
         logger.warning(message)
-    return export_lines.analysis_trips(lines)
+    return export_lines.analysis_trips(lines, headers)
 
 
 def analyze_export_lines(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.errors import VerificationError
 from cabcarbon.operators import cleaning, defects
-from cabcarbon.schemas import LONG, RAW_TRIPS, STRING, TRIP, schema
+from cabcarbon.schemas import LONG, STRING, TRIP, schema
 from cabcarbon.settings import FLEETS, LIMITS, Fleet, Limits
 from cabcarbon.sources.literals import literal_frame
 from cabcarbon.sources.warehouse import Warehouse, in_months_of
@@ -40,10 +40,9 @@ def clean(
     )
     warehouse.refresh(warehouse.cleaned_trips)
     observed = observation.get
-    before = [(f.name, check, observed[f"{check} {f.name}"]) for f in fleets for check in affected]
-    audit = defects.compare_defects(
-        literal_frame(warehouse.spark, before, DEFECT_COUNTS), verify_cleaned(stored, limits), fleets
-    )
+    counts = [(f.name, check, observed[f"{check} {f.name}"]) for f in fleets for check in affected]
+    before = literal_frame(warehouse.spark, counts, DEFECT_COUNTS)
+    audit = defects.compare_defects(before, verify_cleaned(stored, limits), fleets)
     return warehouse.save("cleaning_audit", audit)
 
 
@@ -84,10 +83,9 @@ def merge_new_trips(
 
 def quarantine(raw: DataFrame, warehouse: Warehouse, limits: Limits = LIMITS) -> DataFrame:
     """Split raw rows into ``passing_trips`` and ``quarantined_trips``, and return the latter."""
-    passing = warehouse.table("passing_trips", RAW_TRIPS).replace(cleaning.passing_rows(raw, limits))
-    rejected = warehouse.table("quarantined_trips", QUARANTINE).replace(
-        cleaning.rejected_rows(raw, limits)
-    )
+    passing = warehouse.save("passing_trips", cleaning.passing_rows(raw, limits))
+    quarantine_table = warehouse.table("quarantined_trips", QUARANTINE)
+    rejected = quarantine_table.replace(cleaning.rejected_rows(raw, limits))
     stored, expected = passing.select().union(rejected.select()).count(), raw.count()
     if stored != expected:
         raise VerificationError(f"{stored} rows were passed or quarantined, out of {expected}")

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cabcarbon.errors import VerificationError
-from cabcarbon.functions.aggregates import total_kg, trip_count
+from cabcarbon.functions.aggregates import total_kg, total_miles, trip_count
 from cabcarbon.functions.clock import pickup_month, pickup_year
-from cabcarbon.operators import cleaning, enrichment, factors, reissues, series
+from cabcarbon.functions.formulas import co2_kgs
+from cabcarbon.operators import cleaning, enrichment, factors, reissues
 from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.plans.transform import create_live_view
 from cabcarbon.schemas import DATE, DOUBLE, LONG, STRING, schema
@@ -56,8 +56,11 @@ def monthly_totals_table(warehouse: Warehouse) -> Table:
 def _monthly_totals(
     raw: DataFrame, lookup: DataFrame, fleets: Sequence[Fleet], limits: Limits
 ) -> DataFrame:
-    enriched = enrichment.enrich(cleaning.clean(raw, limits), lookup, fleets)
-    return series.monthly_totals(enrichment.known_co2(enriched))
+    trips = enrichment.measurable_trips(cleaning.clean(raw, limits))
+    months = checkpoint(trips.groupBy("fleet", pickup_month()).agg(trip_count(), total_miles()))
+    with_factors = enrichment.known_co2(enrichment.with_factor(months, lookup, fleets))
+    kilograms = f"{co2_kgs('total_miles')} AS total_kg"
+    return with_factors.selectExpr("fleet", "month_start", "trips", kilograms)
 
 
 def store_monthly_totals(
@@ -95,7 +98,7 @@ def restate_monthly_totals(
 
     table = monthly_totals_table(warehouse)
     before = checkpoint(table.read())
-    after = table.rewrite(lambda stored: stored.join(touched, key, "left_anti").unionByName(restated))
+    after = table.rewrite(lambda old: old.join(touched, key, "left_anti").unionByName(restated))
     both = before.toDF(*key, "trips_before", "kg_before").join(
         after.toDF(*key, "trips_after", "kg_after"), key, "full"
     )

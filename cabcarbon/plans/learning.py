@@ -79,7 +79,8 @@ def predict_duration(
 ) -> DataFrame:
     """Predict the minutes of held-out trips from fleet, distance, time of week and pickup zone."""
     name = "duration_predictions"
-    scored = _scored_holdout(_stored_examples(trips), designs.DURATION, warehouse, name, holdout_from)
+    examples = _stored_examples(trips)
+    scored = _scored_holdout(examples, designs.DURATION, warehouse, name, holdout_from)
     predictions = scored.selectExpr(
         *TRIP_KEY,
         "trip_distance",
@@ -93,10 +94,10 @@ def predict_duration(
 def score_heavy_trips(
     trips: DataFrame, warehouse: Warehouse, heavy_kg: float = 3.0, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
-    """Score held-out trips, from fleet, pickup zone and hour, by their chance to top ``heavy_kg``."""
+    """Score held-out trips by their chance to top ``heavy_kg``, from fleet, zone and hour."""
     name = "heavy_trip_scores"
     labelled = trips.withColumn("is_heavy", F.round("trip_co2_kgs", 6) > heavy_kg)
-    examples = _stored_examples(labelled, "is_heavy").withColumn("heavy", F.expr("DOUBLE(is_heavy)"))
+    examples = _stored_examples(labelled, "is_heavy").selectExpr("*", "DOUBLE(is_heavy) AS heavy")
     scored = _scored_holdout(examples, designs.HEAVY_AT_PICKUP, warehouse, name, holdout_from)
     chance = "least(greatest(estimate, 0D), 1D) AS heavy_score"
     scores = scored.selectExpr("fleet", *TRIP_TIMES, "pulocationid", "is_heavy", chance)

@@ -130,7 +130,8 @@ def co2_per_passenger(spark: SparkSession, folder: str) -> DataFrame:
 
 CO2_PER_PASSENGER_SQL = f"""{WITH_CO2},
 counted AS (SELECT *, if(passenger_count BETWEEN 1 AND 9, passenger_count, NULL) AS people FROM co2)
-SELECT fleet, pickup_year, count(people) AS counted_trips, count(*) - count(people) AS unknown_trips,
+SELECT fleet, pickup_year, count(people) AS counted_trips,
+    count(*) - count(people) AS unknown_trips,
     coalesce(sum(people), 0)::BIGINT AS passengers,
     sum(kg) FILTER (people > 0) / sum(people) AS kg_per_passenger,
     sum(kg) FILTER (people > 0) / sum(people * trip_distance) AS kg_per_passenger_mile,

@@ -19,7 +19,7 @@ def approx_duplicate_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated number of different routes per month, year and overall, from stored sketches."""
+    """The different routes per month, year and overall, estimated from stored sketches."""
     with_repeats = cleaning.passing_rows(Dataset(spark, folder).raw_trips())
     monthly = sketches.monthly_route_sketches(enrichment.measurable_trips(with_repeats))
     return sketches.distinct_routes(Warehouse.scratch(spark).save("route_sketches", monthly))
@@ -31,7 +31,7 @@ def approx_frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_hourly_means(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """Hourly mean CO2 with standard errors, from a stored sample of 1000 trips per fleet and hour."""
+    """Hourly mean CO2 with standard errors, from a stored sample of each fleet and hour."""
     sample = sampling.hourly_sample(Dataset(spark, folder).co2_trips(), seed=seed)
     exported = sample.select(*ENRICHED_TRIPS.names, "stratum_trips")
     return sampling.sample_means(Warehouse.scratch(spark).save("sampled_trips", exported))

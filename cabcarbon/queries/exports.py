@@ -15,7 +15,8 @@ from cabcarbon.sources.warehouse import Warehouse
 WITH_EXPORTS = r"""
 WITH required(columns) AS (
     SELECT ['pickup_datetime', 'dropoff_datetime', 'trip_distance', 'trip_co2_kgs',
-        'duration_minutes', 'avg_mph', 'hour_of_day', 'day_of_week', 'week_of_year', 'month_of_year']
+        'duration_minutes', 'avg_mph', 'hour_of_day', 'day_of_week', 'week_of_year',
+        'month_of_year']
 ),
 lines AS (
     SELECT fleet, export_file, line_no, string_split(line_text, ',') AS fields,
@@ -95,10 +96,11 @@ FROM findings
 
 def scan_csv_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched trips as analysis sees them after they have been exported to CSV files."""
-    data, exports = Dataset(spark, folder), Warehouse.scratch(spark).exports_folder
+    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    exports = warehouse.exports_folder
     csv_files.write_export(enrich(data.cleaned_trips(), data.lookup()), exports, data.fleets)
     lines = csv_files.read_export_lines(spark, csv_files.find_exports(spark, exports, data.fleets))
-    return export_lines.analysis_trips(lines).drop("export_file", "line_no")
+    return analyze.prepare_exports(lines, warehouse).drop("export_file", "line_no")
 
 
 SCAN_CSV_TRIPS_SQL = f"""{WITH_CO2}

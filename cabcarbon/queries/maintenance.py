@@ -13,7 +13,7 @@ from cabcarbon.settings import REPORTING_PERIOD, YEARS, YELLOW
 from cabcarbon.sources.dataset import Dataset, delivered_schema
 from cabcarbon.sources.warehouse import Warehouse
 
-# `latest`: each file's latest issue, in the original types. `corrected`: the table with them applied.
+# `latest`: each file's latest issue, in the original types. `corrected`: the rows after them.
 WITH_REISSUES = """
 WITH latest AS (
     SELECT * EXCLUDE (curb_fee) REPLACE (
@@ -33,8 +33,8 @@ def align_drifted_files(spark: SparkSession, folder: str) -> DataFrame:
     """Original and reissued yellow files, whose layouts differ, stored as one table."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
     table = warehouse.table("aligned_trips", delivered_schema(YELLOW))
-    drift = load.append_drifted_files([data.trips_path(YELLOW), data.path("yellow_reissues")], table)
-    warehouse.table("schema_drift").write(drift)
+    files = [data.trips_path(YELLOW), data.path("yellow_reissues")]
+    warehouse.table("schema_drift").write(load.append_drifted_files(files, table))
     return table.read()
 
 

@@ -56,7 +56,7 @@ FROM flagged GROUP BY ALL
 
 
 def cross_file_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Surplus copies of trips, by the file that first brought them and the one that repeated them."""
+    """Surplus copies of trips, by the file that brought them first and the one that did again."""
     return profiling.duplicate_origins(Dataset(spark, folder).raw_trips())
 
 
@@ -87,7 +87,8 @@ lags AS (
     FROM raw GROUP BY ALL
 )
 SELECT *, (
-    SELECT sum(if(other.lag_months <= lags.lag_months, other.row_count, NULL)) / sum(other.row_count)
+    SELECT sum(if(other.lag_months <= lags.lag_months, other.row_count, NULL))
+        / sum(other.row_count)
     FROM lags AS other WHERE other.fleet = lags.fleet AND other.lag_months IS NOT NULL
 ) AS cumulative_share
 FROM lags
@@ -210,7 +211,8 @@ reachable AS (
 members AS (SELECT id, min(linked) AS cluster FROM reachable GROUP BY id)
 SELECT fleet, vendorid, pulocationid, dolocationid, trip_distance,
     min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup,
-    min(dropoff_datetime) AS first_dropoff, count(*) AS trips, (count(*) - 1) * max(kg) AS surplus_kg
+    min(dropoff_datetime) AS first_dropoff, count(*) AS trips,
+    (count(*) - 1) * max(kg) AS surplus_kg
 FROM numbered JOIN members USING (id)
 GROUP BY cluster, fleet, vendorid, pulocationid, dolocationid, trip_distance
 """

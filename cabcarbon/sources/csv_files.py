@@ -34,14 +34,15 @@ def read_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_export(enriched: DataFrame, folder: str, fleets: Sequence[Fleet]) -> None:
-    """Replace the CSV export: a subfolder of parts per fleet, or just a header if it has no trips."""
+    """Replace the CSV export: a subfolder per fleet, with just a header if it has no trips."""
     spark = enriched.sparkSession
     writer = enriched.select(*ENRICHED_TRIPS.names).write.partitionBy("fleet")
     writer.options(partitionOverwriteMode="static", **EXPORT_OPTIONS).csv(folder, mode="overwrite")
     for fleet in fleets:
         own_folder = join(folder, f"fleet={fleet.name}")
         if not Storage(spark).exists(own_folder):
-            literal_frame(spark, [], ENRICHED_TRIPS).drop("fleet").write.csv(own_folder, header=True)
+            no_trips = literal_frame(spark, [], ENRICHED_TRIPS).drop("fleet")
+            no_trips.write.csv(own_folder, header=True)
 
 
 def check_export(spark: SparkSession, folder: str) -> None:

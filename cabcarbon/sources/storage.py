@@ -80,9 +80,13 @@ class Storage:
 
     def write_text(self, path: str, text: str) -> None:
         """Set the content of a small text file."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Set the content of a small file."""
         system, located = self.locate(path)
         with closing(system.create(located, True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def parquet_footer_schema(self, path: str) -> str:
         """The physical schema of a Parquet file, as text, without the cost of a Spark job."""

@@ -50,7 +50,7 @@ def in_period(period: DateRange) -> Column:
 
 
 class Warehouse:
-    """Named tables under one folder. ``database`` is where ``register`` puts them in the catalog."""
+    """Named tables under one folder. ``register`` puts them in the catalog's ``database``."""
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
         self.spark = spark

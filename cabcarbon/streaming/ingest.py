@@ -13,7 +13,7 @@ from cabcarbon.streaming.base import NewTripsJob, StreamJob
 
 
 class RawIngest(StreamJob):
-    """Appends every landed row to one raw table. The file sink's own log makes that exactly once."""
+    """Appends every landed row to one raw table, exactly once thanks to the file sink's log."""
 
     name = "ingest_trips"
 
@@ -23,7 +23,8 @@ class RawIngest(StreamJob):
         return self.tables.table("raw_trips", RAW_TRIPS)
 
     def sink(self, raw: DataFrame) -> DataStreamWriter:
-        return raw.writeStream.format("parquet").partitionBy("fleet").option("path", self.table.path)
+        writer = raw.writeStream.format("parquet").partitionBy("fleet")
+        return writer.option("path", self.table.path)
 
     def result(self) -> DataFrame:
         return self.table.read_or_empty()

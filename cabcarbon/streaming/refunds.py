@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cabcarbon.functions.parsing import is_finite
-from cabcarbon.schemas import DOUBLE, LONG, STRING, WALL_CLOCK, schema
+from cabcarbon.schemas import DOUBLE, LONG, ROUTE, STRING, TRIP_TIMES, WALL_CLOCK, schema
 from cabcarbon.sources.table import Table
 from cabcarbon.streaming.base import StreamJob, earlier_rows
 
@@ -55,7 +55,7 @@ class RefundMatches(StreamJob):
         changed = (
             payments.selectExpr(*PAYMENT.names, "sides", "0L AS known_sides")
             .union(earlier.selectExpr(*PAYMENT.names, "sides", "sides"))
-            .groupBy(*sorted(PAYMENT.names, key=lambda name: name != "pickup_datetime"))
+            .groupBy(*TRIP_TIMES, "fleet", "vendorid", *ROUTE, "charged_amount")
             .agg(F.bit_or("sides").alias("sides"), F.bit_or("known_sides").alias("known_sides"))
             .where("sides <> known_sides")
         )

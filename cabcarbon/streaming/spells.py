@@ -1,14 +1,14 @@
 """Unbroken spells of pickups in a zone.
 
 Time is cut into slots as long as the allowed gap. The pickups of one slot always share a spell, so
-a slot can be summed up at once, in any number of batches. Spells are then strung together from
-slots, of which even the busiest zone has only as many as the calendar.
+a slot can be summed up at once, in any number of batches. Slots are strung together within blocks
+of about a week. Only the pieces at the edges of blocks are then sorted by zone, two per block.
 """
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcarbon.functions.aggregates import sums
+from cabcarbon.functions.aggregates import sums, total_kg, trip_count
 from cabcarbon.functions.clock import seconds, slot
 from cabcarbon.operators.enrichment import known_co2
 from cabcarbon.schemas import DOUBLE, LONG, WALL_CLOCK, schema
@@ -20,37 +20,49 @@ SPELLS = schema(
     pulocationid=LONG, first_pickup=WALL_CLOCK, last_pickup=WALL_CLOCK, trips=LONG, total_kg=DOUBLE
 )
 
-
-def _joined(pieces: GroupedData) -> DataFrame:
-    return pieces.agg(
-        F.min("first_pickup").alias("first_pickup"),
-        F.max("last_pickup").alias("last_pickup"),
-        *sums("trips", "total_kg"),
-    ).select(*SPELLS.names)
-
-
-def _per_slot(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    return _joined(pieces.groupBy(slot("first_pickup", gap_seconds), "pulocationid"))
+SLOTS_PER_BLOCK = 1000
 
 
 def slot_totals(trips: DataFrame, gap_seconds: int) -> DataFrame:
     """The first and last pickup, trips and CO2 of each zone and slot."""
-    single_pickups = trips.where("pulocationid IS NOT NULL").selectExpr(
-        "pulocationid", "pickup_datetime", "pickup_datetime", "1L", "trip_co2_kgs"
+    return (
+        trips.where("pulocationid IS NOT NULL")
+        .groupBy(slot("pickup_datetime", gap_seconds), "pulocationid")
+        .agg(
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("pickup_datetime").alias("last_pickup"),
+            trip_count(),
+            total_kg(),
+        )
+        .select(*SPELLS.names)
     )
-    return _per_slot(single_pickups.toDF(*SPELLS.names), gap_seconds)
 
 
-def spells(slots: DataFrame, gap_seconds: int, min_trips: int) -> DataFrame:
-    """The spells of at least ``min_trips`` trips, from ``slot_totals`` of any number of batches."""
-    in_order = Window.partitionBy("pulocationid").orderBy("first_pickup")
-    pause = F.col("first_pickup") - F.lag("last_pickup").over(in_order)
-    numbered = (
-        _per_slot(slots, gap_seconds)
-        .withColumn("after_break", pause > seconds(gap_seconds))
+def _strung_together(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """Merge the pieces of a zone and ``block`` that overlap or follow each other closely."""
+    in_order = Window.partitionBy("block", "pulocationid").orderBy("first_pickup")
+    so_far = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("after_break", F.col("first_pickup") - so_far > seconds(gap_seconds))
         .withColumn("spell", F.count_if("after_break").over(in_order))
+        .groupBy("block", "pulocationid", "spell")
+        .agg(
+            F.min("first_pickup").alias("first_pickup"),
+            F.max("last_pickup").alias("last_pickup"),
+            *sums("trips", "total_kg"),
+        )
     )
-    return _joined(numbered.groupBy("pulocationid", "spell")).where(F.col("trips") >= min_trips)
+
+
+def spells(slots: DataFrame, gap_seconds: int, min_trips: int) -> DataFrame:
+    """The spells of at least ``min_trips`` trips, from ``slot_totals`` of any number of batches."""
+    width, gap = gap_seconds * SLOTS_PER_BLOCK, f"INTERVAL '{gap_seconds}' SECOND"
+    pieces = _strung_together(slots.withColumn("block", slot("first_pickup", width)), gap_seconds)
+    is_inside = slot(f"first_pickup - {gap}", width) == slot(f"last_pickup + {gap}", width)
+    edges_pooled = pieces.withColumn("block", F.when(is_inside, F.col("block")))
+    candidates = edges_pooled.where(~is_inside | (F.col("trips") >= min_trips))
+    whole = _strung_together(candidates, gap_seconds)
+    return whole.where(F.col("trips") >= min_trips).select(*SPELLS.names)
 
 
 class ZoneSpells(NewTripsJob):

@@ -20,13 +20,14 @@ from cabcarbon.streaming.base import NewTripsJob
 
 
 class PeriodTotals(NewTripsJob):
-    """Upserts totals per period into a table that is partitioned by year.
+    """Upserts totals per ``group`` and ``period`` into a table that is partitioned by year.
 
     Each batch stores its own subtotals. The years that it touches are then summed up again from the
     subtotals of all batches so far; unlike adding to the stored totals, that is safe to replay.
     """
 
     columns: ClassVar[StructType]
+    group: ClassVar[str] = "fleet"
     period: ClassVar[str]
 
     @abstractmethod
@@ -35,7 +36,7 @@ class PeriodTotals(NewTripsJob):
 
     def merged(self, subtotals: DataFrame) -> DataFrame:
         """The totals of several batches."""
-        return subtotals.groupBy(*self.columns.names[:2]).agg(*sums("trips", "total_kg"))
+        return subtotals.groupBy(self.period, self.group).agg(*sums("trips", "total_kg"))
 
     @property
     def table(self) -> Table:
@@ -50,8 +51,8 @@ class PeriodTotals(NewTripsJob):
         latest = history.partition(batch_id).replace(self.subtotals(known_co2(enriched)))
         year = F.year(self.period)
         touched_years = [value for (value,) in latest.select(year).distinct().collect()]
-        totals = self.merged(history.read((F.col("batch_id") <= batch_id) & year.isin(touched_years)))
-        self.table.replace_partitions(totals.repartition(year))
+        so_far = history.read((F.col("batch_id") <= batch_id) & year.isin(touched_years))
+        self.table.replace_partitions(self.merged(so_far).repartition(year))
 
     def result(self) -> DataFrame:
         return self.table.read_or_empty()
@@ -63,7 +64,12 @@ class MonthlyTotals(PeriodTotals):
     name = "monthly_totals"
     period = "month_start"
     columns = schema(
-        fleet=STRING, month_start=DATE, trips=LONG, total_miles=DOUBLE, total_kg=DOUBLE, max_kg=DOUBLE
+        fleet=STRING,
+        month_start=DATE,
+        trips=LONG,
+        total_miles=DOUBLE,
+        total_kg=DOUBLE,
+        max_kg=DOUBLE,
     )
 
     def subtotals(self, trips: DataFrame) -> DataFrame:
@@ -72,8 +78,9 @@ class MonthlyTotals(PeriodTotals):
         return months.agg(trip_count(), total_miles(), total_kg(), largest)
 
     def merged(self, subtotals: DataFrame) -> DataFrame:
+        largest = F.max("max_kg").alias("max_kg")
         months = subtotals.groupBy("fleet", "month_start")
-        return months.agg(*sums("trips", "total_miles", "total_kg"), F.max("max_kg").alias("max_kg"))
+        return months.agg(*sums("trips", "total_miles", "total_kg"), largest)
 
 
 def set_aside_reason(allowed_days_late: int) -> Column:
@@ -117,6 +124,7 @@ class SlidingDistrictTotals(PeriodTotals):
     """Keeps CO2 per pickup district over spans of ``span_hours`` that start at every full hour."""
 
     name = "sliding_district_co2"
+    group = "district"
     period = "window_start"
     columns = schema(district=STRING, window_start=WALL_CLOCK, trips=LONG, total_kg=DOUBLE)
 

@@ -61,7 +61,8 @@ def random_trip(draw: random.Random) -> dict:
         fleet=draw.choice(["yellow", "yellow", "green"]),
         passenger_count=draw.choice([1, 2, 3, 3]),
     )
-    return row | {name: draw.choice(odd) for name, odd in ODD_VALUES.items() if draw.random() < 0.06}
+    oddities = {name: draw.choice(odd) for name, odd in ODD_VALUES.items() if draw.random() < 0.06}
+    return row | oddities
 
 
 def awkward_trips(seed: int = 1, count: int = 1500) -> list[dict]:
@@ -89,7 +90,8 @@ def awkward_reissues(trips: list[dict]) -> list[dict]:
 def awkward_export_lines() -> list[tuple]:
     draw = random.Random(2)
     odd_numbers = ["", " ", " 3 ", "03", "3.0", "3.5", "5.", ".5", ".", "+2", "-1", "0", "1.2e+01"]
-    odd_numbers += ["1e999", "NaN", "Infinity", "x", "2.4 mi", "1d", "0x10", "\t3", "3\n", "٣", "77"]
+    odd_numbers += ["1e999", "NaN", "Infinity", "x", "2.4 mi", "1d", "0x10"]
+    odd_numbers += ["\t3", "3\n", "٣", "77"]
     odd_times = ["", "2024-02-30 10:00:00", "2024-01-07", "2024-01-07T10:00:00", "2024-1-7 1:2:3"]
     odd_times += ["2024-01-07 24:00:00", "2024-03-10 02:30:00.5", "2024-01-07 10:00:00.1234567"]
 
@@ -112,7 +114,8 @@ def awkward_export_lines() -> list[tuple]:
         ("header only.csv", "green"): lines(names)[:1],
     }
     numbered = [(*file, n, text) for file in files for n, text in enumerate(files[file], start=1)]
-    return [*numbered, ("headless.csv", "yellow", 2, ",".join(names)), ("usual.csv", "yellow", 0, "")]
+    strays = [("headless.csv", "yellow", 2, ",".join(names)), ("usual.csv", "yellow", 0, "")]
+    return numbered + strays
 
 
 def write_awkward_dataset(folder) -> str:

@@ -123,8 +123,9 @@ def write_dataset(folder: Path, trips=(), reissues=(), **tables) -> str:
         "taxi_zones": schemas.TAXI_ZONES,
         "trip_export_lines": schemas.EXPORT_LINES,
     }
-    for name, rows in {**dict.fromkeys(declared, ()), "vehicle_emissions": LOOKUP, **tables}.items():
-        write_parquet(folder / f"{name}.parquet", rows, declared[name])
+    tables.setdefault("vehicle_emissions", LOOKUP)
+    for name, columns in declared.items():
+        write_parquet(folder / f"{name}.parquet", tables.get(name, []), columns)
     return str(folder)
 
 

@@ -20,7 +20,10 @@ def issue(spark, day, rows):
 
 
 def revisions(spark, *changes):
-    rows = [(n, kind, None, None, None, grams, None, day) for n, (kind, grams, day) in enumerate(changes)]
+    rows = [
+        (number, kind, None, None, None, grams, None, day)
+        for number, (kind, grams, day) in enumerate(changes)
+    ]
     return literal_frame(spark, rows, EMISSION_REVISIONS)
 
 
@@ -79,7 +82,8 @@ def test_restating_updates_inserts_and_deletes_only_touched_months(spark, wareho
     original = [in_month(1, "a"), in_month(2, "a"), in_month(2, "b"), in_month(5, "b")]
     corrections.store_monthly_totals(raw_frame(spark, original), lookup_frame(spark), warehouse)
     # May is no longer among the raw rows, so it can only stay if it is not worked out again.
-    inputs = (raw_frame(spark, original[:3]), issue(spark, 1, [in_month(3, "a")]), lookup_frame(spark))
+    raw = raw_frame(spark, original[:3])
+    inputs = (raw, issue(spark, 1, [in_month(3, "a")]), lookup_frame(spark))
     columns = ("month(month_start)", "kg_before", "kg_after")
 
     first = corrections.restate_monthly_totals(*inputs, warehouse)
@@ -91,9 +95,8 @@ def test_restating_updates_inserts_and_deletes_only_touched_months(spark, wareho
 def test_upserting_factors_twice_gives_the_same_lookup(spark, warehouse):
     load.store_lookup(lookup_frame(spark, LOOKUP[:2]), warehouse)
     today, tomorrow = date(2024, 1, 1), date(2024, 1, 2)
-    log = revisions(
-        spark, ("yellow_taxi", 1, today), ("van", 2, today), ("van", 3, tomorrow), ("van", None, None)
-    )
+    of_vans = [("van", 2, today), ("van", 3, tomorrow), ("van", None, None)]
+    log = revisions(spark, ("yellow_taxi", 1, today), *of_vans)
     for _ in range(2):
         lookup = corrections.upsert_factors(log, warehouse, today)
         assert values(lookup, "co2_grams_per_mile", "revision_id") == [(1, 0), (2, 1), (300, None)]

@@ -26,7 +26,7 @@ def largest_kg(warehouse):
     return values(warehouse.table("findings").read().where("finding = 'largest_trip'"), "co2_kgs")
 
 
-def test_a_failed_run_resumes_at_its_stage_and_a_new_run_starts_over(inputs, warehouse, monkeypatch):
+def test_a_failed_run_resumes_and_a_new_run_starts_over(inputs, warehouse, monkeypatch):
     def fail(*_):
         raise InterruptedError
 

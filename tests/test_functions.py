@@ -28,7 +28,8 @@ def assert_maps(spark, function, input_type, expected):
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.tuples(MOMENTS, MOMENTS), min_size=20, max_size=40))
 def test_clock_arithmetic_is_that_of_a_wall_clock(spark, pairs):
-    rows = literal_frame(spark, pairs, schema(pickup_datetime=WALL_CLOCK, dropoff_datetime=WALL_CLOCK))
+    times = schema(pickup_datetime=WALL_CLOCK, dropoff_datetime=WALL_CLOCK)
+    rows = literal_frame(spark, pairs, times)
     calendar = ["hour_of_day", "day_of_week", "week_of_year", "month_of_year"]
     derived = rows.withColumn("count", clock.micros("pickup_datetime")).select(
         F.expr(formulas.DURATION_MINUTES).alias("minutes"),

@@ -32,7 +32,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     edges += [(draw.randrange(200, 400), draw.randrange(200, 400)) for _ in range(130)]
     found = connected_components(literal_frame(spark, edges, schema(a=LONG, b=LONG)))
     labels = smallest_connected(range(400), edges)
-    assert values(found, "node", "component") == [item for item in labels.items() if len(set(item)) > 1]
+    expected = [(node, label) for node, label in labels.items() if node != label]
+    assert values(found, "node", "component") == expected
 
 
 @pytest.mark.parametrize("step", [1, 20])
@@ -98,7 +99,8 @@ def test_percentiles_of_continuous_and_tied_values_are_exact(spark):
     draw = np.random.default_rng(0)
     groups = {1: draw.normal(0, 50, 3000), 2: draw.integers(0, 3, 500) * 1.0, 3: np.array([7.0])}
     rows = [(key, value) for key, group in groups.items() for value in group]
-    ranks = ranking.value_ranks(literal_frame(spark, rows, schema(key=LONG, x=DOUBLE)), ["key"], "x")
+    numbers = literal_frame(spark, rows, schema(key=LONG, x=DOUBLE))
+    ranks = ranking.value_ranks(numbers, ["key"], "x")
     shares = {"least": 0.0, "median": 0.5, "high": 0.99, "most": 1.0}
     found = ranks.groupBy("key").agg(
         *(ranking.interpolated_percentile("x", share).alias(name) for name, share in shares.items())

@@ -41,16 +41,19 @@ def test_stages_correct_each_other_and_skip_unknown_keys(spark, tmp_path):
     fit(literal_frame(spark, training, columns), design, str(tmp_path))
     unseen = [("a", "far", 0.0), ("a", "new", 1.0), ("a", None, 2.0), ("b", None, 3.0)]
     scored = StagedModel.load(spark, str(tmp_path)).score(literal_frame(spark, unseen, columns))
-    assert values(scored, "y", "estimate", "baseline") == [(0, 3, 1), (1, 1, 1), (2, 1, 1), (3, 9, 9)]
+    found = values(scored, "y", "estimate", "baseline")
+    assert found == [(0, 3, 1), (1, 1, 1), (2, 1, 1), (3, 9, 9)]
 
 
 def test_co2_predictions_beat_the_median(sample, sample_trips, warehouse):
     found = learning.predict_co2(sample.co2_trips(), warehouse).toPandas()
-    errors, baseline = (found.predicted_kg - found.actual_kg).abs(), baseline_errors(sample_trips, "kg")
+    errors = (found.predicted_kg - found.actual_kg).abs()
+    baseline = baseline_errors(sample_trips, "kg")
     assert len(found) == len(baseline)
     assert errors.mean() <= 0.5 * baseline.mean()
     quality = warehouse.table("co2_predictions_quality").read().toPandas()
-    reported = quality[["model_mean_error", "baseline_mean_error"]].T @ quality.held_out / len(found)
+    by_fleet = quality[["model_mean_error", "baseline_mean_error"]]
+    reported = np.average(by_fleet, axis=0, weights=quality.held_out)
     assert list(reported) == pytest.approx([errors.mean(), baseline.mean()], rel=0.01)
 
 
@@ -58,7 +61,8 @@ def test_duration_predictions_beat_the_median(spark, sample_folder, sample_trips
     found = queries.predict_trip_duration(spark, sample_folder).toPandas()
     baseline = baseline_errors(sample_trips, "duration_minutes")
     assert len(found) == len(baseline)
-    assert (found.predicted_minutes - found.duration_minutes).abs().median() <= 0.4 * baseline.median()
+    errors = (found.predicted_minutes - found.duration_minutes).abs()
+    assert errors.median() <= 0.4 * baseline.median()
 
 
 def test_imputed_distances_beat_the_median(spark, sample_folder, sample_trips):
@@ -67,7 +71,8 @@ def test_imputed_distances_beat_the_median(spark, sample_folder, sample_trips):
     baseline = baseline_errors(sample_trips, "trip_distance")
     assert len(found) > len(held_out) == len(baseline)
     assert found.predicted_miles.between(0, 100, inclusive="right").all()
-    assert (held_out.predicted_miles - held_out.actual_miles).abs().median() <= 0.3 * baseline.median()
+    errors = (held_out.predicted_miles - held_out.actual_miles).abs()
+    assert errors.median() <= 0.3 * baseline.median()
 
 
 def test_only_a_missing_distance_is_imputed(spark, warehouse):
@@ -133,10 +138,11 @@ def test_trip_profiles_are_tight_and_hold_their_nearest_trips(spark, sample_fold
     points = np.log(sample_trips[["trip_distance", "avg_mph"]].to_numpy())
     centres = np.log(found[["centre_miles", "centre_mph"]].to_numpy())
     distances = (((points[:, None] - centres) / points.std(axis=0)) ** 2).sum(axis=2)
+    nearest = distances.argmin(axis=1)
     assert found.centre_miles.is_monotonic_increasing
     assert distances.min(axis=1).mean() <= 0.7
-    assert list(found.trips) == list(np.bincount(distances.argmin(axis=1)))
-    assert list(found.total_kg) == pytest.approx(np.bincount(distances.argmin(axis=1), sample_trips.kg))
+    assert list(found.trips) == list(np.bincount(nearest))
+    assert list(found.total_kg) == pytest.approx(np.bincount(nearest, sample_trips.kg))
 
 
 def test_trip_profiles_of_too_few_trips(spark):

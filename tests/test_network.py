@@ -56,7 +56,8 @@ def test_flow_rank_of_the_sample(spark, sample_folder, sample_trips):
 
 @EITHER_WAY
 def test_paths_of_several_legs_beat_the_direct_route(spark, limit):
-    legs = {(1, 2): 2.5, (2, 3): 2.5, (3, 4): 2.5, (1, 4): 25.0, (4, 5): 5.0, (5, 1): 1.0, (8, 9): 1.0}
+    legs = {(1, 2): 2.5, (2, 3): 2.5, (3, 4): 2.5, (1, 4): 25.0, (4, 5): 5.0}
+    legs |= {(5, 1): 1.0, (8, 9): 1.0}
     rows = [trip(later(n), miles=miles, route=leg) for leg, miles in legs.items() for n in range(3)]
     rows += [trip(later(n), miles=0.1, route=(1, 5)) for n in range(2)]
     found = paths.lowest_co2_paths(co2_trips(spark, rows), in_memory_limit=limit)

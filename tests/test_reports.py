@@ -37,13 +37,15 @@ def test_findings_name_their_buckets_and_prefer_the_earlier_trip(spark):
 def test_no_trips_give_no_findings_and_twelve_empty_months(spark):
     nothing = co2_trips(spark, [])
     assert extremes.findings(nothing).isEmpty()
-    months = values(series.monthly_comparison(nothing), "month", "yellow_total_kg", "green_total_kg")
+    comparison = series.monthly_comparison(nothing)
+    months = values(comparison, "month", "yellow_total_kg", "green_total_kg")
     assert months == [(month, 0, 0) for month in range(1, 13)]
 
 
 def test_key_measure_and_format_are_parameters(spark):
     rows = [trip(seconds=60, miles=50.0, vendorid=7), trip(vendorid=3), trip(vendorid=None)]
-    (found,) = records(extremes.group_extremes(co2_trips(spark, rows), "vendorid", "avg_mph", "%.1f"))
+    trips = co2_trips(spark, rows)
+    (found,) = records(extremes.group_extremes(trips, "vendorid", "avg_mph", "%.1f"))
     assert (found["highest_key"], found["lowest_key"], found["group_count"]) == (7, 3, 2)
     assert "vendorid 7, at 3000.0," in found["message"]
 
