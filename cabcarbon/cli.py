@@ -168,7 +168,7 @@ OPTIONS = {
     "--landing": {"required": True, "help": "folder of the monthly Parquet files"},
     "--lookup": {"required": True, "help": "CSV file of emission factors"},
     "--exports": {"required": True, "help": "folder of the CSV exports"},
-    "--data": {"required": True, "help": "folder of input tables named <table>.parquet"},
+    "--data": {"required": True, "help": "a warehouse, or a folder of <table>.parquet inputs"},
     "--input": {"help": "warehouse folder to read (default: the output)"},
     "--output": {"required": True, "help": "warehouse folder to write"},
     "--fleets": {"nargs": "+", "type": parse_fleet, "default": FLEETS, "help": parse_fleet.__doc__},

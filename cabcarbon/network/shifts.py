@@ -4,15 +4,18 @@ Trips carry no vehicle id, so the chains are plausible, not observed. A vehicle
 meter vendor, serves one trip at a time, and works within one twelve-hour shift. A pickup goes to
 the vehicle that became free most recently in the same zone, or else in the same travel area. Only
 the direct way between fares is counted, not cruising, so the empty miles are a low estimate.
+
+Trips are shuffled once, into pools of bounded size, and all matching happens within a pool.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.aggregates import trip_count
-from cabcarbon.functions.clock import HOUR, seconds, slot
+from cabcarbon.functions.clock import HOUR, MICROS_PER_SECOND, micros, slot
 from cabcarbon.functions.formulas import co2_kgs
 from cabcarbon.functions.hashing import trip_fingerprint
 from cabcarbon.network.areas import travel_areas
@@ -22,7 +25,7 @@ from cabcarbon.operators.ranking import binned_medians
 from cabcarbon.schemas import ROUTE, TRIP_TIMES
 from cabcarbon.sources.scratch import checkpoint, materialize
 
-CARRIED_COLUMNS = ("fleet", "vendorid", *TRIP_TIMES, *ROUTE, "trip_distance", "co2_grams_per_mile")
+TRIP_DETAILS = ("vendorid", *TRIP_TIMES, "trip_distance", "co2_grams_per_mile")
 DEPOT = ["shift", "fleet", "vendor"]
 POOL = [*DEPOT, "lane"]
 
@@ -32,7 +35,7 @@ class ShiftRules:
     """What a vehicle can do between two fares.
 
     A shift of one fleet and vendor with more than ``pool_trips`` trips is divided at random into
-    pools of about that size, each with vehicles of its own, so that no task has to sort it all.
+    pools of about that size, each with vehicles of its own.
     """
 
     shift_hours: int = 12
@@ -41,7 +44,16 @@ class ShiftRules:
     seconds_within_area: int = 600
     max_idle_seconds: int = 3_600
     max_empty_mph: float = 30.0
-    pool_trips: int = 100_000
+    pool_trips: int = 50_000
+
+    @property
+    def longest_chain(self) -> int:
+        """The most fares that fit into one shift."""
+        shortest_pause = min(self.seconds_within_zone, self.seconds_within_area)
+        return self.shift_hours * HOUR // max(shortest_pause, 1) + 1
+
+
+SHIFT_RULES = ShiftRules()
 
 
 def _typical_miles(trips: DataFrame) -> DataFrame:
@@ -49,108 +61,122 @@ def _typical_miles(trips: DataFrame) -> DataFrame:
     pair = [F.least(*ROUTE).alias("pulocationid"), F.greatest(*ROUTE).alias("dolocationid")]
     by_pair = on_known_route(trips).select(*pair, "trip_distance")
     medians = binned_medians(by_pair, ROUTE, F.col("trip_distance"), resolution=0.05)
-    return medians.toDF(*ROUTE, "trips", "empty_miles")
+    return medians.toDF(*ROUTE, "trips", "miles")
 
 
 def _in_pools(trips: DataFrame, areas: DataFrame, rules: ShiftRules) -> DataFrame:
+    """The trips with their travel areas, partitioned by pool and given a ``number`` in it."""
     lanes = trips.groupBy(*DEPOT).agg(F.ceil(F.count("*") / rules.pool_trips).alias("lanes"))
+    in_pool = Window.partitionBy(*POOL).orderBy("pickup_datetime", "fingerprint")
     return (
         trips.join(broadcast_if_small(checkpoint(lanes.where("lanes > 1"))), DEPOT, "left")
-        .withColumn("lane", F.expr("pmod(trip.fingerprint, coalesce(lanes, 1))"))
+        .withColumn("lane", F.expr("pmod(fingerprint, coalesce(lanes, 1))"))
         .join(areas.toDF("pulocationid", "from_area"), "pulocationid", "left")
         .join(areas.toDF("dolocationid", "to_area"), "dolocationid", "left")
+        .withColumn("number", F.row_number().over(in_pool))
     )
 
 
 def _events(trips: DataFrame) -> DataFrame:
     """Each trip's pickup, which takes a vehicle (-1), and its dropoff, which frees one (+1)."""
-    return trips.selectExpr(
+    return trips.withColumns(
+        {
+            "start": micros("pickup_datetime"),
+            "end": micros("dropoff_datetime"),
+            "trip": F.struct(*TRIP_DETAILS),
+        }
+    ).selectExpr(
         *POOL,
-        "trip",
-        "stack(2, -1, pickup_datetime, pulocationid, from_area,"
-        " 1, dropoff_datetime, dolocationid, to_area) AS (change, moment, zone, area)",
+        "number",
+        "stack(2, -1, start, pulocationid, from_area, trip, 1, end, dolocationid, to_area, NULL)"
+        " AS (change, moment, zone, area, trip)",
+        "true AS is_open",
+        "number AS previous",
+        "0D AS empty_miles",
     )
 
 
-def _hand_overs(
+def _hand_over(
     events: DataFrame, place: str, delay: int, miles: DataFrame, rules: ShiftRules
 ) -> DataFrame:
-    """Match pickups one to one with earlier dropoffs in the same ``place``.
+    """Match open pickups one to one with open dropoffs in a ``place``, ``delay`` or more earlier.
 
     The free vehicles of a place form a stack, whose height is a running sum. A pickup takes the
     vehicle that last raised the stack to the height it finds, like a bracket closing another.
     """
-    order = [F.col("moment") + seconds(delay) * (F.col("change") > 0).cast("int"), F.desc("change")]
-    in_place = Window.partitionBy(*POOL, place).orderBy(*order, "trip")
-    at_height = Window.partitionBy(*POOL, place, "height").orderBy(*order, "trip")
-    height = F.sum("change").over(in_place) + (F.col("change") < 0).cast("int")
-    matched = (
-        events.where(F.col(place).isNotNull())
-        .withColumn("height", height)
-        .withColumn("freed", F.lag(F.struct("change", "trip", "moment", "zone")).over(at_height))
-        .where("change < 0 AND freed.change > 0")
-        .selectExpr(
-            "trip",
-            "freed.trip AS previous",
-            "least(zone, freed.zone) AS pulocationid",
-            "greatest(zone, freed.zone) AS dolocationid",
-            "(moment - freed.moment) DIV INTERVAL '1' SECOND AS idle_seconds",
-        )
+    ready = F.expr(f"IF(change > 0, moment + {delay * MICROS_PER_SECOND}, moment)")
+    order = ["ready", F.desc("change"), "number"]
+    in_place = Window.partitionBy(*POOL, "place").orderBy(*order)
+    at_height = Window.partitionBy(*POOL, "place", "height").orderBy(*order)
+    is_way_between = F.expr(
+        "pulocationid = least(zone, freed.zone) AND dolocationid = greatest(zone, freed.zone)"
+    )
+    idle_seconds = (F.col("moment") - F.col("freed.moment")) / MICROS_PER_SECOND
+    takes_over = (
+        F.expr("place IS NOT NULL AND change < 0 AND freed.change > 0")
+        & (idle_seconds <= rules.max_idle_seconds)
+        & (F.col("miles") <= rules.max_empty_mph * idle_seconds / HOUR)
     )
+    is_taken_over = F.lead("takes_over", default=False).over(at_height)
     return (
-        matched.where(F.col("idle_seconds") <= rules.max_idle_seconds)
-        .join(miles, list(ROUTE))
-        .where(F.col("empty_miles") <= rules.max_empty_mph * F.col("idle_seconds") / HOUR)
-        .select("trip", "previous", "empty_miles")
+        events.withColumns({"ready": ready, "place": F.when(F.col("is_open"), F.col(place))})
+        .withColumn("height", F.sum("change").over(in_place) + F.expr("IF(change < 0, 1, 0)"))
+        .withColumn("freed", F.lag(F.struct("change", "number", "moment", "zone")).over(at_height))
+        .join(miles, is_way_between, "left")
+        .withColumn("takes_over", F.coalesce(takes_over, F.lit(False)))
+        .withColumns(
+            {
+                "is_open": F.col("is_open") & ~F.col("takes_over") & ~is_taken_over,
+                "previous": F.expr("IF(takes_over, freed.number, previous)"),
+                "empty_miles": F.expr("IF(takes_over, miles, empty_miles)"),
+            }
+        )
+        .select(*events.columns)
     )
 
 
-def _with_first_trip(links: DataFrame) -> DataFrame:
-    """Follow ``previous`` back to each chain's ``first_trip``, doubling the reach at every step."""
-    reached = links.selectExpr("trip", "empty_miles", "previous AS first_trip", "true AS moved")
-    while not reached.where("moved").isEmpty():
-        further = reached.selectExpr("trip AS first_trip", "first_trip AS further")
-        reached = checkpoint(
-            reached.join(further, "first_trip", "left").selectExpr(
-                "trip",
-                "empty_miles",
-                "coalesce(further, first_trip) AS first_trip",
-                "further IS NOT NULL AS moved",
-            )
-        )
-    return reached.drop("moved")
+def _with_first_trip(pickups: DataFrame, rules: ShiftRules) -> DataFrame:
+    """Follow ``previous`` back to the start of each chain, doubling the reach at every step."""
+    steps = math.ceil(math.log2(rules.longest_chain))
+    first_trips = (
+        f"aggregate(sequence(1, {steps}), trips.previous,"
+        " (reached, step) -> transform(reached, number -> element_at(reached, number)))"
+    )
+    listed = F.collect_list(F.struct("number", "previous", "empty_miles", "trip"))
+    return (
+        pickups.groupBy(*POOL)
+        .agg(F.sort_array(listed).alias("trips"))
+        .selectExpr(*POOL, f"inline(arrays_zip(trips, {first_trips})) AS (link, first_trip)")
+        .select(*POOL, "first_trip", "link.trip.*", "link.empty_miles")
+    )
 
 
-def chain_trips(trips: DataFrame, rules: ShiftRules = ShiftRules()) -> DataFrame:
-    """Every trip with the ``first_trip`` of its chain and the ``empty_miles`` driven before it."""
-    shift_clock = f"(pickup_datetime - INTERVAL '{rules.first_shift_hour}' HOUR)"
+def chain_trips(trips: DataFrame, rules: ShiftRules = SHIFT_RULES) -> DataFrame:
+    """Every trip with its pool, its chain's ``first_trip`` there, and the ``empty_miles`` to it."""
+    shift_clock = f"pickup_datetime - INTERVAL '{rules.first_shift_hour}' HOUR"
     described = trips.select(
-        F.struct("pickup_datetime", trip_fingerprint().alias("fingerprint")).alias("trip"),
         slot(shift_clock, rules.shift_hours * HOUR).alias("shift"),
+        "fleet",
         F.coalesce(F.col("vendorid").cast("string"), F.lit("")).alias("vendor"),
-        *CARRIED_COLUMNS,
+        trip_fingerprint().alias("fingerprint"),
+        *ROUTE,
+        *TRIP_DETAILS,
     )
     stored = materialize(described, "shift-trips")
-    miles = checkpoint(_typical_miles(stored))
-    areas = broadcast_if_small(checkpoint(travel_areas(miles)))
-    miles = broadcast_if_small(miles)
-    events = _events(_in_pools(stored, areas, rules))
+    routes = checkpoint(_typical_miles(stored))
+    areas = broadcast_if_small(checkpoint(travel_areas(routes)))
+    miles = broadcast_if_small(routes)
 
-    in_zone = checkpoint(_hand_overs(events, "zone", rules.seconds_within_zone, miles, rules))
-    used = in_zone.selectExpr("stack(2, trip, -1, previous, 1) AS (trip, change)")
-    left_over = events.join(used, used.columns, "left_anti")
-    in_area = checkpoint(_hand_overs(left_over, "area", rules.seconds_within_area, miles, rules))
-    return (
-        stored.join(_with_first_trip(in_zone.union(in_area)), "trip", "left")
-        .withColumn("first_trip", F.coalesce("first_trip", "trip"))
-        .fillna(0, "empty_miles")
-    )
+    events = _events(_in_pools(stored, areas, rules))
+    events = _hand_over(events, "zone", rules.seconds_within_zone, miles, rules)
+    events = _hand_over(events, "area", rules.seconds_within_area, miles, rules)
+    return _with_first_trip(events.where("change < 0"), rules)
 
 
 def vehicle_shifts(chained: DataFrame) -> DataFrame:
     """One row per chain of ``chain_trips``: its miles and CO2, with a fare and empty."""
     return (
-        chained.groupBy("first_trip", "fleet", "vendorid")
+        chained.groupBy(*POOL, "first_trip", "vendorid")
         .agg(
             F.min("pickup_datetime").alias("shift_start"),
             F.max("dropoff_datetime").alias("shift_end"),
@@ -160,5 +186,5 @@ def vehicle_shifts(chained: DataFrame) -> DataFrame:
             F.sum(F.expr(co2_kgs("trip_distance"))).alias("fare_kg"),
             F.sum(F.expr(co2_kgs("empty_miles"))).alias("empty_kg"),
         )
-        .drop("first_trip")
+        .drop("shift", "vendor", "lane", "first_trip")
     )

@@ -26,7 +26,7 @@ def broken_rules(limits: Limits = LIMITS) -> dict[str, Column]:
         "blank": F.expr(" AND ".join(f"{name} IS NULL" for name in TRIP_COLUMNS)),
         "zero_passengers": passengers.isNotNull() & (passengers == 0),
         "zero_distance": miles.isNotNull() & (miles == 0),
-        "long_distance": miles.isNotNull() & (F.isnan(miles) | (miles > limits.max_miles)),
+        "long_distance": F.isnan(miles) | (miles.isNotNull() & (miles > limits.max_miles)),
         "long_duration": has_times & (elapsed > seconds(limits.max_seconds)),
     }
 

@@ -20,9 +20,8 @@ def hourly_sample(trips: DataFrame, size: int = 1000, seed: int = 0) -> DataFram
     order of magnitude first shows how low a ticket must be to have a chance, so only about twice
     ``size`` trips of each stratum are shuffled and sorted.
     """
-    drawn = trips.withColumn("ticket", F.shiftrightunsigned(trip_fingerprint(seed), 1)).withColumn(
-        "magnitude", F.floor(F.log1p("ticket"))
-    )
+    ticketed = trips.withColumn("ticket", F.shiftrightunsigned(trip_fingerprint(seed), 1))
+    drawn = ticketed.withColumn("magnitude", F.coalesce(F.floor(F.log2("ticket")), F.lit(0)))
     stratum = Window.partitionBy(*STRATUM)
     lower_tickets = F.sum("tickets").over(stratum.orderBy("magnitude")) - F.col("tickets")
     cutoffs = (
@@ -34,9 +33,12 @@ def hourly_sample(trips: DataFrame, size: int = 1000, seed: int = 0) -> DataFram
             F.sum("tickets").alias("stratum_trips"),
             F.max(F.when(F.col("is_needed"), F.col("magnitude"))).alias("cutoff"),
         )
+        .select(F.struct(*STRATUM).alias("stratum"), "stratum_trips", "cutoff")
     )
-    # There are at most 24 cutoffs per fleet.
-    contenders = drawn.join(F.broadcast(cutoffs), list(STRATUM)).where("magnitude <= cutoff")
+    # There are at most 24 cutoffs per fleet. A struct key implies no filter on the trips, so both
+    # sides of the join share one pass over the input.
+    with_cutoffs = drawn.join(F.broadcast(cutoffs), F.struct(*STRATUM) == F.col("stratum"))
+    contenders = with_cutoffs.where("magnitude <= cutoff")
     winners = top_rows(contenders, STRATUM, ["ticket", *TRIP_TIMES], size, "place")
     return winners.select(*trips.columns, "stratum_trips")
 

@@ -23,7 +23,9 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    # Most queries begin with the same stages; these let them share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # On a local disk, opening a file and listing a folder cost less than starting a task.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",

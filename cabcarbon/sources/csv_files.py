@@ -64,7 +64,7 @@ def find_exports(spark: SparkSession, folder: str, fleets: Sequence[Fleet]) -> d
     """Each fleet's exports in a folder: ``fleet=<fleet>`` and every ``<fleet>_trips*.csv``."""
     storage = Storage(spark)
     storage.require(folder, "CSV export")
-    entries = storage.children(folder)
+    entries = sorted(storage.children(folder))
     exports = {}
     for fleet in fleets:
         exports[fleet.name] = [

@@ -1,15 +1,22 @@
-"""A folder of input tables, each a Parquet file or folder called ``<name>.parquet``."""
+"""A folder of tables for queries to read.
+
+Input tables are Parquet files or folders called ``<name>.parquet``. The folder may also be a
+warehouse. Its stored raw trips, cleaned trips and lookup then take the place of the input tables,
+so a report reads only its own few columns instead of removing duplicates all over again.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabcarbon import schemas
 from cabcarbon.operators import cleaning, conform, enrichment
 from cabcarbon.settings import FLEETS, LIMITS, Fleet, Limits
 from cabcarbon.sources.storage import Storage, join, literal
+from cabcarbon.sources.warehouse import Warehouse
 
 
 def delivered_schema(fleet: Fleet) -> StructType:
@@ -26,6 +33,11 @@ class Dataset:
     fleets: Sequence[Fleet] = FLEETS
     limits: Limits = LIMITS
 
+    @property
+    def warehouse(self) -> Warehouse:
+        """The stored tables in the folder, if it has any."""
+        return Warehouse(self.spark, self.folder)
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         return join(self.folder, f"{name}.parquet")
@@ -42,16 +54,22 @@ class Dataset:
 
     def delivered(self, fleet: Fleet) -> DataFrame:
         """One fleet's rows under the fleet's own column names."""
+        if self.warehouse.raw_trips.exists():
+            return conform.to_fleet_layout(self.raw_trips(), fleet)
         return self.read(f"{fleet.name}_trips", delivered_schema(fleet))
 
     def raw_trips(self) -> DataFrame:
         """All fleets' rows under common column names, uncleaned."""
+        if self.warehouse.raw_trips.exists():
+            return self.warehouse.raw_trips.read(self._is_own_fleet()).drop("issued_at")
         return conform.union_all(
             conform.from_fleet_layout(self.delivered(fleet), fleet) for fleet in self.fleets
         )
 
     def cleaned_trips(self) -> DataFrame:
         """The distinct trips that break no cleaning rule."""
+        if self.warehouse.cleaned_trips.exists():
+            return self.warehouse.cleaned_trips.read(self._is_own_fleet()).drop("load_batch")
         return cleaning.clean(self.raw_trips(), self.limits)
 
     def trips(self) -> DataFrame:
@@ -70,6 +88,8 @@ class Dataset:
 
     def lookup(self) -> DataFrame:
         """The emission factor of each vehicle type."""
+        if self.warehouse.vehicle_emissions.exists():
+            return self.warehouse.vehicle_emissions.read().drop("revision_id")
         return self.read("vehicle_emissions", schemas.VEHICLE_EMISSIONS)
 
     def revisions(self) -> DataFrame:
@@ -83,3 +103,6 @@ class Dataset:
     def export_lines(self) -> DataFrame:
         """Archived CSV exports, one row per line."""
         return self.read("trip_export_lines", schemas.EXPORT_LINES)
+
+    def _is_own_fleet(self) -> Column:
+        return F.col("fleet").isin([fleet.name for fleet in self.fleets])

@@ -1,6 +1,7 @@
 """Folder listings and small text files, on any file system that the session can reach."""
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
 from typing import NamedTuple
 
@@ -60,15 +61,13 @@ class Storage:
         system, located = self.locate(path)
         return Entry(located.getName(), str(path), system.getFileStatus(located).isDirectory())
 
-    def children(self, folder: str) -> list[Entry]:
-        """What lies directly in a folder, by name, without the names that Spark takes as hidden."""
+    def children(self, folder: str) -> Iterator[Entry]:
+        """What lies directly in a folder, without the names that Spark takes as hidden."""
         system, located = self.locate(folder)
-        entries = []
         for status in system.listStatus(located):
             name = status.getPath().getName()
             if not name.startswith(("_", ".")):
-                entries.append(Entry(name, join(folder, name), status.isDirectory()))
-        return sorted(entries)
+                yield Entry(name, join(folder, name), status.isDirectory())
 
     def read_text(self, path: str) -> str:
         """The content of a small text file; empty if there is no such file."""

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         4,
         {
             "spark.sql.session.timeZone": "America/New_York",
+            # Test queries end before the JVM's optimising compiler would pay off.
+            "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )

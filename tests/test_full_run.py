@@ -5,8 +5,11 @@ from datetime import date, datetime
 import pytest
 
 from cabcarbon import DateRange, Fleet, cli
-from cabcarbon.plans import full_run
+from cabcarbon.plans import clean, full_run, load
+from cabcarbon.queries import quality, reports
 from tests.builders import data_files, land, trip, values, write_lookup_csv
+from tests.comparison import assert_same_rows
+from tests.plans import planned
 
 ROWS = [
     trip(),
@@ -47,6 +50,15 @@ def test_a_failed_run_resumes_and_a_new_run_starts_over(inputs, warehouse, monke
     assert largest_kg(warehouse) == [3.0, 4.0]
 
 
+def test_queries_read_a_warehouse_without_cleaning_again(spark, awkward, warehouse):
+    load.store_raw(awkward.raw_trips(), warehouse)
+    load.store_lookup(awkward.lookup(), warehouse)
+    clean.store_cleaned(awkward.raw_trips(), warehouse)
+    for query in (reports.trip_findings, quality.raw_column_profile, quality.delivery_lag_profile):
+        assert_same_rows(query(spark, warehouse.folder), query(spark, awkward.folder))
+    assert "fare_amount" not in planned(reports.trip_findings(spark, warehouse.folder), "formatted")
+
+
 def test_the_stages_run_alone_from_the_command_line(spark, tmp_path, inputs, warehouse, capsys):
     def run(*arguments):
         return cli.main([*arguments, "--output", warehouse.folder], spark)

@@ -121,12 +121,13 @@ def test_a_vehicle_is_followed_through_its_shift(spark):
 def test_chains_are_drivable_and_hold_every_trip_once(awkward, pool_trips):
     rules = shifts.ShiftRules(pool_trips=pool_trips)
     chained = shifts.chain_trips(awkward.co2_trips(), rules)
-    rows = records(chained.orderBy("first_trip", "pickup_datetime"))
+    chain = [*shifts.POOL, "first_trip"]
+    rows = records(chained.orderBy(*chain, "pickup_datetime"))
     assert len(rows) == awkward.co2_trips().count()
-    links = [(a, b) for a, b in pairwise(rows) if a["first_trip"] == b["first_trip"]]
+    links = [(a, b) for a, b in pairwise(rows) if all(a[key] == b[key] for key in chain)]
     assert links
     for earlier, following in links:
         idle = (following["pickup_datetime"] - earlier["dropoff_datetime"]).total_seconds()
         assert rules.seconds_within_zone <= idle < rules.max_idle_seconds + 1
         assert following["empty_miles"] <= rules.max_empty_mph * idle / 3600
-        assert all(earlier[name] == following[name] for name in ("fleet", "vendorid", "shift"))
+        assert earlier["vendorid"] == following["vendorid"]

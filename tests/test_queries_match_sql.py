@@ -1,9 +1,12 @@
 """Every query that has a DuckDB statement gives the same rows as that statement."""
 
+import re
+
 import pytest
 
 from cabcarbon.queries.catalog import all_queries, equivalent_sql
 from tests.comparison import assert_same_rows, run_sql
+from tests.plans import planned
 
 QUERIES_WITH_SQL = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
@@ -12,4 +15,6 @@ QUERIES_WITH_SQL = {name: query for name, query in all_queries().items() if equi
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
 def test_query_matches_its_sql(spark, request, name, dataset):
     query, folder = QUERIES_WITH_SQL[name], request.getfixturevalue(dataset)
-    assert_same_rows(query(spark, folder), run_sql(equivalent_sql(query), folder))
+    result = query(spark, folder)
+    assert_same_rows(result, run_sql(equivalent_sql(query), folder))
+    assert not re.search("Python|CartesianProduct|NestedLoopJoin", planned(result))
