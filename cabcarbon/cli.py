@@ -17,8 +17,9 @@ from cabcarbon.session import cluster_session, local_session
 from cabcarbon.settings import FLEETS, LIMITS, YEARS, DateRange, Fleet, Limits
 from cabcarbon.sources.dataset import Dataset
 from cabcarbon.sources.literals import literal_frame
+from cabcarbon.sources.pruning import in_files_of
 from cabcarbon.sources.storage import join
-from cabcarbon.sources.warehouse import Warehouse, in_files_of
+from cabcarbon.sources.warehouse import Warehouse
 from cabcarbon.streaming.base import StreamJob
 from cabcarbon.streaming.extremes import RunningExtremes
 from cabcarbon.streaming.ingest import CleanAndEnrich, FileQuality, RawIngest

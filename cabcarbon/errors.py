@@ -17,5 +17,9 @@ class VerificationError(CabCarbonError):
     """A result failed the check that its job makes on it."""
 
 
-class UnfinishedRewriteError(CabCarbonError):
-    """A table cannot take more rows until its interrupted rewrite is run again."""
+class UnfinishedWriteError(CabCarbonError):
+    """A table cannot be used until the interrupted job that was writing it is run again."""
+
+
+class ForeignFilesError(CabCarbonError, FileExistsError):
+    """An output folder holds files that are not an earlier output, so it is not replaced."""

@@ -11,8 +11,10 @@ from cabcarbon.functions.parsing import is_finite
 from cabcarbon.models.designs import USUAL_FARE, USUAL_MILES, USUAL_MINUTES
 from cabcarbon.models.features import TIME_OF_WEEK, ZONE_PAIR, with_model_features
 from cabcarbon.models.staged import LOG_RESOLUTION, Design, Stage, StagedModel
-from cabcarbon.operators.ranking import binned_medians
+from cabcarbon.operators.joins import broadcast_if_small
+from cabcarbon.operators.ranking import binned_quantiles
 from cabcarbon.schemas import ROUTE, TRIP_TIMES
+from cabcarbon.sources.scratch import checkpoint
 
 INSPECTED_COLUMNS = (
     "fleet",
@@ -46,8 +48,12 @@ EXPECTATIONS = {
     ),
 }
 
-# The median absolute deviation times this is the standard deviation of a normal distribution.
-MAD_TO_DEVIATION = 1.4826
+# A deviation is judged among trips of the same tariff: agreed fares vary more than metered ones.
+PEERS = ["fleet", "tariff"]
+
+# Of normally distributed values, this share lies within so many standard deviations of the mean.
+USUAL_SHARE = 0.9
+DEVIATIONS_AT_USUAL_SHARE = 1.645
 
 # Deviations of a few percent are never remarkable, even where most trips show none at all.
 MIN_SPREAD = 0.05
@@ -69,20 +75,21 @@ def deviations(featured: DataFrame, models: Mapping[str, StagedModel]) -> DataFr
     for aspect, model in models.items():
         deviation = F.col(EXPECTATIONS[aspect].target) - F.col("estimate")
         featured = model.score(featured).withColumn(aspect, F.when(F.col("is_familiar"), deviation))
-    return featured.select(*INSPECTED_COLUMNS, *models)
+    return featured.select(*INSPECTED_COLUMNS, "tariff", *models)
 
 
 def _spreads(deviating: DataFrame) -> DataFrame:
-    """One row per fleet, with a map from each aspect to its robust standard deviation."""
-    stacked = deviating.unpivot("fleet", list(EXPECTATIONS), "aspect", "deviation")
-    typical = binned_medians(stacked, ["fleet", "aspect"], F.abs("deviation"), LOG_RESOLUTION)
-    spread = F.greatest(MAD_TO_DEVIATION * F.col("median"), F.lit(MIN_SPREAD))
+    """Per fleet and tariff, a map from each aspect to its robust standard deviation."""
+    stacked = deviating.unpivot(PEERS, list(EXPECTATIONS), "aspect", "deviation")
+    size = F.abs("deviation")
+    usual = binned_quantiles(stacked, [*PEERS, "aspect"], size, LOG_RESOLUTION, USUAL_SHARE)
+    spread = F.greatest(F.col("quantile") / DEVIATIONS_AT_USUAL_SHARE, F.lit(MIN_SPREAD))
     by_aspect = F.map_from_entries(F.collect_list(F.struct("aspect", spread)))
-    return typical.groupBy("fleet").agg(by_aspect.alias("spreads"))
+    return checkpoint(usual.groupBy(*PEERS).agg(by_aspect.alias("spreads")))
 
 
 def anomaly_scores(deviating: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """Score each trip by its largest deviation, in robust standard deviations of its fleet.
+    """Score each trip by its largest deviation, in robust standard deviations.
 
     ``suspect_aspect`` names that deviation, and each ``<aspect>_ratio`` is actual over usual.
     """
@@ -92,7 +99,7 @@ def anomaly_scores(deviating: DataFrame, threshold: float = 6.0) -> DataFrame:
     ]
     # There is one row of spreads per fleet.
     return (
-        deviating.join(F.broadcast(_spreads(deviating)), "fleet", "left")
+        deviating.join(broadcast_if_small(_spreads(deviating)), PEERS, "left")
         .withColumn("worst", F.greatest(*scored_aspects))
         .selectExpr(
             *INSPECTED_COLUMNS,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabcarbon.operators.joins import broadcast_if_small
-from cabcarbon.operators.ranking import binned_medians
+from cabcarbon.operators.ranking import binned_quantiles
 from cabcarbon.sources.storage import Storage, join
 from cabcarbon.sources.table import Table
 
@@ -57,7 +57,7 @@ def _fit_stage(estimated: DataFrame, stage: Stage, design: Design) -> DataFrame:
     target = F.col(design.target)
     value = target if stage.takeover else target - F.col("estimate")
     if design.by_median:
-        cells = binned_medians(known, stage.keys, value, LOG_RESOLUTION)
+        cells = binned_quantiles(known, stage.keys, value, LOG_RESOLUTION)
     else:
         cells = known.groupBy(*stage.keys).agg(F.count("*"), F.avg(value))
     trust = (stage.takeover or 1.0) * F.col("rows") / (F.col("rows") + stage.prior_rows)

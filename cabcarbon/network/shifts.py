@@ -21,7 +21,7 @@ from cabcarbon.functions.hashing import trip_fingerprint
 from cabcarbon.network.areas import travel_areas
 from cabcarbon.operators.geography import on_known_route
 from cabcarbon.operators.joins import broadcast_if_small
-from cabcarbon.operators.ranking import binned_medians
+from cabcarbon.operators.ranking import binned_quantiles
 from cabcarbon.schemas import ROUTE, TRIP_TIMES
 from cabcarbon.sources.scratch import checkpoint, materialize
 
@@ -60,7 +60,7 @@ def _typical_miles(trips: DataFrame) -> DataFrame:
     """Trips and median distance per pair of zones, both directions together, lower zone first."""
     pair = [F.least(*ROUTE).alias("pulocationid"), F.greatest(*ROUTE).alias("dolocationid")]
     by_pair = on_known_route(trips).select(*pair, "trip_distance")
-    medians = binned_medians(by_pair, ROUTE, F.col("trip_distance"), resolution=0.05)
+    medians = binned_quantiles(by_pair, ROUTE, F.col("trip_distance"), resolution=0.05)
     return medians.toDF(*ROUTE, "trips", "miles")
 
 

@@ -70,10 +70,10 @@ def interpolated_percentile(value: str, share: float) -> Column:
     return lower + (upper - lower) * F.max(position - F.floor(position))
 
 
-def binned_medians(
-    rows: DataFrame, keys: Sequence[str], value: Column, resolution: float
+def binned_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: Column, resolution: float, share: float = 0.5
 ) -> DataFrame:
-    """Per group, its non-null values as ``rows``, and their ``median`` to within ``resolution``.
+    """Per group, its non-null values as ``rows``, and their ``quantile`` to within ``resolution``.
 
     Unlike ``percentile_approx``, this gives the same result however the rows are partitioned. The
     window sees one row per bin, so it suits values of bounded range, such as logarithms.
@@ -83,12 +83,12 @@ def binned_medians(
         rows.select(*keys, value.alias("value"))
         .where("value IS NOT NULL")
         .groupBy(*keys, F.floor(F.col("value") / resolution).alias("bin"))
-        .agg(F.count("*").alias("ties"), F.min("value").alias("median"))
+        .agg(F.count("*").alias("ties"), F.min("value").alias("quantile"))
         .select(
             "*",
             F.sum("ties").over(group.orderBy("bin")).alias("at_most"),
             F.sum("ties").over(group).alias("rows"),
         )
-        .where(holds_position(F.ceil(F.col("rows") / 2)))
-        .select(*keys, "rows", "median")
+        .where(holds_position(F.ceil(F.col("rows") * share)))
+        .select(*keys, "rows", "quantile")
     )

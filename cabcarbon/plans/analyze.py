@@ -9,7 +9,8 @@ from cabcarbon.errors import MissingColumnsError
 from cabcarbon.operators import export_lines, extremes, series
 from cabcarbon.settings import FLEETS, DateRange, Fleet
 from cabcarbon.sources import csv_files
-from cabcarbon.sources.warehouse import Warehouse, in_period
+from cabcarbon.sources.pruning import in_period
+from cabcarbon.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

@@ -10,7 +10,8 @@ from cabcarbon.operators import cleaning, defects
 from cabcarbon.schemas import LONG, STRING, TRIP, schema
 from cabcarbon.settings import FLEETS, LIMITS, Fleet, Limits
 from cabcarbon.sources.literals import literal_frame
-from cabcarbon.sources.warehouse import Warehouse, in_months_of
+from cabcarbon.sources.pruning import on_days_of
+from cabcarbon.sources.warehouse import Warehouse
 
 BASE_BATCH = "base"
 DEFECT_COUNTS = schema(fleet=STRING, check_name=STRING, row_count=LONG)
@@ -71,11 +72,11 @@ def merge_new_trips(
 ) -> None:
     """Append to ``cleaned_trips`` the cleaned trips of ``raw`` that it does not hold yet.
 
-    Stored files are never rewritten, and only the pickup months of the new rows are read. A second
+    Stored files are never rewritten, and only the pickup days of the new rows are read. A second
     run, also one after a stop, adds just what is still absent.
     """
     arrivals = cleaning.passing_rows(raw, limits)
-    stored = warehouse.cleaned_trips.read_or_empty(in_months_of(arrivals))
+    stored = warehouse.cleaned_trips.read(on_days_of(arrivals))
     unseen = cleaning.unseen_trips(arrivals, stored)
     warehouse.cleaned_trips.append(unseen.withColumn("load_batch", F.lit(load_batch)))
     warehouse.refresh(warehouse.cleaned_trips)

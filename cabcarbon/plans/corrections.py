@@ -14,9 +14,10 @@ from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.plans.transform import create_live_view
 from cabcarbon.schemas import DATE, DOUBLE, LONG, STRING, schema
 from cabcarbon.settings import FLEETS, LIMITS, Fleet, Limits
+from cabcarbon.sources.pruning import FILE_KEY, in_files_of
 from cabcarbon.sources.scratch import checkpoint
 from cabcarbon.sources.table import Table
-from cabcarbon.sources.warehouse import FILE_KEY, Warehouse, in_files_of
+from cabcarbon.sources.warehouse import Warehouse
 
 MONTHLY_TOTALS = schema(fleet=STRING, month_start=DATE, trips=LONG, total_kg=DOUBLE)
 

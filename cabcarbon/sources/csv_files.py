@@ -36,6 +36,7 @@ def read_lookup(spark: SparkSession, path: str) -> DataFrame:
 def write_export(enriched: DataFrame, folder: str, fleets: Sequence[Fleet]) -> None:
     """Replace the CSV export: a subfolder per fleet, with just a header if it has no trips."""
     spark = enriched.sparkSession
+    Storage(spark).require_replaceable(folder)
     writer = enriched.select(*ENRICHED_TRIPS.names).write.partitionBy("fleet")
     writer.options(partitionOverwriteMode="static", **EXPORT_OPTIONS).csv(folder, mode="overwrite")
     for fleet in fleets:

@@ -8,7 +8,10 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-from cabcarbon.errors import MissingInputError
+from cabcarbon.errors import ForeignFilesError, MissingInputError
+
+# What Spark puts in an output folder: parts, partition folders, markers and checksums.
+SPARK_OUTPUT_NAMES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
 
 class Entry(NamedTuple):
@@ -55,6 +58,14 @@ class Storage:
         if not self.exists(path):
             raise MissingInputError(f"{description} not found: {path}")
 
+    def require_replaceable(self, path: str) -> None:
+        """Raise if overwriting a path would destroy anything but Spark's own output."""
+        system, located = self.locate(path)
+        if system.exists(located):
+            own_files = system.globStatus(self._path_class(join(literal(path), SPARK_OUTPUT_NAMES)))
+            if len(own_files or ()) != len(system.listStatus(located)):
+                raise ForeignFilesError(f"Not replacing {path}: it holds files of another origin")
+
     def entry(self, path: str) -> Entry:
         """The file or folder at a path, which must exist."""
         self.require(path, "Input")

@@ -5,16 +5,19 @@ Every change is an ordinary Spark write. A table is meant to have one writer at
 
 import dataclasses
 from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from cabcarbon import schemas
-from cabcarbon.errors import UnfinishedRewriteError
+from cabcarbon.errors import UnfinishedWriteError
 from cabcarbon.sources.literals import literal_frame
 from cabcarbon.sources.storage import Storage, join, literal
 
+SUCCESS_FILE = "_SUCCESS"
+SUCCESS_FILE_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 REWRITE_PENDING = "pending"
 REWRITE_FINISHED = "finished"
 
@@ -29,7 +32,11 @@ class LayoutColumn(NamedTuple):
 
 @dataclasses.dataclass(frozen=True)
 class Table:
-    """A Parquet table. Without a declared ``schema`` it has the columns of its last write."""
+    """A Parquet table. Without a declared ``schema`` it has the columns of its last write.
+
+    A table is readable once a write to it has completed. A log, which grows piece by piece and is
+    valid at any length, is always readable.
+    """
 
     spark: SparkSession
     path: str
@@ -37,6 +44,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     layout_columns: tuple[LayoutColumn, ...] = ()
+    is_log: bool = False
 
     @property
     def name(self) -> str:
@@ -51,14 +59,22 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return Storage(self.spark).exists(self.path) or self._rewrite_is_pending()
+        return self._storage.exists(self.path) or self._rewrite_is_pending()
+
+    def require_settled(self) -> None:
+        """Raise unless the table's own folder holds all its rows."""
+        self._refuse_if_rewrite_is_pending()
+        self._storage.require(self.path, f"Table {self.name}")
+        if not self.is_log and not self._storage.exists(join(self.path, SUCCESS_FILE)):
+            raise UnfinishedWriteError(f"The job that writes {self.path} did not finish")
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table's rows; ``where`` may use layout columns to skip files and pages."""
-        path = self._staging().path if self._rewrite_is_pending() else self.path
-        Storage(self.spark).require(path, f"Table {self.name}")
+        if self._rewrite_is_pending():
+            return self._staging().read(where)
+        self.require_settled()
         reader = self.spark.read.schema(self.stored_schema) if self.schema else self.spark.read
-        rows = reader.parquet(literal(path))
+        rows = reader.parquet(literal(self.path))
         if where is not None:
             rows = rows.where(where)
         return rows.selectExpr(*self.schema.names) if self.schema else rows
@@ -97,6 +113,7 @@ class Table:
         """Replace the partitions in which ``rows`` fall, and leave all others untouched."""
         self._refuse_if_rewrite_is_pending()
         self._overwrite(rows, partitions="dynamic")
+        self._storage.write_text(join(self.path, SUCCESS_FILE), "")
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the table by a function of itself, safely across a stop at any point.
@@ -109,10 +126,14 @@ class Table:
         if self._rewrite_is_pending():
             self._finish_rewrite()
         self._staging()._overwrite(change(self.read()))
-        Storage(self.spark).write_text(self._marker_path(), REWRITE_PENDING)
+        self._storage.write_text(self._marker_path(), REWRITE_PENDING)
         self._finish_rewrite()
         return self.read()
 
+    @cached_property
+    def _storage(self) -> Storage:
+        return Storage(self.spark)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.schema:
             rows = rows.selectExpr(*self.schema.names)
@@ -122,9 +143,10 @@ class Table:
             rows = rows.withColumn(column.name, column.value())
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows.write.partitionBy(*self.partition_by)
+        return rows.write.option(SUCCESS_FILE_OPTION, True).partitionBy(*self.partition_by)
 
     def _overwrite(self, rows: DataFrame, partitions: str = "static") -> None:
+        self._storage.require_replaceable(self.path)
         writer = self._writer(rows).option("partitionOverwriteMode", partitions)
         writer.mode("overwrite").parquet(self.path)
 
@@ -135,16 +157,16 @@ class Table:
         return f"{self.path}.rewrite"
 
     def _rewrite_is_pending(self) -> bool:
-        return Storage(self.spark).read_text(self._marker_path()) == REWRITE_PENDING
+        return self._storage.read_text(self._marker_path()) == REWRITE_PENDING
 
     def _refuse_if_rewrite_is_pending(self) -> None:
         if self._rewrite_is_pending():
-            raise UnfinishedRewriteError(f"Run the interrupted rewrite of {self.path} again first")
+            raise UnfinishedWriteError(f"Run the interrupted rewrite of {self.path} again first")
 
     def _finish_rewrite(self) -> None:
         self._overwrite(self._staging().read())
         self._close_rewrite()
 
     def _close_rewrite(self) -> None:
-        Storage(self.spark).write_text(self._marker_path(), REWRITE_FINISHED)
+        self._storage.write_text(self._marker_path(), REWRITE_FINISHED)
         self._staging()._overwrite(literal_frame(self.spark, [], self.schema or self.read().schema))

@@ -1,23 +1,17 @@
-"""The folder in which jobs keep their tables, and the physical layout of the large ones."""
+"""The folder in which jobs keep their tables."""
 
 import hashlib
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cabcarbon import schemas
-from cabcarbon.functions.clock import pickup_month
-from cabcarbon.functions.filenames import file_key
-from cabcarbon.schemas import DATE, LONG, STRING, WALL_CLOCK
-from cabcarbon.settings import DateRange
+from cabcarbon.schemas import LONG, STRING, WALL_CLOCK
+from cabcarbon.sources.pruning import FILE_KEY, SORTED_BY_MONTH
 from cabcarbon.sources.scratch import scratch_folder
 from cabcarbon.sources.storage import Storage, join
-from cabcarbon.sources.table import LayoutColumn, Table
-
-FILE_KEY = LayoutColumn("file_key", STRING, file_key)
-PICKUP_MONTH = LayoutColumn("pickup_month", DATE, pickup_month)
+from cabcarbon.sources.table import Table
 
 
 def sql_string(text: str) -> str:
@@ -25,30 +19,6 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def in_files_of(files: DataFrame) -> Column:
-    """A filter for ``raw_trips`` that reads only the partitions of the listed files."""
-    keys = files.select(file_key()).collect()
-    return F.col(FILE_KEY.name).isin([key for (key,) in keys])
-
-
-def in_months_of(rows: DataFrame) -> Column:
-    """A filter for a ``trip_table`` that reads only the pickup months occurring in ``rows``.
-
-    Copies of a trip share their pickup, so no other month can hold one. The calendar bounds the
-    number of months.
-    """
-    months = rows.select(pickup_month()).distinct().selectExpr("STRING(month_start)").collect()
-    dates = ", ".join(f"DATE '{month}'" for (month,) in months if month)
-    is_listed = F.expr(f"{PICKUP_MONTH.name} IN ({dates})") if dates else F.lit(False)
-    return is_listed | F.col(PICKUP_MONTH.name).isNull() if (None,) in months else is_listed
-
-
-def in_period(period: DateRange) -> Column:
-    """A filter for a ``trip_table`` that keeps the pickups of a period and skips other months."""
-    months = F.col(PICKUP_MONTH.name).between(period.first.replace(day=1), period.last)
-    return months & period.contains("pickup_datetime")
-
-
 class Warehouse:
     """Named tables under one folder. ``register`` puts them in the catalog's ``database``."""
 
@@ -75,20 +45,6 @@ class Warehouse:
         """Replace an unpartitioned table, such as a report, and return its stored rows."""
         return self.table(name).replace(rows)
 
-    def trip_table(self, name: str, schema: StructType, partition_by: str = "fleet") -> Table:
-        """A table whose files are sorted by ``pickup_month``, so readers can skip other months.
-
-        Trips leave duplicate removal scattered by hash. A folder per month would need a second
-        shuffle, or give one small file per task and month; Parquet's page index needs neither.
-        """
-        return self.table(
-            name,
-            schema,
-            partition_by=(partition_by,),
-            sort_by=(PICKUP_MONTH.name,),
-            layout_columns=(PICKUP_MONTH,),
-        )
-
     @property
     def raw_trips(self) -> Table:
         """Rows as delivered, one partition per file; ``issued_at`` is set for reissued files."""
@@ -103,18 +59,19 @@ class Warehouse:
     def loaded_files(self) -> Table:
         """The record of the files whose rows are completely in ``raw_trips``."""
         columns = schemas.schema(fleet=STRING, source_file=STRING, row_count=LONG)
-        return self.table("loaded_files", columns)
+        return self.table("loaded_files", columns, is_log=True)
 
     @property
     def cleaned_trips(self) -> Table:
         """Distinct, plausible trips; ``load_batch`` names the load that first brought each."""
         columns = schemas.schema(schemas.CLEANED_TRIPS, load_batch=STRING)
-        return self.trip_table("cleaned_trips", columns)
+        return self.table("cleaned_trips", columns, partition_by=("fleet",), **SORTED_BY_MONTH)
 
     @property
     def enriched_trips(self) -> Table:
         """Trips with their CO2, duration, speed and calendar columns."""
-        return self.trip_table("enriched_trips", schemas.ENRICHED_TRIPS)
+        columns = schemas.ENRICHED_TRIPS
+        return self.table("enriched_trips", columns, partition_by=("fleet",), **SORTED_BY_MONTH)
 
     @property
     def vehicle_emissions(self) -> Table:
@@ -129,9 +86,8 @@ class Warehouse:
 
     def register(self, table: Table) -> str:
         """Enter a table in the session catalog as an external table, and return its SQL name."""
-        storage = Storage(self.spark)
-        storage.require(table.path, f"Table {table.name}")
-        system, located = storage.locate(self.folder)
+        table.require_settled()
+        system, located = Storage(self.spark).locate(self.folder)
         folder = system.makeQualified(located).toString()
         name = f"{self.database}.{table.name}"
         partitions = ", ".join(table.partition_by)

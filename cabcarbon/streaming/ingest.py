@@ -20,7 +20,7 @@ class RawIngest(StreamJob):
     @property
     def table(self) -> Table:
         """The raw trips."""
-        return self.tables.table("raw_trips", RAW_TRIPS)
+        return self.tables.table("raw_trips", RAW_TRIPS, is_log=True)
 
     def sink(self, raw: DataFrame) -> DataStreamWriter:
         writer = raw.writeStream.format("parquet").partitionBy("fleet")

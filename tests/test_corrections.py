@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from cabcarbon.errors import UnfinishedRewriteError, VerificationError
+from cabcarbon.errors import UnfinishedWriteError, VerificationError
 from cabcarbon.plans import clean, corrections, load, transform
 from cabcarbon.schemas import EMISSION_REVISIONS, RAW_TRIPS, WALL_CLOCK, schema
 from cabcarbon.sources.literals import literal_frame
@@ -45,7 +45,7 @@ def test_deduplicating_in_place_survives_a_stop(spark, warehouse, monkeypatch, f
         corrections.dedupe_in_place(table)
     assert set(values(table.read(), "trip_distance")) == {0.0, 10.0}
     if failing_write == 2:
-        with pytest.raises(UnfinishedRewriteError):
+        with pytest.raises(UnfinishedWriteError):
             table.append(table.read())
 
     deduplicated = corrections.dedupe_in_place(table)

@@ -107,3 +107,13 @@ def test_percentiles_of_continuous_and_tied_values_are_exact(spark):
     )
     for key, *percentiles in values(found, "key", *shares):
         assert percentiles == pytest.approx(np.quantile(groups[key], list(shares.values())))
+
+
+def test_binned_quantiles_are_close_and_ignore_partitioning(spark):
+    numbers = np.random.default_rng(0).normal(0, 1, 5000)
+    rows = literal_frame(spark, [(1, x) for x in [*numbers, None]], schema(key=LONG, x=DOUBLE))
+    one, other = (
+        values(ranking.binned_quantiles(parts, ["key"], parts.x, 0.01, 0.9), "rows", "quantile")
+        for parts in (rows, rows.repartition(7))
+    )
+    assert one == other == [(5000, pytest.approx(np.quantile(numbers, 0.9), abs=0.011))]

@@ -11,7 +11,7 @@ from cabcarbon.errors import CabCarbonError
 from cabcarbon.operators import distribution, enrichment, extremes, plausibility, sampling
 from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.sources import scratch
-from cabcarbon.sources.warehouse import in_months_of, in_period
+from cabcarbon.sources.pruning import in_period, on_days_of
 from tests.builders import co2_trips, raw_frame, trip
 from tests.plans import executed, planned, session_settings
 
@@ -79,8 +79,8 @@ def test_stored_trips_are_read_by_month_and_column(spark, awkward, warehouse):
     plan = planned(extremes.avg_by_group(in_march, "hour_of_day"), "formatted")
     assert "GreaterThanOrEqual(pickup_month,2024-03-01)" in plan
     assert "vendorid" not in plan
-    in_january = warehouse.enriched_trips.read(in_months_of(raw_frame(spark, [trip()])))
-    assert "EqualTo(pickup_month,2024-01-01)" in planned(in_january, "formatted")
+    in_january = warehouse.enriched_trips.read(on_days_of(raw_frame(spark, [trip()])))
+    assert "LessThanOrEqual(pickup_month,2024-01-01)" in planned(in_january, "formatted")
 
 
 def cluster_session(settings):
