@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.aggregates import sum_where
+from cabcarbon.functions.formulas import TRIP_FEATURES
 from cabcarbon.functions.parsing import parse_integer, parse_number, parse_timestamp
 from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.sources.scratch import checkpoint
@@ -129,3 +130,25 @@ def field_audit(lines: DataFrame) -> DataFrame:
             "lines - tally.valid_values - tally.empty_values AS invalid_values",
         )
     )
+
+
+def consistency_audit(exported: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+    """Per file and derived column: the ``analysis_trips`` whose value disagrees with their times.
+
+    Analysis takes exported values on trust, so a Sunday written as 7 would pass as an eighth day.
+    Values agree if they differ by at most ``tolerance``, relative to the recomputed one.
+    """
+    recomputed = {name: F.expr(sql) for name, sql in TRIP_FEATURES.items()}
+    tallies = [
+        F.struct(
+            F.count(name).alias("checked_values"),
+            F.count_if(F.abs(F.col(name) - due) > tolerance * F.abs(due)).alias("wrong_values"),
+        ).alias(name)
+        for name, due in recomputed.items()
+    ]
+    return (
+        exported.groupBy("export_file")
+        .agg(*tallies)
+        .unpivot("export_file", list(TRIP_FEATURES), "column_name", "tally")
+        .select("export_file", "column_name", "tally.*")
+    )

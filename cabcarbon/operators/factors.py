@@ -116,3 +116,35 @@ def factor_coverage(
             "trips * greatest(matches, 1) AS enriched_rows",
         )
     )
+
+
+def change_by_cause(dated_totals: DataFrame) -> DataFrame:
+    """Split each year's change in CO2 into the effects of trips, trip length and emission factor.
+
+    The input is the result of ``co2_by_dated_factor``. CO2 is the product of the three, so the
+    change is shared out by the logarithms of their ratios to the year before, without remainder.
+    This is the logarithmic mean Divisia index (Ang, 2005). Both years must have CO2.
+    """
+    causes = {"trips": "trips", "length": "total_miles / trips", "factor": "total_kg / total_miles"}
+    by_year = Window.partitionBy("fleet").orderBy("pickup_year")
+    logarithms = [F.expr(f"ln({sql})").alias(name) for name, sql in causes.items()]
+    weight = "coalesce(try_divide(change_kg, log1p(change_kg / prior.total_kg)), total_kg)"
+    years = (
+        dated_totals.where("total_kg IS NOT NULL")
+        .groupBy("fleet", "pickup_year")
+        .agg(*sums("trips", "total_miles", "total_kg"))
+        .where("total_kg > 0")
+        .select("fleet", "pickup_year", "total_kg", *logarithms)
+    )
+    return (
+        years.withColumn("prior", F.lag(F.struct(*years.columns)).over(by_year))
+        .where("prior.pickup_year = pickup_year - 1")
+        .withColumn("change_kg", F.expr("total_kg - prior.total_kg"))
+        .selectExpr(
+            "fleet",
+            "pickup_year",
+            "total_kg",
+            "change_kg",
+            *(f"{weight} * ({name} - prior.{name}) AS {name}_effect_kg" for name in causes),
+        )
+    )

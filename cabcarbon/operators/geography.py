@@ -72,3 +72,23 @@ def district_flows(
         .withColumn("origin_share", F.try_divide("total_kg", origin_kg))
         .drop("total_kg")
     )
+
+
+def unlisted_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The zones that trips name but the zone table lacks: when they occur, and the CO2 involved."""
+    return (
+        trips.selectExpr(
+            "stack(2, 'pickup', pulocationid, 'dropoff', dolocationid) AS (trip_end, locationid)",
+            "pickup_datetime",
+            "trip_co2_kgs",
+        )
+        .where("locationid IS NOT NULL")
+        .groupBy("locationid", "trip_end")
+        .agg(
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("pickup_datetime").alias("last_pickup"),
+            trip_count(),
+            total_kg(),
+        )
+        .join(zones, "locationid", "left_anti")
+    )

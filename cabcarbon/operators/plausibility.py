@@ -8,7 +8,7 @@ from cabcarbon.functions.clock import pickup_year
 from cabcarbon.functions.parsing import is_finite
 from cabcarbon.operators.geography import on_known_route
 from cabcarbon.operators.ranking import holds_position, value_ranks
-from cabcarbon.schemas import ROUTE, TRIP_TIMES
+from cabcarbon.schemas import CHARGES, ROUTE, TRIP_TIMES
 
 
 def refund_double_counting(trips: DataFrame) -> DataFrame:
@@ -81,3 +81,24 @@ def route_outliers(trips: DataFrame, min_trips: int = 5, factor: float = 2.0) ->
             "trip_co2_kgs * (1 - median_miles / trip_distance) AS excess_kg",
         )
     )
+
+
+def unbalanced_bills(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per fleet, vendor and year, the trips whose total is not the sum of its charges.
+
+    An absent charge counts as 0. A bill with no total, or a charge that is not finite, is
+    ``unchecked``. ``net_difference`` is what the unbalanced totals exceed their charges by.
+    """
+    charges = " + ".join(f"coalesce({name}, 0D)" for name in CHARGES)
+    difference = F.expr(f"total_amount - ({charges})")
+    is_unbalanced = F.abs("difference") > tolerance
+    return (
+        trips.withColumn("difference", F.when(is_finite(difference), difference))
+        .groupBy("fleet", "vendorid", pickup_year())
+        .agg(
+            trip_count(),
+            F.count_if(F.isnull("difference")).alias("unchecked"),
+            F.count_if(is_unbalanced).alias("unbalanced"),
+            sum_where(is_unbalanced, "difference").alias("net_difference"),
+        )
+    )

@@ -101,6 +101,31 @@ SELECT *, total_miles * co2_grams_per_mile / 1000 AS total_kg FROM dated
 """
 
 
+def co2_change_by_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each year's change in CO2 is due to fewer trips, shorter ones or cleaner cabs."""
+    return factors.change_by_cause(co2_by_dated_factor(spark, folder))
+
+
+CO2_CHANGE_BY_CAUSE_SQL = f"""
+WITH years AS (
+    SELECT fleet, pickup_year, sum(trips) AS n, sum(total_miles) AS miles, sum(total_kg) AS kg
+    FROM ({CO2_BY_DATED_FACTOR_SQL}) WHERE total_kg IS NOT NULL GROUP BY ALL HAVING kg > 0
+),
+ratios AS (
+    SELECT now.fleet, now.pickup_year, now.kg AS total_kg, now.kg - past.kg AS change_kg,
+        now.n / past.n AS n_ratio, now.miles / past.miles AS miles_ratio,
+        now.kg / past.kg AS kg_ratio,
+        if(abs(kg_ratio - 1) < 1e-12, now.kg, change_kg / ln(kg_ratio)) AS weight
+    FROM years AS now
+    JOIN years AS past ON past.fleet = now.fleet AND past.pickup_year = now.pickup_year - 1
+)
+SELECT fleet, pickup_year, total_kg, change_kg, weight * ln(n_ratio) AS trips_effect_kg,
+    weight * ln(miles_ratio / n_ratio) AS length_effect_kg,
+    weight * ln(kg_ratio / miles_ratio) AS factor_effect_kg
+FROM ratios
+"""
+
+
 def vehicle_swap_savings(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's CO2 and fuel, had a fleet driven any other vehicle type."""
     data = Dataset(spark, folder)

@@ -140,3 +140,28 @@ SELECT fleet, column_name, count(moment) + count(number) AS valid_values,
     count(*) - valid_values - empty_values AS invalid_values
 FROM cells GROUP BY fleet, column_name
 """
+
+
+def export_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exported file, the durations, speeds and calendar values that do not fit their trip."""
+    lines = Dataset(spark, folder).export_lines()
+    exported = export_lines.analysis_trips(lines, export_lines.file_headers(lines))
+    return export_lines.consistency_audit(exported)
+
+
+EXPORT_CONSISTENCY_AUDIT_SQL = f"""{WITH_EXPORTS},
+compared AS (
+    SELECT export_file,
+        unnest((SELECT columns[5:] FROM required)) AS column_name,
+        unnest([duration_minutes, avg_mph, hour_of_day, day_of_week, week_of_year, month_of_year])
+            AS found,
+        unnest([
+            minutes, if(minutes > 0, trip_distance * 60 / minutes, 0), hour(pickup_datetime),
+            isodow(pickup_datetime) % 7, week(pickup_datetime), month(pickup_datetime)
+        ]) AS due
+    FROM (SELECT *, date_diff('minute', pickup_datetime, dropoff_datetime) AS minutes FROM prepared)
+)
+SELECT export_file, column_name, count(found) AS checked_values,
+    count(*) FILTER (abs(found - due) > abs(due) / 1000) AS wrong_values
+FROM compared GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcarbon.operators import conform, factors, plausibility, profiling, resends
+from cabcarbon.operators import conform, factors, geography, plausibility, profiling, resends
 from cabcarbon.queries.shared_sql import FILE_MONTH, WITH_CLEANED, WITH_CO2, WITH_RAW, WITH_TRIPS
 from cabcarbon.schemas import STRING, WALL_CLOCK
 from cabcarbon.settings import FLEETS
@@ -172,6 +172,42 @@ FROM (SELECT *, round(avg_mph, 6) AS mph FROM co2) GROUP BY ALL
 """
 
 
+def unbalanced_bill_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per meter vendor and year, the trips whose total is not the sum of its charges."""
+    return plausibility.unbalanced_bills(Dataset(spark, folder).trips())
+
+
+UNBALANCED_BILL_AUDIT_SQL = f"""{WITH_TRIPS},
+bills AS (
+    SELECT *,
+        total_amount - list_sum([
+            0, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+            congestion_surcharge, airport_fee, ehail_fee
+        ]) AS difference,
+        if(isfinite(difference), abs(difference) > 0.005, NULL) AS is_unbalanced
+    FROM trips
+)
+SELECT fleet, vendorid, pickup_year, count(*) AS trips,
+    count(*) - count(is_unbalanced) AS unchecked, count(*) FILTER (is_unbalanced) AS unbalanced,
+    sum(if(is_unbalanced, difference, 0)) AS net_difference
+FROM bills GROUP BY ALL
+"""
+
+
+def unlisted_zone_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The zones that trips name but the zone table lacks, with the CO2 that has no district."""
+    data = Dataset(spark, folder)
+    return geography.unlisted_zones(data.co2_trips(), data.zones())
+
+
+UNLISTED_ZONE_AUDIT_SQL = f"""{WITH_CO2}
+SELECT locationid, trip_end, min(pickup_datetime) AS first_pickup,
+    max(pickup_datetime) AS last_pickup, count(*) AS trips, sum(kg) AS total_kg
+FROM co2 UNPIVOT (locationid FOR trip_end IN (pulocationid AS 'pickup', dolocationid AS 'dropoff'))
+WHERE locationid NOT IN (SELECT locationid FROM taxi_zones) GROUP BY ALL
+"""
+
+
 def route_distance_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The trips over twice as long as is usual for their route, with their excess CO2."""
     return plausibility.route_outliers(Dataset(spark, folder).co2_trips())

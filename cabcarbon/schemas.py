@@ -51,6 +51,19 @@ TRIP_COLUMNS = tuple(TRIP.names)
 TRIP_TIMES = ("pickup_datetime", "dropoff_datetime")
 ROUTE = ("pulocationid", "dolocationid")
 
+# The money columns that add up to ``total_amount``.
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+    "ehail_fee",
+)
+
 # Trip columns that only some fleets record.
 OPTIONAL_COLUMNS = ("airport_fee", "ehail_fee", "trip_type")
 

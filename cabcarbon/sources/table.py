@@ -4,6 +4,7 @@ Every change is an ordinary Spark write. A table is meant to have one writer at
 """
 
 import dataclasses
+import secrets
 from collections.abc import Callable
 from functools import cached_property
 from typing import NamedTuple, Self
@@ -18,6 +19,7 @@ from cabcarbon.sources.storage import Storage, join, literal
 
 SUCCESS_FILE = "_SUCCESS"
 SUCCESS_FILE_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 REWRITE_PENDING = "pending"
 REWRITE_FINISHED = "finished"
 
@@ -105,9 +107,14 @@ class Table:
         return dataclasses.replace(self, schema=self.schema or rows.schema).read()
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows."""
+        """Add rows.
+
+        Hadoop's committer publishes all task output that it finds in its work folder, even that of
+        an earlier, killed job. An attempt number of its own gives each append a fresh folder.
+        """
         self._refuse_if_rewrite_is_pending()
-        self._writer(rows).mode("append").parquet(self.path)
+        writer = self._writer(rows).option(ATTEMPT_OPTION, secrets.randbelow(2**31))
+        writer.mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, and leave all others untouched."""

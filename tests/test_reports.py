@@ -1,12 +1,15 @@
 """Ties, order and empty groups in the reports."""
 
+import math
 from datetime import date, datetime
 
 import pytest
 
 from cabcarbon import DateRange
-from cabcarbon.operators import extremes, occupancy, series
+from cabcarbon.operators import extremes, factors, occupancy, series
 from cabcarbon.queries import reports
+from cabcarbon.schemas import DOUBLE, LONG, schema
+from cabcarbon.sources.literals import literal_frame
 from tests.builders import co2_trips, later, records, trip, values
 
 
@@ -78,3 +81,13 @@ def test_trips_end_just_before_their_dropoff(spark):
     assert hours == [(eleven, 2, 5.0), (later(3600, eleven), 1, 2.0)]
     peaks = values(occupancy.daily_peaks(trips), "peak_at", "peak_trips")
     assert peaks == [(eleven, 1), (later(3600, eleven), 1)]
+
+
+def test_a_change_in_co2_is_put_down_to_its_causes(spark):
+    years = [(2020, 10, 100.0, 40.0), (2021, 20, 200.0, 80.0), (2022, 20, 400.0, 80.0)]
+    columns = schema(pickup_year=LONG, trips=LONG, total_miles=DOUBLE, total_kg=DOUBLE)
+    totals = literal_frame(spark, years, columns).selectExpr("*", "'green' AS fleet")
+    changes = factors.change_by_cause(totals)
+    more_trips, longer_but_cleaner = values(changes, "pickup_year", *changes.columns[-4:])
+    assert more_trips == pytest.approx((2021, 40, 40, 0, 0))
+    assert longer_but_cleaner == pytest.approx((2022, 0, 0, 80 * math.log(2), -80 * math.log(2)))

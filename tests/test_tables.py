@@ -1,5 +1,6 @@
 """Stored tables protect their readers from half-written data, and their folders from mistakes."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from cabcarbon.plans import clean
 from cabcarbon.sources.csv_files import write_export
 from cabcarbon.sources.layouts import SPARK_ERRORS
 from cabcarbon.sources.pruning import on_days_of
-from tests.builders import co2_trips, raw_frame, trip, values
+from tests.builders import co2_trips, data_files, raw_frame, trip, values
 
 
 def test_a_table_whose_write_failed_is_not_read_as_empty(spark, warehouse):
@@ -27,6 +28,16 @@ def test_a_table_whose_write_failed_is_not_read_as_empty(spark, warehouse):
     assert table.read().count() == 1
 
 
+def test_an_append_does_not_adopt_the_leftovers_of_a_killed_one(spark, warehouse):
+    clean.store_cleaned(raw_frame(spark, [trip()]), warehouse)
+    folder = Path(warehouse.cleaned_trips.path)
+    finished_task = folder / "_temporary/0/task_202401070000_0001_m_000007/fleet=yellow"
+    finished_task.mkdir(parents=True)
+    shutil.copy(data_files(folder).pop(), finished_task / "part-00007-left-over.parquet")
+    clean.merge_new_trips(raw_frame(spark, [trip(miles=1.0)]), warehouse, "new")
+    assert values(warehouse.cleaned_trips.read(), "trip_distance") == [1.0, 10.0]
+
+
 def test_a_folder_with_other_files_is_not_replaced(spark, warehouse):
     precious = Path(warehouse.exports_folder) / "yellow_trips.csv"
     precious.parent.mkdir(parents=True)
