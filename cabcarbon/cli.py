@@ -138,9 +138,8 @@ def _dedupe(args: Namespace, output: Warehouse) -> None:
 
 
 def _reissue(args: Namespace, output: Warehouse) -> None:
-    """Replace files in the raw trips by their latest reissue."""
-    for fleet in args.fleets:
-        corrections.apply_reissues(Dataset(output.spark, args.data).reissues(fleet), output)
+    """Replace a fleet's files in the raw trips by their latest reissue."""
+    corrections.apply_reissues(Dataset(output.spark, args.data).reissues(args.fleet), output)
 
 
 def _revise_factors(args: Namespace, output: Warehouse) -> DataFrame:
@@ -164,6 +163,7 @@ def _query(args: Namespace, output: Warehouse) -> DataFrame:
 
 
 OPTIONS = {
+    "fleet": {"type": parse_fleet},
     "job": {"choices": STREAM_JOBS},
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "--landing": {"required": True, "help": "folder of the monthly Parquet files"},
@@ -175,8 +175,8 @@ OPTIONS = {
     "--fleets": {"nargs": "+", "type": parse_fleet, "default": FLEETS, "help": parse_fleet.__doc__},
     "--years": {"type": parse_years, "default": YEARS, "help": parse_years.__doc__},
     "--period": {"type": parse_period, "help": parse_period.__doc__},
-    "--max-miles": {"type": float, "default": LIMITS.max_miles},
-    "--max-seconds": {"type": int, "default": LIMITS.max_seconds},
+    "--max-miles": {"type": float, "default": LIMITS.max_miles, "help": "default: %(default)s"},
+    "--max-seconds": {"type": int, "default": LIMITS.max_seconds, "help": "default: %(default)s"},
     "--strict": {"action": "store_true", "help": "fail if an export lacks required columns"},
     "--files": {"nargs": "+", "required": True, "help": "names of loaded files"},
     "--batch": {"default": "new", "help": "load_batch to give the added trips"},
@@ -196,7 +196,7 @@ COMMANDS = {
     "merge": (_merge, "--files", "--batch", *RULE_OPTIONS),
     "quarantine": (_quarantine, "--input", *RULE_OPTIONS),
     "dedupe": (_dedupe,),
-    "reissue": (_reissue, "--data", "--fleets"),
+    "reissue": (_reissue, "fleet", "--data"),
     "revise-factors": (_revise_factors, "--data", "--as-of"),
     "stream": (_stream, "job", "--landing", "--data", "--fleets", *RULE_OPTIONS, "--every"),
     "query": (_query, "query", "--data"),

@@ -1,6 +1,6 @@
 """Spark sessions for the command line and for work on a single machine.
 
-The library itself takes whatever session it is given and changes none of its settings.
+The library itself works in whatever session it is given, and relies on none of these settings.
 """
 
 import os

@@ -13,7 +13,7 @@ from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.schemas import ENRICHED_TRIPS, STRING, VEHICLE_EMISSIONS, schema
 from cabcarbon.settings import Fleet
 from cabcarbon.sources.literals import literal_frame
-from cabcarbon.sources.scratch import checkpoint
+from cabcarbon.sources.scratch import checkpoint, materialize
 from cabcarbon.sources.storage import Storage, join, literal
 
 # Spark's default format would cut timestamps to milliseconds.
@@ -84,20 +84,19 @@ def read_export_lines(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -
 
     A large file is read in many splits. A line's number is its position in its split plus the
     sizes of the splits before it, so the lines are never sorted and no task holds a whole file.
+    The positions are stored, since a cluster that grows or shrinks may split the files differently.
     """
-    return conform.union_all(
-        _numbered_lines(spark, files).withColumn("fleet", F.lit(fleet))
+    in_splits = conform.union_all(
+        spark.read.text([literal(path) for path in files]).select(
+            F.lit(fleet).alias("fleet"),
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        )
         for fleet, files in paths.items()
     )
-
-
-def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    lines = spark.read.text([literal(path) for path in paths]).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
+    lines = materialize(in_splits, "export-lines")
     lines_through_split = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start"))
     splits = (
         lines.groupBy("uri", "split_start")
@@ -109,6 +108,5 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             (lines_through_split - F.col("last_position")).alias("shift"),
         )
     )
-    return lines.join(broadcast_if_small(checkpoint(splits)), ["uri", "split_start"]).select(
-        "export_file", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    shifted = lines.join(broadcast_if_small(checkpoint(splits)), ["uri", "split_start"])
+    return shifted.selectExpr("export_file", "fleet", "position + shift AS line_no", "line_text")

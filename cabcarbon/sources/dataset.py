@@ -67,7 +67,7 @@ class Dataset:
         )
 
     def cleaned_trips(self) -> DataFrame:
-        """The distinct trips that break no cleaning rule."""
+        """The distinct trips that break no rule; stored ones keep the limits of their cleaning."""
         if self.warehouse.cleaned_trips.exists():
             return self.warehouse.cleaned_trips.read(self._is_own_fleet()).drop("load_batch")
         return cleaning.clean(self.raw_trips(), self.limits)

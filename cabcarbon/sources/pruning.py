@@ -1,6 +1,8 @@
 """How the large tables are laid out, and the filters that make use of it to read less."""
 
-from collections.abc import Iterator
+import heapq
+from collections.abc import Iterable
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,10 @@ PICKUP_MONTH = LayoutColumn("pickup_month", DATE, pickup_month)
 # or give one small file per task and month. Sorted files need neither: readers skip their pages.
 SORTED_BY_MONTH = {"sort_by": (PICKUP_MONTH.name,), "layout_columns": (PICKUP_MONTH,)}
 
+# Wrong clocks can scatter pickups over centuries; these keep a filter on them small.
+MAX_LISTED_DAYS = 50_000
+MAX_MONTH_RANGES = 32
+
 
 def in_files_of(files: DataFrame) -> Column:
     """A filter for ``raw_trips`` that reads only the partitions of the listed files."""
@@ -25,38 +31,36 @@ def in_files_of(files: DataFrame) -> Column:
     return F.col(FILE_KEY.name).isin([key for (key,) in keys])
 
 
-def _month_spans(months: set[int]) -> Iterator[tuple[int, int]]:
-    """The first and last of each run of consecutive month numbers."""
-    firsts = sorted(month for month in months if month - 1 not in months)
-    lasts = sorted(month for month in months if month + 1 not in months)
-    return zip(firsts, lasts)
+def _in_month_ranges(months: Iterable[int]) -> Column:
+    """A few ranges that cover the months, given by their first days, and skip the widest gaps."""
+    ordered = sorted(set(months))
+    gaps = [(before, after) for before, after in pairwise(ordered) if after - before > 31]
+    widest = sorted(heapq.nlargest(MAX_MONTH_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    bounds = [ordered[0], *chain.from_iterable(widest), ordered[-1]]
+    ranges = [
+        f"{PICKUP_MONTH.name} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
+        for first, last in batched(bounds, 2)
+    ]
+    return F.expr(" OR ".join(ranges))
 
 
 def on_days_of(rows: DataFrame) -> Column:
     """A filter for a table ``SORTED_BY_MONTH`` that keeps the pickup days occurring in ``rows``.
 
-    Copies of a trip share their pickup, so no other day can hold one. The calendar bounds the
-    number of days. Their months are also stated as ranges, by which Parquet can skip pages.
+    Copies of a trip share their pickup, so no other day can hold one. The days' months are also
+    stated as ranges, by which Parquet can skip pages. With too many days to list, all rows pass.
     """
-    day, month = "unix_date(DATE(pickup_datetime))", "12 * year(day) + month(day) - 1"
-    found = (
-        rows.selectExpr("DATE(pickup_datetime) AS day")
-        .distinct()
-        .selectExpr("unix_date(day)", month)
-        .collect()
-    )
-    month_by_day = dict(found)
+    day = "unix_date(DATE(pickup_datetime))"
+    days = rows.select(F.expr(day), F.unix_date(pickup_month())).distinct()
+    month_by_day = dict(days.take(MAX_LISTED_DAYS + 1))
+    if len(month_by_day) > MAX_LISTED_DAYS:
+        return F.lit(True)
     is_undated = F.col(PICKUP_MONTH.name).isNull() & F.lit(None in month_by_day)
     month_by_day.pop(None, None)
     if not month_by_day:
         return is_undated
-    in_months = " OR ".join(
-        f"{PICKUP_MONTH.name} BETWEEN make_date({first // 12}, {first % 12 + 1}, 1)"
-        f" AND make_date({last // 12}, {last % 12 + 1}, 1)"
-        for first, last in _month_spans(set(month_by_day.values()))
-    )
-    on_days = f"{day} IN ({', '.join(map(str, month_by_day))})"
-    return (is_undated | F.expr(in_months)) & (is_undated | F.expr(on_days))
+    on_days = F.expr(f"{day} IN ({', '.join(map(str, month_by_day))})")
+    return (is_undated | _in_month_ranges(month_by_day.values())) & (is_undated | on_days)
 
 
 def in_period(period: DateRange) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from cabcarbon import DateRange, Fleet, cli
 from cabcarbon.plans import clean, full_run, load
 from cabcarbon.queries import quality, reports
-from tests.builders import data_files, land, trip, values, write_lookup_csv
+from tests.builders import data_files, land, raw_frame, trip, values, write_lookup_csv
 from tests.comparison import assert_same_rows
 from tests.plans import planned
 
@@ -89,6 +89,23 @@ def test_queries_and_streams_run_from_the_command_line(spark, inputs, awkward_fo
     assert values(totals, "total_kg") == [3.0, 4.0, 20.0]
 
 
+def test_corrections_run_from_the_command_line(spark, awkward, warehouse):
+    load.store_raw(raw_frame(spark, ROWS), warehouse)
+    load.store_lookup(awkward.lookup(), warehouse)
+
+    def run(*arguments):
+        assert cli.main([*arguments, "--output", warehouse.folder], spark) == 0
+
+    run("dedupe")
+    assert warehouse.raw_trips.read().count() == len(ROWS) - 1
+    run("quarantine", "--max-miles", "20")
+    assert values(warehouse.table("quarantined_trips").read(), "trip_distance") == [50.0, 500.0]
+    run("reissue", "yellow", "--data", awkward.folder)
+    assert not warehouse.raw_trips.read().where("issued_at IS NOT NULL").isEmpty()
+    run("revise-factors", "--data", awkward.folder, "--as-of", "2021-01-01")
+    assert 380 in values(warehouse.vehicle_emissions.read(), "co2_grams_per_mile")
+
+
 def test_fleets_and_years_are_described_in_one_word():
     assert cli.parse_fleet("blue=van:bpep_") == Fleet("blue", "bpep_", "van")
     assert cli.parse_years("2019-2021") == range(2019, 2022)

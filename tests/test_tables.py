@@ -9,9 +9,9 @@ import pytest
 from cabcarbon import FLEETS
 from cabcarbon.errors import ForeignFilesError, UnfinishedWriteError
 from cabcarbon.plans import clean
+from cabcarbon.sources import pruning
 from cabcarbon.sources.csv_files import write_export
 from cabcarbon.sources.layouts import SPARK_ERRORS
-from cabcarbon.sources.pruning import on_days_of
 from tests.builders import co2_trips, data_files, raw_frame, trip, values
 
 
@@ -58,4 +58,13 @@ def test_only_the_days_of_the_arrivals_are_read(spark, warehouse, chosen):
     rows.append(trip(pickup_datetime=None, vendorid=len(days)))
     clean.store_cleaned(raw_frame(spark, rows), warehouse)
     arrivals = raw_frame(spark, [rows[number] for number in chosen])
-    assert values(warehouse.cleaned_trips.read(on_days_of(arrivals)), "vendorid") == chosen
+    assert values(warehouse.cleaned_trips.read(pruning.on_days_of(arrivals)), "vendorid") == chosen
+
+
+@pytest.mark.parametrize("limit", ["MAX_LISTED_DAYS", "MAX_MONTH_RANGES"])
+def test_scattered_arrivals_still_meet_all_their_copies(spark, warehouse, monkeypatch, limit):
+    monkeypatch.setattr(pruning, limit, 3)
+    scattered = raw_frame(spark, [trip(datetime(1900 + n * n, 1, 1)) for n in range(12)])
+    clean.store_cleaned(scattered, warehouse)
+    clean.merge_new_trips(scattered, warehouse, "new")
+    assert values(warehouse.cleaned_trips.read(), "load_batch") == ["base"] * 12
