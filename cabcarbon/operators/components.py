@@ -1,43 +1,40 @@
 """Connected components by alternating large-star and small-star steps.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of links never grows, and a chain of n nodes takes about log n steps.
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A link
+goes from a node to a smaller one, its parent. The number of links never grows, and a chain of n
+nodes takes about log n steps.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.sources.scratch import checkpoint
+from cabcarbon.sources.scratch import checkpoint, materialize
 
 
-def _lowest_parents(links: DataFrame, key: str) -> DataFrame:
-    return links.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("lowest"))
+def _unsettled_nodes(links: DataFrame) -> DataFrame:
+    """The nodes with several parents, or a parent and children, and their ``lowest`` parent."""
+    return checkpoint(
+        links.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
+        .groupBy("node")
+        .agg(F.min("parent").alias("lowest"), F.count("*").alias("links"))
+        .where("lowest IS NOT NULL AND links > 1")
+        .select("node", "lowest")
+    )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Move each link from its parent on to that parent's lowest parent."""
-    moved = links.join(_lowest_parents(links, "parent"), "parent", "left")
+    moved = links.join(unsettled.toDF("parent", "lowest"), "parent", "left")
     return moved.selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its other parents, to its lowest parent."""
-    with_lowest = links.join(_lowest_parents(links, "node"), "node", "left")
-    relinked = with_lowest.selectExpr("IF(parent = lowest, node, parent)", "lowest")
+    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
+    relinked = links.join(lowest, "node").selectExpr("IF(parent = lowest, node, parent)", "lowest")
     return relinked.toDF("node", "parent").distinct()
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node has a single parent, and no parent has one itself."""
-    return (
-        links.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
-        .groupBy("node")
-        .agg(F.bool_or("is_child").alias("is_child"), F.count("*").alias("links"))
-        .where("is_child AND links > 1")
-        .isEmpty()
-    )
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns of orderable ids.
 
@@ -45,7 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest of its component has no row, so join on the left and fall back on the node itself.
     """
     ends = [F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent")]
-    links = checkpoint(edges.select(*ends).where("node <> parent").distinct())
-    while not _only_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+    # Links are stored as tables, not checkpoints. A checkpoint keeps the planner's size estimate,
+    # whose number of digits would double with every self-join until planning takes minutes.
+    links = materialize(edges.select(*ends).where("node <> parent").distinct(), "links")
+    while not (unsettled := _unsettled_nodes(links)).isEmpty():
+        links = materialize(_small_star(_large_star(links, unsettled)), "links")
     return links.withColumnRenamed("parent", "component")

@@ -36,6 +36,11 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert values(found, "node", "component") == expected
 
 
+def test_a_chain_that_needs_many_steps_becomes_one_component(spark):
+    found = connected_components(spark.range(10_000).selectExpr("id", "id + 1 AS next"))
+    assert values(found, "component") == [0] * 10_000
+
+
 @pytest.mark.parametrize("step", [1, 20])
 def test_resent_clusters_equal_the_components_of_all_pairs(spark, step):
     draw = random.Random(step)
