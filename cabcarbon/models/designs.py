@@ -50,6 +50,10 @@ DURATION = Design(
 HEAVY_AT_PICKUP = Design(
     target="heavy",
     start=USUAL_HEAVY_SHARE,
-    stages=(BY_FLEET, Stage(("pulocationid",), prior_rows=60), Stage(("hour_of_day",), 100)),
+    stages=(
+        BY_FLEET,
+        Stage(("pulocationid",), prior_rows=60),
+        Stage(("hour_of_day",), prior_rows=100),
+    ),
     by_median=False,
 )

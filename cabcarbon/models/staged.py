@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabcarbon.errors import MissingInputError
 from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.operators.ranking import binned_quantiles
 from cabcarbon.sources.storage import Storage, join
@@ -79,6 +80,8 @@ def _apply_stage(estimated: DataFrame, cells: DataFrame) -> DataFrame:
 def fit(training: DataFrame, design: Design, folder: str) -> None:
     """Fit a model and save it. Every stage reads ``training`` once, so pass stored rows."""
     spark = training.sparkSession
+    # The manifest is empty until the end, so a stopped refit never passes for a whole model.
+    Storage(spark).write_text(join(folder, MANIFEST), "")
     estimated = training.withColumn("estimate", F.lit(design.start))
     tables = {}
     for number, stage in enumerate(design.stages, start=1):
@@ -100,9 +103,10 @@ class StagedModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read the model that ``fit`` saved in a folder."""
-        storage = Storage(spark)
-        storage.require(join(folder, MANIFEST), "Model")
-        manifest = json.loads(storage.read_text(join(folder, MANIFEST)))
+        text = Storage(spark).read_text(join(folder, MANIFEST))
+        if not text:
+            raise MissingInputError(f"No finished model in {folder}")
+        manifest = json.loads(text)
         tables = [
             Table(spark, join(folder, name), StructType.fromJson(columns))
             for name, columns in manifest["tables"].items()

@@ -9,7 +9,7 @@ from cabcarbon.errors import MissingColumnsError
 from cabcarbon.operators import export_lines, extremes, series
 from cabcarbon.settings import FLEETS, DateRange, Fleet
 from cabcarbon.sources import csv_files
-from cabcarbon.sources.pruning import in_period
+from cabcarbon.sources.pruning import in_period, of_fleets
 from cabcarbon.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -31,8 +31,9 @@ def analyze(
     fleets: Sequence[Fleet] = FLEETS,
     period: DateRange | None = None,
 ) -> DataFrame:
-    """Report on the stored enriched trips, or on those picked up in a period."""
-    enriched = source.enriched_trips.read(in_period(period) if period else None)
+    """Report on the fleets' stored enriched trips, or on those picked up in a period."""
+    chosen = of_fleets(fleets) & in_period(period) if period else of_fleets(fleets)
+    enriched = source.enriched_trips.read(chosen)
     trips = export_lines.valid_measures(export_lines.complete_trips(enriched))
     return write_report(trips, target, fleets)
 

@@ -22,7 +22,10 @@ COMMON_SETTINGS = {
 SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
     # Most queries begin with the same stages; these let them share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -8,13 +8,13 @@ so a report reads only its own few columns instead of removing duplicates all ov
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cabcarbon import schemas
 from cabcarbon.operators import cleaning, conform, enrichment
 from cabcarbon.settings import FLEETS, LIMITS, Fleet, Limits
+from cabcarbon.sources.pruning import of_fleets
 from cabcarbon.sources.storage import Storage, join, literal
 from cabcarbon.sources.warehouse import Warehouse
 
@@ -61,7 +61,7 @@ class Dataset:
     def raw_trips(self) -> DataFrame:
         """All fleets' rows under common column names, uncleaned."""
         if self.warehouse.raw_trips.exists():
-            return self.warehouse.raw_trips.read(self._is_own_fleet()).drop("issued_at")
+            return self.warehouse.raw_trips.read(of_fleets(self.fleets)).drop("issued_at")
         return conform.union_all(
             conform.from_fleet_layout(self.delivered(fleet), fleet) for fleet in self.fleets
         )
@@ -69,7 +69,7 @@ class Dataset:
     def cleaned_trips(self) -> DataFrame:
         """The distinct trips that break no rule; stored ones keep the limits of their cleaning."""
         if self.warehouse.cleaned_trips.exists():
-            return self.warehouse.cleaned_trips.read(self._is_own_fleet()).drop("load_batch")
+            return self.warehouse.cleaned_trips.read(of_fleets(self.fleets)).drop("load_batch")
         return cleaning.clean(self.raw_trips(), self.limits)
 
     def trips(self) -> DataFrame:
@@ -103,6 +103,3 @@ class Dataset:
     def export_lines(self) -> DataFrame:
         """Archived CSV exports, one row per line."""
         return self.read("trip_export_lines", schemas.EXPORT_LINES)
-
-    def _is_own_fleet(self) -> Column:
-        return F.col("fleet").isin([fleet.name for fleet in self.fleets])

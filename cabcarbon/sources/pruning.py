@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabcarbon.functions.clock import pickup_month
 from cabcarbon.functions.filenames import file_key
 from cabcarbon.schemas import DATE, STRING
-from cabcarbon.settings import DateRange
+from cabcarbon.settings import DateRange, Fleet
 from cabcarbon.sources.table import LayoutColumn
 
 FILE_KEY = LayoutColumn("file_key", STRING, file_key)
@@ -25,6 +25,11 @@ MAX_LISTED_DAYS = 50_000
 MAX_MONTH_RANGES = 32
 
 
+def of_fleets(fleets: Iterable[Fleet]) -> Column:
+    """A filter that reads only the partitions of some fleets."""
+    return F.col("fleet").isin([fleet.name for fleet in fleets])
+
+
 def in_files_of(files: DataFrame) -> Column:
     """A filter for ``raw_trips`` that reads only the partitions of the listed files."""
     keys = files.select(file_key()).collect()

@@ -73,6 +73,8 @@ def test_the_stages_run_alone_from_the_command_line(spark, tmp_path, inputs, war
     assert run("merge", "--files", late["source_file"]) == 0
 
     assert run("transform", "--fleets", "yellow", "green=yellow_taxi") == 0
+    assert run("analyze", "--fleets", "green") == 0
+    assert largest_kg(warehouse) == [8.0]
     assert run("analyze") == 0
     assert largest_kg(warehouse) == [8.0, 200.0]
     assert run("analyze-exports", "--exports", warehouse.exports_folder) == 0

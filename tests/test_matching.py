@@ -10,8 +10,9 @@ import pytest
 
 from cabcarbon.operators import pooling, ranking, resends
 from cabcarbon.operators.components import connected_components
-from cabcarbon.schemas import DOUBLE, LONG, ROUTE, TRIP_TIMES, schema
+from cabcarbon.schemas import DOUBLE, LONG, ROUTE, TRIP_TIMES, WALL_CLOCK, schema
 from cabcarbon.sources.literals import literal_frame
+from cabcarbon.streaming import spells
 from tests.builders import co2_trips, later, trip, values
 
 BEFORE_MIDNIGHT = datetime(2024, 1, 1, 23, 30)
@@ -100,6 +101,24 @@ def test_poolable_trips_equal_a_search_of_all_pairs(spark, wait, seats):
     assert Counter({(fleet, hour): count for fleet, hour, count in counts}) == expected
 
 
+def test_spells_that_cross_blocks_and_batches_equal_a_plain_scan(spark):
+    gap, draw = 2, random.Random(0)
+    block = gap * spells.SLOTS_PER_BLOCK
+    scattered = draw.choices(range(30 * block), k=12 * block)
+    times = scattered + list(range(40 * block, 43 * block, gap))
+    draw.shuffle(times)
+    columns = schema(pulocationid=LONG, pickup_datetime=WALL_CLOCK, trip_co2_kgs=DOUBLE)
+    one, other = (
+        spells.slot_totals(literal_frame(spark, [(1, later(t), 1.0) for t in half], columns), gap)
+        for half in (times[::2], times[1::2])
+    )
+    ordered = np.sort(times)
+    runs = [run.tolist() for run in np.split(ordered, np.flatnonzero(np.diff(ordered) > gap) + 1)]
+    expected = [(later(run[0]), later(run[-1]), len(run)) for run in runs if len(run) >= 3]
+    found = spells.spells(one.union(other), gap, 3)
+    assert values(found, "first_pickup", "last_pickup", "trips") == expected
+
+
 def test_percentiles_of_continuous_and_tied_values_are_exact(spark):
     draw = np.random.default_rng(0)
     groups = {1: draw.normal(0, 50, 3000), 2: draw.integers(0, 3, 500) * 1.0, 3: np.array([7.0])}

@@ -7,8 +7,10 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from cabcarbon import Dataset
+from cabcarbon.errors import MissingInputError
 from cabcarbon.models import hour_effects, profiles
 from cabcarbon.models.forecast import forecast_year
 from cabcarbon.models.staged import Design, Stage, StagedModel, fit
@@ -45,6 +47,15 @@ def test_stages_correct_each_other_and_skip_unknown_keys(spark, tmp_path):
     assert found == [(0, 3, 1), (1, 1, 1), (2, 1, 1), (3, 9, 9)]
 
 
+def test_a_model_whose_refit_failed_cannot_be_loaded(spark, tmp_path):
+    training = literal_frame(spark, [("a", 1.0)], schema(fleet=STRING, y=DOUBLE))
+    fit(training, Design("y", 0.0, (Stage(("fleet",)),)), str(tmp_path))
+    with pytest.raises(AnalysisException):
+        fit(training, Design("y", 5.0, (Stage(("fleet",)), Stage(("absent",)))), str(tmp_path))
+    with pytest.raises(MissingInputError, match="No finished model"):
+        StagedModel.load(spark, str(tmp_path))
+
+
 def test_co2_predictions_beat_the_median(sample, sample_trips, warehouse):
     found = learning.predict_co2(sample.co2_trips(), warehouse).toPandas()
     errors = (found.predicted_kg - found.actual_kg).abs()
