@@ -49,13 +49,21 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _match_ids(docs, ids, "left_anti")
 
 
+def _salt(column: str) -> Column:
+    return F.pmod(F.hash(column), F.lit(SALTS))
+
+
 def join_groups(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], row_limit: int = BROADCAST_ROW_LIMIT
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    salt_by: str = "doc_id",
+    row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Add to documents the columns of a stored table that has one row per group of them.
+    """Add to rows the columns of a stored table with one row per source, language or such group.
 
     Null keys match each other. Up to ``row_limit`` groups are broadcast. More are copied once per
-    salt, so that the documents of a hot group spread over many tasks.
+    salt, so that the rows of a hot group spread over many tasks.
     """
     theirs = {key: unused_name(rows, f"group_{key}") for key in keys}
     salt = unused_name(rows, "group_salt")
@@ -65,10 +73,28 @@ def join_groups(
         groups = F.broadcast(groups)
     else:
         groups = groups.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        matches.append(F.pmod(F.hash("doc_id"), F.lit(SALTS)) == F.col(salt))
+        matches.append(_salt(salt_by) == F.col(salt))
     return rows.join(groups, matches, "left").drop(salt, *theirs.values())
 
 
+def salts_in_use(salt_by: str) -> Column:
+    """An aggregate for ``join_salted``: one bit for each salt that a group's rows have."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _salt(salt_by))
+    return F.bit_or(bit).alias("salts")
+
+
+def join_salted(rows: DataFrame, totals: DataFrame, key: str, salt_by: str, how: str) -> DataFrame:
+    """Join rows to aggregates of themselves that include ``salts_in_use``.
+
+    A hot group spreads over many tasks, while a small one is copied at most once per row.
+    """
+    in_use = F.filter(
+        F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1
+    )
+    copies = totals.withColumn("salt", F.explode(in_use)).drop("salts")
+    return rows.withColumn("salt", _salt(salt_by)).join(copies, [key, "salt"], how).drop("salt")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position in a global order, from 0, without a global window.
 

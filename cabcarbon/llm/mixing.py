@@ -67,7 +67,7 @@ def _last_lots(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("size"))
     split_ranges = materialize(
-        join_groups(ranges.withColumn("doc_id", F.col("range")), targets, ["source"])
+        join_groups(ranges, targets, ["source"], salt_by="range")
         .withColumn("missing", F.col("remainder") - words_before("range"))
         .where("missing > 0 AND missing <= size")
         .select("source", "range", "missing"),

@@ -1,18 +1,53 @@
 """Each corpus operator with its production settings, over the tables of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.frames import number_rows, read_table
+from cabcarbon.llm.grid_join import near_duplicate_vectors
+from cabcarbon.llm.katz import fit_katz
+from cabcarbon.llm.katz_scoring import score_katz
 from cabcarbon.llm.licenses import find_licenses
+from cabcarbon.llm.minhash import near_duplicates
 from cabcarbon.llm.mixing import Mix, plan_mix
+from cabcarbon.llm.pieces import PieceCodec
 from cabcarbon.llm.quality import assess_quality
 from cabcarbon.llm.sharding import assign_shards
+from cabcarbon.llm.toxicity import THRESHOLD, ToxicityModel, fit_from_labels
+from cabcarbon.sources.scratch import scratch_folder
 
 MIX = Mix(budget=1.0, max_epochs=3.0)
 WEIGHT_CYCLE = (5, 2, 1)
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+TOXICITY_FOLDS = 4
+LANGUAGE_MODEL_FOLDS = 7
+HELD_OUT_FOLD = 2
+
+
+def held_out(folds: int) -> Column:
+    """Whether a document is in the one fold, of so many, from which a model must not learn."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return fold.eqNullSafe(HELD_OUT_FOLD)
+
+
+def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
+    """A classifier learned from the documents that are not held out, and the folder's labels."""
+    labels = read_table(docs.sparkSession, folder, "labels")
+    learning = ~held_out(TOXICITY_FOLDS)
+    return fit_from_labels(docs.where(learning), labels.where(learning))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; a quarter of them are held out, to measure the classifier on."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity_model(docs, folder).score(docs)
+    return scored.select(
+        "doc_id",
+        held_out(TOXICITY_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
 
 
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +66,11 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id").join(found, "doc_id", "left").withColumns(lists)
 
 
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    return PieceCodec(spark).encode_and_verify(read_table(spark, folder, "documents"))
+
+
 def cycled_weights(docs: DataFrame) -> DataFrame:
     """Weights of 5, 2, 1, 5 and so on for the sources in code point order, null last."""
     sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "rank")
@@ -59,6 +99,32 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a Katz model that has not seen a seventh of them."""
+    docs = read_table(spark, folder, "documents")
+    unseen = held_out(LANGUAGE_MODEL_FOLDS)
+    model = fit_katz(docs.where(~unseen), scratch_folder(spark, "katz"))
+    return score_katz(docs, model).select(
+        "doc_id",
+        unseen.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, at a Jaccard similarity of 0.75 of 5-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's number of links and its group, at a cosine of 0.9."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts, and its verdict under the thresholds of its language and source."""
     return assess_quality(read_table(spark, folder, "documents")).select(
