@@ -219,8 +219,11 @@ def _count_ngrams(texts: DataFrame, model: KatzModel, shared: Broadcast, setting
             yield pa.RecordBatch.from_pylist([row])
 
     counted = model.deliver(texts.mapInArrow(count_blocks, PARCEL), add_up, PARCEL)
+    # An empty parcel gives a row also to a shard in which no n-gram falls.
+    empty = F.lit(pack(stack([], 3)))
+    every_shard = model.spark.range(model.shards).select("id", F.lit(0), F.lit(BIGRAMS), empty)
     return model.deliver(
-        counted,
+        counted.union(every_shard),
         arrange,
         "shard long, trigrams binary, lower_counts binary, bigrams binary,"
         " trigram_tokens long, bigram_tokens long, frequencies array<long>",
