@@ -1,71 +1,14 @@
 """Travel areas: groups of zones that keep more trips inside than chance would, by modularity."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.aggregates import sum_where, sums
+from cabcarbon.network.modularity import ClusterGraph, MemoryGraph, best_areas
 from cabcarbon.network.small_graphs import IN_MEMORY_EDGE_LIMIT, fetch_if_small, number_nodes
-from cabcarbon.operators.components import connected_components
 from cabcarbon.schemas import LONG, schema
 from cabcarbon.sources.literals import literal_frame
-from cabcarbon.sources.scratch import checkpoint
-
-MERGERS = schema(node=LONG, component=LONG)
-
-
-def _settle(source: np.ndarray, target: np.ndarray, weight: np.ndarray, scale: float) -> np.ndarray:
-    """Move one node at a time to the neighbouring group that gains most, until none gains."""
-    degree = np.bincount(source, weight)
-    group, group_degree = np.arange(len(degree)), degree.copy()
-    order = np.argsort(source, kind="stable")
-    edges_by_node = np.split(order, np.cumsum(np.bincount(source))[:-1])
-    has_moved = True
-    while has_moved:
-        has_moved = False
-        for node, edges in enumerate(edges_by_node):
-            outward = edges[target[edges] != node]
-            group_degree[group[node]] -= degree[node]
-            options, slots = np.unique(group[np.append(node, target[outward])], return_inverse=True)
-            shared = np.bincount(slots, np.append(0, weight[outward]))
-            gain = shared - scale * degree[node] * group_degree[options]
-            if gain.max() > gain[slots[0]] + 1e-9 * degree[node]:
-                group[node], has_moved = options[gain.argmax()], True
-            group_degree[group[node]] += degree[node]
-    return np.unique(group, return_inverse=True)[1]
-
-
-def _mergers_in_memory(edges: dict[str, np.ndarray], scale: float) -> list[tuple[int, int]]:
-    """The Louvain method (Blondel et al., 2008): settle, make each group a node, repeat."""
-    ids, source, target = number_nodes(edges["source"], edges["target"])
-    group = np.arange(len(ids))
-    while len(ids):
-        merged = _settle(group[source], group[target], edges["weight"], scale)[group]
-        if merged.max() == group.max():
-            break
-        group = merged
-    first_member = np.unique(group, return_index=True)[1]
-    return list(zip(ids.tolist(), ids[first_member[group]].tolist()))
-
-
-def _mergers_on_cluster(edges: DataFrame, scale: float) -> DataFrame:
-    """Merge every node with the neighbour with which it gains most, if it gains with any."""
-    degrees = edges.groupBy("source").agg(F.sum("weight").alias("degree"))
-    partners = (
-        edges.where("source <> target")
-        .join(degrees, "source")
-        .join(degrees.toDF("target", "target_degree"), "target")
-        .withColumn("gain", F.col("weight") - scale * F.col("degree") * F.col("target_degree"))
-        .where("gain > 0")
-        .groupBy("source")
-        .agg(F.max_by("target", F.struct("gain", "target")).alias("partner"))
-    )
-    return connected_components(partners)
-
-
-def _relabel(rows: DataFrame, column: str, mergers: DataFrame) -> DataFrame:
-    merged = rows.join(mergers.withColumnRenamed("node", column), column, "left")
-    return merged.withColumn(column, F.coalesce("component", column)).drop("component")
+from cabcarbon.sources.scratch import materialize
 
 
 def travel_areas(
@@ -73,28 +16,27 @@ def travel_areas(
 ) -> DataFrame:
     """The ``area_id`` of each ``locationid``, from ``trips`` per route with both zones known.
 
-    An area is named after its smallest zone. A higher ``resolution`` gives smaller areas. A graph
-    too large for memory is first coarsened on the cluster, until it fits or nothing gains.
+    An area is named after its smallest zone. A higher ``resolution`` gives smaller areas.
+    ``in_memory_limit`` only says where the steps of the search run; it changes no area.
     """
-    edges = checkpoint(
+    edges = materialize(
         routes.selectExpr(
             "stack(2, pulocationid, dolocationid, dolocationid, pulocationid) AS (source, target)",
-            "DOUBLE(trips) AS weight",
+            "trips AS weight",
         )
         .groupBy("source", "target")
-        .agg(*sums("weight"))
+        .agg(*sums("weight")),
+        "edges",
     )
-    scale = resolution / (edges.agg(F.sum("weight")).first()[0] or 1.0)
-    areas = edges.selectExpr("source AS locationid", "source AS area_id").distinct()
-    while (small_edges := fetch_if_small(edges, in_memory_limit)) is None:
-        mergers = _mergers_on_cluster(edges, scale)
-        if mergers.isEmpty():
-            return areas.select("locationid", "area_id")
-        areas = checkpoint(_relabel(areas, "area_id", mergers))
-        coarser = _relabel(_relabel(edges, "source", mergers), "target", mergers)
-        edges = checkpoint(coarser.groupBy("source", "target").agg(*sums("weight")))
-    mergers = literal_frame(routes.sparkSession, _mergers_in_memory(small_edges, scale), MERGERS)
-    return _relabel(areas, "area_id", mergers).select("locationid", "area_id")
+    scale = resolution / (edges.agg(F.sum("weight")).first()[0] or 1)
+    if (small := fetch_if_small(edges, in_memory_limit)) is None:
+        areas = best_areas(ClusterGraph(edges, scale))
+    else:
+        graph = MemoryGraph(*number_nodes(small["source"], small["target"]), small["weight"], scale)
+        found = zip(graph.ids.tolist(), best_areas(graph).tolist())
+        areas = literal_frame(routes.sparkSession, found, schema(node=LONG, area=LONG))
+    names = areas.groupBy("area").agg(F.min("node").alias("area_id"))
+    return areas.join(names, "area").selectExpr("node AS locationid", "area_id")
 
 
 def _with_areas(routes: DataFrame, areas: DataFrame) -> DataFrame:

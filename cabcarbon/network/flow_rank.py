@@ -6,12 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcarbon.functions.aggregates import sums, trip_count
+from cabcarbon.functions.aggregates import sum_where, sums, trip_count
 from cabcarbon.network.small_graphs import IN_MEMORY_EDGE_LIMIT, fetch_if_small, number_nodes
 from cabcarbon.operators.geography import on_known_route
 from cabcarbon.schemas import DOUBLE, LONG, ROUTE, schema
 from cabcarbon.sources.literals import literal_frame
-from cabcarbon.sources.scratch import checkpoint
+from cabcarbon.sources.scratch import checkpoint, materialize
 
 VISITS = schema(locationid=LONG, visits=DOUBLE)
 
@@ -28,18 +28,33 @@ def _visits_in_memory(
 
 
 def _visits_on_cluster(
-    routes: DataFrame, zones: DataFrame, damping: float, steps: int
+    routes: DataFrame, zones: DataFrame, damping: float, steps: int, tolerance: float
 ) -> DataFrame:
+    """Iterate on shares that add up to 1, which settle sooner than visits that still pile up."""
+    zones = checkpoint(zones)
     moves = checkpoint(
         routes.withColumnRenamed("pulocationid", "locationid")
         .join(zones, "locationid")
         .selectExpr("locationid", "dolocationid", f"{damping}D * trips / departures AS chance")
     )
-    starts = visits = checkpoint(zones.selectExpr("locationid", "1D AS visits"))
+    count = zones.count()
+    shares = zones.select("*", F.lit(1 / count).alias("visits"), F.lit(1.0).alias("change"))
     for _ in range(steps):
-        arrivals = moves.join(visits, "locationid").selectExpr("dolocationid", "visits * chance")
-        visits = checkpoint(starts.union(arrivals).groupBy("locationid").agg(*sums("visits")))
-    return visits
+        driving = sum_where(F.col("departures") > 0, "visits")
+        moving_on, residual = shares.agg(driving, F.sum(F.abs("change"))).first()
+        if residual * damping <= tolerance * (1 - damping):
+            break
+        arrivals = (
+            moves.join(shares, "locationid")
+            .groupBy(F.col("dolocationid").alias("locationid"))
+            .agg(F.sum(F.col("visits") * F.col("chance")).alias("arriving"))
+        )
+        visits = F.coalesce("arriving", F.lit(0.0)) + (1 - damping * moving_on) / count
+        updated = shares.join(arrivals, "locationid", "left").withColumns(
+            {"visits": visits, "change": visits - F.col("visits")}
+        )
+        shares = materialize(updated.drop("arriving"), "shares")
+    return shares.select("locationid", "visits")
 
 
 def flow_rank(
@@ -66,7 +81,7 @@ def flow_rank(
     steps = math.ceil(math.log(tolerance * (1 - damping), damping))
     small_routes = fetch_if_small(routes, in_memory_limit)
     if small_routes is None:
-        visits = _visits_on_cluster(routes, zones, damping, steps)
+        visits = _visits_on_cluster(routes, zones, damping, steps, tolerance)
     else:
         visits = _visits_in_memory(trips.sparkSession, small_routes, damping, steps)
     all_visits = visits.agg(F.sum("visits")).first()[0]

@@ -5,10 +5,10 @@ meter vendor, serves one trip at a time, and works within one twelve-hour shift.
 the vehicle that became free most recently in the same zone, or else in the same travel area. Only
 the direct way between fares is counted, not cruising, so the empty miles are a low estimate.
 
-Trips are shuffled once, into pools of bounded size, and all matching happens within a pool.
+No task holds more than a few minutes of one place. Matches that span such blocks are found from
+the number of free vehicles that each block inherits, and chains are labelled by joins.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +19,7 @@ from cabcarbon.functions.clock import HOUR, MICROS_PER_SECOND, micros, slot
 from cabcarbon.functions.formulas import co2_kgs
 from cabcarbon.functions.hashing import trip_fingerprint
 from cabcarbon.network.areas import travel_areas
+from cabcarbon.operators.components import connected_components
 from cabcarbon.operators.geography import on_known_route
 from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.operators.ranking import binned_quantiles
@@ -27,15 +28,14 @@ from cabcarbon.sources.scratch import checkpoint, materialize
 
 TRIP_DETAILS = ("vendorid", *TRIP_TIMES, "trip_distance", "co2_grams_per_mile")
 DEPOT = ["shift", "fleet", "vendor"]
-POOL = [*DEPOT, "lane"]
+PLACE = [*DEPOT, "place"]
 
 
 @dataclass(frozen=True)
 class ShiftRules:
     """What a vehicle can do between two fares.
 
-    A shift of one fleet and vendor with more than ``pool_trips`` trips is divided at random into
-    pools of about that size, each with vehicles of its own.
+    ``block_seconds`` only sets how finely a busy place is shared among tasks; it changes no chain.
     """
 
     shift_hours: int = 12
@@ -44,13 +44,7 @@ class ShiftRules:
     seconds_within_area: int = 600
     max_idle_seconds: int = 3_600
     max_empty_mph: float = 30.0
-    pool_trips: int = 50_000
-
-    @property
-    def longest_chain(self) -> int:
-        """The most fares that fit into one shift."""
-        shortest_pause = min(self.seconds_within_zone, self.seconds_within_area)
-        return self.shift_hours * HOUR // max(shortest_pause, 1) + 1
+    block_seconds: int = 300
 
 
 SHIFT_RULES = ShiftRules()
@@ -64,101 +58,79 @@ def _typical_miles(trips: DataFrame) -> DataFrame:
     return medians.toDF(*ROUTE, "trips", "miles")
 
 
-def _in_pools(trips: DataFrame, areas: DataFrame, rules: ShiftRules) -> DataFrame:
-    """The trips with their travel areas, partitioned by pool and given a ``number`` in it."""
-    lanes = trips.groupBy(*DEPOT).agg(F.ceil(F.count("*") / rules.pool_trips).alias("lanes"))
-    in_pool = Window.partitionBy(*POOL).orderBy("pickup_datetime", "fingerprint")
+def _events(trips: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each trip's pickup, which takes a vehicle (-1), and its dropoff, which frees one (+1)."""
     return (
-        trips.join(broadcast_if_small(checkpoint(lanes.where("lanes > 1"))), DEPOT, "left")
-        .withColumn("lane", F.expr("pmod(fingerprint, coalesce(lanes, 1))"))
-        .join(areas.toDF("pulocationid", "from_area"), "pulocationid", "left")
-        .join(areas.toDF("dolocationid", "to_area"), "dolocationid", "left")
-        .withColumn("number", F.row_number().over(in_pool))
+        trips.withColumns({"start": micros("pickup_datetime"), "end": micros("dropoff_datetime")})
+        .selectExpr(
+            *DEPOT,
+            "number",
+            "fingerprint",
+            "stack(2, -1, start, pulocationid, 1, end, dolocationid) AS (change, moment, zone)",
+        )
+        .join(areas.toDF("zone", "area"), "zone")
     )
 
 
-def _events(trips: DataFrame) -> DataFrame:
-    """Each trip's pickup, which takes a vehicle (-1), and its dropoff, which frees one (+1)."""
-    return trips.withColumns(
-        {
-            "start": micros("pickup_datetime"),
-            "end": micros("dropoff_datetime"),
-            "trip": F.struct(*TRIP_DETAILS),
-        }
-    ).selectExpr(
-        *POOL,
-        "number",
-        "stack(2, -1, start, pulocationid, from_area, trip, 1, end, dolocationid, to_area, NULL)"
-        " AS (change, moment, zone, area, trip)",
-        "true AS is_open",
-        "number AS previous",
-        "0D AS empty_miles",
+def _take_latest(events: DataFrame, block_seconds: int) -> DataFrame:
+    """The pickups that find a free vehicle in their place, with the dropoff that ``freed`` it last.
+
+    The free vehicles of a place form a stack, whose height is a running sum. A pickup takes the
+    vehicle that last raised the stack to the height it finds, like a bracket closing another. In a
+    block, at most the first and the last event of each height stay open; only those go on.
+    """
+    order = ["ready", F.desc("change"), "fingerprint", "number"]
+    block = [*PLACE, "block"]
+
+    def with_neighbours(rows: DataFrame, keys: list[str]) -> DataFrame:
+        at_height = Window.partitionBy(*keys, "height").orderBy(*order)
+        freed = F.lag(F.struct("number", "moment", "zone")).over(at_height)
+        return rows.withColumns({"freed": freed, "taker": F.lead("number").over(at_height)})
+
+    events = events.withColumn("block", F.expr(f"ready DIV {block_seconds * MICROS_PER_SECOND}"))
+    running = F.sum("change").over(Window.partitionBy(*block).orderBy(*order))
+    local = with_neighbours(events.withColumn("height", running + F.expr("INT(change < 0)")), block)
+    earlier = F.sum("net").over(Window.partitionBy(*PLACE).orderBy("block")) - F.col("net")
+    inherited = events.groupBy(*block).agg(F.sum("change").alias("net"))
+    still_open = (
+        local.where("IF(change < 0, freed IS NULL, taker IS NULL)")
+        .join(inherited.select(*block, earlier.alias("inherited")), block)
+        .withColumn("height", F.col("height") + F.col("inherited"))
+        .drop("inherited")
     )
+    both = local.unionByName(with_neighbours(still_open, PLACE))
+    return both.where("change < 0 AND freed IS NOT NULL")
 
 
 def _hand_over(
     events: DataFrame, place: str, delay: int, miles: DataFrame, rules: ShiftRules
 ) -> DataFrame:
-    """Match open pickups one to one with open dropoffs in a ``place``, ``delay`` or more earlier.
-
-    The free vehicles of a place form a stack, whose height is a running sum. A pickup takes the
-    vehicle that last raised the stack to the height it finds, like a bracket closing another.
-    """
+    """Link pickups one to one to the ``previous`` trips that ended in a place ``delay`` earlier."""
     ready = F.expr(f"IF(change > 0, moment + {delay * MICROS_PER_SECOND}, moment)")
-    order = ["ready", F.desc("change"), "number"]
-    in_place = Window.partitionBy(*POOL, "place").orderBy(*order)
-    at_height = Window.partitionBy(*POOL, "place", "height").orderBy(*order)
     is_way_between = F.expr(
         "pulocationid = least(zone, freed.zone) AND dolocationid = greatest(zone, freed.zone)"
     )
     idle_seconds = (F.col("moment") - F.col("freed.moment")) / MICROS_PER_SECOND
-    takes_over = (
-        F.expr("place IS NOT NULL AND change < 0 AND freed.change > 0")
-        & (idle_seconds <= rules.max_idle_seconds)
-        & (F.col("miles") <= rules.max_empty_mph * idle_seconds / HOUR)
-    )
-    is_taken_over = F.lead("takes_over", default=False).over(at_height)
-    return (
-        events.withColumns({"ready": ready, "place": F.when(F.col("is_open"), F.col(place))})
-        .withColumn("height", F.sum("change").over(in_place) + F.expr("IF(change < 0, 1, 0)"))
-        .withColumn("freed", F.lag(F.struct("change", "number", "moment", "zone")).over(at_height))
-        .join(miles, is_way_between, "left")
-        .withColumn("takes_over", F.coalesce(takes_over, F.lit(False)))
-        .withColumns(
-            {
-                "is_open": F.col("is_open") & ~F.col("takes_over") & ~is_taken_over,
-                "previous": F.expr("IF(takes_over, freed.number, previous)"),
-                "empty_miles": F.expr("IF(takes_over, miles, empty_miles)"),
-            }
-        )
-        .select(*events.columns)
-    )
-
-
-def _with_first_trip(pickups: DataFrame, rules: ShiftRules) -> DataFrame:
-    """Follow ``previous`` back to the start of each chain, doubling the reach at every step."""
-    steps = math.ceil(math.log2(rules.longest_chain))
-    first_trips = (
-        f"aggregate(sequence(1, {steps}), trips.previous,"
-        " (reached, step) -> transform(reached, number -> element_at(reached, number)))"
-    )
-    listed = F.collect_list(F.struct("number", "previous", "empty_miles", "trip"))
-    return (
-        pickups.groupBy(*POOL)
-        .agg(F.sort_array(listed).alias("trips"))
-        .selectExpr(*POOL, f"inline(arrays_zip(trips, {first_trips})) AS (link, first_trip)")
-        .select(*POOL, "first_trip", "link.trip.*", "link.empty_miles")
+    placed = events.withColumns({"ready": ready, "place": F.col(place)})
+    return materialize(
+        _take_latest(placed, rules.block_seconds)
+        .join(miles, is_way_between)
+        .where(idle_seconds <= rules.max_idle_seconds)
+        .where(F.col("miles") <= rules.max_empty_mph * idle_seconds / HOUR)
+        .selectExpr("number", "freed.number AS previous", "miles AS empty_miles"),
+        "hand-overs",
     )
 
 
 def chain_trips(trips: DataFrame, rules: ShiftRules = SHIFT_RULES) -> DataFrame:
-    """Every trip with its pool, its chain's ``first_trip`` there, and the ``empty_miles`` to it."""
+    """Every trip with a number that its whole ``chain`` shares, and the ``empty_miles`` to it."""
     shift_clock = f"pickup_datetime - INTERVAL '{rules.first_shift_hour}' HOUR"
     described = trips.select(
         slot(shift_clock, rules.shift_hours * HOUR).alias("shift"),
         "fleet",
         F.coalesce(F.col("vendorid").cast("string"), F.lit("")).alias("vendor"),
         trip_fingerprint().alias("fingerprint"),
+        F.monotonically_increasing_id().alias("number"),
         *ROUTE,
         *TRIP_DETAILS,
     )
@@ -167,16 +139,28 @@ def chain_trips(trips: DataFrame, rules: ShiftRules = SHIFT_RULES) -> DataFrame:
     areas = broadcast_if_small(checkpoint(travel_areas(routes)))
     miles = broadcast_if_small(routes)
 
-    events = _events(_in_pools(stored, areas, rules))
-    events = _hand_over(events, "zone", rules.seconds_within_zone, miles, rules)
-    events = _hand_over(events, "area", rules.seconds_within_area, miles, rules)
-    return _with_first_trip(events.where("change < 0"), rules)
+    events = _events(stored, areas)
+    in_zones = _hand_over(events, "zone", rules.seconds_within_zone, miles, rules)
+    used = in_zones.selectExpr("stack(2, number, -1, previous, 1) AS (number, change)")
+    unused = events.join(used, used.columns, "left_anti")
+    links = in_zones.union(_hand_over(unused, "area", rules.seconds_within_area, miles, rules))
+    chains = connected_components(links.select("number", "previous")).toDF("number", "chain")
+    return (
+        stored.join(links, "number", "left")
+        .join(chains, "number", "left")
+        .selectExpr(
+            "fleet",
+            "coalesce(chain, number) AS chain",
+            *TRIP_DETAILS,
+            "coalesce(empty_miles, 0D) AS empty_miles",
+        )
+    )
 
 
 def vehicle_shifts(chained: DataFrame) -> DataFrame:
     """One row per chain of ``chain_trips``: its miles and CO2, with a fare and empty."""
     return (
-        chained.groupBy(*POOL, "first_trip", "vendorid")
+        chained.groupBy("chain", "fleet", "vendorid")
         .agg(
             F.min("pickup_datetime").alias("shift_start"),
             F.max("dropoff_datetime").alias("shift_end"),
@@ -186,5 +170,5 @@ def vehicle_shifts(chained: DataFrame) -> DataFrame:
             F.sum(F.expr(co2_kgs("trip_distance"))).alias("fare_kg"),
             F.sum(F.expr(co2_kgs("empty_miles"))).alias("empty_kg"),
         )
-        .drop("shift", "vendor", "lane", "first_trip")
+        .drop("chain")
     )

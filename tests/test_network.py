@@ -1,6 +1,7 @@
 """The zone network, in memory and on the cluster, against linear algebra and brute force."""
 
 import random
+from collections import defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -12,6 +13,8 @@ from cabcarbon.queries import network
 from cabcarbon.schemas import LONG, ROUTE, schema
 from cabcarbon.sources.literals import literal_frame
 from tests.builders import co2_trips, later, records, trip, values
+from tests.comparison import assert_same_rows
+from tests.plans import session_settings
 
 EITHER_WAY = pytest.mark.parametrize("limit", [IN_MEMORY_EDGE_LIMIT, 0], ids=["memory", "cluster"])
 
@@ -76,7 +79,7 @@ def test_paths_of_the_sample(spark, sample_folder, sample_trips):
         assert own_paths == pytest.approx(cheapest_paths(trips))
 
 
-@pytest.mark.parametrize("limit", [IN_MEMORY_EDGE_LIMIT, 60, 0], ids=["memory", "both", "cluster"])
+@EITHER_WAY
 def test_planted_travel_areas_are_found(spark, limit):
     draw = random.Random(0)
     flows = [
@@ -88,6 +91,13 @@ def test_planted_travel_areas_are_found(spark, limit):
     assert values(found, "locationid", "area_id") == [(zone, zone // 6 * 6) for zone in range(18)]
 
 
+def test_an_unclear_graph_gets_the_same_areas_in_memory_and_on_the_cluster(spark):
+    draw = random.Random(1)
+    flows = [(*draw.choices(range(-5, 25), k=2), draw.randint(1, 4)) for _ in range(90)]
+    routes = literal_frame(spark, flows, schema(pulocationid=LONG, dolocationid=LONG, trips=LONG))
+    assert_same_rows(areas.travel_areas(routes, in_memory_limit=0), areas.travel_areas(routes))
+
+
 def test_the_areas_of_the_sample_keep_most_trips_inside(spark, sample_folder, sample_trips):
     routed = sample_trips.dropna(subset=list(ROUTE))
     zones = network.zone_communities(spark, sample_folder).toPandas()
@@ -99,7 +109,7 @@ def test_the_areas_of_the_sample_keep_most_trips_inside(spark, sample_folder, sa
     by_chance = (ends.stack().value_counts(normalize=True) ** 2).sum()
     assert inside == pytest.approx(zones.trips_within.sum() / len(routed))
     assert inside > 0.5
-    assert inside - by_chance > 0.3
+    assert inside - by_chance >= 0.42
 
     flows = network.travel_area_flows(spark, sample_folder).toPandas()
     assert flows.trips.sum() == len(routed)
@@ -117,14 +127,47 @@ def test_a_vehicle_is_followed_through_its_shift(spark):
     assert values(longest, "trips", "fare_miles", "empty_miles") == [(7, 14.0, 5 * 0.5 + 2.0)]
 
 
-@pytest.mark.parametrize("pool_trips", [100_000, 10])
-def test_chains_are_drivable_and_hold_every_trip_once(awkward, pool_trips):
-    rules = shifts.ShiftRules(pool_trips=pool_trips)
-    chained = shifts.chain_trips(awkward.co2_trips(), rules)
-    chain = [*shifts.POOL, "first_trip"]
-    rows = records(chained.orderBy(*chain, "pickup_datetime"))
+def chains_in_sequence(fares, rules):
+    """Walk through the events of each zone, and then of the one area, with a stack of vehicles."""
+    previous = {}
+    for by_zone, delay in ((True, rules.seconds_within_zone), (False, rules.seconds_within_area)):
+        continued, free = set(previous.values()), defaultdict(list)
+        events = [(f[0], 1, n, f[2]) for n, f in enumerate(fares) if n not in previous]
+        events += [(f[1] + delay, 0, n, f[3]) for n, f in enumerate(fares) if n not in continued]
+        for moment, is_pickup, number, zone in sorted(events):
+            stack = free[by_zone and zone]
+            if not is_pickup:
+                stack.append(number)
+            elif stack and 120 <= moment - fares[vehicle := stack.pop()][1] <= 3_600:
+                previous[number] = vehicle
+    chains = defaultdict(list)
+    for number, fare in enumerate(fares):
+        while number in previous:
+            number = previous[number]
+        chains[number].append(later(fare[0]))
+    return sorted(map(sorted, chains.values()))
+
+
+@pytest.mark.parametrize(("block_seconds", "partitions"), [(7, 5), (300, 1), (10**6, 3)])
+def test_a_dense_day_is_chained_as_in_sequence_however_split(spark, block_seconds, partitions):
+    draw, rules = random.Random(0), shifts.ShiftRules(block_seconds=block_seconds)
+    starts = [draw.uniform(0, 20_000) for _ in range(3_000)]
+    routes = [(1, 2), (2, 3), (3, 1), (1, 3)]
+    fares = [(start, start + draw.uniform(90, 900), *draw.choice(routes)) for start in starts]
+    fares += [(-90_000.0 * zone, -90_000.0 * zone + 300, zone, zone) for zone in (1, 2, 3)]
+    rows = [trip(later(start), end - start, 1.0, route) for start, end, *route in fares]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        chained = shifts.chain_trips(co2_trips(spark, rows), rules).toPandas()
+    found = chained.groupby("chain").pickup_datetime.agg(sorted)
+    assert sorted(found) == chains_in_sequence(fares, rules)
+    assert chained.empty_miles.sum() == len(fares) - len(found)
+
+
+def test_chains_are_drivable_and_hold_every_trip_once(awkward):
+    rules = shifts.ShiftRules()
+    rows = records(shifts.chain_trips(awkward.co2_trips()).orderBy("chain", "pickup_datetime"))
     assert len(rows) == awkward.co2_trips().count()
-    links = [(a, b) for a, b in pairwise(rows) if all(a[key] == b[key] for key in chain)]
+    links = [(a, b) for a, b in pairwise(rows) if a["chain"] == b["chain"]]
     assert links
     for earlier, following in links:
         idle = (following["pickup_datetime"] - earlier["dropoff_datetime"]).total_seconds()
