@@ -97,7 +97,7 @@ def anomaly_scores(deviating: DataFrame, threshold: float = 6.0) -> DataFrame:
         F.expr(f"struct(abs({aspect}) / spreads.{aspect} AS score, '{aspect}' AS aspect)")
         for aspect in EXPECTATIONS
     ]
-    # There is one row of spreads per fleet.
+    # There is one row of spreads per fleet and tariff.
     return (
         deviating.join(broadcast_if_small(_spreads(deviating)), PEERS, "left")
         .withColumn("worst", F.greatest(*scored_aspects))

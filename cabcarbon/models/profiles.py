@@ -21,7 +21,6 @@ CELLS_PER_DEVIATION = 20
 OUTERMOST_CELL = 160
 
 RESTARTS = 8
-MAX_STEPS = 100
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -41,14 +40,16 @@ def _seed_centres(
 
 
 def _settled_centres(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_STEPS):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
+    """Lloyd's steps for as long as they lower the cost, which cannot go on for ever."""
+    lowest = np.inf
+    while True:
+        distances = _squared_distances(points, centres)
+        nearest, cost = distances.argmin(axis=1), weights @ distances.min(axis=1)
+        if not cost < lowest:
+            return centres
         mass = np.bincount(nearest, weights, len(centres))[:, None]
         moments = np.transpose([np.bincount(nearest, weights * p, len(centres)) for p in points.T])
-        previous, centres = centres, np.divide(moments, mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(centres, previous):
-            break
-    return centres
+        lowest, centres = cost, np.divide(moments, mass, out=centres.copy(), where=mass > 0)
 
 
 def _best_centres(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
