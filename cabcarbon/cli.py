@@ -10,19 +10,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcarbon.errors import CabCarbonError
-from cabcarbon.plans import analyze, clean, corrections, full_run, load, transform
+from cabcarbon.plans import (
+    analyze,
+    clean,
+    compaction,
+    corrections,
+    editions,
+    full_run,
+    load,
+    transform,
+)
 from cabcarbon.queries.catalog import all_queries
-from cabcarbon.schemas import STRING, schema
+from cabcarbon.schemas import RAW_TRIPS
 from cabcarbon.session import cluster_session, local_session
-from cabcarbon.settings import FLEETS, LIMITS, YEARS, DateRange, Fleet, Limits
+from cabcarbon.settings import EVERYTHING, FLEETS, LIMITS, YEARS, DateRange, Fleet, Limits, Scope
 from cabcarbon.sources.dataset import Dataset
-from cabcarbon.sources.literals import literal_frame
-from cabcarbon.sources.pruning import in_files_of
 from cabcarbon.sources.storage import join
-from cabcarbon.sources.warehouse import Warehouse
+from cabcarbon.sources.versions import VersionedTable
+from cabcarbon.sources.warehouse import Warehouse, other_deliveries
 from cabcarbon.streaming.base import StreamJob
+from cabcarbon.streaming.combined import AllReports
 from cabcarbon.streaming.extremes import RunningExtremes
 from cabcarbon.streaming.ingest import CleanAndEnrich, FileQuality, RawIngest
+from cabcarbon.streaming.landing import LandingFolder, watch_deliveries
 from cabcarbon.streaming.refunds import RefundMatches
 from cabcarbon.streaming.source import watch_trips
 from cabcarbon.streaming.spells import ZoneSpells
@@ -42,6 +52,7 @@ STREAM_JOBS: dict[str, Callable[[Warehouse, Dataset], StreamJob]] = {
     RunningExtremes.name: RunningExtremes,
     SlidingDistrictTotals.name: SlidingDistrictTotals,
     ZoneSpells.name: ZoneSpells,
+    AllReports.name: AllReports,
 }
 
 
@@ -69,6 +80,10 @@ def parse_period(text: str) -> DateRange:
     return DateRange(date.fromisoformat(first), date.fromisoformat(last))
 
 
+# How ``--set`` reads a value, by the type of the query's parameter.
+VALUE_PARSERS = {str: str, int: int, date: date.fromisoformat}
+
+
 def _limits(args: Namespace) -> Limits:
     return Limits(args.max_miles, args.max_seconds)
 
@@ -96,7 +111,7 @@ def _load(args: Namespace, output: Warehouse) -> DataFrame:
 
 def _clean(args: Namespace, output: Warehouse) -> DataFrame:
     """Replace the cleaned trips, and audit them."""
-    return clean.clean(_source(args, output).raw_trips.read(), output, _limits(args), args.fleets)
+    return clean.clean(_source(args, output).raw_trips, output, _limits(args), args.fleets)
 
 
 def _transform(args: Namespace, output: Warehouse) -> DataFrame:
@@ -121,9 +136,7 @@ def _load_new(args: Namespace, output: Warehouse) -> None:
 
 def _merge(args: Namespace, output: Warehouse) -> None:
     """Add the unseen trips of some loaded files to the cleaned trips."""
-    files = literal_frame(output.spark, zip(args.files), schema(source_file=STRING))
-    raw = output.raw_trips.read(in_files_of(files))
-    clean.merge_new_trips(raw, output, args.batch, _limits(args))
+    clean.merge_loaded_files(args.files, output, args.batch, _limits(args))
 
 
 def _quarantine(args: Namespace, output: Warehouse) -> DataFrame:
@@ -148,6 +161,45 @@ def _revise_factors(args: Namespace, output: Warehouse) -> DataFrame:
     return corrections.upsert_factors(revisions, output, args.as_of)
 
 
+def _refresh(args: Namespace, output: Warehouse) -> DataFrame:
+    """Make anew the stages whose inputs have changed."""
+    return _messages(full_run.refresh(output, args.fleets, _limits(args), args.period))
+
+
+def _correct(args: Namespace, output: Warehouse) -> DataFrame:
+    """Run dedupe, reissue, revise-factors and refresh; keep the findings before and after."""
+    data = Dataset(output.spark, args.data)
+    changes = data.reissues(args.fleet), data.revisions(), args.as_of
+    return editions.correct(output, *changes, args.fleets, _limits(args), args.period)
+
+
+def _restate(args: Namespace, output: Warehouse) -> DataFrame:
+    """Show how reissues change the stored monthly totals; run it before reissue."""
+    raw, lookup = output.raw_trips.read(), output.vehicle_emissions.read()
+    settings = output, args.fleets, _limits(args)
+    if not corrections.monthly_totals_table(output).exists():
+        corrections.store_monthly_totals(raw, lookup, *settings)
+    reissued = Dataset(output.spark, args.data).reissues(args.fleet)
+    as_delivered = raw.unionByName(other_deliveries(output.raw_trips).read_or_empty())
+    return corrections.restate_monthly_totals(as_delivered, reissued, lookup, *settings)
+
+
+def _compact(args: Namespace, output: Warehouse) -> None:
+    """Arrange the raw table of the stream ingest_trips by pickup time, in few files."""
+    table = VersionedTable(output.spark, output.path(args.table), RAW_TRIPS)
+    compaction.compact(table, args.rows_per_file)
+    for folder in table.superseded():
+        logger.info("Superseded, and free to remove once no reader needs it: %s", folder)
+
+
+def _watch(args: Namespace, output: Warehouse) -> DataFrame:
+    """Keep a raw table current from a landing folder with retried and reissued files."""
+    job = LandingFolder(output)
+    deliveries = watch_deliveries(output.spark, args.landing, args.fleets, args.years or YEARS)
+    job.start(deliveries, args.every).awaitTermination()
+    return job.result()
+
+
 def _stream(args: Namespace, output: Warehouse) -> DataFrame:
     """Run a streaming job on the fleets' subfolders of the landing folder."""
     data = Dataset(output.spark, args.data, args.fleets, _limits(args))
@@ -157,9 +209,30 @@ def _stream(args: Namespace, output: Warehouse) -> DataFrame:
     return job.result()
 
 
+def _query_arguments(args: Namespace, output: Warehouse) -> dict[str, object]:
+    """The command line as arguments of the query; an option that it cannot follow is an error."""
+    accepted = inspect.signature(all_queries()[args.query]).parameters
+    scope, given = Scope(tuple(args.fleets), _limits(args), args.period), {}
+    if "output" in accepted:
+        given["output"] = output.path(f"{args.query}.tables")
+    if "period" in accepted and args.period:
+        given["period"], scope = args.period, dataclasses.replace(scope, period=None)
+    if "scope" in accepted:
+        given["scope"] = scope
+    elif scope != EVERYTHING:
+        raise CabCarbonError(f"{args.query} cannot be given fleets, limits or a period")
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        parse = name in accepted and VALUE_PARSERS.get(accepted[name].annotation)
+        if name == "folder" or not parse:
+            raise CabCarbonError(f"{args.query} has no parameter {name} to set")
+        given[name] = parse(text)
+    return given
+
+
 def _query(args: Namespace, output: Warehouse) -> DataFrame:
-    """Run a ready-made query, and store its result under its name."""
-    return output.save(args.query, all_queries()[args.query](output.spark, args.data))
+    """Run a ready-made query; store its result as QUERY, and all else it saves in QUERY.tables."""
+    query = all_queries()[args.query]
+    return output.save(args.query, query(output.spark, args.data, **_query_arguments(args, output)))
 
 
 OPTIONS = {
@@ -182,9 +255,13 @@ OPTIONS = {
     "--batch": {"default": "new", "help": "load_batch to give the added trips"},
     "--as-of": {"required": True, "type": date.fromisoformat},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "query parameters"},
+    "--table": {"default": f"streams/{RawIngest.name}/raw_trips", "help": "default: %(default)s"},
+    "--rows-per-file": {"type": int, "default": 1_000_000, "help": "default: %(default)s"},
     "--local": {"type": int, "metavar": "CORES", "help": "run on so many cores of this machine"},
 }
 RULE_OPTIONS = ("--max-miles", "--max-seconds")
+SCOPE_OPTIONS = ("--fleets", *RULE_OPTIONS, "--period")
 COMMANDS = {
     "run": (_run, "--landing", "--lookup", "--fleets", "--years", *RULE_OPTIONS, "--period"),
     "load": (_load, "--landing", "--lookup", "--fleets", "--years"),
@@ -198,8 +275,13 @@ COMMANDS = {
     "dedupe": (_dedupe,),
     "reissue": (_reissue, "fleet", "--data"),
     "revise-factors": (_revise_factors, "--data", "--as-of"),
+    "refresh": (_refresh, *SCOPE_OPTIONS),
+    "correct": (_correct, "fleet", "--data", "--as-of", *SCOPE_OPTIONS),
+    "restate": (_restate, "fleet", "--data", "--fleets", *RULE_OPTIONS),
+    "compact": (_compact, "--table", "--rows-per-file"),
+    "watch": (_watch, "--landing", "--fleets", "--years", "--every"),
     "stream": (_stream, "job", "--landing", "--data", "--fleets", *RULE_OPTIONS, "--every"),
-    "query": (_query, "query", "--data"),
+    "query": (_query, "query", "--data", "--set", *SCOPE_OPTIONS),
 }
 
 

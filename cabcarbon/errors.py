@@ -21,5 +21,9 @@ class UnfinishedWriteError(CabCarbonError):
     """A table cannot be used until the interrupted job that was writing it is run again."""
 
 
+class StaleTableError(CabCarbonError):
+    """A table cannot be used until it is made again, because its inputs have changed."""
+
+
 class ForeignFilesError(CabCarbonError, FileExistsError):
     """An output folder holds files that are not an earlier output, so it is not replaced."""

@@ -4,12 +4,15 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.clock import seconds
+from cabcarbon.functions.hashing import trip_fingerprint
+from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.schemas import CLEANED_TRIPS, TRIP_COLUMNS, TRIP_IDENTITY
 from cabcarbon.settings import LIMITS, Limits
+from cabcarbon.sources.scratch import checkpoint
 
 
 def broken_rules(limits: Limits = LIMITS) -> dict[str, Column]:
@@ -66,16 +69,42 @@ def clean(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame:
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
-    """One row per trip: the copy whose ``source_file`` sorts first."""
+    """One row per trip: the copy whose ``source_file`` sorts first.
+
+    The few files are numbered first. The least number is found in a hash table, whereas the least
+    name would need all rows sorted.
+    """
     others = [name for name in rows.columns if name not in (*TRIP_IDENTITY, "source_file")]
+    delivery = F.struct("source_file", *others).alias("delivery")
+    rank = F.row_number().over(Window.partitionBy("fleet").orderBy("delivery"))
+    files = rows.select("fleet", delivery).distinct()
+    ranks = broadcast_if_small(checkpoint(files.withColumn("rank", rank)))
     return (
-        rows.groupBy(*TRIP_IDENTITY)
-        .agg(F.min(F.struct("source_file", *others)).alias("delivery"))
+        rows.select(*TRIP_IDENTITY, delivery)
+        .join(ranks, ["fleet", "delivery"])
+        .groupBy(*TRIP_IDENTITY)
+        .agg(F.min("rank").alias("rank"))
+        .join(ranks, ["fleet", "rank"])
         .select(*TRIP_IDENTITY, "delivery.*")
         .selectExpr(*rows.columns)
     )
 
 
+def possible_repeats(rows: DataFrame) -> DataFrame:
+    """All copies of the trips that occur more than once, found by shuffling only fingerprints."""
+    fingerprint = trip_fingerprint()
+    repeated = rows.groupBy(fingerprint.alias("repeated")).count().where("count > 1")
+    repeated = broadcast_if_small(checkpoint(repeated.select("repeated")))
+    return rows.join(repeated, fingerprint == F.col("repeated"), "left_semi")
+
+
+def later_deliveries(rows: DataFrame) -> DataFrame:
+    """One row for each trip and each file that holds it, except the file that sorts first."""
+    first_file = F.min("source_file").over(Window.partitionBy(*TRIP_IDENTITY))
+    per_file = possible_repeats(rows).distinct().withColumn("first_file", first_file)
+    return per_file.where("source_file > first_file").drop("first_file")
+
+
 def unseen_trips(arrivals: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct trips among ``arrivals`` that are not in ``seen``.
 

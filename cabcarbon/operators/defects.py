@@ -53,33 +53,55 @@ def rows_affected(limits: Limits = LIMITS) -> dict[str, Column]:
     return {"rows": F.col("copies"), "duplicates": F.col("copies") - 1, **flagged}
 
 
-def defect_counts(checked: DataFrame, limits: Limits = LIMITS) -> DataFrame:
+def defect_counts(
+    checked: DataFrame, limits: Limits = LIMITS, keys: Sequence[str] = ("fleet",)
+) -> DataFrame:
     """The ``row_count`` of each fleet and ``check_name``, from checked trips."""
     affected = rows_affected(limits)
-    totals = checked.groupBy("fleet").agg(*(F.sum(n).alias(name) for name, n in affected.items()))
-    return totals.unpivot("fleet", list(affected), "check_name", "row_count")
+    totals = checked.groupBy(*keys).agg(*(F.sum(n).alias(name) for name, n in affected.items()))
+    return totals.unpivot(list(keys), list(affected), "check_name", "row_count")
+
+
+def _audit(counts: DataFrame, fleets: Sequence[Fleet]) -> DataFrame:
+    checks = F.explode(F.lit(list(rows_affected())))
+    grid = fleet_grid(counts.sparkSession, fleets).withColumn("check_name", checks)
+    removed = F.col("raw_count") - F.col("cleaned_count")
+    return grid.join(counts, grid.columns, "left").fillna(0).withColumn("removed_count", removed)
 
 
 def compare_defects(
     before: DataFrame, after: DataFrame, fleets: Sequence[Fleet] = FLEETS
 ) -> DataFrame:
     """Two results of ``defect_counts`` side by side, for every fleet and check."""
-    checks = F.explode(F.lit(list(rows_affected())))
-    grid = fleet_grid(before.sparkSession, fleets).withColumn("check_name", checks)
-    return (
-        grid.join(before.withColumnRenamed("row_count", "raw_count"), grid.columns, "left")
-        .join(after.withColumnRenamed("row_count", "cleaned_count"), grid.columns, "left")
-        .fillna(0)
-        .withColumn("removed_count", F.col("raw_count") - F.col("cleaned_count"))
-    )
+    before = before.withColumnRenamed("row_count", "raw_count")
+    after = after.withColumnRenamed("row_count", "cleaned_count")
+    return _audit(before.join(after, ["fleet", "check_name"], "full"), fleets)
 
 
 def cleaning_audit(
-    raw: DataFrame, cleaned: DataFrame, limits: Limits = LIMITS, fleets: Sequence[Fleet] = FLEETS
+    raw: DataFrame,
+    cleaned: DataFrame | None = None,
+    limits: Limits = LIMITS,
+    fleets: Sequence[Fleet] = FLEETS,
 ) -> DataFrame:
-    """How many rows each defect affects before and after cleaning, each measured by itself."""
-    before, after = (defect_counts(checked_trips(rows, limits), limits) for rows in (raw, cleaned))
-    return compare_defects(before, after, fleets)
+    """How many rows each defect affects before and after cleaning, each measured by itself.
+
+    Without stored ``cleaned`` trips, they are made from the grouping that counts the raw rows.
+    """
+    if cleaned is not None:
+        counts = (defect_counts(checked_trips(rows, limits), limits) for rows in (raw, cleaned))
+        return compare_defects(*counts, fleets)
+    is_rejected = any_of(map(F.col, broken_rules(limits)))
+    names = ["raw_count", "cleaned_count"]
+    stages = F.when(is_rejected, F.lit(names[:1])).otherwise(F.lit(names))
+    both = (
+        checked_trips(raw, limits)
+        .withColumn("stage", F.explode(stages))
+        .withColumn("copies", F.expr("IF(stage = 'raw_count', copies, 1)"))
+    )
+    counts = defect_counts(both, limits, ["fleet", "stage"]).groupBy("fleet", "check_name")
+    side_by_side = counts.pivot("stage", names).sum("row_count")
+    return _audit(side_by_side, fleets)
 
 
 def row_outcomes(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabcarbon.functions.clock import pickup_date, pickup_month
 from cabcarbon.functions.filenames import file_month
 from cabcarbon.functions.formulas import DURATION_HOURS
-from cabcarbon.operators.cleaning import broken_rules, passing_rows
+from cabcarbon.operators.cleaning import broken_rules, passing_rows, possible_repeats
 from cabcarbon.operators.grids import fleet_grid
 from cabcarbon.schemas import DOUBLE, LONG, STRING, TRIP_IDENTITY, WALL_CLOCK, schema
 from cabcarbon.settings import FLEETS, LIMITS, REPORTING_PERIOD, DateRange, Fleet, Limits
@@ -73,11 +73,12 @@ def duration_hours_profile(raw: DataFrame, limits: Limits = LIMITS) -> DataFrame
 def duplicate_origins(raw: DataFrame) -> DataFrame:
     """Surplus copies by the file that first brought a trip and the file that repeated it.
 
-    Copies are counted per file first, so the window sees a trip at most once for each file.
+    Only repeated trips are shuffled whole. Their copies are counted per file first, so the window
+    sees a trip at most once for each file.
     """
     first_file = F.min("source_file").over(Window.partitionBy(*TRIP_IDENTITY))
     return (
-        passing_rows(raw, rules=["blank"])
+        possible_repeats(passing_rows(raw, rules=["blank"]))
         .groupBy(*TRIP_IDENTITY, "source_file")
         .agg(F.count("*").alias("copies"))
         .withColumn("first_file", first_file)

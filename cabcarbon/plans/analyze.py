@@ -10,6 +10,7 @@ from cabcarbon.operators import export_lines, extremes, series
 from cabcarbon.settings import FLEETS, DateRange, Fleet
 from cabcarbon.sources import csv_files
 from cabcarbon.sources.pruning import in_period, of_fleets
+from cabcarbon.sources.table import Table
 from cabcarbon.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -18,11 +19,17 @@ REJECTIONS_TO_NAME = 20
 
 
 def write_report(
-    trips: DataFrame, warehouse: Warehouse, fleets: Sequence[Fleet] = FLEETS
+    trips: DataFrame,
+    warehouse: Warehouse,
+    fleets: Sequence[Fleet] = FLEETS,
+    inputs: Sequence[Table] = (),
+    settings: object = "",
 ) -> DataFrame:
-    """Store ``monthly_comparison`` and ``findings``, and return the findings."""
-    warehouse.table("monthly_comparison").write(series.monthly_comparison(trips, fleets))
-    return warehouse.save("findings", extremes.findings(trips))
+    """Store ``monthly_comparison`` and ``findings``, made from ``inputs``; return the findings."""
+    with warehouse.table("findings").rebuilding(inputs, settings) as findings:
+        with warehouse.table("monthly_comparison").rebuilding(inputs, settings) as comparison:
+            comparison.write(series.monthly_comparison(trips, fleets))
+        return findings.replace(extremes.findings(trips))
 
 
 def analyze(
@@ -35,7 +42,7 @@ def analyze(
     chosen = of_fleets(fleets) & in_period(period) if period else of_fleets(fleets)
     enriched = source.enriched_trips.read(chosen)
     trips = export_lines.valid_measures(export_lines.complete_trips(enriched))
-    return write_report(trips, target, fleets)
+    return write_report(trips, target, fleets, [source.enriched_trips], (period, *fleets))
 
 
 def prepare_exports(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:

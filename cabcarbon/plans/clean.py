@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cabcarbon.errors import VerificationError
+from cabcarbon.functions.hashing import trip_fingerprint
 from cabcarbon.operators import cleaning, defects
+from cabcarbon.operators.membership import possible_matches
 from cabcarbon.schemas import LONG, STRING, TRIP, schema
 from cabcarbon.settings import FLEETS, LIMITS, Fleet, Limits
 from cabcarbon.sources.literals import literal_frame
-from cabcarbon.sources.pruning import on_days_of
+from cabcarbon.sources.pruning import in_files_of, on_days_of
+from cabcarbon.sources.table import Table
 from cabcarbon.sources.warehouse import Warehouse
 
 BASE_BATCH = "base"
@@ -19,10 +22,15 @@ QUARANTINE = schema(schema(fleet=STRING, source_file=STRING, reasons=STRING), TR
 
 
 def clean(
-    raw: DataFrame, warehouse: Warehouse, limits: Limits = LIMITS, fleets: Sequence[Fleet] = FLEETS
+    raw: DataFrame | Table,
+    warehouse: Warehouse,
+    limits: Limits = LIMITS,
+    fleets: Sequence[Fleet] = FLEETS,
 ) -> DataFrame:
     """Replace ``cleaned_trips`` and verify it; store and return the ``cleaning_audit``.
 
+    Given a stored table, the cleaned trips become stale when that table changes.
+
     The audit's check ``rows`` gives each fleet's rows before, after and removed. Its raw counts
     are observed while the cleaned trips are written, so the raw rows are shuffled only once.
     """
@@ -33,17 +41,20 @@ def clean(
         for check, rows in affected.items()
     ]
     observation = Observation()
-    stored = warehouse.cleaned_trips.replace(
-        defects.checked_trips(raw, limits)
-        .observe(observation, *counters)
-        .where(~cleaning.any_of(map(F.col, cleaning.broken_rules(limits))))
-        .withColumn("load_batch", F.lit(BASE_BATCH))
-    )
+    inputs, rows = ([raw], raw.read()) if isinstance(raw, Table) else ([], raw)
+    with warehouse.cleaned_trips.rebuilding(inputs, (limits, *fleets)) as table:
+        stored = table.replace(
+            defects.checked_trips(rows, limits)
+            .observe(observation, *counters)
+            .where(~cleaning.any_of(map(F.col, cleaning.broken_rules(limits))))
+            .withColumn("load_batch", F.lit(BASE_BATCH))
+        )
+        after = verify_cleaned(stored, limits)
     warehouse.refresh(warehouse.cleaned_trips)
     observed = observation.get
     counts = [(f.name, check, observed[f"{check} {f.name}"]) for f in fleets for check in affected]
     before = literal_frame(warehouse.spark, counts, DEFECT_COUNTS)
-    audit = defects.compare_defects(before, verify_cleaned(stored, limits), fleets)
+    audit = defects.compare_defects(before, after, fleets)
     return warehouse.save("cleaning_audit", audit)
 
 
@@ -72,14 +83,23 @@ def merge_new_trips(
 ) -> None:
     """Append to ``cleaned_trips`` the cleaned trips of ``raw`` that it does not hold yet.
 
-    Stored files are never rewritten, and only the pickup days of the new rows are read. A second
-    run, also one after a stop, adds just what is still absent.
+    Stored files are never rewritten, only the pickup days of the new rows are read, and only
+    their likely copies are shuffled. A second run, also after a stop, adds what is still absent.
     """
     arrivals = cleaning.passing_rows(raw, limits)
-    stored = warehouse.cleaned_trips.read(on_days_of(arrivals))
-    unseen = cleaning.unseen_trips(arrivals, stored)
+    stored = warehouse.cleaned_trips.untracked.read(on_days_of(arrivals))
+    unseen = cleaning.unseen_trips(arrivals, possible_matches(stored, arrivals, trip_fingerprint()))
     warehouse.cleaned_trips.append(unseen.withColumn("load_batch", F.lit(load_batch)))
-    warehouse.refresh(warehouse.cleaned_trips)
+    warehouse.refresh(warehouse.cleaned_trips.untracked)
+
+
+def merge_loaded_files(
+    names: Sequence[str], warehouse: Warehouse, load_batch: str, limits: Limits = LIMITS
+) -> None:
+    """Merge files of ``raw_trips``. Once all newly loaded ones are in, the table is current."""
+    files = literal_frame(warehouse.spark, zip(names), schema(source_file=STRING))
+    merge_new_trips(warehouse.raw_trips.read(in_files_of(files)), warehouse, load_batch, limits)
+    warehouse.cleaned_trips.lineage.note_merged(warehouse.raw_trips.lineage, names)
 
 
 def quarantine(raw: DataFrame, warehouse: Warehouse, limits: Limits = LIMITS) -> DataFrame:

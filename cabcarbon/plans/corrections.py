@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cabcarbon.errors import VerificationError
 from cabcarbon.functions.aggregates import total_kg, total_miles, trip_count
 from cabcarbon.functions.clock import pickup_month, pickup_year
 from cabcarbon.functions.formulas import co2_kgs
+from cabcarbon.functions.hashing import trip_fingerprint
 from cabcarbon.operators import cleaning, enrichment, factors, reissues
 from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.plans.transform import create_live_view
@@ -17,36 +19,66 @@ from cabcarbon.settings import FLEETS, LIMITS, Fleet, Limits
 from cabcarbon.sources.pruning import FILE_KEY, in_files_of
 from cabcarbon.sources.scratch import checkpoint
 from cabcarbon.sources.table import Table
-from cabcarbon.sources.warehouse import Warehouse
+from cabcarbon.sources.warehouse import Warehouse, other_deliveries
 
 MONTHLY_TOTALS = schema(fleet=STRING, month_start=DATE, trips=LONG, total_kg=DOUBLE)
 
 
 def dedupe_in_place(raw_table: Table) -> DataFrame:
-    """Keep only the first delivery of each trip in a raw table, and return the table."""
+    """Keep only the first delivery of each trip in a raw table, and return the table.
+
+    A table whose files can be reissued first notes which other files held a trip, so that the trip
+    outlives its withdrawal from the first. No trip changes, so later stages stay current.
+    """
+    is_split_by_file = FILE_KEY in raw_table.layout_columns
 
     def without_repeats(raw: DataFrame) -> DataFrame:
-        rows = cleaning.first_deliveries(raw)
-        is_split_by_file = FILE_KEY in raw_table.layout_columns
-        return rows.hint("rebalance", *reissues.FILE) if is_split_by_file else rows
+        if not is_split_by_file:
+            return cleaning.first_deliveries(raw)
+        other_deliveries(raw_table).append(cleaning.later_deliveries(raw))
+        return cleaning.first_deliveries(raw).hint("rebalance", *reissues.FILE)
+
+    return raw_table.untracked.rewrite(without_repeats)
 
-    return raw_table.rewrite(without_repeats)
+
+def _due_issues(reissued: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The latest issues of the files that are absent, older, or left half written by a stop."""
+    offered = reissues.latest_issues(reissued)
+    applied = warehouse.applied_issues.read_or_empty().groupBy(*reissues.FILE)
+    latest = applied.agg(F.max("issued_at").alias("applied"))
+    due = offered.join(latest, reissues.FILE, "left").where("(applied >= issued_at) IS NOT TRUE")
+    return checkpoint(due.select(*reissues.ISSUE))
+
+
+def _hand_over_shared_trips(raw_table: Table, due: DataFrame) -> None:
+    """Give back to other files their removed copies of the trips that the due files hold."""
+    noted = other_deliveries(raw_table)
+    if not noted.exists():
+        return
+    still_held = noted.rewrite(
+        lambda rows: rows.join(broadcast_if_small(due), reissues.FILE, "left_anti").distinct()
+    )
+    leaving = reissues.rows_of_files(raw_table.read(in_files_of(due)), due)
+    leaving = leaving.select(trip_fingerprint().alias("leaving")).distinct()
+    is_leaving = trip_fingerprint() == F.col("leaving")
+    shared = checkpoint(still_held.join(leaving, is_leaving, "left_semi"))
+    absent = shared.subtract(raw_table.read(in_files_of(shared.select("source_file").distinct())))
+    raw_table.append(absent.hint("rebalance", *reissues.FILE))
 
 
 def apply_reissues(reissued: DataFrame, warehouse: Warehouse) -> None:
-    """Replace or add each reissued file in ``raw_trips`` by its latest issue, and no other file.
+    """Replace or add each reissued file in ``raw_trips`` by its latest issue, never an older one.
 
-    The stored rows say which issue they come from. A file is written only if it is absent, older
-    than the issue, or a part of it that a stopped run left behind.
+    Other files are not rewritten. If ``dedupe_in_place`` took a trip from one of them in favour of
+    a file that is now replaced, it gets its copy back first.
     """
-    offered = reissues.latest_issues(reissued)
-    stored = reissues.latest_issues(warehouse.raw_trips.read(in_files_of(offered))).selectExpr(
-        *reissues.FILE, "issued_at AS stored_issue", "row_count AS stored_rows"
-    )
-    is_current = "stored_issue > issued_at OR stored_issue = issued_at AND stored_rows = row_count"
-    due = offered.join(stored, reissues.FILE, "left").where(f"({is_current}) IS NOT TRUE")
-    rows = reissues.rows_of_issues(reissued, checkpoint(due))
+    due = _due_issues(reissued, warehouse)
+    if due.isEmpty():
+        return
+    _hand_over_shared_trips(warehouse.raw_trips, due)
+    rows = reissues.rows_of_issues(reissued, due)
     warehouse.raw_trips.replace_partitions(rows.hint("rebalance", *reissues.FILE))
+    warehouse.applied_issues.append(due)
 
 
 def monthly_totals_table(warehouse: Warehouse) -> Table:
@@ -118,14 +150,16 @@ def upsert_factors(revisions: DataFrame, warehouse: Warehouse, as_of: date) -> D
     """Bring ``vehicle_emissions`` up to a day, and return it.
 
     Revisions that cannot be applied are listed in ``incomplete_revisions``. The lookup is left as
-    it was if the result would not have one row per vehicle type.
+    it was if nothing changes, or if the result would not have one row per vehicle type.
     """
     warehouse.table("incomplete_revisions").write(factors.incomplete_revisions(revisions))
-    revised = warehouse.vehicle_emissions.rewrite(
-        lambda lookup: _with_unique_types(factors.revised_lookup(lookup, revisions, as_of))
-    )
-    warehouse.refresh(warehouse.vehicle_emissions)
-    return revised
+    table = warehouse.vehicle_emissions
+    lookup = table.settled()
+    revised = _with_unique_types(factors.revised_lookup(lookup, revisions, as_of))
+    if not revised.select(*lookup.columns).exceptAll(lookup).isEmpty():
+        table.rewrite(lambda _: revised)
+    warehouse.refresh(table)
+    return table.read()
 
 
 def adopt_entered_factors(

@@ -1,6 +1,5 @@
-"""All four stages in one call that can be restarted."""
+"""All four stages in one call that can be restarted, and renewing the stages that are stale."""
 
-import json
 import logging
 from collections.abc import Sequence
 
@@ -16,16 +15,31 @@ from cabcarbon.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-PROGRESS_FILE = "run_progress.json"
+# Holds the arguments of a run from the end of its load until the end of the run.
+PROGRESS_FILE = "unfinished_run.txt"
 
 
-def _finished_stages(progress: str, settings: str) -> list[str]:
-    """The stages that a run with the same settings has finished; none if the record is torn."""
-    try:
-        record = json.loads(progress)
-    except json.JSONDecodeError:
-        return []
-    return record["finished"] if record["settings"] == settings else []
+def refresh(
+    warehouse: Warehouse,
+    fleets: Sequence[Fleet] = FLEETS,
+    limits: Limits = LIMITS,
+    period: DateRange | None = None,
+) -> DataFrame:
+    """Bring every stage after the load up to date, and return the findings.
+
+    A stage is skipped if it finished with the same settings and its inputs have not changed since.
+    """
+    findings = warehouse.table("findings")
+    if not warehouse.cleaned_trips.is_current((limits, *fleets)):
+        logger.info("Starting stage clean")
+        clean(warehouse.raw_trips, warehouse, limits, fleets)
+    if not warehouse.enriched_trips.is_current(tuple(fleets)):
+        logger.info("Starting stage transform")
+        transform(warehouse, warehouse, fleets)
+    if not findings.is_current((period, *fleets)):
+        logger.info("Starting stage analyze")
+        analyze(warehouse, warehouse, fleets, period)
+    return findings.read()
 
 
 def run(
@@ -42,26 +56,14 @@ def run(
     An error in a stage ends the run. The next call with the same arguments resumes at that stage.
     After a complete run, or with other arguments, everything is refreshed.
     """
-    stages = {
-        "load": lambda: load(landing_folder, lookup_csv, warehouse, fleets, years),
-        "clean": lambda: clean(warehouse.raw_trips.read(), warehouse, limits, fleets),
-        "transform": lambda: transform(warehouse, warehouse, fleets),
-        "analyze": lambda: analyze(warehouse, warehouse, fleets, period),
-    }
     storage, progress_path = Storage(warehouse.spark), warehouse.path(PROGRESS_FILE)
     inputs = (str(landing_folder), str(lookup_csv), list(fleets), years and list(years))
     settings = repr((*inputs, limits, period))
-    finished = _finished_stages(storage.read_text(progress_path), settings)
-    if finished == list(stages):
-        finished = []
-
-    def record_progress() -> None:
-        storage.write_text(progress_path, json.dumps({"settings": settings, "finished": finished}))
-
-    record_progress()
-    for name in list(stages)[len(finished) :]:
-        logger.info("Starting stage %s", name)
-        stages[name]()
-        finished.append(name)
-        record_progress()
-    return warehouse.table("findings").read()
+    if storage.read_text(progress_path) != settings:
+        logger.info("Starting stage load")
+        storage.write_text(progress_path, "")
+        load(landing_folder, lookup_csv, warehouse, fleets, years)
+        storage.write_text(progress_path, settings)
+    findings = refresh(warehouse, fleets, limits, period)
+    storage.write_text(progress_path, "")
+    return findings

@@ -4,6 +4,7 @@ Each stores its scored rows as a table and its held-out quality as ``<table>_qua
 under ``models/`` in the warehouse.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -23,6 +24,8 @@ from cabcarbon.settings import FLEETS, LIMITS, REPORTING_PERIOD, DateRange, Flee
 from cabcarbon.sources.scratch import materialize
 from cabcarbon.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 HOLDOUT_FROM = date(2023, 1, 1)
 TRIP_KEY = ("fleet", *TRIP_TIMES, *ROUTE)
 
@@ -50,11 +53,17 @@ def _scored_holdout(
     return model.score(examples.where(_is_held_out(holdout_from)))
 
 
+def _report_quality(figures: DataFrame, warehouse: Warehouse, name: str) -> None:
+    stored = warehouse.save(f"{name}_quality", figures)
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("Held-out quality of %s: %s", name, [row.asDict() for row in stored.collect()])
+
+
 def _save_with_errors(
     scored: DataFrame, warehouse: Warehouse, name: str, actual: str, predicted: str
 ) -> DataFrame:
     stored = warehouse.save(name, scored)
-    warehouse.table(f"{name}_quality").write(absolute_errors(stored, actual, predicted, "baseline"))
+    _report_quality(absolute_errors(stored, actual, predicted, "baseline"), warehouse, name)
     return stored.drop("baseline")
 
 
@@ -102,7 +111,7 @@ def score_heavy_trips(
     chance = "least(greatest(estimate, 0D), 1D) AS heavy_score"
     scores = scored.selectExpr("fleet", *TRIP_TIMES, "pulocationid", "is_heavy", chance)
     stored = warehouse.save(name, scores)
-    warehouse.table(f"{name}_quality").write(ranking_quality(stored, "is_heavy", "heavy_score"))
+    _report_quality(ranking_quality(stored, "is_heavy", "heavy_score"), warehouse, name)
     return stored
 
 

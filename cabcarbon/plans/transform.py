@@ -17,13 +17,13 @@ def transform(source: Warehouse, target: Warehouse, fleets: Sequence[Fleet] = FL
 
     Each fleet's ``vehicle_type`` says which row of the stored lookup applies to it.
     """
-    spark = source.spark
-    cleaned = spark.table(source.register(source.cleaned_trips))
-    lookup = spark.table(source.register(source.vehicle_emissions))
-    enriched = target.enriched_trips.replace(enrich(cleaned, lookup, fleets))
+    spark, inputs = source.spark, (source.cleaned_trips, source.vehicle_emissions)
+    cleaned, lookup = (spark.table(source.register(table)) for table in inputs)
+    with target.enriched_trips.rebuilding(inputs, tuple(fleets)) as table:
+        enriched = table.replace(enrich(cleaned, lookup, fleets))
+        csv_files.write_export(enriched, target.exports_folder, fleets)
+        csv_files.check_export(spark, target.exports_folder)
     target.refresh(target.enriched_trips)
-    csv_files.write_export(enriched, target.exports_folder, fleets)
-    csv_files.check_export(spark, target.exports_folder)
     return enriched
 
 

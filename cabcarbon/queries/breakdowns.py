@@ -61,10 +61,10 @@ GROUP BY origin.district, destination.district
 """
 
 
-def co2_cube(spark: SparkSession, folder: str) -> DataFrame:
+def co2_cube(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The stored totals for every combination of year, vendor, tariff and payment type."""
     cube = breakdowns.co2_cube(Dataset(spark, folder).co2_trips())
-    return Warehouse.scratch(spark).save("co2_cube", cube)
+    return Warehouse.at(spark, output).save("co2_cube", cube)
 
 
 CO2_CUBE_SQL = f"""{WITH_CO2}

@@ -18,11 +18,13 @@ def approx_duplicate_rate(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.duplicate_rate(Dataset(spark, folder).raw_trips())
 
 
-def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_routes(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The different routes per month, year and overall, estimated from stored sketches."""
     with_repeats = cleaning.passing_rows(Dataset(spark, folder).raw_trips())
     monthly = sketches.monthly_route_sketches(enrichment.measurable_trips(with_repeats))
-    return sketches.distinct_routes(Warehouse.scratch(spark).save("route_sketches", monthly))
+    return sketches.distinct_routes(Warehouse.at(spark, output).save("route_sketches", monthly))
 
 
 def approx_frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,8 +32,10 @@ def approx_frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.frequent_routes(Dataset(spark, folder).raw_trips())
 
 
-def sampled_hourly_means(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+def sampled_hourly_means(
+    spark: SparkSession, folder: str, seed: int = 0, output: str | None = None
+) -> DataFrame:
     """Hourly mean CO2 with standard errors, from a stored sample of each fleet and hour."""
     sample = sampling.hourly_sample(Dataset(spark, folder).co2_trips(), seed=seed)
     exported = sample.select(*ENRICHED_TRIPS.names, "stratum_trips")
-    return sampling.sample_means(Warehouse.scratch(spark).save("sampled_trips", exported))
+    return sampling.sample_means(Warehouse.at(spark, output).save("sampled_trips", exported))

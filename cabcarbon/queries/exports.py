@@ -60,18 +60,19 @@ prepared AS (
 )"""
 
 
-def prepare_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_analysis(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The exported trips that are fit for analysis, each file read by its own header."""
-    return analyze.prepare_exports(Dataset(spark, folder).export_lines(), Warehouse.scratch(spark))
+    lines = Dataset(spark, folder).export_lines()
+    return analyze.prepare_exports(lines, Warehouse.at(spark, output))
 
 
 PREPARE_ANALYSIS_SQL = f"{WITH_EXPORTS} SELECT * FROM prepared"
 
 
-def emissions_report(spark: SparkSession, folder: str) -> DataFrame:
+def emissions_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """From the exports: each fleet's largest trip, and its heaviest and lightest periods."""
     lines = Dataset(spark, folder).export_lines()
-    return analyze.analyze_export_lines(lines, Warehouse.scratch(spark))
+    return analyze.analyze_export_lines(lines, Warehouse.at(spark, output))
 
 
 EMISSIONS_REPORT_SQL = f"""{WITH_EXPORTS},

@@ -8,30 +8,36 @@ from cabcarbon.sources.dataset import Dataset
 from cabcarbon.sources.warehouse import Warehouse
 
 
-def predict_trip_co2(spark: SparkSession, folder: str) -> DataFrame:
+def predict_trip_co2(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The CO2 of each held-out trip, as predicted at booking time."""
-    return learning.predict_co2(Dataset(spark, folder).co2_trips(), Warehouse.scratch(spark))
+    trips = Dataset(spark, folder).co2_trips()
+    return learning.predict_co2(trips, Warehouse.at(spark, output))
 
 
-def predict_trip_duration(spark: SparkSession, folder: str) -> DataFrame:
+def predict_trip_duration(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The minutes that each held-out trip is expected to take."""
-    return learning.predict_duration(Dataset(spark, folder).trips(), Warehouse.scratch(spark))
+    trips = Dataset(spark, folder).trips()
+    return learning.predict_duration(trips, Warehouse.at(spark, output))
 
 
-def impute_missing_distance(spark: SparkSession, folder: str) -> DataFrame:
+def impute_missing_distance(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Estimated miles and CO2 of the trips without a distance, and of held-out trips with one."""
     data = Dataset(spark, folder)
-    return learning.impute_distance(data.raw_trips(), data.lookup(), Warehouse.scratch(spark))
+    return learning.impute_distance(data.raw_trips(), data.lookup(), Warehouse.at(spark, output))
 
 
-def classify_heavy_trips(spark: SparkSession, folder: str) -> DataFrame:
+def classify_heavy_trips(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each held-out trip's chance, at pickup, of giving over 3 kg of CO2."""
-    return learning.score_heavy_trips(Dataset(spark, folder).co2_trips(), Warehouse.scratch(spark))
+    trips = Dataset(spark, folder).co2_trips()
+    return learning.score_heavy_trips(trips, Warehouse.at(spark, output))
 
 
-def forecast_monthly_co2(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_monthly_co2(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The last reporting year's monthly CO2, as forecast a year ahead and as it turned out."""
-    return learning.forecast_last_year(Dataset(spark, folder).co2_trips(), Warehouse.scratch(spark))
+    trips = Dataset(spark, folder).co2_trips()
+    return learning.forecast_last_year(trips, Warehouse.at(spark, output))
 
 
 def cluster_trip_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +50,7 @@ def zone_adjusted_hour_means(spark: SparkSession, folder: str) -> DataFrame:
     return hour_effects.zone_adjusted_hour_means(Dataset(spark, folder).co2_trips())
 
 
-def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def trip_anomaly_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every trip scored by how badly its zones, distance, duration and fare fit together."""
-    return learning.score_anomalies(Dataset(spark, folder).trips(), Warehouse.scratch(spark))
+    trips = Dataset(spark, folder).trips()
+    return learning.score_anomalies(trips, Warehouse.at(spark, output))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.operators import conform, reissues
-from cabcarbon.plans import clean, corrections, load
-from cabcarbon.queries.shared_sql import RULES, WITH_CLEANED, WITH_CO2, WITH_RAW
+from cabcarbon.plans import clean, compaction, corrections, editions, load
+from cabcarbon.queries.shared_sql import FINDINGS, RULES, WITH_CLEANED, WITH_CO2, WITH_RAW
 from cabcarbon.schemas import RAW_TRIPS
 from cabcarbon.settings import REPORTING_PERIOD, YEARS, YELLOW
 from cabcarbon.sources.dataset import Dataset, delivered_schema
+from cabcarbon.sources.literals import literal_frame
+from cabcarbon.sources.versions import VersionedTable
 from cabcarbon.sources.warehouse import Warehouse
 
 # `latest`: each file's latest issue, in the original types. `corrected`: the rows after them.
@@ -29,10 +31,11 @@ corrected AS (
 )"""
 
 
-def align_drifted_files(spark: SparkSession, folder: str) -> DataFrame:
+def align_drifted_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Original and reissued yellow files, whose layouts differ, stored as one table."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = Dataset(spark, folder), Warehouse.at(spark, output)
     table = warehouse.table("aligned_trips", delivered_schema(YELLOW))
+    table.write(literal_frame(spark, [], table.schema))
     files = [data.trips_path(YELLOW), data.path("yellow_reissues")]
     warehouse.table("schema_drift").write(load.append_drifted_files(files, table))
     return table.read()
@@ -49,9 +52,11 @@ FROM yellow_reissues
 """
 
 
-def append_new_months(spark: SparkSession, folder: str, new_year: int = YEARS[-1]) -> DataFrame:
+def append_new_months(
+    spark: SparkSession, folder: str, new_year: int = YEARS[-1], output: str | None = None
+) -> DataFrame:
     """The cleaned trips of the other years' files, with those of one year's files merged in."""
-    raw, warehouse = Dataset(spark, folder).raw_trips(), Warehouse.scratch(spark)
+    raw, warehouse = Dataset(spark, folder).raw_trips(), Warehouse.at(spark, output)
     is_new = F.col("source_file").contains(f"_{new_year}-")
     clean.store_cleaned(raw.where(~is_new), warehouse)
     clean.merge_new_trips(raw.where(is_new), warehouse, "new")
@@ -65,9 +70,9 @@ FROM flagged WHERE true NOT IN ({RULES}) GROUP BY ALL
 """
 
 
-def dedupe_in_place(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_in_place(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A stored raw table after it has been replaced by its own duplicate-free version."""
-    table = Warehouse.scratch(spark).table("delivered_trips", RAW_TRIPS)
+    table = Warehouse.at(spark, output).table("delivered_trips", RAW_TRIPS)
     table.write(Dataset(spark, folder).raw_trips())
     return corrections.dedupe_in_place(table)
 
@@ -77,9 +82,11 @@ SELECT fleet, min(source_file) AS source_file, * EXCLUDE (fleet, source_file) FR
 """
 
 
-def replace_reissued_months(spark: SparkSession, folder: str) -> DataFrame:
+def replace_reissued_months(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The stored yellow rows after each reissued file has been replaced by its latest issue."""
-    data, warehouse = Dataset(spark, folder, [YELLOW]), Warehouse.scratch(spark)
+    data, warehouse = Dataset(spark, folder, [YELLOW]), Warehouse.at(spark, output)
     load.store_raw(data.raw_trips(), warehouse)
     corrections.apply_reissues(data.reissues(YELLOW), warehouse)
     stored = conform.to_fleet_layout(warehouse.raw_trips.read(), YELLOW)
@@ -111,9 +118,11 @@ FROM counts
 """
 
 
-def restate_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+def restate_monthly_totals(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The stored monthly totals of the yellow fleet, before and after its reissued files."""
-    data, warehouse = Dataset(spark, folder, [YELLOW]), Warehouse.scratch(spark)
+    data, warehouse = Dataset(spark, folder, [YELLOW]), Warehouse.at(spark, output)
     raw, lookup = data.raw_trips(), data.lookup()
     corrections.store_monthly_totals(raw, lookup, warehouse)
     restated = corrections.restate_monthly_totals(raw, data.reissues(YELLOW), lookup, warehouse)
@@ -141,10 +150,10 @@ FROM co2 GROUP BY month_start
 
 
 def upsert_emission_factors(
-    spark: SparkSession, folder: str, as_of: date = REPORTING_PERIOD.last
+    spark: SparkSession, folder: str, as_of: date = REPORTING_PERIOD.last, output: str | None = None
 ) -> DataFrame:
     """The stored emission lookup, brought up to a day from its revision log."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = Dataset(spark, folder), Warehouse.at(spark, output)
     load.store_lookup(data.lookup(), warehouse)
     return corrections.upsert_factors(data.revisions(), warehouse, as_of)
 
@@ -162,9 +171,9 @@ QUALIFY row_number() OVER (
 """
 
 
-def live_emissions_view(spark: SparkSession, folder: str) -> DataFrame:
+def live_emissions_view(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Yearly CO2 as one view shows it, before and after the stored factors are changed."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = Dataset(spark, folder), Warehouse.at(spark, output)
     clean.store_cleaned(data.raw_trips(), warehouse)
     load.store_lookup(data.lookup(), warehouse)
     return corrections.adopt_entered_factors(data.revisions(), warehouse)
@@ -179,3 +188,42 @@ SELECT fleet, pickup_year, count(*) AS trips, sum(kg) AS kg_before,
     sum(trip_distance * coalesce(factor, co2_grams_per_mile) / 1000) AS kg_after
 FROM co2 LEFT JOIN entered ON vehicle_type = fleet || '_taxi' GROUP BY ALL
 """
+
+
+def compact_trip_table(
+    spark: SparkSession, folder: str, rows_per_file: int = 1_000_000, output: str | None = None
+) -> DataFrame:
+    """A raw table of monthly deliveries, rewritten into a few files per fleet and pickup year."""
+    table = VersionedTable(spark, Warehouse.at(spark, output).path("trip_archive"), RAW_TRIPS)
+    if not table.current().parts:
+        compaction.deliver(Dataset(spark, folder).raw_trips(), table)
+    compaction.compact(table, rows_per_file)
+    table.clean_up()
+    return table.read().select(F.input_file_name().alias("data_file"), "*")
+
+
+def corrections_to_report(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_PERIOD.last, output: str | None = None
+) -> DataFrame:
+    """The findings before and after raw duplicates, reissues and revised factors are dealt with."""
+    data, warehouse = Dataset(spark, folder), Warehouse.at(spark, output)
+    load.store_raw(data.raw_trips(), warehouse)
+    load.store_lookup(data.lookup(), warehouse)
+    return editions.correct(warehouse, data.reissues(YELLOW), data.revisions(), as_of)
+
+
+FINDINGS_WITH_TOTALS = f"""{WITH_CO2}, {FINDINGS}
+SELECT * FROM findings
+JOIN (SELECT fleet, count(*) AS fleet_trips, sum(kg) AS fleet_kg FROM co2 GROUP BY 1) USING (fleet)
+"""
+
+CORRECTED_FINDINGS = FINDINGS_WITH_TOTALS.replace("yellow_trips", "reissued").replace(
+    "vehicle_emissions", "revised"
+)
+
+CORRECTIONS_TO_REPORT_SQL = f"""{WITH_REISSUES},
+reissued AS (SELECT * EXCLUDE (issued_at) FROM corrected),
+revised AS ({UPSERT_EMISSION_FACTORS_SQL})
+SELECT 'original' AS edition, * FROM ({FINDINGS_WITH_TOTALS})
+UNION ALL SELECT 'corrected', * FROM ({CORRECTED_FINDINGS})
+"""

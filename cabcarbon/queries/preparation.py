@@ -58,9 +58,9 @@ SELECT *, raw_rows - cleaned_rows AS removed_rows FROM (
 """
 
 
-def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
+def clean_trips(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The stored and verified table of distinct, plausible trips."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, output)
     clean.clean(Dataset(spark, folder).raw_trips(), warehouse)
     return warehouse.cleaned_trips.read().drop("load_batch")
 
@@ -71,7 +71,8 @@ CLEAN_TRIPS_SQL = f"{WITH_CLEANED} SELECT * FROM cleaned"
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows each defect affects, before and after cleaning."""
     data = Dataset(spark, folder)
-    return defects.cleaning_audit(data.raw_trips(), data.cleaned_trips())
+    stored = data.cleaned_trips() if data.warehouse.cleaned_trips.exists() else None
+    return defects.cleaning_audit(data.raw_trips(), stored)
 
 
 CLEANING_AUDIT_SQL = f"""{WITH_CLEANED},
@@ -125,9 +126,11 @@ GROUP BY fleet, outcome, outcomes.rule_order
 """
 
 
-def quarantine_rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_rejected_trips(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The stored raw rows that break a cleaning rule, each with its file and all its reasons."""
-    return clean.quarantine(Dataset(spark, folder).raw_trips(), Warehouse.scratch(spark))
+    return clean.quarantine(Dataset(spark, folder).raw_trips(), Warehouse.at(spark, output))
 
 
 QUARANTINE_REJECTED_TRIPS_SQL = f"""{WITH_CLEANED}
@@ -142,9 +145,9 @@ FROM flagged WHERE true IN ({RULES})
 """
 
 
-def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_trips(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Trips with CO2, duration, speed and calendar columns, as read back from their CSV export."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = Dataset(spark, folder), Warehouse.at(spark, output)
     clean.store_cleaned(data.raw_trips(), warehouse)
     load.store_lookup(data.lookup(), warehouse)
     transform.transform(warehouse, warehouse)

@@ -5,21 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from cabcarbon.functions.clock import pickup_year
 from cabcarbon.operators import extremes, series
 from cabcarbon.queries.shared_sql import BUCKETED, FINDINGS, WITH_CO2, WITH_TRIPS
+from cabcarbon.settings import EVERYTHING, Scope
 from cabcarbon.sources.dataset import Dataset
 from cabcarbon.sources.warehouse import Warehouse
 
 
-def trip_findings(spark: SparkSession, folder: str) -> DataFrame:
+def trip_findings(spark: SparkSession, folder: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each fleet's largest trip and its heaviest and lightest periods, straight from raw rows."""
-    return extremes.findings(Dataset(spark, folder).co2_trips()).drop("message")
+    return extremes.findings(Dataset.within(spark, folder, scope).co2_trips()).drop("message")
 
 
 TRIP_FINDINGS_SQL = f"{WITH_CO2}, {FINDINGS} SELECT * FROM findings"
 
 
-def largest_trip(spark: SparkSession, folder: str) -> DataFrame:
+def largest_trip(spark: SparkSession, folder: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each fleet's trip with the most CO2."""
-    return extremes.largest_trips(Dataset(spark, folder).co2_trips()).drop("trip_rank")
+    trips = Dataset.within(spark, folder, scope).co2_trips()
+    return extremes.largest_trips(trips).drop("trip_rank")
 
 
 LARGEST_TRIP_SQL = f"""{WITH_CO2}, {FINDINGS}
@@ -44,42 +46,45 @@ FROM findings AS heavy JOIN findings AS light ON heavy.fleet = light.fleet
 """
 
 
-def extreme_hours(spark: SparkSession, folder: str) -> DataFrame:
+def extreme_hours(spark: SparkSession, folder: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The pickup hour with the highest and with the lowest mean CO2 per trip."""
-    return _extremes_of(Dataset(spark, folder), "hour")
+    return _extremes_of(Dataset.within(spark, folder, scope), "hour")
 
 
 EXTREME_HOURS_SQL = f"{EXTREME_PERIODS} WHERE grain = 'hour'"
 
 
-def extreme_weekdays(spark: SparkSession, folder: str) -> DataFrame:
+def extreme_weekdays(spark: SparkSession, folder: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The weekday with the highest and with the lowest mean CO2 per trip."""
-    return _extremes_of(Dataset(spark, folder), "weekday")
+    return _extremes_of(Dataset.within(spark, folder, scope), "weekday")
 
 
 EXTREME_WEEKDAYS_SQL = f"{EXTREME_PERIODS} WHERE grain = 'weekday'"
 
 
-def extreme_weeks(spark: SparkSession, folder: str) -> DataFrame:
+def extreme_weeks(spark: SparkSession, folder: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The ISO week with the highest and with the lowest mean CO2 per trip."""
-    return _extremes_of(Dataset(spark, folder), "week")
+    return _extremes_of(Dataset.within(spark, folder, scope), "week")
 
 
 EXTREME_WEEKS_SQL = f"{EXTREME_PERIODS} WHERE grain = 'week'"
 
 
-def extreme_months(spark: SparkSession, folder: str) -> DataFrame:
+def extreme_months(spark: SparkSession, folder: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The month with the highest and with the lowest mean CO2 per trip."""
-    return _extremes_of(Dataset(spark, folder), "month")
+    return _extremes_of(Dataset.within(spark, folder, scope), "month")
 
 
 EXTREME_MONTHS_SQL = f"{EXTREME_PERIODS} WHERE grain = 'month'"
 
 
-def monthly_chart_series(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_chart_series(
+    spark: SparkSession, folder: str, output: str | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
     """The stored series for a chart of total CO2 by month of the year, one line per fleet."""
-    comparison = series.monthly_comparison(Dataset(spark, folder).co2_trips())
-    return Warehouse.scratch(spark).save("monthly_comparison", comparison).orderBy("month")
+    trips = Dataset.within(spark, folder, scope).co2_trips()
+    comparison = series.monthly_comparison(trips, scope.fleets)
+    return Warehouse.at(spark, output).save("monthly_comparison", comparison).orderBy("month")
 
 
 MONTHLY_CHART_SERIES_SQL = f"""{WITH_CO2}
@@ -91,9 +96,9 @@ GROUP BY month ORDER BY month
 """
 
 
-def co2_calendar_profile(spark: SparkSession, folder: str) -> DataFrame:
+def co2_calendar_profile(spark: SparkSession, folder: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Trips, total and mean CO2 for every hour, weekday, week and month, in order."""
-    profile = extremes.calendar_profile(Dataset(spark, folder).co2_trips())
+    profile = extremes.calendar_profile(Dataset.within(spark, folder, scope).co2_trips())
     return profile.orderBy("fleet", "grain", "bucket")
 
 
@@ -104,10 +109,14 @@ FROM bucketed GROUP BY ALL ORDER BY fleet, grain, bucket
 
 
 def avg_by_group(
-    spark: SparkSession, folder: str, key: str = "pulocationid", measure: str = "avg_mph"
+    spark: SparkSession,
+    folder: str,
+    key: str = "pulocationid",
+    measure: str = "avg_mph",
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """The mean of a measure by a key, in order; by default speed by pickup zone."""
-    data = Dataset(spark, folder)
+    data = Dataset.within(spark, folder, scope)
     trips = data.trips()
     if not {key, measure} <= set(trips.columns):
         trips = data.co2_trips()
@@ -126,9 +135,11 @@ def group_extremes(
     key: str = "dolocationid",
     measure: str = "trip_co2_kgs",
     number_format: str = "%.3f",
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """The keys with the highest and lowest mean of a measure; by default CO2 by dropoff zone."""
-    return extremes.group_extremes(Dataset(spark, folder).co2_trips(), key, measure, number_format)
+    trips = Dataset.within(spark, folder, scope).co2_trips()
+    return extremes.group_extremes(trips, key, measure, number_format)
 
 
 GROUP_EXTREMES_SQL = f"""{WITH_CO2},
@@ -151,9 +162,9 @@ FROM means GROUP BY fleet
 """
 
 
-def yearly_extremes(spark: SparkSession, folder: str) -> DataFrame:
+def yearly_extremes(spark: SparkSession, folder: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The heaviest and lightest hour, weekday, week and month of each year."""
-    trips = Dataset(spark, folder).co2_trips().select("*", pickup_year())
+    trips = Dataset.within(spark, folder, scope).co2_trips().select("*", pickup_year())
     return extremes.calendar_extremes(trips, ["fleet", "pickup_year"])
 
 
@@ -168,9 +179,9 @@ FROM means GROUP BY ALL
 """
 
 
-def largest_trips_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def largest_trips_by_year(spark: SparkSession, folder: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The ten trips with the most CO2 of each fleet and year."""
-    trips = Dataset(spark, folder).co2_trips().select("*", pickup_year())
+    trips = Dataset.within(spark, folder, scope).co2_trips().select("*", pickup_year())
     return extremes.largest_trips(trips, 10, ["fleet", "pickup_year"])
 
 
@@ -185,9 +196,9 @@ FROM co2 QUALIFY trip_rank <= 10
 """
 
 
-def hour_weekday_grid(spark: SparkSession, folder: str) -> DataFrame:
+def hour_weekday_grid(spark: SparkSession, folder: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The fleets side by side in each of the week's 168 hours."""
-    return series.hour_weekday_grid(Dataset(spark, folder).co2_trips())
+    return series.hour_weekday_grid(Dataset.within(spark, folder, scope).co2_trips(), scope.fleets)
 
 
 HOUR_WEEKDAY_GRID_SQL = f"""{WITH_CO2},

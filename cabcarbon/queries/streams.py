@@ -9,35 +9,35 @@ from cabcarbon.sources.warehouse import Warehouse
 from cabcarbon.streaming.extremes import RunningExtremes
 from cabcarbon.streaming.ingest import CleanAndEnrich, FileQuality, RawIngest
 from cabcarbon.streaming.refunds import RefundMatches
-from cabcarbon.streaming.source import watch_trips
+from cabcarbon.streaming.source import TripStream, watch_trips
 from cabcarbon.streaming.spells import ZoneSpells
 from cabcarbon.streaming.totals import DailyClose, MonthlyTotals, SlidingDistrictTotals
 
 
-def _trip_stream(data: Dataset) -> DataFrame:
+def _trip_stream(data: Dataset) -> TripStream:
     return watch_trips(data.spark, {fleet: data.trips_path(fleet) for fleet in data.fleets})
 
 
-def stream_ingest_trips(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_trips(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The raw table into which both fleets' files were ingested, each exactly once."""
-    return RawIngest(Warehouse.scratch(spark)).catch_up(_trip_stream(Dataset(spark, folder)))
+    return RawIngest(Warehouse.at(spark, output)).catch_up(_trip_stream(Dataset(spark, folder)))
 
 
 STREAM_INGEST_TRIPS_SQL = f"{WITH_RAW} SELECT * FROM raw"
 
 
-def stream_clean_enrich(spark: SparkSession, folder: str) -> DataFrame:
+def stream_clean_enrich(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The enriched trips, cleaned as they arrived and without repeats from any later batch."""
     data = Dataset(spark, folder)
-    return CleanAndEnrich(Warehouse.scratch(spark), data).catch_up(_trip_stream(data))
+    return CleanAndEnrich(Warehouse.at(spark, output), data).catch_up(_trip_stream(data))
 
 
 STREAM_CLEAN_ENRICH_SQL = ENRICH_TRIPS_SQL
 
 
-def stream_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+def stream_file_quality(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The defect counts of each monthly file, kept current while it is ingested."""
-    return FileQuality(Warehouse.scratch(spark)).catch_up(_trip_stream(Dataset(spark, folder)))
+    return FileQuality(Warehouse.at(spark, output)).catch_up(_trip_stream(Dataset(spark, folder)))
 
 
 STREAM_FILE_QUALITY_SQL = f"""{WITH_CLEANED}
@@ -52,10 +52,10 @@ FROM flagged GROUP BY fleet, source_file
 """
 
 
-def stream_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_monthly_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Monthly totals in which late trips update the month of their pickup."""
     data = Dataset(spark, folder)
-    return MonthlyTotals(Warehouse.scratch(spark), data).catch_up(_trip_stream(data))
+    return MonthlyTotals(Warehouse.at(spark, output), data).catch_up(_trip_stream(data))
 
 
 STREAM_MONTHLY_TOTALS_SQL = f"""{WITH_CO2}
@@ -65,10 +65,12 @@ FROM co2 GROUP BY ALL
 """
 
 
-def stream_daily_close(spark: SparkSession, folder: str, allowed_days_late: int = 7) -> DataFrame:
+def stream_daily_close(
+    spark: SparkSession, folder: str, allowed_days_late: int = 7, output: str | None = None
+) -> DataFrame:
     """Daily totals of the trips that were delivered in time and are rightly dated."""
     data = Dataset(spark, folder)
-    job = DailyClose(Warehouse.scratch(spark), data, allowed_days_late=allowed_days_late)
+    job = DailyClose(Warehouse.at(spark, output), data, allowed_days_late=allowed_days_late)
     return job.catch_up(_trip_stream(data))
 
 
@@ -87,10 +89,12 @@ FROM timely JOIN vehicle_emissions ON vehicle_type = fleet || '_taxi' GROUP BY A
 """
 
 
-def stream_running_extremes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_running_extremes(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Each fleet's largest trip and its heaviest and lightest hour, refreshed batch by batch."""
     data = Dataset(spark, folder)
-    return RunningExtremes(Warehouse.scratch(spark), data).catch_up(_trip_stream(data))
+    return RunningExtremes(Warehouse.at(spark, output), data).catch_up(_trip_stream(data))
 
 
 STREAM_RUNNING_EXTREMES_SQL = f"""{WITH_CO2},
@@ -109,10 +113,12 @@ FROM largest JOIN means USING (fleet) GROUP BY ALL
 """
 
 
-def stream_sliding_district_co2(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sliding_district_co2(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """CO2 per pickup district over three-hour spans that advance every hour."""
     data = Dataset(spark, folder)
-    return SlidingDistrictTotals(Warehouse.scratch(spark), data).catch_up(_trip_stream(data))
+    return SlidingDistrictTotals(Warehouse.at(spark, output), data).catch_up(_trip_stream(data))
 
 
 STREAM_SLIDING_DISTRICT_CO2_SQL = f"""{WITH_CO2},
@@ -124,10 +130,10 @@ SELECT district, window_start, count(*) AS trips, sum(kg) AS total_kg FROM spans
 """
 
 
-def stream_zone_spells(spark: SparkSession, folder: str) -> DataFrame:
+def stream_zone_spells(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Spells of three or more pickups in a zone, each within ten minutes of the one before."""
     data = Dataset(spark, folder)
-    return ZoneSpells(Warehouse.scratch(spark), data).catch_up(_trip_stream(data))
+    return ZoneSpells(Warehouse.at(spark, output), data).catch_up(_trip_stream(data))
 
 
 STREAM_ZONE_SPELLS_SQL = f"""{WITH_CO2},
@@ -149,9 +155,9 @@ FROM numbered GROUP BY pulocationid, spell HAVING count(*) >= 3
 """
 
 
-def stream_refund_matches(spark: SparkSession, folder: str) -> DataFrame:
+def stream_refund_matches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The charges that a refund cancels, however far apart the two arrived."""
-    return RefundMatches(Warehouse.scratch(spark)).catch_up(_trip_stream(Dataset(spark, folder)))
+    return RefundMatches(Warehouse.at(spark, output)).catch_up(_trip_stream(Dataset(spark, folder)))
 
 
 STREAM_REFUND_MATCHES_SQL = f"""{WITH_RAW},

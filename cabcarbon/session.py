@@ -1,6 +1,7 @@
 """Spark sessions for the command line and for work on a single machine.
 
-The library itself works in whatever session it is given, and relies on none of these settings.
+The library itself works in whatever session it is given, and no result depends on these settings.
+Hot zones in joins are split by adaptive execution, so keep its settings on a cluster.
 """
 
 import os
@@ -13,6 +14,8 @@ COMMON_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark removes a checkpoint once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task of the load writes to one or two partitions, and need not sort its rows for that.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column expression slows the building of plans.

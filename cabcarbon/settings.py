@@ -74,3 +74,15 @@ FLEETS = (YELLOW, GREEN)
 LIMITS = Limits()
 YEARS = range(2015, 2025)
 REPORTING_PERIOD = DateRange(date(YEARS[0], 1, 1), date(YEARS[-1], 12, 31))
+
+
+@dataclass(frozen=True)
+class Scope:
+    """Which trips a report covers: its fleets, its cleaning limits and any period of pickups."""
+
+    fleets: tuple[Fleet, ...] = FLEETS
+    limits: Limits = LIMITS
+    period: DateRange | None = None
+
+
+EVERYTHING = Scope()

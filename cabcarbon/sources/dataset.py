@@ -7,14 +7,15 @@ so a report reads only its own few columns instead of removing duplicates all ov
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cabcarbon import schemas
 from cabcarbon.operators import cleaning, conform, enrichment
-from cabcarbon.settings import FLEETS, LIMITS, Fleet, Limits
-from cabcarbon.sources.pruning import of_fleets
+from cabcarbon.settings import FLEETS, LIMITS, DateRange, Fleet, Limits, Scope
+from cabcarbon.sources.pruning import in_period, of_fleets
 from cabcarbon.sources.storage import Storage, join, literal
 from cabcarbon.sources.warehouse import Warehouse
 
@@ -32,6 +33,12 @@ class Dataset:
     folder: str
     fleets: Sequence[Fleet] = FLEETS
     limits: Limits = LIMITS
+    period: DateRange | None = None
+
+    @classmethod
+    def within(cls, spark: SparkSession, folder: str, scope: Scope) -> Self:
+        """The dataset whose cleaned trips are those of a scope."""
+        return cls(spark, folder, scope.fleets, scope.limits, scope.period)
 
     @property
     def warehouse(self) -> Warehouse:
@@ -67,10 +74,17 @@ class Dataset:
         )
 
     def cleaned_trips(self) -> DataFrame:
-        """The distinct trips that break no rule; stored ones keep the limits of their cleaning."""
-        if self.warehouse.cleaned_trips.exists():
-            return self.warehouse.cleaned_trips.read(of_fleets(self.fleets)).drop("load_batch")
-        return cleaning.clean(self.raw_trips(), self.limits)
+        """The period's distinct trips that break no rule.
+
+        Stored ones keep the limits of their cleaning; other than the default can only tighten them.
+        """
+        if not self.warehouse.cleaned_trips.exists():
+            raw = self.raw_trips()
+            chosen = raw.where(self.period.contains("pickup_datetime")) if self.period else raw
+            return cleaning.clean(chosen, self.limits)
+        stored = self.warehouse.cleaned_trips.read(self.period and in_period(self.period))
+        stored = stored.where(of_fleets(self.fleets)).drop("load_batch")
+        return stored if self.limits == LIMITS else cleaning.passing_rows(stored, self.limits)
 
     def trips(self) -> DataFrame:
         """Cleaned trips that have a distance and a duration, with speed and calendar columns."""

@@ -1,8 +1,10 @@
 """Folder listings and small text files, on any file system that the session can reach."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import closing
+from functools import cached_property
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -43,6 +45,10 @@ class Storage:
     def _java_class(self, name: str) -> JavaClass:
         return getattr(self._jvm, name)
 
+    @cached_property
+    def _parquet_reader(self) -> JavaClass:
+        return self._java_class("org.apache.parquet.hadoop.ParquetFileReader")
+
     def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         """The Hadoop ``FileSystem`` and ``Path`` objects of a path."""
         located = self._path_class(str(path))
@@ -80,6 +86,17 @@ class Storage:
             if not name.startswith(("_", ".")):
                 yield Entry(name, join(folder, name), status.isDirectory())
 
+    def leaves(self, entry: Entry) -> list[str]:
+        """The path of a file, or of every visible file below a folder."""
+        if not entry.is_folder:
+            return [entry.path]
+        return [path for child in self.children(entry.path) for path in self.leaves(child)]
+
+    def qualified(self, path: str) -> str:
+        """A path in full, with its file system."""
+        system, located = self.locate(path)
+        return system.makeQualified(located).toString()
+
     def read_text(self, path: str) -> str:
         """The content of a small text file; empty if there is no such file."""
         system, located = self.locate(path)
@@ -92,6 +109,14 @@ class Storage:
         """Set the content of a small text file."""
         self.write_bytes(path, text.encode())
 
+    def publish_text(self, path: str, text: str) -> None:
+        """Make a new small text file appear whole, by writing it under a hidden name first."""
+        draft = join(path.rpartition("/")[0], f"_{uuid.uuid4().hex}")
+        self.write_text(draft, text)
+        system, located = self.locate(path)
+        if system.exists(located) or not system.rename(self._path_class(draft), located):
+            raise FileExistsError(f"Another writer has published {path}")
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Set the content of a small file."""
         system, located = self.locate(path)
@@ -100,6 +125,5 @@ class Storage:
 
     def parquet_footer_schema(self, path: str) -> str:
         """The physical schema of a Parquet file, as text, without the cost of a Spark job."""
-        reader = self._java_class("org.apache.parquet.hadoop.ParquetFileReader")
-        footer = reader.readFooter(self._conf, self._path_class(path))
+        footer = self._parquet_reader.readFooter(self._conf, self._path_class(path))
         return footer.getFileMetaData().getSchema().toString()

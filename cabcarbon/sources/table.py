@@ -5,7 +5,8 @@ Every change is an ordinary Spark write. A table is meant to have one writer at
 
 import dataclasses
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import DataType, StructType
 
 from cabcarbon import schemas
 from cabcarbon.errors import UnfinishedWriteError
+from cabcarbon.sources.lineage import Lineage, Record
 from cabcarbon.sources.literals import literal_frame
 from cabcarbon.sources.storage import Storage, join, literal
 
@@ -24,6 +26,10 @@ REWRITE_PENDING = "pending"
 REWRITE_FINISHED = "finished"
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 class LayoutColumn(NamedTuple):
     """A column that is computed on writing, only to partition or sort the files by."""
 
@@ -37,7 +43,8 @@ class Table:
     """A Parquet table. Without a declared ``schema`` it has the columns of its last write.
 
     A table is readable once a write to it has completed. A log, which grows piece by piece and is
-    valid at any length, is always readable.
+    valid at any length, is always readable. A tracked table has a ``lineage``, and cannot be read
+    once a table from which it was made has changed.
     """
 
     spark: SparkSession
@@ -47,6 +54,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     layout_columns: tuple[LayoutColumn, ...] = ()
     is_log: bool = False
+    is_tracked: bool = False
 
     @property
     def name(self) -> str:
@@ -59,6 +67,30 @@ class Table:
         layout = {column.name: column.data_type for column in self.layout_columns}
         return schemas.schema(self.schema, **layout)
 
+    @property
+    def lineage(self) -> Lineage:
+        """The table's version and those of its inputs."""
+        return Lineage(self._storage, self.path)
+
+    @property
+    def untracked(self) -> Self:
+        """The same table, for a job that keeps the lineage itself."""
+        return dataclasses.replace(self, is_tracked=False)
+
+    @contextmanager
+    def rebuilding(self, inputs: Iterable["Table"] = (), settings: object = "") -> Iterator[Self]:
+        """Make the table anew in a block of any steps. Others can read it once the block ends."""
+        versions = {self.lineage.key_of(t.lineage): t.lineage.read().version for t in inputs}
+        record = Record(inputs=versions, settings=repr(settings))
+        self._storage.require_replaceable(self.path)
+        self.lineage.write(dataclasses.replace(record, is_finished=False))
+        yield self.untracked
+        self.lineage.write(record)
+
+    def is_current(self, settings: object) -> bool:
+        """Whether the table was rebuilt with these settings, from its inputs as they are now."""
+        return self.lineage.read().settings == repr(settings) and not self.lineage.problem()
+
     def exists(self) -> bool:
         """Whether the table has been written."""
         return self._storage.exists(self.path) or self._rewrite_is_pending()
@@ -69,6 +101,8 @@ class Table:
         self._storage.require(self.path, f"Table {self.name}")
         if not self.is_log and not self._storage.exists(join(self.path, SUCCESS_FILE)):
             raise UnfinishedWriteError(f"The job that writes {self.path} did not finish")
+        if self.is_tracked and (problem := self.lineage.problem()):
+            raise problem
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table's rows; ``where`` may use layout columns to skip files and pages."""
@@ -79,24 +113,16 @@ class Table:
         rows = reader.parquet(literal(self.path))
         if where is not None:
             rows = rows.where(where)
-        return rows.selectExpr(*self.schema.names) if self.schema else rows
+        return rows.selectExpr(*map(_quoted, self.schema.names)) if self.schema else rows
 
     def read_or_empty(self, where: Column | None = None) -> DataFrame:
         """Like ``read``, but a table that has never been written has no rows."""
         return self.read(where) if self.exists() else literal_frame(self.spark, [], self.schema)
 
-    def partition(self, value: int | str) -> Self:
-        """The part with one value of the first partition column, as a table of its own."""
-        column, *inner = self.partition_by
-        return dataclasses.replace(
-            self,
-            path=join(self.path, f"{column}={value}"),
-            schema=StructType([field for field in self.schema if field.name != column]),
-            partition_by=tuple(inner),
-        )
-
     def write(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not read this table, its whole content."""
+        if self.is_tracked:
+            self.lineage.write(Record())
         self._overwrite(rows)
         if self._rewrite_is_pending():
             self._close_rewrite()
@@ -113,12 +139,14 @@ class Table:
         an earlier, killed job. An attempt number of its own gives each append a fresh folder.
         """
         self._refuse_if_rewrite_is_pending()
+        self._note_change()
         writer = self._writer(rows).option(ATTEMPT_OPTION, secrets.randbelow(2**31))
         writer.mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, and leave all others untouched."""
         self._refuse_if_rewrite_is_pending()
+        self._note_change()
         self._overwrite(rows, partitions="dynamic")
         self._storage.write_text(join(self.path, SUCCESS_FILE), "")
 
@@ -130,17 +158,26 @@ class Table:
         rewrite to finish the copy. Copying, unlike renaming a folder, runs on the executors and
         can be repeated on any file system. The staging table is left empty.
         """
-        if self._rewrite_is_pending():
-            self._finish_rewrite()
-        self._staging()._overwrite(change(self.read()))
+        self._staging()._overwrite(change(self.settled()))
+        self._note_change()
         self._storage.write_text(self._marker_path(), REWRITE_PENDING)
         self._finish_rewrite()
         return self.read()
 
+    def settled(self) -> DataFrame:
+        """The table's rows, after finishing any rewrite that was stopped."""
+        if self._rewrite_is_pending():
+            self._finish_rewrite()
+        return self.read()
+
     @cached_property
     def _storage(self) -> Storage:
         return Storage(self.spark)
 
+    def _note_change(self) -> None:
+        if self.is_tracked:
+            self.lineage.note_change()
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.schema:
             rows = rows.selectExpr(*self.schema.names)
@@ -158,7 +195,7 @@ class Table:
         writer.mode("overwrite").parquet(self.path)
 
     def _staging(self) -> Self:
-        return dataclasses.replace(self, path=f"{self.path}.staging")
+        return dataclasses.replace(self.untracked, path=f"{self.path}.staging")
 
     def _marker_path(self) -> str:
         return f"{self.path}.rewrite"

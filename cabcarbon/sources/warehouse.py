@@ -13,12 +13,28 @@ from cabcarbon.sources.scratch import scratch_folder
 from cabcarbon.sources.storage import Storage, join
 from cabcarbon.sources.table import Table
 
+# The tables of the four stages, which know what they were made from.
+TRACKED_TABLES = (
+    "raw_trips",
+    "vehicle_emissions",
+    "cleaned_trips",
+    "enriched_trips",
+    "findings",
+    "monthly_comparison",
+)
+
 
 def sql_string(text: str) -> str:
     """Text as a Spark SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def other_deliveries(raw_table: Table) -> Table:
+    """The copies that were removed from a raw table because an earlier file holds their trips."""
+    path = f"{raw_table.path}.other_deliveries"
+    return Table(raw_table.spark, path, raw_table.schema, is_log=True)
+
+
 class Warehouse:
     """Named tables under one folder. ``register`` puts them in the catalog's ``database``."""
 
@@ -33,13 +49,19 @@ class Warehouse:
         """An empty warehouse that lasts as long as this program."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str | None) -> Self:
+        """The warehouse in a folder, or without one, a ``scratch`` warehouse."""
+        return cls(spark, folder) if folder else cls.scratch(spark)
+
     def path(self, *names: str) -> str:
         """The path of something in the warehouse."""
         return join(self.folder, *names)
 
     def table(self, name: str, schema: StructType | None = None, **layout) -> Table:
         """The table of a name; see ``Table`` for the ``layout`` options."""
-        return Table(self.spark, self.path(name), schema, **layout)
+        is_tracked = name in TRACKED_TABLES
+        return Table(self.spark, self.path(name), schema, is_tracked=is_tracked, **layout)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table, such as a report, and return its stored rows."""
@@ -61,6 +83,12 @@ class Warehouse:
         columns = schemas.schema(fleet=STRING, source_file=STRING, row_count=LONG)
         return self.table("loaded_files", columns, is_log=True)
 
+    @property
+    def applied_issues(self) -> Table:
+        """The record of the reissues whose rows have completely replaced those of their files."""
+        columns = schemas.schema(fleet=STRING, source_file=STRING, issued_at=WALL_CLOCK)
+        return self.table("applied_issues", columns, is_log=True)
+
     @property
     def cleaned_trips(self) -> Table:
         """Distinct, plausible trips; ``load_batch`` names the load that first brought each."""
@@ -87,8 +115,7 @@ class Warehouse:
     def register(self, table: Table) -> str:
         """Enter a table in the session catalog as an external table, and return its SQL name."""
         table.require_settled()
-        system, located = Storage(self.spark).locate(self.folder)
-        folder = system.makeQualified(located).toString()
+        folder = Storage(self.spark).qualified(self.folder)
         name = f"{self.database}.{table.name}"
         partitions = ", ".join(table.partition_by)
         self.spark.sql(

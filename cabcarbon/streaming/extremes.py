@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.functions.aggregates import total_kg, trip_count
+from cabcarbon.functions.aggregates import sums, total_kg, trip_count
 from cabcarbon.operators.enrichment import known_co2
 from cabcarbon.operators.extremes import highest_and_lowest
 from cabcarbon.schemas import DOUBLE, LONG, STRING, TRIP_TIMES, WALL_CLOCK, schema
-from cabcarbon.sources.table import Table
-from cabcarbon.streaming.base import NewTripsJob
+from cabcarbon.sources.dataset import Dataset
+from cabcarbon.sources.warehouse import Warehouse
+from cabcarbon.streaming.base import NewTripsJob, update_once
 
 # With its CO2 negated, the smallest of these is the largest trip, and the earliest among equals.
 RANKED_TRIP = schema(negated_kg=DOUBLE, pickup=WALL_CLOCK, dropoff=WALL_CLOCK)
@@ -45,21 +46,23 @@ def _findings(subtotals: DataFrame) -> DataFrame:
 
 
 class RunningExtremes(NewTripsJob):
-    """Refreshes the findings after each batch, from 24 stored rows per fleet and batch."""
+    """Refreshes the findings after each batch, from 24 stored rows per fleet."""
 
     name = "running_extremes"
 
-    @property
-    def table(self) -> Table:
-        """The published findings."""
-        return self.tables.table("findings", FINDINGS)
+    def __init__(self, warehouse: Warehouse, data: Dataset) -> None:
+        super().__init__(warehouse, data)
+        self.hours = self.open_table("hours", HOURLY_SUBTOTALS)
+        self.table = self.open_table("findings", FINDINGS)
 
     def publish(self, enriched: DataFrame, batch_id: int) -> None:
-        largest = F.min(F.struct(-F.col("trip_co2_kgs"), *TRIP_TIMES)).alias("largest")
+        ranked = F.struct(-F.col("trip_co2_kgs"), *TRIP_TIMES).cast(RANKED_TRIP)
         hours = known_co2(enriched).groupBy("hour_of_day", "fleet")
-        history = self.batch_table("subtotals", HOURLY_SUBTOTALS)
-        history.partition(batch_id).write(hours.agg(trip_count(), total_kg(), largest))
-        self.table.write(_findings(history.read(F.col("batch_id") <= batch_id)))
+        latest = hours.agg(trip_count(), total_kg(), F.min(ranked).alias("largest"))
 
-    def result(self) -> DataFrame:
-        return self.table.read_or_empty()
+        def with_batch(stored: DataFrame) -> DataFrame:
+            both = stored.unionByName(latest).groupBy("fleet", "hour_of_day")
+            return both.agg(*sums("trips", "total_kg"), F.min("largest").alias("largest"))
+
+        update_once(self.hours, with_batch, batch_id)
+        update_once(self.table, lambda _: _findings(self.hours.read()), batch_id)

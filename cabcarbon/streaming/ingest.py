@@ -1,33 +1,29 @@
 """Streams that store rows: raw, enriched, and counted by the rules they break."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
-from cabcarbon.operators import defects
+from cabcarbon.functions.aggregates import sums
+from cabcarbon.operators import cleaning, defects
 from cabcarbon.schemas import ENRICHED_TRIPS, RAW_TRIPS
 from cabcarbon.settings import LIMITS, Limits
+from cabcarbon.sources.dataset import Dataset
 from cabcarbon.sources.literals import literal_frame
-from cabcarbon.sources.table import Table
 from cabcarbon.sources.warehouse import Warehouse
-from cabcarbon.streaming.base import NewTripsJob, StreamJob
+from cabcarbon.streaming.base import NewTripsJob, StreamJob, append_once, update_once
 
 
 class RawIngest(StreamJob):
-    """Appends every landed row to one raw table, exactly once thanks to the file sink's log."""
+    """Appends every landed row to one raw table, exactly once."""
 
     name = "ingest_trips"
 
-    @property
-    def table(self) -> Table:
-        """The raw trips."""
-        return self.tables.table("raw_trips", RAW_TRIPS, is_log=True)
-
-    def sink(self, raw: DataFrame) -> DataStreamWriter:
-        writer = raw.writeStream.format("parquet").partitionBy("fleet")
-        return writer.option("path", self.table.path)
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        self.table = self.open_table("raw_trips", RAW_TRIPS)
 
-    def result(self) -> DataFrame:
-        return self.table.read_or_empty()
+    def process(self, raw: DataFrame, batch_id: int) -> None:
+        append_once(self.table, raw, batch_id)
 
 
 class CleanAndEnrich(NewTripsJob):
@@ -35,16 +31,12 @@ class CleanAndEnrich(NewTripsJob):
 
     name = "clean_enrich"
 
-    @property
-    def table(self) -> Table:
-        """The enriched trips."""
-        return self.batch_table("enriched_trips", ENRICHED_TRIPS)
+    def __init__(self, warehouse: Warehouse, data: Dataset) -> None:
+        super().__init__(warehouse, data)
+        self.table = self.open_table("enriched_trips", ENRICHED_TRIPS)
 
     def publish(self, enriched: DataFrame, batch_id: int) -> None:
-        self.table.partition(batch_id).write(enriched)
-
-    def result(self) -> DataFrame:
-        return self.table.read_or_empty().drop("batch_id")
+        append_once(self.table, enriched, batch_id)
 
 
 class FileQuality(StreamJob):
@@ -56,11 +48,15 @@ class FileQuality(StreamJob):
         super().__init__(warehouse)
         self.limits = limits
         no_counts = defects.file_quality(literal_frame(warehouse.spark, [], RAW_TRIPS), limits)
-        self.table = self.tables.table("file_quality", no_counts.schema)
-
-    def sink(self, raw: DataFrame) -> DataStreamWriter:
-        writer = defects.file_quality(raw, self.limits).writeStream.outputMode("complete")
-        return writer.foreachBatch(lambda counts, _: self.table.write(counts))
-
-    def result(self) -> DataFrame:
-        return self.table.read_or_empty()
+        self.table = self.open_table("file_quality", no_counts.schema)
+
+    def process(self, raw: DataFrame, batch_id: int) -> None:
+        def with_batch(stored: DataFrame) -> DataFrame:
+            return (
+                stored.unionByName(defects.file_quality(raw, self.limits))
+                .groupBy("fleet", "source_file")
+                .agg(*sums("row_count", *cleaning.broken_rules(), "rejected_rows"))
+                .withColumn("rejected_share", F.col("rejected_rows") / F.col("row_count"))
+            )
+
+        update_once(self.table, with_batch, batch_id)

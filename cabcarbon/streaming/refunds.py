@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cabcarbon.functions.parsing import is_finite
 from cabcarbon.schemas import DOUBLE, LONG, ROUTE, STRING, TRIP_TIMES, WALL_CLOCK, schema
-from cabcarbon.sources.table import Table
-from cabcarbon.streaming.base import StreamJob, earlier_rows
+from cabcarbon.sources.warehouse import Warehouse
+from cabcarbon.streaming.base import StreamJob, append_once
 
 PAYMENT = schema(
     fleet=STRING,
@@ -33,12 +32,13 @@ class RefundMatches(StreamJob):
 
     name = "refund_matches"
 
-    @property
-    def table(self) -> Table:
-        """The matches."""
-        return self.batch_table("matches", PAYMENT)
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        self.table = self.open_table("matches", PAYMENT)
+        with_sides = schema(PAYMENT, sides=LONG)
+        self.history = self.open_history("payments", with_sides, F.xxhash64(*PAYMENT.names))
 
-    def sink(self, raw: DataFrame) -> DataStreamWriter:
+    def process(self, raw: DataFrame, batch_id: int) -> None:
         amount = F.col("total_amount")
         payments = (
             raw.where("pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL")
@@ -46,12 +46,7 @@ class RefundMatches(StreamJob):
             .withColumn("charged_amount", F.abs(amount))
             .select(*PAYMENT.names, F.when(amount > 0, CHARGE).otherwise(REFUND).alias("sides"))
         )
-        return payments.writeStream.foreachBatch(self.process)
-
-    def process(self, payments: DataFrame, batch_id: int) -> None:
-        """Handle one batch of charges and refunds."""
-        history = self.history_table("payments", schema(PAYMENT, sides=LONG))
-        earlier = earlier_rows(history, payments, batch_id)
+        earlier = self.history.matching(payments, batch_id)
         changed = (
             payments.selectExpr(*PAYMENT.names, "sides", "0L AS known_sides")
             .union(earlier.selectExpr(*PAYMENT.names, "sides", "sides"))
@@ -59,8 +54,5 @@ class RefundMatches(StreamJob):
             .agg(F.bit_or("sides").alias("sides"), F.bit_or("known_sides").alias("known_sides"))
             .where("sides <> known_sides")
         )
-        recorded = history.partition(batch_id).replace(changed)
-        self.table.partition(batch_id).write(recorded.where(F.col("sides") == (CHARGE | REFUND)))
-
-    def result(self) -> DataFrame:
-        return self.table.read_or_empty().drop("batch_id")
+        recorded = self.history.add(changed, batch_id)
+        append_once(self.table, recorded.where(F.col("sides") == (CHARGE | REFUND)), batch_id)

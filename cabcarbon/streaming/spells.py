@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.aggregates import sums, total_kg, trip_count
-from cabcarbon.functions.clock import seconds, slot
+from cabcarbon.functions.clock import seconds, slot, slot_sql
 from cabcarbon.operators.enrichment import known_co2
+from cabcarbon.operators.membership import flag_possible_matches
 from cabcarbon.schemas import DOUBLE, LONG, WALL_CLOCK, schema
 from cabcarbon.sources.dataset import Dataset
 from cabcarbon.sources.warehouse import Warehouse
@@ -20,8 +21,15 @@ SPELLS = schema(
     pulocationid=LONG, first_pickup=WALL_CLOCK, last_pickup=WALL_CLOCK, trips=LONG, total_kg=DOUBLE
 )
 
+ENDS = ("first_pickup", "last_pickup")
 SLOTS_PER_BLOCK = 1000
 
+# Stored spells are looked up by the stretches of so many slots in which they begin and end.
+SLOTS_PER_STRETCH = 12
+
+# The key of the stored spells that do not lie within one year.
+SPANNING = "spanning"
+
 
 def slot_totals(trips: DataFrame, gap_seconds: int) -> DataFrame:
     """The first and last pickup, trips and CO2 of each zone and slot."""
@@ -65,8 +73,38 @@ def spells(slots: DataFrame, gap_seconds: int, min_trips: int) -> DataFrame:
     return whole.where(F.col("trips") >= min_trips).select(*SPELLS.names)
 
 
+def _stretches(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """Each zone, ``year`` and ``stretch`` in which a stored spell could meet one of the pieces."""
+    gap = f"INTERVAL '{gap_seconds}' SECOND"
+    reach = f"explode(array(first_pickup - {gap}, last_pickup + {gap})) AS reach"
+    stretch = slot_sql("reach", gap_seconds * SLOTS_PER_STRETCH)
+    return (
+        pieces.selectExpr("pulocationid", reach)
+        .selectExpr("pulocationid", "STRING(year(reach)) AS year", f"{stretch} AS stretch")
+        .distinct()
+    )
+
+
+def merge_spells(stored: DataFrame, slots: DataFrame, gap_seconds: int) -> DataFrame:
+    """Spells of any size after adding ``slot_totals``; those out of reach are not shuffled."""
+    first, last = (slot(end, gap_seconds * SLOTS_PER_STRETCH) for end in ENDS)
+    marked = flag_possible_matches(
+        stored.withColumn("stretch", first),
+        _stretches(slots, gap_seconds),
+        F.xxhash64("pulocationid", "stretch"),
+        "is_near",
+    )
+    is_touched = F.col("is_near") | (first != last)
+    pieces = marked.where(is_touched).select(*SPELLS.names).union(spells(slots, gap_seconds, 1))
+    merged = _strung_together(pieces.withColumn("block", F.lit(0)), gap_seconds)
+    return marked.where(~is_touched).select(*SPELLS.names).union(merged.select(*SPELLS.names))
+
+
 class ZoneSpells(NewTripsJob):
-    """Keeps the spells current. A late trip can lengthen a spell or join two."""
+    """Keeps the spells current. A late trip can lengthen a spell or join two.
+
+    Spells of every size are stored by year, and a batch rewrites only the years that it touches.
+    """
 
     name = "zone_spells"
 
@@ -76,13 +114,19 @@ class ZoneSpells(NewTripsJob):
         super().__init__(warehouse, data)
         self.gap_seconds = gap_seconds
         self.min_trips = min_trips
-        self.table = self.tables.table("spells", SPELLS)
+        self.table = self.open_table("spells", SPELLS)
 
     def publish(self, enriched: DataFrame, batch_id: int) -> None:
-        history = self.batch_table("slots", SPELLS)
-        history.partition(batch_id).write(slot_totals(known_co2(enriched), self.gap_seconds))
-        slots = history.read(F.col("batch_id") <= batch_id)
-        self.table.write(spells(slots, self.gap_seconds, self.min_trips))
+        if self.table.current().batch_id >= batch_id:
+            return
+        totals = slot_totals(known_co2(enriched), self.gap_seconds)
+        slots = self.table.read_parts(self.table.stage(totals))
+        years = _stretches(slots, self.gap_seconds).select("year").distinct().collect()
+        touched = [SPANNING, *(row.year for row in years)]
+        first, last = (F.year(end).cast("string") for end in ENDS)
+        merged = merge_spells(self.table.read(touched), slots, self.gap_seconds)
+        staged = self.table.stage_by(merged, F.when(first == last, first).otherwise(SPANNING))
+        self.table.publish(staged, touched, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read_or_empty()
+        return self.table.read().where(F.col("trips") >= self.min_trips)

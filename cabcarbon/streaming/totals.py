@@ -14,22 +14,24 @@ from cabcarbon.operators.enrichment import known_co2
 from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.schemas import DATE, DOUBLE, LONG, RAW_TRIPS, STRING, WALL_CLOCK, schema
 from cabcarbon.sources.dataset import Dataset
-from cabcarbon.sources.table import LayoutColumn, Table
 from cabcarbon.sources.warehouse import Warehouse
-from cabcarbon.streaming.base import NewTripsJob
+from cabcarbon.streaming.base import NewTripsJob, append_once
 
 
 class PeriodTotals(NewTripsJob):
-    """Upserts totals per ``group`` and ``period`` into a table that is partitioned by year.
+    """Upserts totals per ``group`` and ``period`` into a table with a folder per year.
 
-    Each batch stores its own subtotals. The years that it touches are then summed up again from the
-    subtotals of all batches so far; unlike adding to the stored totals, that is safe to replay.
+    A batch adds its subtotals to the years that it touches, and leaves all others as they are.
     """
 
     columns: ClassVar[StructType]
     group: ClassVar[str] = "fleet"
     period: ClassVar[str]
 
+    def __init__(self, warehouse: Warehouse, data: Dataset) -> None:
+        super().__init__(warehouse, data)
+        self.table = self.open_table("totals", self.columns)
+
     @abstractmethod
     def subtotals(self, trips: DataFrame) -> DataFrame:
         """The totals of one batch."""
@@ -38,24 +40,14 @@ class PeriodTotals(NewTripsJob):
         """The totals of several batches."""
         return subtotals.groupBy(self.period, self.group).agg(*sums("trips", "total_kg"))
 
-    @property
-    def table(self) -> Table:
-        """The published totals."""
-        year = LayoutColumn("year", LONG, lambda: F.year(self.period))
-        return self.tables.table(
-            "totals", self.columns, partition_by=(year.name,), layout_columns=(year,)
-        )
-
     def publish(self, enriched: DataFrame, batch_id: int) -> None:
-        history = self.batch_table("subtotals", self.columns)
-        latest = history.partition(batch_id).replace(self.subtotals(known_co2(enriched)))
-        year = F.year(self.period)
+        if self.table.current().batch_id >= batch_id:
+            return
+        latest = self.table.read_parts(self.table.stage(self.subtotals(known_co2(enriched))))
+        year = F.year(self.period).cast("string")
         touched_years = [value for (value,) in latest.select(year).distinct().collect()]
-        so_far = history.read((F.col("batch_id") <= batch_id) & year.isin(touched_years))
-        self.table.replace_partitions(self.merged(so_far).repartition(year))
-
-    def result(self) -> DataFrame:
-        return self.table.read_or_empty()
+        totals = self.merged(self.table.read(touched_years).union(latest)).repartition(year)
+        self.table.publish(self.table.stage_by(totals, year), batch_id=batch_id)
 
 
 class MonthlyTotals(PeriodTotals):
@@ -108,12 +100,12 @@ class DailyClose(PeriodTotals):
     def __init__(self, warehouse: Warehouse, data: Dataset, allowed_days_late: int = 7) -> None:
         super().__init__(warehouse, data)
         self.allowed_days_late = allowed_days_late
-        self.set_aside = self.batch_table("set_aside", schema(RAW_TRIPS, reason=STRING))
+        self.set_aside = self.open_table("set_aside", schema(RAW_TRIPS, reason=STRING))
 
     def process(self, raw: DataFrame, batch_id: int) -> None:
         dated = raw.withColumn("file_month", file_month("source_file"))
         judged = dated.withColumn("reason", set_aside_reason(self.allowed_days_late))
-        self.set_aside.partition(batch_id).write(judged.where("reason IS NOT NULL"))
+        append_once(self.set_aside, judged.where("reason IS NOT NULL"), batch_id)
         super().process(judged.where("reason IS NULL"), batch_id)
 
     def subtotals(self, trips: DataFrame) -> DataFrame:

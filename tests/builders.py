@@ -132,3 +132,12 @@ def write_dataset(folder: Path, trips=(), reissues=(), **tables) -> str:
 def data_files(folder: str) -> set[Path]:
     """The Parquet parts below a folder. A rewritten part gets a new name."""
     return set(Path(folder).rglob("part-*.parquet"))
+
+
+def write_with_damaged_page(path: Path) -> None:
+    """A file with a sound footer and first row group, and a page overwritten on purpose."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table({"vendorid": range(20_000)}), path, row_group_size=10_000)
+    with path.open("r+b") as file:
+        file.seek(pq.read_metadata(path).row_group(1).column(0).data_page_offset)
+        file.write(b"\xff" * 64)

@@ -10,6 +10,7 @@ from cabcarbon.plans import clean, corrections, load, transform
 from cabcarbon.schemas import EMISSION_REVISIONS, RAW_TRIPS, WALL_CLOCK, schema
 from cabcarbon.sources.literals import literal_frame
 from cabcarbon.sources.table import Table
+from cabcarbon.sources.warehouse import other_deliveries
 from tests.builders import LOOKUP, data_files, frame, lookup_frame, raw_frame, trip, values
 from tests.comparison import assert_same_rows
 
@@ -50,7 +51,10 @@ def test_deduplicating_in_place_survives_a_stop(spark, warehouse, monkeypatch, f
 
     deduplicated = corrections.dedupe_in_place(table)
     assert values(deduplicated, "trip_distance", "source_file") == [(0.0, "b"), (10.0, "B")]
-    assert sum(pq.read_metadata(part).num_rows for part in data_files(warehouse.folder)) == 2
+    noted = other_deliveries(table)
+    assert values(noted.read().distinct(), "trip_distance", "source_file") == [(10.0, "b")]
+    stored = data_files(warehouse.folder) - data_files(noted.path)
+    assert sum(pq.read_metadata(part).num_rows for part in stored) == 2
 
 
 def test_only_a_newer_issue_replaces_a_file(spark, warehouse):

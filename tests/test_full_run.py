@@ -4,10 +4,21 @@ from datetime import date, datetime
 
 import pytest
 
-from cabcarbon import DateRange, Fleet, cli
+from cabcarbon import Dataset, DateRange, Fleet, cli
+from cabcarbon.errors import StaleTableError
+from cabcarbon.models.staged import StagedModel
 from cabcarbon.plans import clean, full_run, load
 from cabcarbon.queries import quality, reports
-from tests.builders import data_files, land, raw_frame, trip, values, write_lookup_csv
+from cabcarbon.streaming.totals import MonthlyTotals
+from tests.builders import (
+    data_files,
+    land,
+    raw_frame,
+    trip,
+    values,
+    write_dataset,
+    write_lookup_csv,
+)
 from tests.comparison import assert_same_rows
 from tests.plans import planned
 
@@ -70,6 +81,7 @@ def test_the_stages_run_alone_from_the_command_line(spark, tmp_path, inputs, war
 
     late = trip(datetime(2024, 5, 5), miles=20.0, fleet="green")
     assert run("load-new", "--landing", land(tmp_path / "landing", [late]), "--years", "2024") == 0
+    assert run("transform") == 1
     assert run("merge", "--files", late["source_file"]) == 0
 
     assert run("transform", "--fleets", "yellow", "green=yellow_taxi") == 0
@@ -87,7 +99,7 @@ def test_queries_and_streams_run_from_the_command_line(spark, inputs, awkward_fo
     assert cli.main(["query", "row_counts", *folders], spark) == 0
     assert values(warehouse.table("row_counts").read(), "fleet") == ["green", "yellow"]
     assert cli.main(["stream", "monthly_totals", "--landing", inputs[0], *folders], spark) == 0
-    totals = warehouse.table("streams/monthly_totals/totals").read()
+    totals = MonthlyTotals(warehouse, Dataset(spark, awkward_folder)).result()
     assert values(totals, "total_kg") == [3.0, 4.0, 20.0]
 
 
@@ -108,6 +120,53 @@ def test_corrections_run_from_the_command_line(spark, awkward, warehouse):
     assert 380 in values(warehouse.vehicle_emissions.read(), "co2_grams_per_mile")
 
 
+def test_corrections_are_never_read_stale_and_end_as_a_full_rebuild(
+    spark, tmp_path, inputs, warehouse
+):
+    def run(*arguments):
+        return cli.main([*arguments, "--output", warehouse.folder], spark)
+
+    # January's reissue withdraws its trip, which February's file delivered too.
+    reissue = trip(miles=20.0, issued_at=datetime(2024, 6, 1))
+    revision = (1, "yellow_taxi", None, None, None, 200, None, date(2024, 1, 1))
+    data = write_dataset(tmp_path / "data", reissues=[reissue], emission_revisions=[revision])
+    full_run.run(*inputs, warehouse)
+    assert run("dedupe") == run("restate", "yellow", "--data", data) == 0
+    assert values(warehouse.table("monthly_restatement").read(), "kg_after") == [3.0, 12.0, 20.0]
+    assert run("reissue", "yellow", "--data", data) == 0
+    assert run("analyze") == 1
+    with pytest.raises(StaleTableError, match="raw_trips"):
+        reports.largest_trip(spark, warehouse.folder)
+    assert run("refresh") == 0
+    cleaned = data_files(warehouse.cleaned_trips.path)
+
+    assert run("revise-factors", "--data", data, "--as-of", "2024-12-31") == 0
+    with pytest.raises(StaleTableError):
+        largest_kg(warehouse)
+    assert run("refresh") == 0
+    assert values(warehouse.enriched_trips.read(), "trip_co2_kgs") == [2.0, 3.0, 4.0, 10.0]
+
+    stages = cleaned | data_files(warehouse.enriched_trips.path)
+    assert run("correct", "yellow", "--data", data, "--as-of", "2024-12-31") == 0
+    assert stages < data_files(warehouse.folder)
+
+
+def test_queries_take_parameters_and_keep_what_they_save(spark, awkward_folder, warehouse):
+    def query(*arguments):
+        folders = ["--data", awkward_folder, "--output", warehouse.folder]
+        return cli.main(["query", *arguments, *folders], spark)
+
+    chosen = ["--fleets", "green", "--period", "2024-01-01..2024-12-31"]
+    assert query("avg_by_group", "--set", "key=vendorid", "measure=trip_distance", *chosen) == 0
+    means = warehouse.table("avg_by_group").read()
+    assert (means.columns[1], set(values(means, "fleet"))) == ("vendorid", {"green"})
+    assert query("avg_by_group", "--set", "colour=red") == query("row_counts", *chosen) == 1
+
+    assert query("predict_trip_co2") == 0
+    assert StagedModel.load(spark, warehouse.path("predict_trip_co2.tables/models/co2_predictions"))
+    assert not warehouse.table("predict_trip_co2.tables/co2_predictions_quality").read().isEmpty()
+
+
 def test_fleets_and_years_are_described_in_one_word():
     assert cli.parse_fleet("blue=van:bpep_") == Fleet("blue", "bpep_", "van")
     assert cli.parse_years("2019-2021") == range(2019, 2022)

@@ -7,11 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabcarbon import YELLOW, Fleet
-from cabcarbon.errors import CabCarbonError, MissingColumnsError, MissingInputError
+from cabcarbon.errors import (
+    CabCarbonError,
+    MissingColumnsError,
+    MissingInputError,
+    UnfinishedWriteError,
+)
 from cabcarbon.plans import load
 from cabcarbon.schemas import DOUBLE, LONG, schema
 from cabcarbon.sources.csv_files import read_lookup
 from cabcarbon.sources.layouts import SPARK_ERRORS
+from cabcarbon.sources.storage import Storage
 from cabcarbon.sources.table import Table
 from tests.builders import (
     blank_row,
@@ -23,6 +29,7 @@ from tests.builders import (
     values,
     write_lookup_csv,
     write_parquet,
+    write_with_damaged_page,
 )
 from tests.comparison import assert_same_rows
 
@@ -68,11 +75,7 @@ def test_a_full_refresh_stores_exactly_the_expected_files(landing, lookup_csv, w
 def test_bad_files_are_reported_and_harm_no_other(landing, warehouse):
     # The two damaged files are made up: one is not Parquet, the other has a page overwritten.
     (landing / "yellow/yellow_tripdata_2023-01.parquet").write_bytes(b"PAR1 cut short")
-    damaged = landing / "yellow/yellow_tripdata_2023-02.parquet"
-    pq.write_table(pa.table({"vendorid": range(20_000)}), damaged, row_group_size=10_000)
-    with damaged.open("r+b") as file:
-        file.seek(pq.read_metadata(damaged).row_group(1).column(0).data_page_offset)
-        file.write(b"\xff" * 64)
+    write_with_damaged_page(landing / "yellow/yellow_tripdata_2023-02.parquet")
     write_parquet(landing / "yellow/yellow_tripdata_2023-03.parquet", [], YELLOW.file_schema)
 
     load.refresh_trips(str(landing), warehouse, years=[2023, 2024])
@@ -106,6 +109,56 @@ def test_drifted_files_of_a_new_fleet_are_aligned_by_name(tmp_path, warehouse):
     ]
 
 
+def test_each_part_of_a_month_is_read_by_its_own_layout(tmp_path, warehouse):
+    month = tmp_path / "yellow_tripdata_2024-01.parquet"
+    parts = {
+        "part-0.parquet": {"vendorid": [0], "passenger_count": [1]},
+        "part-1.parquet": {"airport_fee": [1.5], "passenger_count": [2.0], "vendorid": [1]},
+        "late/part-0.parquet": {"AIRPORT_FEE": [2], "vendorid": [2]},
+    }
+    (month / "late").mkdir(parents=True)
+    for name, columns in parts.items():
+        pq.write_table(pa.table(columns), month / name)
+    load.refresh_trips(str(tmp_path), warehouse)
+    stored = warehouse.raw_trips.read().where(f"source_file = '{month.name}'")
+    expected = [(0, 1, None), (1, 2, 1.5), (2, None, 2.0)]
+    assert values(stored, "vendorid", "passenger_count", "airport_fee") == expected
+
+
+def test_a_damaged_part_costs_its_month_and_one_more_write_of_its_group(
+    landing, warehouse, monkeypatch
+):
+    month = landing / "yellow/yellow_tripdata_2024-05.parquet"
+    write_parquet(month / "part-0.parquet", [{"vendorid": 1}], YELLOW.file_schema)
+    write_with_damaged_page(month / "part-1.parquet")
+    overwrite, parts_written = Table._overwrite, []
+
+    def counting(table, rows, **options):
+        if table.name == "raw_trips":
+            parts_written.append(len(rows.inputFiles()))
+        overwrite(table, rows, **options)
+
+    monkeypatch.setattr(Table, "_overwrite", counting)
+    load.refresh_trips(str(landing), warehouse, files_per_commit=2)
+    assert parts_written == [2, 3, 1, 1]
+    assert_stored(warehouse, ROWS)
+
+
+@pytest.mark.parametrize(("owner", "step"), [(Storage, "parquet_footer_schema"), (Table, "write")])
+def test_a_storage_error_fails_the_load(landing, warehouse, monkeypatch, owner, step):
+    original = getattr(owner, step)
+
+    def after_losing_a_file(*arguments):
+        (landing / "green/green_tripdata_2024-01.parquet").unlink(missing_ok=True)
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, step, after_losing_a_file)
+    with pytest.raises(SPARK_ERRORS, match="not exist"):
+        load.refresh_trips(str(landing), warehouse)
+    with pytest.raises((MissingInputError, UnfinishedWriteError)):
+        warehouse.raw_trips.read()
+
+
 def test_appending_reports_the_drift_and_refuses_what_it_cannot_convert(tmp_path, warehouse):
     pq.write_table(pa.table({"SEATS": [4.0], "colour": ["red"]}), tmp_path / "drifted.parquet")
     pq.write_table(pa.table({"seats": [[4]]}), tmp_path / "nested.parquet")

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from cabcarbon import DateRange
 from cabcarbon.errors import CabCarbonError
-from cabcarbon.operators import distribution, enrichment, extremes, plausibility, sampling
+from cabcarbon.operators import (
+    cleaning,
+    defects,
+    distribution,
+    enrichment,
+    extremes,
+    plausibility,
+    sampling,
+)
 from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.sources import scratch
 from cabcarbon.sources.pruning import in_period, on_days_of
@@ -23,6 +31,16 @@ def test_cleaning_filters_reach_the_scan_and_trips_are_shuffled_once(awkward):
     assert planned(awkward.co2_trips()).count("Exchange hashpartitioning") == 1
 
 
+def test_the_cleaning_audit_scans_and_shuffles_the_trips_once(awkward):
+    plan = planned(defects.cleaning_audit(awkward.raw_trips()))
+    assert plan.count("Exchange hashpartitioning(pickup_datetime") == 1
+    assert plan.count("FileScan") == len(awkward.fleets)
+
+
+def test_first_deliveries_are_found_without_sorting(awkward):
+    assert "Sort" not in planned(cleaning.first_deliveries(awkward.raw_trips()))
+
+
 def test_enrichment_shuffles_nothing(spark, awkward):
     with session_settings(spark, NO_AUTOMATIC_BROADCAST):
         plan = planned(enrichment.enrich(awkward.raw_trips(), awkward.lookup()))

@@ -5,21 +5,25 @@ import random
 import shutil
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cabcarbon import FLEETS
 from cabcarbon.queries import streams
 from cabcarbon.sources.dataset import delivered_schema
+from cabcarbon.streaming import history
+from cabcarbon.streaming.combined import AllReports
 from cabcarbon.streaming.extremes import RunningExtremes
 from cabcarbon.streaming.ingest import CleanAndEnrich, FileQuality, RawIngest
+from cabcarbon.streaming.landing import LandingFolder, watch_deliveries
 from cabcarbon.streaming.refunds import RefundMatches
 from cabcarbon.streaming.source import watch_trips
 from cabcarbon.streaming.spells import ZoneSpells
 from cabcarbon.streaming.totals import DailyClose, MonthlyTotals, SlidingDistrictTotals
 from tests.awkward import awkward_trips
 from tests.builders import (
-    data_files,
     in_own_names,
     land,
     later,
@@ -27,6 +31,7 @@ from tests.builders import (
     trip,
     values,
     write_parquet,
+    write_with_damaged_page,
 )
 from tests.comparison import assert_same_rows, run_sql
 
@@ -64,15 +69,15 @@ def test_three_batches_with_a_restart_and_a_replay(spark, tmp_path, awkward, war
     land_part(tmp_path, 2, rows[2::3])
 
     failing = make_job(warehouse, awkward)
-    if process := getattr(failing, "process", None):
+    process = failing.process
 
-        def stop_before_commit(batch, batch_id):
-            process(batch, batch_id)
-            raise InterruptedError
+    def stop_before_commit(batch, batch_id):
+        process(batch, batch_id)
+        raise InterruptedError
 
-        failing.process = stop_before_commit
-        with pytest.raises(StreamingQueryException, match="InterruptedError"):
-            failing.catch_up(watch(spark, tmp_path))
+    failing.process = stop_before_commit
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        failing.catch_up(watch(spark, tmp_path))
 
     result = make_job(warehouse, awkward).catch_up(watch(spark, tmp_path))
     assert_same_rows(result, run_sql(sql, awkward.folder))
@@ -104,9 +109,10 @@ def test_a_late_trip_joins_two_spells(spark, awkward, warehouse):
 def test_a_batch_rewrites_only_the_years_that_it_touches(spark, awkward, warehouse):
     job = MonthlyTotals(warehouse, awkward)
     job.process(raw_frame(spark, [trip(datetime(2015, 1, 1)), trip()]), 0)
-    files = data_files(job.table.path)
+    files = set(job.result().inputFiles())
     job.process(raw_frame(spark, [trip(datetime(2015, 1, 1)), trip(miles=20.0)]), 1)
-    assert [part.parent.name for part in files & data_files(job.table.path)] == ["year=2015"]
+    kept = files.intersection(job.result().inputFiles())
+    assert [part.split("/")[-2] for part in kept] == ["part_key=2015"]
     assert values(job.result(), "trips", "total_kg", "max_kg") == [(1, 4, 4), (2, 12, 8)]
 
 
@@ -124,3 +130,82 @@ def test_the_daily_close_says_why_it_sets_rows_aside(spark, awkward, warehouse):
     assert values(job.result(), "day(pickup_date)") == [30]
     reasons = values(job.set_aside.read(), "reason")
     assert reasons == ["no_file_month", "no_pickup", "pickup_after_file_month", "too_late"]
+
+
+def test_bad_files_are_recorded_and_drifted_ones_aligned(spark, tmp_path, warehouse):
+    folder = tmp_path / "landing zone [1]"
+    land(folder, [trip()])
+    pq.write_table(pa.table({"Passenger_Count": [3.0]}), folder / "yellow/retyped.parquet")
+    # These three files are broken on purpose. The stream never sees the one without bytes.
+    (folder / "yellow/truncated.parquet").write_bytes(b"PAR1 cut short")
+    (folder / "yellow/empty.parquet").touch()
+    write_with_damaged_page(folder / "green/damaged.parquet")
+    for _ in range(2):
+        job = RawIngest(warehouse)
+        stored = job.catch_up(watch_trips(spark, {f: str(folder / f.name) for f in FLEETS}))
+        assert values(stored, "passenger_count") == [1, 3]
+        failed = values(job.failed_files.read().where("reason <> ''"), "source_file")
+        assert failed == ["damaged.parquet", "truncated.parquet"]
+
+
+def test_a_late_row_on_every_day_shuffles_next_to_none_of_the_history(spark, awkward, warehouse):
+    job = MonthlyTotals(warehouse, awkward)
+    job.process(raw_frame(spark, [trip(later(n * 144)) for n in range(18_000)]), 0)
+    late = raw_frame(spark, [trip(later(day * 86_400 + day % 2)) for day in range(30)])
+    assert 15 <= job.seen.matching(late, 1).count() < 150
+    job.process(late, 1)
+    assert values(job.result(), "sum(trips)") == [18_015]
+
+
+def test_history_is_compacted_and_still_knows_every_trip(spark, awkward, warehouse, monkeypatch):
+    monkeypatch.setattr(history, "MERGED_AT_ONCE", 2)
+    job = CleanAndEnrich(warehouse, awkward)
+    for batch_id in range(5):
+        all_so_far = [trip(later(n * 10**6)) for n in range(batch_id + 1)]
+        job.process(raw_frame(spark, all_so_far), batch_id)
+    assert len(job.seen.table.current().parts) == 2
+    assert job.result().count() == 5
+
+
+def test_a_published_table_stays_readable_while_it_is_refreshed(spark, awkward, warehouse):
+    job = AllReports(warehouse, awkward)
+    job.process(raw_frame(spark, [trip()]), 0)
+    opened_before = job.result()
+    job.process(raw_frame(spark, [trip(), trip(miles=20.0)]), 1)
+    assert (values(opened_before, "largest_kg"), values(job.result(), "largest_kg")) == ([4], [8])
+    assert values(job.reports[MonthlyTotals.name].result(), "trips") == [2]
+
+
+def test_spells_grow_across_new_year_and_leave_other_years_alone(spark, awkward, warehouse):
+    def around_new_year(*seconds):
+        return [trip(later(second, datetime(2024, 1, 1))) for second in seconds]
+
+    job = ZoneSpells(warehouse, awkward)
+    job.process(raw_frame(spark, [*around_new_year(-500, 500), trip(datetime(2015, 5, 5))]), 0)
+    of_2015 = job.table.current().parts["2015"]
+    job.process(raw_frame(spark, around_new_year(50)), 1)
+    job.process(raw_frame(spark, around_new_year(1_100, 1_701)), 2)
+    assert values(job.table.read(), "trips") == [1, 1, 4]
+    assert job.table.current().parts["2015"] == of_2015
+
+
+def test_retries_and_reissues_settle_on_one_delivery_per_month(spark, tmp_path, warehouse):
+    folder, name = tmp_path / "landing zone", trip()["source_file"]
+
+    def deliver(attempt, **columns):
+        (folder / attempt).mkdir(parents=True)
+        if columns:
+            pq.write_table(pa.table(columns), folder / attempt / name)
+        else:
+            write_with_damaged_page(folder / attempt / name)
+        job = LandingFolder(warehouse)
+        status = job.catch_up(watch_deliveries(spark, str(folder)))
+        (found,) = values(status, "status", "deliveries", "failed_deliveries", "occupied_rows")
+        return *found, values(job.raw_trips.read(), "passenger_count")
+
+    may, june = [datetime(2024, 5, 1)], [datetime(2024, 6, 1)]
+    assert deliver("damaged") == ("failed", 1, 1, 0, [])
+    assert deliver("retry", passenger_count=[1, 1]) == ("loaded", 2, 1, 2, [1, 1])
+    assert deliver("repeat", passenger_count=[7]) == ("loaded", 3, 1, 2, [1, 1])
+    assert deliver("june", passenger_count=[2.0], issued_at=june) == ("loaded", 4, 1, 1, [2])
+    assert deliver("may", passenger_count=[0.5], issued_at=may) == ("loaded", 5, 1, 1, [2])
