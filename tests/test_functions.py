@@ -54,7 +54,10 @@ def test_numbers_are_finite_ascii_decimals(spark):
 
 def test_integers_must_be_whole(spark):
     valid = {"3": 3, "3.0": 3, "03": 3, "-3e0": -3, str(2**53 + 1): 2**53 + 1}
-    invalid = ["3.5", "x", "NaN", "1e30", str(2**63)]
+    valid |= {"-9007199254740993": -(2**53) - 1, f"{-(2**63)}.": -(2**63), "+1200e-2": 12}
+    valid |= {".00125e5": 125, "-0.0e99999999999": 0, "0" * 30 + "1.0": 1}
+    invalid = ["3.5", "x", "NaN", "1e30", str(2**63), str(-(2**63) - 1), "1e-99999999999"]
+    invalid += ["3.00000000000000000001", "1e2147483647"]
     assert_maps(spark, parsing.parse_integer, STRING, valid | dict.fromkeys(invalid))
 
 
