@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cabcarbon.llm.blocks import run_starts, text_blocks
 from cabcarbon.llm.katz import Batches, KatzModel, releasing_shuffles, shuffle_partitions
 from cabcarbon.llm.ngram_shards import Lexicon, Lookup, run_totals, word_totals
-from cabcarbon.llm.parcels import PARCEL, deliveries, post, stack, unpack
+from cabcarbon.llm.parcels import PARCEL, deliveries, post, sort_order, stack, unpack
 from cabcarbon.sources.scratch import materialize
 
 # Sorts after the parcels of the model, so that a task has its shard before the first question.
@@ -100,13 +100,11 @@ def _ask_trigrams(
 
     def ask(batches: Batches) -> Batches:
         lexicon = Lexicon(*shared.value)
-        size = len(lexicon.counts)
         for block in text_blocks(batches):
             for rows, first, middle, last in lexicon.trigrams(block["text"]):
                 shards = lexicon.shard_of(middle, first)
                 due = np.flatnonzero(shards % passes == turn)
-                ranks = np.minimum(middle[due], size) * (size + 1) + np.minimum(first[due], size)
-                due = due[np.argsort(ranks)]
+                due = due[sort_order([middle[due], first[due]])]
                 doc_ids = block["doc_id"].to_numpy()[rows[due]]
                 yield post(shards[due], [middle[due], first[due], last[due], doc_ids], QUESTIONS)
 

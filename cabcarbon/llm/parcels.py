@@ -9,7 +9,6 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 
@@ -35,7 +34,7 @@ def pack(columns: Columns, ordered: int = 0) -> bytes:
         is_ordered = number < ordered
         if is_ordered:
             narrow[1:] ^= narrow[:-1].copy()
-        planes = narrow.view(np.uint8).reshape(-1, 4).T[:NARROW_BYTES]
+        planes = [(narrow >> 8 * plane).astype(np.uint8) for plane in range(NARROW_BYTES)]
         # Each plane of bytes is a block of its own, so that it gets its own entropy code.
         for section in (np.append([base, is_ordered, len(wide)], wide), *planes):
             parts.append(stream.compress(section.tobytes()))
@@ -65,16 +64,18 @@ def unpack(data: bytes) -> list[np.ndarray]:
 
 
 def sort_order(columns: Columns) -> np.ndarray:
-    """The order of rows by several columns; one sort of combined ranks where these fit 63 bits."""
-    combined, span = np.zeros(len(columns[0]), np.int64), 1
-    for column in columns:
-        ranks, values = pd.factorize(column, sort=True)
-        span *= len(values)
-        if span >= 2**63:
-            return np.lexsort(columns[::-1])
-        combined *= len(values)
-        combined += ranks
-    return np.argsort(combined)
+    """The order of rows by several columns of ids, by a stable sort on each from the last.
+
+    NumPy sorts values several times faster than it finds their order, so each row's place is put
+    in the low bits of its value. The few ids too wide for that are ranked first.
+    """
+    places = order = np.arange(len(columns[0]))
+    for column in reversed(columns):
+        ranks = column[order]
+        is_wide = ranks >= WIDE
+        ranks[is_wide] = WIDE + np.unique(ranks[is_wide], return_inverse=True)[1]
+        order = order[np.sort(ranks << 32 | places) & 0xFFFFFFFF]
+    return order
 
 
 def tally(*columns: np.ndarray) -> list[np.ndarray]:
