@@ -122,10 +122,13 @@ class KatzModel:
         fields = pd.Index(words[order]), counts[order], split_words, self.shards
         return self.spark.sparkContext.broadcast(fields)
 
+    def tasks(self) -> int:
+        """Over how many tasks parcels are dealt."""
+        return max(shuffle_partitions(self.spark), self.shards // SHARDS_PER_TASK)
+
     def deliver(self, parcels: DataFrame, task: Callable, schema: str) -> DataFrame:
         """Run a task over the parcels of each shard and lane, in the order of their kinds."""
-        tasks = max(shuffle_partitions(self.spark), self.shards // SHARDS_PER_TASK)
-        dealt = parcels.repartition(tasks, "shard", "lane")
+        dealt = parcels.repartition(self.tasks(), "shard", "lane")
         return dealt.sortWithinPartitions("shard", "lane", "kind").mapInArrow(task, schema)
 
 

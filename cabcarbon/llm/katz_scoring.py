@@ -6,8 +6,10 @@ that the table of words. Each step returns sums per document, so the texts thems
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -17,15 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cabcarbon.llm.blocks import run_starts, text_blocks
+from cabcarbon.llm.blocks import run_starts, scramble, text_blocks
 from cabcarbon.llm.katz import Batches, KatzModel, releasing_shuffles, shuffle_partitions
 from cabcarbon.llm.ngram_shards import Lexicon, Lookup, run_totals, word_totals
 from cabcarbon.llm.parcels import PARCEL, deliveries, post, sort_order, stack, unpack
 from cabcarbon.sources.scratch import materialize
 
-# Sorts after the parcels of the model, so that a task has its shard before the first question.
-QUESTIONS = 9
-QUESTIONS_AT_ONCE = 1 << 18
+# Kinds of parcels. They sort after the model's, so that a task has its shard before any question.
+QUESTIONS, PARTIAL_SUMS, RARE_WORDS = range(10, 13)
+ROWS_AT_ONCE = 1 << 18
+PARCELS_AT_ONCE = 64
 NO_ID = -(2**63)
 
 SUMS = ("n_tokens", "n_known", "log_counts", "score")
@@ -41,25 +44,58 @@ ANSWERS = pa.schema(
 )
 
 
-def _answers(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+def _answers(**columns: np.ndarray | Sequence) -> pa.RecordBatch:
     """Rows of sums per document, or of open questions; the columns that they lack are null."""
     rows = len(next(iter(columns.values())))
     filled = [columns.get(field.name, pa.nulls(rows, field.type)) for field in ANSWERS]
     return pa.record_batch(filled, schema=ANSWERS)
 
 
-def _sums(doc_ids: np.ndarray, **terms: np.ndarray) -> pa.RecordBatch:
-    rows, ids = pd.factorize(doc_ids)
-    return _answers(doc_id=ids, **{name: np.bincount(rows, term) for name, term in terms.items()})
+def _per_document(doc_ids: np.ndarray, *terms: np.ndarray) -> list[np.ndarray]:
+    rows, ids = pd.factorize(doc_ids, sort=True)
+    return [ids, *(np.bincount(rows, term) for term in terms)]
 
 
-def _questions(parcels: Iterator[dict], width: int) -> Iterator[list[np.ndarray]]:
-    """The rows of the remaining parcels of a shard, a bounded number at a time."""
+def _to_documents(kind: int, columns: list[np.ndarray], groups: int) -> pa.RecordBatch:
+    """Parcels for so many groups of documents, of rows whose first column is the document."""
+    return post((scramble(columns[0]) % np.uint64(groups)).view(np.int64), columns, kind)
+
+
+def _partial_sums(doc_ids: np.ndarray, terms: list[np.ndarray], groups: int) -> pa.RecordBatch:
+    ids, tokens, known, *logs = _per_document(doc_ids, *terms)
+    counts = [tokens.astype(np.int64), (tokens - known).astype(np.int64)]
+    return _to_documents(PARTIAL_SUMS, [ids, *counts, *(log.view(np.int64) for log in logs)], groups)
+
+
+def _gather(batches: Batches) -> Batches:
+    """Turn the parcels that shards sent out into ``ANSWERS``, adding up each document's sums."""
+    for shard, parcels in deliveries(batches):
+        for kind, alike in groupby(parcels, itemgetter("kind")):
+            if kind == QUESTIONS:
+                for some in batched(alike, PARCELS_AT_ONCE):
+                    yield _answers(shard=[shard] * len(some), data=[one["data"] for one in some])
+            elif kind == RARE_WORDS:
+                for doc_ids, roles, words in _unpacked(alike, 3):
+                    yield _answers(doc_id=doc_ids, word=words, is_context=roles > 0)
+            else:
+                for doc_ids, tokens, unknown, *logs in _unpacked(alike, 5):
+                    logs = (log.view(np.float64) for log in logs)
+                    ids, *sums = _per_document(doc_ids, tokens, tokens - unknown, *logs)
+                    yield _answers(doc_id=ids, **dict(zip(SUMS, sums, strict=True)))
+
+
+def _answered(parcels: DataFrame, model: KatzModel, answer: Callable) -> DataFrame:
+    sent = model.deliver(parcels, answer, PARCEL)
+    return materialize(model.deliver(sent, _gather, from_arrow_schema(ANSWERS)), "answers")
+
+
+def _unpacked(parcels: Iterator[dict], width: int) -> Iterator[list[np.ndarray]]:
+    """The rows of some parcels, a bounded number at a time."""
     parts, rows = [], 0
     for parcel in parcels:
         parts.append(unpack(parcel["data"]))
         rows += len(parts[-1][0])
-        if rows >= QUESTIONS_AT_ONCE:
+        if rows >= ROWS_AT_ONCE:
             yield stack(parts, width)
             parts, rows = [], 0
     if parts:
@@ -96,7 +132,7 @@ def _ask_trigrams(
     texts: DataFrame, model: KatzModel, shared: Broadcast, turn: int, passes: int
 ) -> DataFrame:
     """Sums per document, and parcels of the tokens that back off, for the shards of one pass."""
-    discounts = model.discounts(3)
+    discounts, groups = model.discounts(3), model.tasks()
 
     def ask(batches: Batches) -> Batches:
         lexicon = Lexicon(*shared.value)
@@ -122,23 +158,17 @@ def _ask_trigrams(
     def answer_shard(parcels: Iterator[dict]) -> Batches:
         lexicon = Lexicon(*shared.value)
         word_counts, backoffs, trigrams = open_shard(parcels, lexicon)
-        for middle, first, last, doc_ids in _questions(parcels, 4):
+        for middle, first, last, doc_ids in _unpacked(parcels, 4):
             scores = trigrams(middle, first, last)
             unseen = np.isnan(scores)
             scores[unseen] = backoffs(middle[unseen], first[unseen])
             # Every token is the middle of exactly one trigram, with the start in place of the end.
             listed = lexicon.counts.take(middle, mode="clip")
             counts = np.where(lexicon.holds(middle), listed, word_counts(middle))
-            yield _sums(
-                doc_ids,
-                n_tokens=np.ones(len(counts)),
-                n_known=counts > 0,
-                log_counts=np.log10(counts + 1),
-                score=scores,
-            )
+            terms = [np.ones(len(counts)), counts > 0, np.log10(counts + 1), scores]
+            yield _partial_sums(doc_ids, terms, groups)
             bigrams = middle[unseen], last[unseen]
-            onward = post(lexicon.shard_of(*bigrams), [*bigrams, doc_ids[unseen]], QUESTIONS)
-            yield _answers(shard=onward["shard"], data=onward["data"])
+            yield post(lexicon.shard_of(*bigrams), [*bigrams, doc_ids[unseen]], QUESTIONS)
 
     def answer(batches: Batches) -> Batches:
         for _, parcels in deliveries(batches):
@@ -149,18 +179,13 @@ def _ask_trigrams(
         for table, column in (("counts", "trigrams"), ("pair_backoffs", "backoffs"))
     )
     parcels = _with_shards(texts.mapInArrow(ask, PARCEL), model, "trigram_tokens", *parts)
-    answers = model.deliver(parcels, answer, from_arrow_schema(ANSWERS))
-    totals = (F.sum(name).alias(name) for name in SUMS)
-    return materialize(
-        answers.groupBy("doc_id", "shard", "data").agg(*totals, F.count("*").alias("copies")),
-        "trigram-answers",
-    )
+    return _answered(parcels, model, answer)
 
 
 def _ask_bigrams(questions: DataFrame, model: KatzModel, shared: Broadcast) -> DataFrame:
     """Each document's ``score`` of the tokens that backed off from their trigrams."""
     word_discounts, discounts, tokens = model.discounts(1), model.discounts(2), max(model.tokens, 1)
-    unknown = model.unknown_probability()
+    unknown, groups = model.unknown_probability(), model.tasks()
     backoffs, counts = model.table("word_backoffs").read(), Lexicon(*shared.value).counts
     listed = backoffs.where(F.col("word") < len(counts)).toArrow()
     by_rank = {
@@ -175,25 +200,20 @@ def _ask_bigrams(questions: DataFrame, model: KatzModel, shared: Broadcast) -> D
             middle, last, seen = unpack(next(parcels)["data"])
             shares = (seen - discounts.of(seen)) / word_totals(middle, seen, lexicon)
             bigrams = Lookup([middle, last], np.log10(shares), np.nan)
-            for middle, last, doc_ids in _questions(parcels, 3):
+            for middle, last, doc_ids in _unpacked(parcels, 3):
                 scores = bigrams(middle, last)
                 unseen = np.isnan(scores)
                 scores[unseen] = 0.0
                 for is_context, words in ((True, middle), (False, last)):
                     here, later = unseen & lexicon.holds(words), unseen & ~lexicon.holds(words)
                     scores[here] += word_scores.value[is_context][words[here]]
-                    roles = np.full(later.sum(), is_context)
-                    yield _answers(doc_id=doc_ids[later], word=words[later], is_context=roles)
-                yield _sums(doc_ids, score=scores)
+                    rare = [doc_ids[later], np.full(later.sum(), int(is_context)), words[later]]
+                    yield _to_documents(RARE_WORDS, rare, groups)
+                yield _partial_sums(doc_ids, [*np.zeros((3, len(scores))), scores], groups)
 
     shards = model.table("counts").read().select("shard", "bigrams")
     parcels = _with_shards(questions, model, "bigram_tokens", shards)
-    answers = materialize(
-        model.deliver(parcels, answer, from_arrow_schema(ANSWERS))
-        .groupBy("doc_id", "word", "is_context")
-        .agg(F.sum("score").alias("score"), F.count("*").alias("copies")),
-        "bigram-answers",
-    )
+    answers = _answered(parcels, model, answer)
     words = model.table("words").read()
     unigrams = words.select("word", F.lit(False), F.log10(model.kept_count() / tokens))
     terms = unigrams.union(backoffs.select("word", F.lit(True), "backoff"))
@@ -201,7 +221,7 @@ def _ask_bigrams(questions: DataFrame, model: KatzModel, shared: Broadcast) -> D
     return (
         answers.where("word IS NOT NULL")
         .join(terms.toDF("word", "is_context", "term"), ["word", "is_context"], "left")
-        .select("doc_id", (term * F.col("copies")).alias("score"))
+        .select("doc_id", term.alias("score"))
         .union(answers.where("word IS NULL").select("doc_id", "score"))
     )
 
@@ -222,9 +242,7 @@ def score_katz(docs: DataFrame, model: KatzModel, passes: int = 2) -> DataFrame:
     with releasing_shuffles(model.spark):
         turns = [_ask_trigrams(texts, model, shared, turn, passes) for turn in range(passes)]
         answers = reduce(DataFrame.union, turns)
-        each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-        onward = answers.where("shard IS NOT NULL").select("shard", "data", each_copy)
-        lower = _ask_bigrams(onward, model, shared)
+        lower = _ask_bigrams(answers.where("shard IS NOT NULL"), model, shared)
     smoothed_total = math.log10(model.tokens + model.vocabulary + 1)
     return (
         answers.where("shard IS NULL")
