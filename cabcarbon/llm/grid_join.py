@@ -85,7 +85,7 @@ class GridJoin:
         return [rows] if len(rows) <= self.leaf_rows else [rows[:middle], rows[middle:]]
 
     def link(self, tile: pa.Table) -> pa.Table:
-        """For two blocks of vectors of one length: each one's links and the lowest row it reaches."""
+        """For two blocks of equally long vectors: each one's links and the first it reaches."""
         size = tile.num_rows
         vectors = _unit_rows(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
         points = tile["point"].combine_chunks().flatten().to_numpy().reshape(size, -1)
@@ -221,8 +221,9 @@ def near_duplicate_vectors(embeddings: DataFrame, method: GridJoin = GridJoin())
     ordered = _in_grid_order(vectors, method)
     links = _links(ordered, method)
     components = connected_components(links.select("vec_id", "parent")).toDF("vec_id", "lowest")
+    totals = links.groupBy("position").agg(F.sum("links").alias("links"))
     results = (
-        ordered.join(links.groupBy("position").agg(F.sum("links").alias("links")), "position", "left")
+        ordered.join(totals, "position", "left")
         .join(components, "vec_id", "left")
         .selectExpr(
             "fingerprint",

@@ -217,9 +217,10 @@ def _link_across_blocks(
     candidates: DataFrame, members: DataFrame, components: DataFrame, method: MinHash
 ) -> DataFrame:
     """Find every remaining link, in the buckets whose members are not yet all connected."""
-    labelled = candidates.join(broadcast_if_small(components.toDF("doc_id", "label")), "doc_id", "left")
+    labels = broadcast_if_small(components.toDF("doc_id", "label"))
+    labelled = candidates.join(labels, "doc_id", "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "doc_id"))
-    members = members.join(broadcast_if_small(labelled.select("doc_id", "label", "anchor")), "doc_id")
+    members = members.join(broadcast_if_small(labelled.drop("text", "load")), "doc_id")
     # A bucket goes to the lowest anchor of its members, so that its other bands go there too.
     unsettled = (
         members.groupBy("bucket")
@@ -249,10 +250,11 @@ def _link_across_blocks(
     inside = F.col("label") == F.col("largest")
     block = F.when(inside, F.col("outer") + _dealt("inner", -1)).otherwise(_dealt("outer", -1))
     partners = F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
+    tile = F.shiftleft(F.least(block, "partner"), 32) + F.greatest(block, "partner")
     placed = (
         join_groups(rows, crowds, ["anchor"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.coalesce(partners, F.lit(1)) - 1)))
-        .withColumn("tile", F.shiftleft(F.least(block, "partner"), 32) + F.greatest(block, "partner"))
+        .withColumn("tile", tile)
     )
     return _link_tiles(placed, method)
 

@@ -121,7 +121,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     """How often the mix takes each document, given a table of ``source`` and ``weight``.
 
     Returns per row ``doc_id``, ``size`` in words, its source's ``source_size`` and ``target``, the
-    words ``taken``, ``source`` and ``copies``. A source misses its target by at most half a document.
+    words ``taken``, ``source`` and ``copies``. A source is within half a document of its target.
 
     Null is a source like any other. A source without words or without a positive weight gives
     nothing. Null and empty texts have size 0, and long ones are never cut. Repeated rows each

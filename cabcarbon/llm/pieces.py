@@ -79,7 +79,7 @@ class PieceCodec:
         return rows.mapInArrow(spell, _extended(rows, "text string"))
 
     def encode_and_verify(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and if they ``round_trip`` to its text."""
+        """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and whether they ``round_trip``."""
         encoded = self.encode(docs.withColumn("text_hash", F.xxhash64("text")), keep=["text_hash"])
         return self.decode(encoded).select(
             "doc_id",
@@ -95,8 +95,10 @@ class PieceCodec:
         def trace(batches: Batches) -> Batches:
             for block in text_blocks(batches):
                 lattice, texts = Lattice(*shared.value), block["text"].fill_null("").to_pylist()
-                ids = lattice.trace(list(map(lattice.model.normalize, texts)) if normalize else texts)
-                ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=block["text"].is_null())
+                if normalize:
+                    texts = [lattice.model.normalize(text) for text in texts]
+                ids, is_null = lattice.trace(texts), block["text"].is_null()
+                ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=is_null)
                 yield block.drop_columns("text").append_column("ids", ids)
 
         return rows.mapInArrow(trace, _extended(rows.drop("text"), "ids array<int>"))
@@ -131,7 +133,8 @@ class PieceCodec:
                         chunks.append((at, margined, number, begin - start, end - start))
                 owners, *columns = map(pa.array, zip(*chunks, strict=True))
                 keys = block.select(["row", "digest"]).take(owners).columns
-                yield pa.record_batch(keys + columns, [*block.schema.names, "chunk", "begin", "end"])
+                names = [*block.schema.names, "chunk", "begin", "end"]
+                yield pa.record_batch(keys + columns, names)
 
         digest = F.sha2(F.concat(F.to_json("row"), "text"), 256).alias("digest")
         keyed = rows.select("row", digest, "text")
@@ -164,4 +167,4 @@ def _scan(chunks: pa.Table) -> pa.Table:
     states = best_states([np.frombuffer(r["matrix"]).reshape(len(r["entries"]), -1) for r in rows])
     for at, row in enumerate(rows):
         row.update(start=row["entries"][states[at]], stop=row["exits"][states[at + 1]])
-    return pa.table({key: [row[key] for row in rows] for key in ("digest", "chunk", "start", "stop")})
+    return pa.Table.from_pylist(rows).select(["digest", "chunk", "start", "stop"])

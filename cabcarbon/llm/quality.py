@@ -137,7 +137,7 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str] = GROUP) -> DataFram
 
 
 def _fences(sketches: DataFrame, keys: Sequence[str], policy: Policy, least: int) -> DataFrame:
-    """The ``fences``, by rule, of each merged sketch of at least so many documents."""
+    """The ``fence`` of each merged sketch of at least so many documents."""
     sketch = Window.partitionBy(*keys, "rule")
     ranked = merge_sketches(sketches, keys).withColumns(
         {
@@ -152,7 +152,8 @@ def _fences(sketches: DataFrame, keys: Sequence[str], policy: Policy, least: int
 
     floors = F.create_map(*(F.lit(c) for r in policy.rules for c in (r.name, r.least_spread)))
     margin = policy.spreads * F.greatest(F.expr("upper - lower"), floors[F.col("rule")])
-    fence = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))
+    low, high = F.col("lower") - margin, F.col("upper") + margin
+    fence = F.struct(low.alias("low"), high.alias("high"))
     return (
         ranked.where(F.col("total") >= least)
         .groupBy(*keys, "rule")

@@ -180,7 +180,8 @@ def _minimize_risk(patterns: pa.Table, size: int, prior: float, training: Traini
     held = patterns["held"].combine_chunks()
     rows, columns = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
     counts, is_positive = patterns["count"].to_numpy(), patterns["positive"].to_numpy()
-    positive, unlabelled = (counts * side / counts[side].sum() for side in (is_positive, ~is_positive))
+    sides = is_positive, ~is_positive
+    positive, unlabelled = (counts * side / counts[side].sum() for side in sides)
     penalty = training.shrinkage * prior / counts[is_positive].sum()
 
     model = np.append(np.zeros(size), np.log(prior / (1 - prior)))
@@ -207,12 +208,10 @@ def fit_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share between 0 and 1")
-    sample = materialize(
-        _sample(positives, training.max_positives, training.seed)
-        .withColumn("positive", F.lit(True))
-        .union(_sample(unlabelled, training.max_unlabelled, training.seed).select("*", F.lit(False))),
-        "toxicity-sample",
-    )
+    toxic = _sample(positives, training.max_positives, training.seed)
+    others = _sample(unlabelled, training.max_unlabelled, training.seed)
+    both = toxic.selectExpr("text", "true AS positive").union(others.selectExpr("text", "false"))
+    sample = materialize(both, "toxicity-sample")
     sizes = dict(sample.groupBy("positive").count().collect())
     if len(sizes) < 2 or prior in (0, 1):
         with np.errstate(divide="ignore"):

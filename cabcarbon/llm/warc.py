@@ -8,6 +8,7 @@ from cabcarbon.llm.web_pages import read_page
 
 # Payloads that become text: these media types or none, in these content codings or none.
 TEXT_TYPES = r"(?i)^(text/html|text/plain|application/xhtml\+xml|$)"
+CODING_HEADERS = ("Content-Encoding", "Transfer-Encoding")
 READABLE_CODINGS = r"(?i)^((x-)?gzip|deflate|identity|chunked|[, ])*$"
 
 # Fields that describe the capture, and therefore hold for its derivatives too.
@@ -49,7 +50,7 @@ def _with_page(responses: DataFrame) -> DataFrame:
     """Replace each payload by its length and, if it is text, by its ``page``."""
     headers = F.col("headers")
     content_type = F.coalesce(field(headers, "Content-Type"), F.lit(""))
-    codings = F.concat_ws(",", *(field(headers, f"{of}-Encoding") for of in ("Content", "Transfer")))
+    codings = F.concat_ws(",", *(field(headers, name) for name in CODING_HEADERS))
     is_text = headers.isNotNull() & content_type.rlike(TEXT_TYPES) & codings.rlike(READABLE_CODINGS)
     page = read_page(F.when(is_text, F.col("payload")), content_type, codings)
     return responses.withColumns({"page": page, "length": F.length("payload")}).drop("payload")
@@ -59,8 +60,8 @@ def _digests_agree() -> Column:
     """Whether the SHA-1 digests that a response states are right; null if it states none."""
     checks = []
     for actual, name in DIGEST_FIELDS.items():
-        stated = F.regexp_substr(F.upper(field(F.col("fields"), name)), F.lit("^SHA1:[A-Z2-7]{32}$"))
-        checks.append(stated == F.upper(actual))
+        stated = F.upper(field(F.col("fields"), name))
+        checks.append(F.when(stated.rlike("^SHA1:[A-Z2-7]{32}$"), stated == F.upper(actual)))
     return F.least(*checks)
 
 
@@ -83,9 +84,9 @@ def derive_records(records: DataFrame) -> DataFrame:
     """A ``metadata`` record for each response, and a ``conversion`` record if it holds text.
 
     Both refer to the response by its id and carry its target, date and stated digests, and the
-    metadata names the conversion as concurrent. Returns ``warc_type``, ``record_id``, ``refers_to``,
-    ``target_uri``, ``block_digest``, the response's ``source_payload_digest``, whether its stated
-    ``digests_agree`` with its bytes, and the whole ``record`` as text.
+    metadata names the conversion as concurrent. Returns ``warc_type``, ``record_id``,
+    ``refers_to``, ``target_uri``, ``block_digest``, the response's ``source_payload_digest``,
+    whether its stated ``digests_agree`` with its bytes, and the whole ``record`` as text.
 
     Null, malformed and other records yield nothing. A missing id or digest is computed from the
     record. An empty payload gives an empty conversion, and a long one is converted whole. A

@@ -17,7 +17,9 @@ BLOCK_ELEMENTS = (
 
 # Each pattern also ends with the page, so that unclosed markup is not searched again and again.
 TAG_REST = r"""(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+>?"""
-UNSEEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))", re.I | re.S)
+UNSEEN = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))", re.I | re.S
+)
 TITLE = re.compile(rf"<title\b{TAG_REST}([^<]*)", re.I)
 ANCHOR = re.compile(rf"<a\s{TAG_REST}", re.I)
 TARGET = re.compile(r"""\shref\s*=\s*(?:"([^"]*)|'([^']*)|([^\s>]+))""", re.I)
@@ -76,6 +78,7 @@ def read_page(payload: Column, content_type: Column, codings: Column) -> Column:
         if payload is None:
             return None
         text = decode_payload(bytes(payload), content_type, codings.lower())
-        return (None, text, []) if content_type.lower().startswith("text/plain") else parse_html(text)
+        is_plain = content_type.lower().startswith("text/plain")
+        return (None, text, []) if is_plain else parse_html(text)
 
     return page(payload, content_type, codings)

@@ -43,7 +43,8 @@ class PlainKatz:
 
     def probability(self, context, word):
         if count := self.after[context][word]:
-            return (count - self.discounts[len(context)].amounts[min(count, 6)]) / self.totals[context]
+            discount = self.discounts[len(context)].amounts[min(count, 6)]
+            return (count - discount) / self.totals[context]
         return self.weight(context) * (self.probability(context[1:], word) if context else 1)
 
     def _weight(self, context):
@@ -116,7 +117,8 @@ def test_odd_rows_are_summed_by_id(spark, tmp_path, learned):
 
 def test_the_sample_matches_the_recursion_and_beats_unigrams_on_held_out_texts(spark, data_dir):
     folder = str(data_dir / "sf0.001")
-    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    texts = dict(docs.select("doc_id", "text").collect())
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     plain = PlainKatz(text for doc_id, text in texts.items() if doc_id not in held_out)
     rows = queries.language_model_scores(spark, folder).collect()

@@ -58,8 +58,8 @@ def test_groups_chains_and_borderline_pairs_match_brute_force(spark, block_load)
 
 
 def test_signatures_agree_as_often_as_sets_overlap():
-    method = MinHash(bands=400)
-    signatures = method.signatures(method.shingle_sets(pa.array([prose(80_004, 0), prose(60_004, 0)])))
+    method, texts = MinHash(bands=400), pa.array([prose(80_004, 0), prose(60_004, 0)])
+    signatures = method.signatures(method.shingle_sets(texts))
     assert (signatures[0] == signatures[1]).mean() == pytest.approx(0.75, abs=0.03)
 
 

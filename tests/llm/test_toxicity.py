@@ -13,7 +13,7 @@ INSULTS = ["zorblat", "Quizzwump", "vexnutty"]
 @pytest.fixture(scope="module")
 def corpus(spark):
     """Every fifth text is toxic."""
-    texts = [f"{prose(60, n)} {INSULTS[n % 3]}!" if n % 5 == 0 else prose(60, n) for n in range(900)]
+    texts = [prose(60, n) + ("" if n % 5 else f" {INSULTS[n % 3]}!") for n in range(900)]
     return documents(spark, texts)
 
 
@@ -47,7 +47,8 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = table(spark, odd_rows(), DOCUMENTS)
     labels = table(spark, [(1000, None), (None, 1), (77, 1)], "doc_id long, toxic int")
     for known in (docs, docs.limit(0)):
-        assert {row.score for row in toxicity.fit_from_labels(known, labels).score(docs).collect()} == {0}
+        scored = toxicity.fit_from_labels(known, labels).score(docs)
+        assert {row.score for row in scored.collect()} == {0}
 
 
 def test_the_slopes_are_those_of_the_non_negative_risk():
@@ -59,7 +60,8 @@ def test_the_slopes_are_those_of_the_non_negative_risk():
         return -clean_risk if clean_risk < 0 else clean_risk + prior * positive @ (1 - scores) ** 2
 
     for logits in (np.array([0.3, 1.0, -1.0]), np.array([3.0, -2.0, -3.0])):
-        numeric = [(objective(logits + step) - objective(logits)) / 1e-7 for step in np.eye(3) * 1e-7]
+        steps = np.eye(3) * 1e-7
+        numeric = [(objective(logits + step) - objective(logits)) / 1e-7 for step in steps]
         slopes = toxicity.risk_slopes(logits, positive, unlabelled, prior)
         assert slopes == pytest.approx(numeric, abs=1e-6)
 

@@ -16,8 +16,8 @@ from tests.plans import planned
 
 PAGE = (
     "<html><head><title>Caf&eacute; list</title><script>var a='<p>no</p>'</script></head><body>"
-    '<!-- <a href="/hidden"> --><p>One <b>bold</b>\nline<p>1 &lt; 2 <a title="a>b" HREF="/x?a&amp;b">'
-    "größer</a></body></html>"
+    '<!-- <a href="/hidden"> --><p>One <b>bold</b>\nline<p>1 &lt; 2 '
+    '<a title="a>b" HREF="/x?a&amp;b">größer</a></body></html>'
 )
 TEXT = "Café list\nOne bold line\n1 < 2 größer"
 
@@ -75,7 +75,8 @@ def test_both_derivatives_are_linked_to_their_response(spark):
 
 def test_codings_and_character_sets_are_undone(spark):
     zipped = gzip.compress(PAGE.encode())
-    chunked = b"".join(b"%x\r\n%b\r\n" % (len(part), part) for part in (zipped[:9], zipped[9:], b""))
+    parts = zipped[:9], zipped[9:], b""
+    chunked = b"".join(b"%x\r\n%b\r\n" % (len(part), part) for part in parts)
     records = [
         response("latin", PAGE.encode("latin-1"), "content-type: TEXT/HTML; charset=ISO-8859-1"),
         response("zipped", chunked, "Content-Encoding: gzip\r\nTransfer-Encoding: chunked"),
@@ -88,18 +89,20 @@ def test_codings_and_character_sets_are_undone(spark):
 
 def test_odd_records(spark):
     long, twice = prose(200_000, 0), response("twice", b"")
+    left_out = dict.fromkeys(["WARC_Record_ID", "WARC_Payload_Digest", "WARC_Block_Digest"])
     records = [
         *(None, b"", b"\xff not a record\r\n\r\n", response("request", b"", WARC_Type="request")),
         *(twice, twice, response("long", long.encode())),
         response("image", b"\x89\xff\r\n\r\n\x00", "Content-Type: image/png"),
         response("forged", b"x", WARC_Payload_Digest=sha1(b"y")),
-        response("bare", b"x", WARC_Record_ID=None, WARC_Payload_Digest=None, WARC_Block_Digest=None),
+        response("bare", b"x", **left_out),
     ]
     rows = derived(spark, records).collect()
     found = Counter((row.target_uri.rpartition("/")[2], row.digests_agree) for row in rows)
     expected = {"twice": (True, 4), "long": (True, 2), "image": (True, 1), "forged": (False, 2)}
     assert found == {("bare", None): 2} | {(key, ok): n for key, (ok, n) in expected.items()}
-    assert {parsed(row.record)[1] for row in rows if row.warc_type == "conversion"} == {"", long, "x"}
+    texts = {parsed(row.record)[1] for row in rows if row.warc_type == "conversion"}
+    assert texts == {"", long, "x"}
     assert len({row.record_id for row in rows}) == len(rows) - 2
     assert all(row.refers_to and row.source_payload_digest for row in rows)
     assert derived(spark, []).isEmpty()
