@@ -16,11 +16,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.blocks import Words, distinct, hash_strings, scramble, split_words, text_blocks
-from cabcarbon.llm.frames import with_ids, without_ids
+from cabcarbon.llm.frames import with_ids
 from cabcarbon.sources.scratch import materialize
 
 THRESHOLD = 0.3
@@ -77,10 +77,6 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _valid_text(docs: DataFrame, *others: str) -> DataFrame:
-    return docs.select(*others, F.make_valid_utf8("text").alias("text"))
-
-
 class ToxicityModel(NamedTuple):
     """A logistic model: feature hashes, their weights, and the logit of a text without any."""
 
@@ -88,29 +84,38 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
     bias: float
 
+    def score_of(self, text: Column) -> Column:
+        """A score from 0 to 1. Null and empty texts get the lowest; long ones are read whole."""
+
+        @F.arrow_udf("double")
+        def toxicity(texts: pa.Array) -> pa.Array:
+            logits = []
+            for block in text_blocks([pa.record_batch({"text": texts})]):
+                rows, held = _presence(*_features(block["text"]), self.features)
+                logits.append(self.bias + np.bincount(rows, self.weights[held], block.num_rows))
+            return pa.array(_sigmoid(np.concatenate(logits)))
+
+        return toxicity(F.make_valid_utf8(text))
+
     def score(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id`` and its ``score`` from 0 to 1, which depends on the text alone.
+        """Each row's ``doc_id`` and the ``score`` of its text.
 
-        Null and empty texts get the lowest score, and long ones are read whole. Repeated rows and
-        rows without an id are each scored. Other columns are ignored; an empty table stays empty.
+        Repeated rows and rows without an id are each scored. Other columns are ignored, and an
+        empty table stays empty.
         """
+        return docs.select("doc_id", self.score_of(F.col("text")).alias("score"))
 
-        def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches):
-                rows, held = _presence(*_features(block["text"]), self.features)
-                logits = self.bias + np.bincount(rows, self.weights[held], block.num_rows)
-                yield pa.record_batch({"doc_id": block["doc_id"], "score": _sigmoid(logits)})
 
-        texts = _valid_text(docs, F.col("doc_id").cast("long"))
-        return texts.mapInArrow(score_blocks, "doc_id long, score double")
+def _lot(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "text")
 
 
 def _sample(docs: DataFrame, bound: int, seed: int) -> DataFrame:
     """The distinct texts with the lowest hashes, at most ``bound`` of them."""
-    lot = F.xxhash64(F.lit(seed), "text")
+    lot = _lot(seed)
     lowest = docs.select(lot.alias("lot")).distinct().orderBy("lot").limit(bound)
     cutoff = lowest.agg(F.max("lot")).first()[0]
-    return _valid_text(docs.where(lot <= F.lit(cutoff))).distinct()
+    return docs.where(lot <= F.lit(cutoff)).selectExpr("make_valid_utf8(text) AS text").distinct()
 
 
 def _telling_features(
@@ -231,19 +236,20 @@ def fit_from_labels(
     Labels of 0 serve only to estimate the prior. Null labels and labels of other documents are
     ignored; without any label the prior is 0.
     """
-    prior = (
-        docs.select("doc_id", F.xxhash64("text").alias("content"))
+    is_toxic = F.col("toxic") == 1
+    labelled = materialize(
+        docs.select("doc_id", _lot(training.seed).alias("lot"))
         .join(labels.select("doc_id", "toxic"), "doc_id")
-        .groupBy("content")
-        .agg(F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
-        .agg(F.avg("toxic"))
-        .first()[0]
+        .groupBy("lot")
+        .agg(F.max(is_toxic.cast("int")).alias("toxic"), F.min("doc_id").alias("doc_id")),
+        "labelled",
     )
-    confirmed = labels.where("toxic = 1 AND doc_id IS NOT NULL")
-    return fit_toxicity(with_ids(docs, confirmed), docs, prior or 0.0, training)
+    prior = labelled.agg(F.avg("toxic")).first()[0] or 0.0
+    # Drawing the sample of positives by their ids spares a join that would shuffle all texts.
+    drawn = labelled.where(is_toxic).orderBy("lot").limit(training.max_positives)
+    return fit_toxicity(with_ids(docs, drawn), docs, prior, training)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold; rows that share an id stay or go together."""
-    rejected = model.score(docs).where(F.col("score") >= threshold)
-    return without_ids(docs, materialize(rejected, "toxic"))
+    """The rows that score below the threshold, each by its own text and without a shuffle."""
+    return docs.where(model.score_of(F.col("text")) < threshold)
