@@ -41,7 +41,9 @@ from cabcarbon.sources.scratch import materialize
 # So many shingles stay in the processor's cache while all hash functions pass over them.
 CACHED_SHINGLES = 1 << 15
 
-# A document loads its block like so many more shingles, which bounds the documents per block.
+# A document's load is about its words and so many more, which bounds the documents of a block. A
+# giant one counts as one block, since more blocks could not split it.
+WORD_BYTES = 6
 DOCUMENT_LOAD = 500
 
 
@@ -281,7 +283,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 
     members = _bucket_members(originals, method)
     anchors = materialize(members.groupBy("doc_id").agg(F.min("pivot").alias("anchor")), "anchors")
-    load = F.octet_length("text") / 6 + DOCUMENT_LOAD
+    load = F.least(F.octet_length("text") / WORD_BYTES + DOCUMENT_LOAD, F.lit(method.block_load))
     candidates = materialize(
         texts.join(broadcast_if_small(anchors), "doc_id").withColumn("load", load), "candidates"
     )
