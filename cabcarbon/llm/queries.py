@@ -1,12 +1,19 @@
-"""Each corpus operator with its production settings, over the tables of a folder."""
+"""Each corpus operator with its production settings, over the tables of a folder.
+
+Where DuckDB can state a result by brute force, its statement stands beside the query.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabcarbon.llm.expressions import WORD
 from cabcarbon.llm.frames import number_rows, read_table
 from cabcarbon.llm.grid_join import near_duplicate_vectors
 from cabcarbon.llm.katz import fit_katz
 from cabcarbon.llm.katz_scoring import score_katz
+from cabcarbon.llm.license_notices import NOTICES
 from cabcarbon.llm.licenses import find_licenses
 from cabcarbon.llm.minhash import near_duplicates
 from cabcarbon.llm.mixing import Mix, plan_mix
@@ -66,6 +73,32 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id").join(found, "doc_id", "left").withColumns(lists)
 
 
+LICENSE_REPORT_SQL = rf"""
+WITH notices(template, license, text) AS (
+    VALUES {", ".join(f"($${name}$$, $${spdx}$$, $${text}$$)" for name, spdx, text in NOTICES)}
+),
+tokens AS (
+    SELECT *, regexp_extract_all(lower(text), '[\pL\pN]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT * FROM notices)
+),
+shingles AS (
+    SELECT DISTINCT doc_id, template, license,
+        unnest([words[n:n + 2] FOR n IN range(1, len(words) - 1)]) AS shingle
+    FROM tokens
+),
+wanted AS (
+    SELECT *, count(*) OVER (PARTITION BY template) AS size FROM shingles WHERE template IS NOT NULL
+),
+matches AS (
+    SELECT held.doc_id, wanted.template, wanted.license, count(*) / min(size) AS share
+    FROM shingles AS held JOIN wanted USING (shingle) GROUP BY ALL HAVING share >= 0.8
+)
+SELECT doc_id, list_sort(list_distinct(list(license))) AS licenses,
+    list_sort(list_distinct(list(template))) AS templates, max(share) AS containment
+FROM documents LEFT JOIN matches USING (doc_id) GROUP BY doc_id
+"""
+
+
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     return PieceCodec(spark).encode_and_verify(read_table(spark, folder, "documents"))
@@ -120,11 +153,59 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"))
 
 
+# To follow `nodes` (id) and `links` (id, other), which has both directions.
+COMPONENTS = """
+reached(id, lower_id) AS (
+    SELECT id, id FROM nodes
+    UNION SELECT other, lower_id FROM reached JOIN links USING (id) WHERE lower_id < other
+),
+components AS (SELECT id, min(lower_id) AS component_id FROM reached GROUP BY id)"""
+
+NEAR_DUPLICATE_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE tokens AS MATERIALIZED (
+    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS lowered,
+        regexp_extract_all(lowered, '{WORD}') AS words
+    FROM documents
+),
+nodes AS (
+    SELECT doc_id AS id,
+        coalesce(list_distinct([
+            array_to_string(words[n:n + 4], ' ')
+            FOR n IN range(1, len(words) + 1) IF n = 1 OR n + 4 <= len(words)
+        ]), []) AS shingles
+    FROM tokens
+),
+held AS (SELECT id, len(shingles) AS size, unnest(shingles) AS shingle FROM nodes),
+links AS (
+    SELECT a.id, b.id AS other FROM held AS a JOIN held AS b USING (shingle)
+    GROUP BY a.id, b.id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+), {COMPONENTS}
+SELECT id AS doc_id, len(shingles) AS n_shingles, component_id, id = component_id AS kept
+FROM nodes JOIN components USING (id)
+"""
+
+
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's number of links and its group, at a cosine of 0.9."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
 
 
+NEAR_DUPLICATE_EMBEDDINGS_SQL = f"""
+WITH RECURSIVE nodes AS (SELECT vec_id AS id, embedding::DOUBLE[] AS vector FROM embeddings),
+usable AS MATERIALIZED (
+    SELECT * FROM nodes
+    WHERE len([x FOR x IN vector IF isfinite(x)]) = len(vector)
+        AND len([x FOR x IN vector IF x <> 0]) > 0
+),
+links AS (
+    SELECT a.id, b.id AS other FROM usable AS a JOIN usable AS b
+    ON a.id <> b.id AND list_cosine_similarity(a.vector, b.vector) >= 0.9
+), {COMPONENTS}
+SELECT id AS vec_id, count(other) AS n_links, component_id, id = component_id AS kept
+FROM components LEFT JOIN links USING (id) GROUP BY ALL
+"""
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts, and its verdict under the thresholds of its language and source."""
     return assess_quality(read_table(spark, folder, "documents")).select(
