@@ -56,12 +56,9 @@ class PieceCodec:
         each get a row. Other columns are ignored, and an empty table stays empty. Where a unigram
         model scores two encodings equally, either may be chosen.
         """
-        row = F.struct("doc_id", *map(named, keep)).alias("row")
-        text = F.make_valid_utf8("text").alias("text")
-        is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > self._size
-        short = self._trace(docs.where(~is_long).select(row, text), normalize=True)
-        long = self._encode_in_chunks(docs.where(is_long).select(row, text))
-        return short.union(long).select("row.*", "ids")
+        short, long = self._by_length(docs, keep)
+        encoded = self._trace(short, normalize=True).union(self._encode_in_chunks(long))
+        return encoded.select("row.*", "ids")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Set the column ``text`` to what the column ``ids`` spells, and keep all others.
@@ -79,17 +76,29 @@ class PieceCodec:
         return rows.mapInArrow(spell, _extended(rows, "text string"))
 
     def encode_and_verify(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and whether they ``round_trip``."""
-        encoded = self.encode(docs.withColumn("text_hash", F.xxhash64("text")), keep=["text_hash"])
-        return self.decode(encoded).select(
-            "doc_id",
+        """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and whether they ``round_trip``.
+
+        This is ``decode`` after ``encode``, but needs one Python worker per task instead of two.
+        """
+        hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+        short, long = self._by_length(hashed, ["text_hash"])
+        decoded = self._trace(short, normalize=True, decode=True)
+        return decoded.union(self.decode(self._encode_in_chunks(long))).select(
+            "row.doc_id",
             F.array_size("ids").cast("long").alias("n_tokens"),
-            (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
+            (F.xxhash64("text") == F.col("row.text_hash")).alias("round_trip"),
             "ids",
         )
 
-    def _trace(self, rows: DataFrame, normalize: bool) -> DataFrame:
-        """Replace the ``text`` of rows by its ``ids``."""
+    def _by_length(self, docs: DataFrame, keep: Sequence[str]) -> list[DataFrame]:
+        """The ``row`` and ``text`` of the documents that fit one chunk, and of the others."""
+        row = F.struct("doc_id", *map(named, keep)).alias("row")
+        text = F.make_valid_utf8("text").alias("text")
+        is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > self._size
+        return [docs.where(side).select(row, text) for side in (~is_long, is_long)]
+
+    def _trace(self, rows: DataFrame, normalize: bool, decode: bool = False) -> DataFrame:
+        """Replace the ``text`` of rows by its ``ids``, and with ``decode``, by what they spell."""
         shared = self._shared
 
         def trace(batches: Batches) -> Batches:
@@ -99,9 +108,11 @@ class PieceCodec:
                     texts = [lattice.model.normalize(text) for text in texts]
                 ids, is_null = lattice.trace(texts), block["text"].is_null()
                 ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=is_null)
-                yield block.drop_columns("text").append_column("ids", ids)
+                block = block.drop_columns("text").append_column("ids", ids)
+                yield block.append_column("text", lattice.decode(ids)) if decode else block
 
-        return rows.mapInArrow(trace, _extended(rows.drop("text"), "ids array<int>"))
+        added = "ids array<int>, text string" if decode else "ids array<int>"
+        return rows.mapInArrow(trace, _extended(rows.drop("text"), added))
 
     def _encode_in_chunks(self, rows: DataFrame) -> DataFrame:
         chunks = materialize(self._with_matrices(self._chunks(rows)), "chunks")
