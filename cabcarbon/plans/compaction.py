@@ -65,7 +65,7 @@ def _with_file_keys(rows: DataFrame, rows_per_file: int) -> DataFrame:
     A row's rank is the rows of all earlier hours plus its rank in its own, so that no task sorts a
     whole group.
     """
-    lot = F.pmod(trip_fingerprint(), F.lit(UNDATED_LOTS))
+    lot = F.pmod(F.xxhash64(trip_fingerprint(), "source_file"), F.lit(UNDATED_LOTS))
     columns = rows.columns
     hour = F.coalesce(slot("pickup_datetime", HOUR), lot)
     rows = rows.withColumns({"group": _group(), "hour": hour})

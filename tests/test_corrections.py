@@ -11,7 +11,7 @@ from cabcarbon.schemas import EMISSION_REVISIONS, RAW_TRIPS, WALL_CLOCK, schema
 from cabcarbon.sources.literals import literal_frame
 from cabcarbon.sources.table import Table
 from cabcarbon.sources.warehouse import other_deliveries
-from tests.builders import LOOKUP, data_files, frame, lookup_frame, raw_frame, trip, values
+from tests.builders import LOOKUP, data_files, frame, land, lookup_frame, raw_frame, trip, values
 from tests.comparison import assert_same_rows
 
 
@@ -72,6 +72,21 @@ def test_only_a_newer_issue_replaces_a_file(spark, warehouse):
     assert stored == [("a", 2.0, 2), ("b", 10.0, None), ("c", 3.0, 2)]
 
 
+def test_an_original_that_lands_late_does_not_undo_its_reissue(spark, tmp_path, warehouse):
+    corrections.apply_reissues(issue(spark, 1, [trip(miles=1.0)]), warehouse)
+    assert load.load_new_files(land(tmp_path / "landing", [trip()]), warehouse) == 0
+    assert values(warehouse.raw_trips.read(), "trip_distance") == [1.0]
+
+
+def test_a_shared_trip_lasts_until_its_last_file_withdraws_it(spark, warehouse):
+    load.store_raw(raw_frame(spark, [trip(source_file=name) for name in "abc"]), warehouse)
+    for name, holders in (("b", ["a"]), ("a", ["c"]), ("c", [])):
+        corrections.dedupe_in_place(warehouse.raw_trips)
+        corrections.apply_reissues(issue(spark, 1, [trip(miles=1.0, source_file=name)]), warehouse)
+        shared = warehouse.raw_trips.read().where("trip_distance = 10")
+        assert values(shared, "source_file") == holders
+
+
 def test_a_half_replaced_file_is_completed(spark, warehouse):
     reissued = issue(spark, 1, [trip(miles=1.0), trip(miles=2.0)])
     warehouse.raw_trips.write(reissued.limit(1))
