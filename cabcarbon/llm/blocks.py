@@ -11,6 +11,9 @@ import xxhash
 
 BLOCK_BYTES = 4 << 20
 
+# Words up to this length are hashed all at once, and the few longer ones one by one.
+SHORT_WORD_BYTES = 48
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -58,6 +61,35 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(as_bytes))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many words ``split_words`` finds in each text, and a 64-bit hash of each of them.
+
+    It makes no strings: words are read from the bytes of the block, eight at a time.
+    """
+    lowered = pc.ascii_lower(texts).cast(pa.string()).fill_null("")
+    ended = pc.binary_join_element_wise(lowered, "", " ")
+    bounds = offsets(pc.binary_length(ended).to_numpy())
+    data = np.frombuffer(ended.buffers()[2], np.uint8, bounds[-1])
+    data = np.pad(data, (1, 8), constant_values=ord(" "))
+    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    starts, ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
+    eights = np.ndarray(len(data) - 8, "<u8", data, offset=1, strides=1)
+
+    def next_bytes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return eights[at] << (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+
+    lengths = ends - starts
+    hashes = scramble(next_bytes(starts, lengths)) + lengths.view(np.uint64) * GOLDEN
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, SHORT_WORD_BYTES, 8):
+        more = next_bytes(starts[longer] + done, lengths[longer] - done)
+        hashes[longer] = scramble(hashes[longer] ^ more)
+        longer = longer[lengths[longer] > done + 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] + 1 : ends[word] + 1])
+    return np.diff(np.searchsorted(starts, bounds)), hashes
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit integers in which every bit depends on all others."""
     values = values.view(np.uint64) + GOLDEN

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.blocks import offsets, run_starts, split_words, text_blocks
+from cabcarbon.llm.blocks import offsets, run_starts, text_blocks
 from cabcarbon.llm.ngram_shards import (
     BOUNDARY,
     Discounts,
@@ -53,6 +53,7 @@ from cabcarbon.sources.table import Table
 SUMMARY_FILE = "summary.json"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SHARDS_PER_TASK = 4
+WORD_COUNT_BYTES = 32 << 20
 TRIGRAMS, BIGRAMS = range(2)
 
 Batches = Iterator[pa.RecordBatch]
@@ -150,12 +151,10 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            parts = [[np.array([BOUNDARY]), np.array([batch.num_rows])]]
-            for block in text_blocks([batch]):
-                words = split_words(block["text"])
-                parts.append([word_hashes(words.vocabulary), np.bincount(words.codes)])
-            yield pa.record_batch(tally(*stack(parts, 2)), ["word", "count"])
+        for block in text_blocks(batches, WORD_COUNT_BYTES):
+            hashes = [word_hashes(part["text"])[1] for part in text_blocks([block])]
+            tokens = np.concatenate([np.full(block.num_rows, BOUNDARY), *hashes])
+            yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["word", "count"])
 
     partial = texts.mapInArrow(count, "word long, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from cabcarbon.llm.blocks import hash_strings, offsets, ranges, run_starts, scramble, split_words
+from cabcarbon.llm.blocks import hash_words, offsets, ranges, run_starts, scramble
 
 # One token stands for both ends of a text: as a context it is the start, as a word the end.
 BOUNDARY = 0
@@ -20,9 +20,10 @@ BOUNDARY = 0
 SLICE_TOKENS = 1 << 20
 
 
-def word_hashes(vocabulary: pa.Array) -> np.ndarray:
-    """Positive hashes of words, all far above any rank."""
-    return (hash_strings(vocabulary) >> 2 | 1 << 62).view(np.int64)
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of each text, and their hashes: positive, and far above any rank."""
+    counts, hashes = hash_words(texts)
+    return counts, (hashes >> 2 | 1 << 62).view(np.int64)
 
 
 def gram_keys(*words: np.ndarray) -> np.ndarray:
@@ -52,14 +53,13 @@ class Lexicon(NamedTuple):
 
     def trigrams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         """The row, first, middle and last word at every token of a block, in bounded slices."""
-        words = split_words(texts)
-        hashes = word_hashes(words.vocabulary)
+        counts, hashes = word_hashes(texts)
         ranks = self.index.get_indexer(hashes)
-        starts = offsets(words.counts + 3)
+        starts = offsets(counts + 3)
         padded = np.full(starts[-1], BOUNDARY)
-        padded[ranges(starts[:-1] + 2, words.counts)] = np.where(ranks < 0, hashes, ranks)[words.codes]
-        places = ranges(starts[:-1], words.counts + 1)
-        rows = np.repeat(np.arange(len(texts), dtype=np.int32), words.counts + 1)
+        padded[ranges(starts[:-1] + 2, counts)] = np.where(ranks < 0, hashes, ranks)
+        places = ranges(starts[:-1], counts + 1)
+        rows = np.repeat(np.arange(len(texts), dtype=np.int32), counts + 1)
         for start in range(0, len(places), SLICE_TOKENS):
             at = places[start : start + SLICE_TOKENS]
             yield rows[start : start + SLICE_TOKENS], padded[at], padded[1:][at], padded[2:][at]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cabcarbon.llm import blocks, frames, parcels
 from tests.llm.corpora import lowest_reachable, table, tokens_of
 
+PIECES = [*"aAÄ\0\x08\x0e \t\r", "x" * 7, "x" * 47]
 LONGS = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 2**24 + 1)
 
 
@@ -20,6 +21,14 @@ def test_blocks_split_at_ascii_white_space_only(texts):
     assert words.vocabulary.take(words.codes).to_pylist() == sum(map(tokens_of, texts), [])
 
 
+@given(st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join), min_size=1))
+def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
+    counts, hashes = blocks.hash_words(pa.array(["skipped", *texts]).slice(1))
+    assert counts.tolist() == [len(tokens_of(text)) for text in texts]
+    words = sum(map(tokens_of, texts), [])
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), min_size=1))
 def test_merged_labels_are_the_lowest_reachable(links):
     labels = np.arange(20)
