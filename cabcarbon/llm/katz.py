@@ -12,7 +12,7 @@ A task holds one shard, which includes all distinct words after each of its two-
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import compress
@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.blocks import offsets, run_starts, text_blocks
+from cabcarbon.llm.blocks import offsets, rows_of, run_starts, text_blocks
 from cabcarbon.llm.ngram_shards import (
     BOUNDARY,
     Discounts,
@@ -34,19 +34,8 @@ from cabcarbon.llm.ngram_shards import (
     word_hashes,
     word_totals,
 )
-from cabcarbon.llm.parcels import (
-    PARCEL,
-    deliveries,
-    pack,
-    parcel_batch,
-    post,
-    rows_of,
-    sort_order,
-    stack,
-    tally,
-    tally_all,
-    unpack,
-)
+from cabcarbon.llm.parcels import pack, sort_order, stack, tally, tally_all, unpack
+from cabcarbon.llm.routing import PARCEL, Batches, Parcels, Router, parcel_batch
 from cabcarbon.sources.storage import Storage, join
 from cabcarbon.sources.table import Table
 
@@ -56,8 +45,6 @@ SHARDS_PER_TASK = 4
 WORD_COUNT_BYTES = 32 << 20
 TRIGRAMS, BIGRAMS = range(2)
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class Katz:
@@ -69,6 +56,11 @@ class Katz:
     cutoff: int = 5
     shard_tokens: int = 1_000_000
     lexicon_words: int = 1 << 20
+    fan_out: int = 256
+
+    def __post_init__(self) -> None:
+        if min(self.cutoff, self.shard_tokens) < 1 or self.fan_out < 2:
+            raise ValueError("The cutoff and shard size must be positive, and the fan-out above 1")
 
 
 @dataclass(frozen=True)
@@ -82,6 +74,7 @@ class KatzModel:
     shards: int
     lexicon_count: int
     split_count: int
+    fan_out: int
     frequencies: list[list[int]]
 
     @classmethod
@@ -123,14 +116,10 @@ class KatzModel:
         fields = pd.Index(words[order]), counts[order], split_words, self.shards
         return self.spark.sparkContext.broadcast(fields)
 
-    def tasks(self) -> int:
-        """Over how many tasks parcels are dealt."""
-        return max(shuffle_partitions(self.spark), self.shards // SHARDS_PER_TASK)
-
-    def deliver(self, parcels: DataFrame, task: Callable, schema: str) -> DataFrame:
-        """Run a task over the parcels of each shard and lane, in the order of their kinds."""
-        dealt = parcels.repartition(self.tasks(), "shard", "lane")
-        return dealt.sortWithinPartitions("shard", "lane", "kind").mapInArrow(task, schema)
+    def router(self) -> Router:
+        """The way to the model's shards, and to as many groups of documents as there are tasks."""
+        tasks = max(shuffle_partitions(self.spark), self.shards // SHARDS_PER_TASK)
+        return Router(max(self.shards, tasks), tasks, self.fan_out)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -175,56 +164,59 @@ def _summarise_words(words: DataFrame, settings: Katz) -> dict:
         "shards": max(math.ceil(tokens / settings.shard_tokens), 1),
         "lexicon_count": min(compress(sizes, fitting), default=tokens + 1),
         "split_count": settings.shard_tokens // 8,
+        "fan_out": settings.fan_out,
         "frequencies": [[sizes.get(count, 0) for count in range(settings.cutoff + 2)]],
     }
 
 
-def _count_ngrams(texts: DataFrame, model: KatzModel, shared: Broadcast, settings: Katz) -> DataFrame:
+def _count_ngrams(
+    texts: DataFrame, model: KatzModel, shared: Broadcast, settings: Katz
+) -> DataFrame:
     """Count trigrams in the shards of their bigrams, then move them to those of their contexts."""
+    router = model.router()
 
     def count_blocks(batches: Batches) -> Batches:
         lexicon = Lexicon(*shared.value)
         for block in text_blocks(batches):
             for _, first, middle, last in lexicon.trigrams(block["text"]):
                 counted = tally(middle, last, first, np.ones(len(last), np.int64))
-                yield post(lexicon.shard_of(*counted[:2]), counted, TRIGRAMS)
-
-    def add_up(batches: Batches) -> Batches:
-        for shard, parcels in deliveries(batches):
-            parts = (unpack(parcel["data"]) for parcel in parcels)
-            middle, last, first, counts = tally_all(parts, 4, 2 * settings.shard_tokens)
-            lower, starts = run_totals(counts, middle, last), run_starts(middle, last)
-            bigrams = pack([middle[starts], last[starts], lower[starts]], ordered=2)
-            yield parcel_batch([shard], [0], BIGRAMS, [bigrams])
-            shards = Lexicon(*shared.value).shard_of(middle, first)
-            yield post(shards, [middle, last, first, counts, lower], TRIGRAMS)
+                yield router.post(lexicon.shard_of(*counted[:2]), counted, TRIGRAMS)
+
+    def add_up(shard: int, parcels: Parcels) -> Batches:
+        parts = (unpack(parcel["data"]) for parcel in parcels)
+        middle, last, first, counts = tally_all(parts, 4, 2 * settings.shard_tokens)
+        lower, starts = run_totals(counts, middle, last), run_starts(middle, last)
+        bigrams = pack([middle[starts], last[starts], lower[starts]], ordered=2)
+        yield parcel_batch([shard], BIGRAMS, [bigrams])
+        shards = Lexicon(*shared.value).shard_of(middle, first)
+        yield router.post(shards, [middle, last, first, counts, lower], TRIGRAMS)
 
     def frequencies(counts: np.ndarray) -> np.ndarray:
         return np.bincount(counts[counts <= settings.cutoff + 1], minlength=settings.cutoff + 2)
 
-    def arrange(batches: Batches) -> Batches:
-        for shard, parcels in deliveries(batches):
-            parts = {TRIGRAMS: [], BIGRAMS: []}
-            for parcel in parcels:
-                parts[parcel["kind"]].append(unpack(parcel["data"]))
-            middle, last, first, counts, lower = stack(parts.pop(TRIGRAMS), 5)
-            bigrams, order = stack(parts.pop(BIGRAMS), 3), sort_order([middle, first, last])
-            row = {
-                "shard": shard,
-                "trigrams": pack([column[order] for column in (middle, first, last, counts)], 2),
-                "lower_counts": pack([lower[order]]),
-                "bigrams": pack(bigrams, ordered=2),
-                "trigram_tokens": counts.sum(),
-                "bigram_tokens": bigrams[-1].sum(),
-                "frequencies": np.append(frequencies(bigrams[-1]), frequencies(counts)),
-            }
-            yield pa.RecordBatch.from_pylist([row])
-
-    counted = model.deliver(texts.mapInArrow(count_blocks, PARCEL), add_up, PARCEL)
+    def arrange(shard: int, parcels: Parcels) -> Batches:
+        parts = {TRIGRAMS: [], BIGRAMS: []}
+        for parcel in parcels:
+            parts[parcel["kind"]].append(unpack(parcel["data"]))
+        middle, last, first, counts, lower = stack(parts.pop(TRIGRAMS), 5)
+        bigrams, order = stack(parts.pop(BIGRAMS), 3), sort_order([middle, first, last])
+        row = {
+            "shard": shard,
+            "trigrams": pack([column[order] for column in (middle, first, last, counts)], 2),
+            "lower_counts": pack([lower[order]]),
+            "bigrams": pack(bigrams, ordered=2),
+            "trigram_tokens": counts.sum(),
+            "bigram_tokens": bigrams[-1].sum(),
+            "frequencies": np.append(frequencies(bigrams[-1]), frequencies(counts)),
+        }
+        yield pa.RecordBatch.from_pylist([row])
+
+    of_blocks = router.relayed(texts.mapInArrow(count_blocks, PARCEL))
+    counted = router.relayed(router.deliver(of_blocks, add_up, PARCEL))
     # An empty parcel gives a row also to a shard in which no n-gram falls.
     empty = F.lit(pack(stack([], 3)))
-    every_shard = model.spark.range(model.shards).select("id", F.lit(0), F.lit(BIGRAMS), empty)
-    return model.deliver(
+    every_shard = model.spark.range(model.shards).select("id", F.lit(1), F.lit(BIGRAMS), empty)
+    return router.deliver(
         counted.union(every_shard),
         arrange,
         "shard long, trigrams binary, lower_counts binary, bigrams binary,"
@@ -233,7 +225,7 @@ def _count_ngrams(texts: DataFrame, model: KatzModel, shared: Broadcast, setting
 
 
 def _pair_backoffs(model: KatzModel, shared: Broadcast) -> DataFrame:
-    """Per shard, the log10 backoff weight of each two-word context, in the order of its trigrams."""
+    """Per shard, the log10 backoff weight of each two-word context, in its trigrams' order."""
     bigram_discounts, trigram_discounts = model.discounts(2), model.discounts(3)
 
     def weigh(batches: Batches) -> Batches:

@@ -6,7 +6,7 @@ that the table of words. Each step returns sums per document, so the texts thems
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter
@@ -20,15 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cabcarbon.llm.blocks import run_starts, scramble, text_blocks
-from cabcarbon.llm.katz import Batches, KatzModel, releasing_shuffles, shuffle_partitions
+from cabcarbon.llm.katz import KatzModel, releasing_shuffles, shuffle_partitions
 from cabcarbon.llm.ngram_shards import Lexicon, Lookup, run_totals, word_totals
-from cabcarbon.llm.parcels import PARCEL, deliveries, post, sort_order, stack, unpack
+from cabcarbon.llm.parcels import sort_order, unpack
+from cabcarbon.llm.routing import PARCEL, PARCELS_AT_ONCE, Batches, Parcels, Router, unpacked
 from cabcarbon.sources.scratch import materialize
 
 # Kinds of parcels. They sort after the model's, so that a task has its shard before any question.
 QUESTIONS, PARTIAL_SUMS, RARE_WORDS = range(10, 13)
-ROWS_AT_ONCE = 1 << 18
-PARCELS_AT_ONCE = 64
 NO_ID = -(2**63)
 
 SUMS = ("n_tokens", "n_known", "log_counts", "score")
@@ -56,62 +55,53 @@ def _per_document(doc_ids: np.ndarray, *terms: np.ndarray) -> list[np.ndarray]:
     return [ids, *(np.bincount(rows, term) for term in terms)]
 
 
-def _to_documents(kind: int, columns: list[np.ndarray], groups: int) -> pa.RecordBatch:
-    """Parcels for so many groups of documents, of rows whose first column is the document."""
-    return post((scramble(columns[0]) % np.uint64(groups)).view(np.int64), columns, kind)
+def _to_documents(router: Router, kind: int, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """Post rows whose first column is a document to that document's group."""
+    groups = scramble(columns[0]) % np.uint64(router.tasks)
+    return router.post(groups.view(np.int64), columns, kind)
 
 
-def _partial_sums(doc_ids: np.ndarray, terms: list[np.ndarray], groups: int) -> pa.RecordBatch:
+def _partial_sums(router: Router, doc_ids: np.ndarray, terms: list[np.ndarray]) -> pa.RecordBatch:
     ids, tokens, known, *logs = _per_document(doc_ids, *terms)
     counts = [tokens.astype(np.int64), (tokens - known).astype(np.int64)]
-    return _to_documents(PARTIAL_SUMS, [ids, *counts, *(log.view(np.int64) for log in logs)], groups)
+    as_bits = [log.view(np.int64) for log in logs]
+    return _to_documents(router, PARTIAL_SUMS, [ids, *counts, *as_bits])
 
 
-def _gather(batches: Batches) -> Batches:
+def _gather(shard: int, parcels: Parcels) -> Batches:
     """Turn the parcels that shards sent out into ``ANSWERS``, adding up each document's sums."""
-    for shard, parcels in deliveries(batches):
-        for kind, alike in groupby(parcels, itemgetter("kind")):
-            if kind == QUESTIONS:
-                for some in batched(alike, PARCELS_AT_ONCE):
-                    yield _answers(shard=[shard] * len(some), data=[one["data"] for one in some])
-            elif kind == RARE_WORDS:
-                for doc_ids, roles, words in _unpacked(alike, 3):
-                    yield _answers(doc_id=doc_ids, word=words, is_context=roles > 0)
-            else:
-                for doc_ids, tokens, unknown, *logs in _unpacked(alike, 5):
-                    logs = (log.view(np.float64) for log in logs)
-                    ids, *sums = _per_document(doc_ids, tokens, tokens - unknown, *logs)
-                    yield _answers(doc_id=ids, **dict(zip(SUMS, sums, strict=True)))
-
-
-def _answered(parcels: DataFrame, model: KatzModel, answer: Callable) -> DataFrame:
-    sent = model.deliver(parcels, answer, PARCEL)
-    return materialize(model.deliver(sent, _gather, from_arrow_schema(ANSWERS)), "answers")
-
-
-def _unpacked(parcels: Iterator[dict], width: int) -> Iterator[list[np.ndarray]]:
-    """The rows of some parcels, a bounded number at a time."""
-    parts, rows = [], 0
-    for parcel in parcels:
-        parts.append(unpack(parcel["data"]))
-        rows += len(parts[-1][0])
-        if rows >= ROWS_AT_ONCE:
-            yield stack(parts, width)
-            parts, rows = [], 0
-    if parts:
-        yield stack(parts, width)
-
-
-def _with_shards(questions: DataFrame, model: KatzModel, tokens: str, *parts: DataFrame) -> DataFrame:
-    """Add the model's parcels to the questions.
+    for kind, alike in groupby(parcels, itemgetter("kind")):
+        if kind == QUESTIONS:
+            for some in batched(alike, PARCELS_AT_ONCE):
+                yield _answers(shard=[shard] * len(some), data=[one["data"] for one in some])
+        elif kind == RARE_WORDS:
+            for doc_ids, roles, words in unpacked(alike):
+                yield _answers(doc_id=doc_ids, word=words, is_context=roles > 0)
+        else:
+            for doc_ids, tokens, unknown, *as_bits in unpacked(alike):
+                logs = (bits.view(np.float64) for bits in as_bits)
+                ids, *sums = _per_document(doc_ids, tokens, tokens - unknown, *logs)
+                yield _answers(doc_id=ids, **dict(zip(SUMS, sums, strict=True)))
+
+
+def _answered(parcels: DataFrame, router: Router, answer: Callable) -> DataFrame:
+    sent = router.relayed(router.deliver(parcels, answer, PARCEL))
+    return materialize(router.deliver(sent, _gather, from_arrow_schema(ANSWERS)), "answers")
+
+
+def _with_shards(
+    questions: DataFrame, model: KatzModel, tokens: str, *parts: DataFrame
+) -> DataFrame:
+    """Add the model's parcels to the questions, and give each parcel a ``lane``.
 
     A shard that had many tasks' share of the training tokens will be asked as often. It is copied
     into so many lanes, and its questions are dealt among them. Such shards are fewer than tasks.
+    All shards get more lanes if the model is too small to keep the session's tasks busy.
     """
-    share = F.col(tokens) * min(shuffle_partitions(model.spark), model.shards) / max(model.tokens, 1)
+    partitions = shuffle_partitions(model.spark)
+    share = F.col(tokens) * min(partitions, model.shards) / max(model.tokens, 1)
     busy = model.table("counts").read().select("shard", F.floor(share).alias("lanes"))
-    spare = max(shuffle_partitions(model.spark) // (8 * model.shards), 1)
-    lanes = F.coalesce("lanes", F.lit(1)) * spare
+    lanes = F.coalesce("lanes", F.lit(1)) * max(partitions // (8 * model.shards), 1)
 
     def with_lanes(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(busy.where("lanes > 1")), "shard", "left")
@@ -132,7 +122,7 @@ def _ask_trigrams(
     texts: DataFrame, model: KatzModel, shared: Broadcast, turn: int, passes: int
 ) -> DataFrame:
     """Sums per document, and parcels of the tokens that back off, for the shards of one pass."""
-    discounts, groups = model.discounts(3), model.tasks()
+    discounts, router = model.discounts(3), model.router()
 
     def ask(batches: Batches) -> Batches:
         lexicon = Lexicon(*shared.value)
@@ -142,9 +132,10 @@ def _ask_trigrams(
                 due = np.flatnonzero(shards % passes == turn)
                 due = due[sort_order([middle[due], first[due]])]
                 doc_ids = block["doc_id"].to_numpy()[rows[due]]
-                yield post(shards[due], [middle[due], first[due], last[due], doc_ids], QUESTIONS)
+                asked = [middle[due], first[due], last[due], doc_ids]
+                yield router.post(shards[due], asked, QUESTIONS)
 
-    def open_shard(parcels: Iterator[dict], lexicon: Lexicon) -> tuple[Lookup, Lookup, Lookup]:
+    def open_shard(parcels: Parcels, lexicon: Lexicon) -> tuple[Lookup, Lookup, Lookup]:
         middle, first, last, counts = unpack(next(parcels)["data"])
         (backoffs,) = unpack(next(parcels)["data"])
         words, contexts = run_starts(middle), run_starts(middle, first)
@@ -155,10 +146,10 @@ def _ask_trigrams(
             Lookup([middle, first, last], scores, np.nan),
         )
 
-    def answer_shard(parcels: Iterator[dict]) -> Batches:
+    def answer(_: int, parcels: Parcels) -> Batches:
         lexicon = Lexicon(*shared.value)
         word_counts, backoffs, trigrams = open_shard(parcels, lexicon)
-        for middle, first, last, doc_ids in _unpacked(parcels, 4):
+        for middle, first, last, doc_ids in unpacked(parcels):
             scores = trigrams(middle, first, last)
             unseen = np.isnan(scores)
             scores[unseen] = backoffs(middle[unseen], first[unseen])
@@ -166,26 +157,22 @@ def _ask_trigrams(
             listed = lexicon.counts.take(middle, mode="clip")
             counts = np.where(lexicon.holds(middle), listed, word_counts(middle))
             terms = [np.ones(len(counts)), counts > 0, np.log10(counts + 1), scores]
-            yield _partial_sums(doc_ids, terms, groups)
+            yield _partial_sums(router, doc_ids, terms)
             bigrams = middle[unseen], last[unseen]
-            yield post(lexicon.shard_of(*bigrams), [*bigrams, doc_ids[unseen]], QUESTIONS)
-
-    def answer(batches: Batches) -> Batches:
-        for _, parcels in deliveries(batches):
-            yield from answer_shard(parcels)
+            yield router.post(lexicon.shard_of(*bigrams), [*bigrams, doc_ids[unseen]], QUESTIONS)
 
     parts = (
         model.table(table).read().where(F.col("shard") % passes == turn).select("shard", column)
         for table, column in (("counts", "trigrams"), ("pair_backoffs", "backoffs"))
     )
-    parcels = _with_shards(texts.mapInArrow(ask, PARCEL), model, "trigram_tokens", *parts)
-    return _answered(parcels, model, answer)
+    questions = router.relayed(texts.mapInArrow(ask, PARCEL))
+    return _answered(_with_shards(questions, model, "trigram_tokens", *parts), router, answer)
 
 
 def _ask_bigrams(questions: DataFrame, model: KatzModel, shared: Broadcast) -> DataFrame:
     """Each document's ``score`` of the tokens that backed off from their trigrams."""
     word_discounts, discounts, tokens = model.discounts(1), model.discounts(2), max(model.tokens, 1)
-    unknown, groups = model.unknown_probability(), model.tasks()
+    unknown, router = model.unknown_probability(), model.router()
     backoffs, counts = model.table("word_backoffs").read(), Lexicon(*shared.value).counts
     listed = backoffs.where(F.col("word") < len(counts)).toArrow()
     by_rank = {
@@ -194,26 +181,25 @@ def _ask_bigrams(questions: DataFrame, model: KatzModel, shared: Broadcast) -> D
     }
     word_scores = model.spark.sparkContext.broadcast(by_rank)
 
-    def answer(batches: Batches) -> Batches:
-        for _, parcels in deliveries(batches):
-            lexicon = Lexicon(*shared.value)
-            middle, last, seen = unpack(next(parcels)["data"])
-            shares = (seen - discounts.of(seen)) / word_totals(middle, seen, lexicon)
-            bigrams = Lookup([middle, last], np.log10(shares), np.nan)
-            for middle, last, doc_ids in _unpacked(parcels, 3):
-                scores = bigrams(middle, last)
-                unseen = np.isnan(scores)
-                scores[unseen] = 0.0
-                for is_context, words in ((True, middle), (False, last)):
-                    here, later = unseen & lexicon.holds(words), unseen & ~lexicon.holds(words)
-                    scores[here] += word_scores.value[is_context][words[here]]
-                    rare = [doc_ids[later], np.full(later.sum(), int(is_context)), words[later]]
-                    yield _to_documents(RARE_WORDS, rare, groups)
-                yield _partial_sums(doc_ids, [*np.zeros((3, len(scores))), scores], groups)
+    def answer(_: int, parcels: Parcels) -> Batches:
+        lexicon = Lexicon(*shared.value)
+        middle, last, seen = unpack(next(parcels)["data"])
+        shares = (seen - discounts.of(seen)) / word_totals(middle, seen, lexicon)
+        bigrams = Lookup([middle, last], np.log10(shares), np.nan)
+        for middle, last, doc_ids in unpacked(parcels):
+            scores = bigrams(middle, last)
+            unseen = np.isnan(scores)
+            scores[unseen] = 0.0
+            for is_context, words in ((True, middle), (False, last)):
+                here, later = unseen & lexicon.holds(words), unseen & ~lexicon.holds(words)
+                scores[here] += word_scores.value[is_context][words[here]]
+                rare = [doc_ids[later], np.full(later.sum(), int(is_context)), words[later]]
+                yield _to_documents(router, RARE_WORDS, rare)
+            yield _partial_sums(router, doc_ids, [*np.zeros((3, len(scores))), scores])
 
     shards = model.table("counts").read().select("shard", "bigrams")
     parcels = _with_shards(questions, model, "bigram_tokens", shards)
-    answers = _answered(parcels, model, answer)
+    answers = _answered(parcels, router, answer)
     words = model.table("words").read()
     unigrams = words.select("word", F.lit(False), F.log10(model.kept_count() / tokens))
     terms = unigrams.union(backoffs.select("word", F.lit(True), "backoff"))

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabcarbon.llm.blocks import rows_of
 from cabcarbon.llm.expressions import bind
-from cabcarbon.llm.parcels import rows_of
 
 VERSION = "WARC/1.1"
 CRLF = "\r\n"

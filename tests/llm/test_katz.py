@@ -88,8 +88,8 @@ def test_every_context_sums_to_one(training):
 
 @pytest.mark.parametrize(
     "settings, passes",
-    [(Katz(), 1), (Katz(shard_tokens=200, lexicon_words=30), 3)],
-    ids=["one-shard", "split-words-and-joins"],
+    [(Katz(), 1), (Katz(shard_tokens=200, lexicon_words=30, fan_out=3), 2)],
+    ids=["one-shard", "split-words-joins-and-relays"],
 )
 def test_scores_match_the_plain_recursion(spark, tmp_path, training, settings, passes):
     texts = training + [prose(50, 100 + n, vocabulary=4 + 40 * n) for n in range(30)]
