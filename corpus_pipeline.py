@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept, and its result is stored as Parquet before the next
 one reads it. ``sf_dir`` is the folder of the tables ``documents`` and ``labels``.
+
+Every stage reads long texts whole and turns an empty table into an empty one. All but the last
+return the columns that they were given, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +20,45 @@ from cabcarbon.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break the quality rules of their language and source."""
+    """Drop the documents that break the quality rules of their language and source.
+
+    Null and empty texts go. A null language or source is a group of its own, a value exactly on a
+    threshold stays, and rows that share an id, null included, stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the confirmed toxic documents among these, and drop all that score as toxic."""
+    """Learn from the confirmed toxic documents among these, and drop all that score as toxic.
+
+    Each row is judged by its text alone, and a score exactly on the threshold goes. A null text
+    scores like an empty one. Without a confirmed toxic document, all rows stay.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: the one with the lowest id.
+
+    A row that is repeated stays once. Texts without words and rows without an id join no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share; repeats keep their id."""
+    """Repeat or leave out documents until each source has its share; repeats keep their id.
+
+    Null is the last source, and null and empty texts weigh nothing. Rows that agree in id and text
+    are taken equally often.
+    """
     return mix_sources(docs, cycled_weights(docs), MIX)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into SentencePiece ids, and check that they decode to its text."""
+    """Turn every row into SentencePiece ids, and check that they decode to its text.
+
+    Each repeat gets a row of its own. A null text has null ids, and an empty one has none.
+    """
     return PieceCodec(spark).encode_and_verify(docs)
 
 
