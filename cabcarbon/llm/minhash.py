@@ -7,155 +7,33 @@ one link per document:
 1. Documents with equal shingle sets are linked at once, and only one of them goes on.
 2. The candidates around each anchor are dealt into blocks and linked within them. The survivors
    are dealt again, so a group of near copies of any size shrinks to one in a few passes.
-3. Buckets that still span several components are settled exhaustively, block against block. Blocks
+3. Where a large crowd of components remains, its heavy ones meet by one delegate each. Documents
+   with too much of their own to link, such as those that only share boilerplate, are sifted out.
+4. Buckets that still span several components are settled exhaustively, block against block. Blocks
    of a bucket's largest component never meet each other.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.blocks import (
-    GOLDEN,
-    hash_strings,
-    merge_labels,
-    offsets,
-    ranges,
-    scramble,
-    split_words,
-    text_blocks,
-)
+from cabcarbon.llm.blocks import scramble, text_blocks
 from cabcarbon.llm.frames import join_groups, join_salted, salts_in_use, with_ids, without_ids
+from cabcarbon.llm.signatures import MinHash
 from cabcarbon.operators.components import connected_components
 from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.sources.scratch import materialize
 
-# So many shingles stay in the processor's cache while all hash functions pass over them.
-CACHED_SHINGLES = 1 << 15
-
 # A document's load is about its words and so many more, which bounds the documents of a block. A
 # giant one counts as one block, since more blocks could not split it.
 WORD_BYTES = 6
 DOCUMENT_LOAD = 500
 
 
-class ShingleSets(NamedTuple):
-    """The sorted, distinct 64-bit shingle hashes of several texts, and where each text's start."""
-
-    hashes: np.ndarray
-    bounds: np.ndarray
-
-    def of(self, row: int) -> np.ndarray:
-        """One text's set."""
-        return self.hashes[self.bounds[row] : self.bounds[row + 1]]
-
-
-@dataclass(frozen=True)
-class MinHash:
-    """The least Jaccard similarity in percent, the shape of a signature, and the size of a block.
-
-    By default, a pair exactly at the threshold shares no band with a chance of 2 in 100,000.
-    ``block_load`` only bounds the memory of a task; it changes no result.
-    """
-
-    percent: int = 75
-    shingle_words: int = 5
-    bands: int = 40
-    rows_per_band: int = 5
-    seed: int = 0
-    block_load: int = 1_000_000
-
-    def shingle_sets(self, texts: pa.Array) -> ShingleSets:
-        """Each text's set; a text with too few words for one shingle is padded to one."""
-        words = split_words(texts)
-        lengths = np.where(words.counts > 0, np.maximum(words.counts, self.shingle_words), 0)
-        firsts = offsets(lengths)[:-1]
-        padded = np.zeros(lengths.sum() + self.shingle_words, np.uint64)
-        padded[ranges(firsts, words.counts)] = hash_strings(words.vocabulary)[words.codes]
-        rolled = np.zeros(lengths.sum(), np.uint64)
-        for step in range(self.shingle_words):
-            rolled *= GOLDEN
-            rolled += padded[step : step + len(rolled)]
-        counts = np.maximum(lengths - self.shingle_words + 1, 0)
-        hashes, bounds = scramble(rolled[ranges(firsts, counts)]), offsets(counts)
-        for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            hashes[start:stop].sort()
-        is_new = np.ones(len(hashes), bool)
-        is_new[1:] = hashes[1:] != hashes[:-1]
-        is_new[bounds[:-1][counts > 0]] = True
-        return ShingleSets(hashes[is_new], offsets(is_new)[bounds])
-
-    def signatures(self, sets: ShingleSets) -> np.ndarray:
-        """Per text, 16 bits of its minimum under each multiply-add hash function."""
-        size = self.bands * self.rows_per_band
-        factors, addends = np.random.default_rng(self.seed).integers(0, 2**64, (2, size), np.uint64)
-        owners = np.repeat(np.arange(len(sets.bounds) - 1), np.diff(sets.bounds))
-        minima = np.full((size, len(sets.bounds) - 1), 2**64 - 1, np.uint64)
-        for at in range(0, len(owners), CACHED_SHINGLES):
-            part = sets.hashes[at : at + CACHED_SHINGLES]
-            rows, starts = np.unique(owners[at : at + CACHED_SHINGLES], return_index=True)
-            hashed, found = np.empty_like(part), np.empty((size, len(rows)), np.uint64)
-            for factor, addend, lowest in zip(factors | 1, addends, found, strict=True):
-                np.multiply(part, factor, out=hashed)
-                hashed += addend
-                np.minimum.reduceat(hashed, starts, out=lowest)
-            minima[:, rows] = np.minimum(minima[:, rows], found)
-        return np.ascontiguousarray(minima.T, np.uint16)
-
-    def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's set size, a 128-bit fingerprint of the set, and its signature."""
-        for block in text_blocks(batches):
-            sets = self.shingle_sets(block["text"])
-            fingerprints = [xxhash.xxh3_128_digest(sets.of(row)) for row in range(block.num_rows)]
-            yield pa.record_batch(
-                {
-                    "doc_id": block["doc_id"],
-                    "n_shingles": np.diff(sets.bounds),
-                    "fingerprint": fingerprints,
-                    "signature": [row.tobytes() for row in self.signatures(sets)],
-                }
-            )
-
-    def link(self, tile: pa.Table) -> pa.Table:
-        """Links that span the similar documents of a tile; those of one ``label`` are known."""
-        tile = tile.sort_by("doc_id")
-        sets = self.shingle_sets(tile["text"].combine_chunks())
-        signatures = self.signatures(sets)
-        keys = np.zeros((tile.num_rows, self.bands), np.uint64)
-        for row in range(self.rows_per_band):
-            keys = keys * GOLDEN + signatures[:, row :: self.rows_per_band]
-        _, firsts, known = np.unique(tile["label"], return_index=True, return_inverse=True)
-        labels = firsts[known]
-        for row in range(tile.num_rows - 1):
-            others = row + np.flatnonzero(labels[row:] != labels[row])
-            others = others[(keys[others] == keys[row]).any(axis=1)]
-            agreement = (signatures[others] == signatures[row]).mean(axis=1)
-            for other in others[agreement >= self._least_agreement()]:
-                if labels[other] != labels[row] and self._similar(sets.of(row), sets.of(other)):
-                    merge_labels(labels, np.array([row]), np.array([other]))
-        ids = tile["doc_id"].to_numpy()
-        moved = firsts[labels[firsts] != firsts]
-        return pa.table({"doc_id": ids[moved], "parent": ids[labels[moved]]})
-
-    def _least_agreement(self) -> float:
-        """Five standard deviations below what signatures at the threshold have in common."""
-        share = self.percent / 100
-        return share - 5 * math.sqrt(share * (1 - share) / (self.bands * self.rows_per_band))
-
-    def _similar(self, left: np.ndarray, right: np.ndarray) -> bool:
-        both = np.sort(np.concatenate([left, right]))
-        shared = np.count_nonzero(both[1:] == both[:-1])
-        return 100 * shared >= self.percent * (len(both) - shared)
-
-
 def _with_lowest(rows: DataFrame, key: str, name: str) -> DataFrame:
     """The rows whose key several documents share, with the lowest id among those as ``name``."""
     shared = (
@@ -195,48 +73,84 @@ def _dealt(blocks: str, seed: int) -> Column:
 
 
 def _link_within_blocks(candidates: DataFrame, method: MinHash) -> DataFrame:
-    """Link within blocks, and again among the survivors for as long as that halves their load."""
-    links, last_load = [], math.inf
+    """Link within blocks, and again among a crowd's survivors for as long as a pass halves it."""
+    links, columns = [], ["doc_id", "anchor", "load", "text"]
+    candidates = candidates.selectExpr(*columns, "BIGINT(NULL) AS blocks_before")
     while True:
         crowds = materialize(
-            candidates.groupBy("anchor")
+            candidates.groupBy("anchor", "blocks_before")
             .agg(_blocks(F.sum("load"), method).alias("blocks"))
-            .where("blocks > 1"),
+            .where("blocks > 1")
+            .selectExpr("anchor", "blocks", "2 * blocks > blocks_before AS is_stalled"),
             "crowds",
         )
-        placed = join_groups(candidates, crowds, ["anchor"]).withColumns(
-            {"tile": _dealt("blocks", len(links)), "label": F.col("doc_id")}
-        )
-        links.append(_link_tiles(placed, method))
-        load = crowds.agg(F.sum("blocks")).first()[0]
-        if not load or load > last_load / 2:
+        placed = join_groups(candidates, crowds, ["anchor"]).where("is_stalled IS NOT TRUE")
+        dealt = {"tile": _dealt("blocks", len(links)), "label": F.col("doc_id")}
+        links.append(_link_tiles(placed.withColumns(dealt), method))
+        if crowds.where("is_stalled IS NOT TRUE").isEmpty():
             return reduce(DataFrame.union, links)
-        crowded = placed.where("blocks > 1").select(*candidates.columns)
-        candidates, last_load = without_ids(crowded, links[-1]), load
+        crowded = placed.where("blocks > 1").selectExpr(*columns, "blocks AS blocks_before")
+        candidates = without_ids(crowded, links[-1])
 
 
-def _link_across_blocks(
-    candidates: DataFrame, members: DataFrame, components: DataFrame, method: MinHash
-) -> DataFrame:
-    """Find every remaining link, in the buckets whose members are not yet all connected."""
+def _labelled(candidates: DataFrame, components: DataFrame) -> DataFrame:
     labels = broadcast_if_small(components.toDF("doc_id", "label"))
     labelled = candidates.join(labels, "doc_id", "left")
-    labelled = labelled.withColumn("label", F.coalesce("label", "doc_id"))
+    return labelled.withColumn("label", F.coalesce("label", "doc_id"))
+
+
+def _attending(labelled: DataFrame, meetings: DataFrame) -> DataFrame:
+    stored = broadcast_if_small(materialize(meetings.select("doc_id", "anchor"), "meetings"))
+    return labelled.drop("anchor").join(stored, "doc_id")
+
+
+def _unsettled(members: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components, with the ``anchor`` to meet at.
+
+    A bucket goes to the lowest anchor of its members, so that their other buckets go there too.
+    """
     members = members.join(broadcast_if_small(labelled.drop("text", "load")), "doc_id")
-    # A bucket goes to the lowest anchor of its members, so that its other bands go there too.
-    unsettled = (
+    split = (
         members.groupBy("bucket")
-        .agg(
-            F.min("anchor").alias("anchor"),
-            (F.min("label") < F.max("label")).alias("split"),
-            salts_in_use("doc_id"),
-        )
-        .where("split")
+        .agg(F.min("anchor").alias("anchor"), _spans_components(), salts_in_use("doc_id"))
+        .where("spans_components")
+    )
+    meetings = join_salted(members.drop("anchor"), split, "bucket", "doc_id", "inner")
+    return meetings.select("doc_id", "anchor").distinct()
+
+
+def _spans_components() -> Column:
+    return (F.min("label") < F.max("label")).alias("spans_components")
+
+
+def _able_to_link(rows: DataFrame, method: MinHash) -> DataFrame:
+    """The documents of which the other components at their anchor, together, hold enough."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            hashes, bounds = method.shingle_sets(block["text"])
+            sizes = np.diff(bounds)
+            owners = block.drop_columns("text").append_column("size", pa.array(sizes))
+            owners = owners.take(np.repeat(np.arange(len(sizes)), sizes))
+            at_anchor = hashes ^ scramble(owners["anchor"].to_numpy())
+            yield owners.append_column("shingle", pa.array(at_anchor.view(np.int64)))
+
+    held = rows.select("doc_id", "anchor", "label", "text").mapInArrow(
+        list_shingles, "doc_id long, anchor long, label long, size long, shingle long"
+    )
+    shared = held.groupBy("shingle").agg(_spans_components(), salts_in_use("doc_id"))
+    return (
+        join_salted(held, shared.where("spans_components"), "shingle", "doc_id", "inner")
+        .groupBy("doc_id", "anchor", "size")
+        .count()
+        .where(100 * F.col("count") >= method.percent * F.col("size"))
+        .select("doc_id", "anchor")
     )
-    meetings = join_salted(members.drop("anchor"), unsettled, "bucket", "doc_id", "inner")
-    meetings = materialize(meetings.select("doc_id", "anchor").distinct(), "unsettled")
-    rows = labelled.drop("anchor").join(broadcast_if_small(meetings), "doc_id")
-    crowds = materialize(
+
+
+def _crowds(rows: DataFrame, method: MinHash) -> DataFrame:
+    """The anchors too large for one tile: the blocks of their ``largest`` component, and others."""
+    return materialize(
         rows.groupBy("anchor", "label")
         .agg(F.sum("load").alias("load"))
         .groupBy("anchor")
@@ -249,18 +163,47 @@ def _link_across_blocks(
         .where(F.col("total") > 2 * method.block_load),
         "crowds",
     )
+
+
+def _link_across_blocks(rows: DataFrame, crowds: DataFrame, method: MinHash) -> DataFrame:
+    """Let every two documents of an anchor meet, unless both are of its largest component."""
     inside = F.col("label") == F.col("largest")
     block = F.when(inside, F.col("outer") + _dealt("inner", -1)).otherwise(_dealt("outer", -1))
     partners = F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
     tile = F.shiftleft(F.least(block, "partner"), 32) + F.greatest(block, "partner")
     placed = (
         join_groups(rows, crowds, ["anchor"])
+        .where(~F.col("outer").eqNullSafe(0))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.coalesce(partners, F.lit(1)) - 1)))
         .withColumn("tile", tile)
     )
     return _link_tiles(placed, method)
 
 
+def _spanning_links(candidates: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
+    """Links that connect every two similar documents which share a bucket."""
+    components = connected_components(_link_within_blocks(candidates, method))
+    labelled = _labelled(candidates, components)
+    rows = _attending(labelled, _unsettled(members, labelled))
+    crowds = _crowds(rows, method)
+    is_large = F.coalesce("outer", F.lit(0)) > method.sifted_blocks
+    if not crowds.where(is_large).isEmpty():
+        delegates = (
+            rows.groupBy("anchor", "label")
+            .agg(F.min("doc_id").alias("doc_id"), F.sum("load").alias("load"))
+            .where(F.col("load") > method.block_load)
+        )
+        merged = _link_within_blocks(_attending(labelled, delegates), method)
+        components = connected_components(components.union(merged))
+        labelled = _labelled(candidates, components)
+        rows = _attending(labelled, _unsettled(members, labelled))
+        sized = join_groups(rows, _crowds(rows, method), ["anchor"])
+        others = sized.where(~is_large).select("doc_id", "anchor")
+        rows = _attending(labelled, others.union(_able_to_link(sized.where(is_large), method)))
+        crowds = _crowds(rows, method)
+    return components.union(_link_across_blocks(rows, crowds, method))
+
+
 def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """Group documents whose sets of word shingles are similar, directly or through others.
 
@@ -287,9 +230,8 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     candidates = materialize(
         texts.join(broadcast_if_small(anchors), "doc_id").withColumn("load", load), "candidates"
     )
-    found = connected_components(_link_within_blocks(candidates, method))
-    rest = _link_across_blocks(candidates, members, found, method)
-    components = connected_components(found.union(rest).union(copies.select("doc_id", "parent")))
+    links = _spanning_links(candidates, members, method)
+    components = connected_components(links.union(copies.select("doc_id", "parent")))
     return (
         sketches.join(broadcast_if_small(components.toDF("doc_id", "lowest")), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))

@@ -7,8 +7,9 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from cabcarbon.llm import queries
-from cabcarbon.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
+from cabcarbon.llm import minhash, queries
+from cabcarbon.llm.minhash import drop_near_duplicates, near_duplicates
+from cabcarbon.llm.signatures import MinHash
 from tests.llm.corpora import (
     DOCUMENTS,
     documents,
@@ -44,8 +45,12 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("block_load", [1_000_000, 8_000], ids=["one-block", "many-blocks"])
-def test_groups_chains_and_borderline_pairs_match_brute_force(spark, block_load):
+@pytest.mark.parametrize(
+    "method",
+    [MinHash(), *(MinHash(block_load=8_000, sifted_blocks=blocks) for blocks in (99, 0))],
+    ids=["one-block", "many-blocks", "sifted"],
+)
+def test_groups_chains_and_borderline_pairs_match_brute_force(spark, method):
     long = prose(400, 1).split()
     texts = [edited(prose(200, 0), seed % 9, seed) for seed in range(120)]
     texts += [" ".join(long[at : at + 100]) for at in range(0, 300, 10)]
@@ -53,10 +58,27 @@ def test_groups_chains_and_borderline_pairs_match_brute_force(spark, block_load)
     texts += [prose(count, seed) for seed, count in [(3, 104), (3, 79), (4, 104), (4, 78)]]
     texts += ["Two Words", "two\n words", "two words more", "É", "é", "a a a a a", "a a a a a a"]
     random.Random(0).shuffle(texts)
-    found = near_duplicates(documents(spark, texts), MinHash(block_load=block_load))
+    found = near_duplicates(documents(spark, texts), method)
     assert sorted(found.collect()) == brute_groups(enumerate(texts))
 
 
+def test_hot_buckets_cost_a_few_visits_per_document(spark, monkeypatch):
+    link_tiles, visits = minhash._link_tiles, []
+
+    def counting(placed, method):
+        visits.append(placed.count())
+        return link_tiles(placed, method)
+
+    monkeypatch.setattr(minhash, "_link_tiles", counting)
+    near_copies = [edited(prose(200, 0), 2, seed) for seed in range(1_000)]
+    boilerplate = [f"{prose(100, 1)} {prose(40, seed)}" for seed in range(10, 1_010)]
+    # These have lower ids and share a band with only some near copies, which splits their anchors.
+    distant = [prose(count, 0) for count in (60, 90)]
+    docs = documents(spark, distant + near_copies + boilerplate)
+    assert near_duplicates(docs, MinHash(block_load=15_000)).where("kept").count() == 2 + 1 + 1_000
+    assert sum(visits) < 3 * 2_000
+
+
 def test_signatures_agree_as_often_as_sets_overlap():
     method, texts = MinHash(bands=400), pa.array([prose(80_004, 0), prose(60_004, 0)])
     signatures = method.signatures(method.shingle_sets(texts))
