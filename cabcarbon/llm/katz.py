@@ -199,7 +199,7 @@ def _count_ngrams(
         for parcel in parcels:
             parts[parcel["kind"]].append(unpack(parcel["data"]))
         middle, last, first, counts, lower = stack(parts.pop(TRIGRAMS), 5)
-        bigrams, order = stack(parts.pop(BIGRAMS), 3), sort_order([middle, first, last])
+        bigrams, order = stack(parts.pop(BIGRAMS), 3), sort_order([middle, first])
         row = {
             "shard": shard,
             "trigrams": pack([column[order] for column in (middle, first, last, counts)], 2),

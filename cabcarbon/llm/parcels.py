@@ -58,19 +58,30 @@ def unpack(data: bytes) -> list[np.ndarray]:
     return columns
 
 
+def _ranks(ids: np.ndarray) -> np.ndarray:
+    """Small numbers in the order of the ids: the few wide ones are numbered after the others."""
+    is_wide = ids >= WIDE
+    ranks = np.where(is_wide, 0, ids)
+    ranks[is_wide] = ranks.max(initial=0) + 1 + np.unique(ids[is_wide], return_inverse=True)[1]
+    return ranks
+
+
 def sort_order(columns: Columns) -> np.ndarray:
-    """The order of rows by several columns of ids, by a stable sort on each from the last.
+    """The order of rows by several columns of ids, by stable sorts from the last column on.
 
-    NumPy sorts values several times faster than it finds their order, so each row's place is put
-    in the low bits of its value. The few ids too wide for that are ranked first.
+    NumPy sorts values several times faster than it finds their order. So each row's place goes into
+    the low bits of a key, and as many columns as fit go above it.
     """
     places = order = np.arange(len(columns[0]))
+    place_bits = len(places).bit_length()
+    keys, bits, place_mask = places, place_bits, (1 << place_bits) - 1
     for column in reversed(columns):
-        ranks = column[order]
-        is_wide = ranks >= WIDE
-        ranks[is_wide] = WIDE + np.unique(ranks[is_wide], return_inverse=True)[1]
-        order = order[np.sort(ranks << 32 | places) & 0xFFFFFFFF]
-    return order
+        ranks = _ranks(column)
+        width = int(ranks.max(initial=0)).bit_length()
+        if bits + width > 63:
+            order, keys, bits = order[np.sort(keys) & place_mask], places, place_bits
+        keys, bits = ranks[order] << bits | keys, bits + width
+    return order[np.sort(keys) & place_mask]
 
 
 def tally(*columns: np.ndarray) -> list[np.ndarray]:

@@ -42,6 +42,12 @@ def test_parcels_lose_nothing(rows, ordered):
     assert np.array_equal(parcels.unpack(parcels.pack(columns, ordered)), columns)
 
 
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**23, 2**24, 2**62])] * 4)))
+def test_the_sort_order_is_that_of_a_stable_sort(rows):
+    columns = list(np.array(rows, np.int64).reshape(-1, 4).T)
+    assert np.array_equal(parcels.sort_order(columns), np.lexsort(columns[::-1]))
+
+
 def test_a_stream_of_parts_is_tallied_like_the_whole():
     parts = [list(np.random.default_rng(seed).integers(0, 4, (3, 50))) for seed in range(9)]
     whole = parcels.tally(*parcels.stack(parts, 3))
