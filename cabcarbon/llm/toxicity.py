@@ -28,6 +28,9 @@ PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 OTHER_PUNCTUATION = "¡¿«»‹›„“”‚‘’…–—"
 
+# The features of a block take over thirty times the memory of its text.
+BLOCK_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Training:
@@ -90,7 +93,7 @@ class ToxicityModel(NamedTuple):
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             logits = []
-            for block in text_blocks([pa.record_batch({"text": texts})]):
+            for block in text_blocks([pa.record_batch({"text": texts})], BLOCK_BYTES):
                 rows, held = _presence(*_features(block["text"]), self.features)
                 logits.append(self.bias + np.bincount(rows, self.weights[held], block.num_rows))
             return pa.array(_sigmoid(np.concatenate(logits)))
@@ -124,7 +127,7 @@ def _telling_features(
     """The hashes of the features that are most clearly more common among the toxic texts."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, BLOCK_BYTES):
             words, hashes = _features(block["text"])
             features = distinct(hashes)
             rows, held = _presence(words, hashes, features)
@@ -154,7 +157,7 @@ def _patterns(sample: DataFrame, features: np.ndarray) -> pa.Table:
     """Each set of features that texts of the sample hold, with the ``count`` of such texts."""
 
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, BLOCK_BYTES):
             rows, held = _presence(*_features(block["text"]), features)
             bounds = np.searchsorted(rows, np.arange(block.num_rows + 1))
             lists = pa.ListArray.from_arrays(bounds, held.astype(np.int32))
