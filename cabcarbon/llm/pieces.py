@@ -22,6 +22,9 @@ from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.sources.scratch import materialize
 
 CHUNK_CHARACTERS = 16_384
+
+# A task encodes so much text, and decodes so many ids, at a time.
+BLOCK_BYTES = 2 << 20
 DECODED_IDS = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
@@ -102,7 +105,7 @@ class PieceCodec:
         shared = self._shared
 
         def trace(batches: Batches) -> Batches:
-            for block in text_blocks(batches):
+            for block in text_blocks(batches, BLOCK_BYTES):
                 lattice, texts = Lattice(*shared.value), block["text"].fill_null("").to_pylist()
                 if normalize:
                     texts = [lattice.model.normalize(text) for text in texts]
@@ -135,7 +138,7 @@ class PieceCodec:
         shared, size = self._shared, self._size
 
         def cut(batches: Batches) -> Batches:
-            for block in text_blocks(batches):
+            for block in text_blocks(batches, BLOCK_BYTES):
                 lattice, chunks = Lattice(*shared.value), []
                 for at, text in enumerate(map(lattice.model.normalize, block["text"].to_pylist())):
                     for number, begin in enumerate(range(0, max(len(text), 1), size)):
