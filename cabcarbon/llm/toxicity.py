@@ -49,7 +49,7 @@ class Training:
     least_evidence: float = 10.0
     steps: int = 400
     step_size: float = 0.1
-    shrinkage: float = 0.1
+    shrinkage: float = 0.003
     seed: int = 0
 
 
@@ -184,7 +184,11 @@ def risk_slopes(
 
 
 def _minimize_risk(patterns: pa.Table, size: int, prior: float, training: Training) -> np.ndarray:
-    """The feature weights followed by the bias, by projected Adam steps of falling size."""
+    """The feature weights followed by the bias, by projected Adam steps of falling size.
+
+    The penalty is on squared weights. It shares weight among insults that occur together, so that
+    each of them also counts alone.
+    """
     held = patterns["held"].combine_chunks()
     rows, columns = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
     counts, is_positive = patterns["count"].to_numpy(), patterns["positive"].to_numpy()
@@ -197,7 +201,8 @@ def _minimize_risk(patterns: pa.Table, size: int, prior: float, training: Traini
     for step in range(1, training.steps + 1):
         logits = model[-1] + np.bincount(rows, model[columns], len(counts))
         slopes = risk_slopes(logits, positive, unlabelled, prior)
-        gradient = np.append(np.bincount(columns, slopes[rows], size) + penalty, slopes.sum())
+        gradient = np.append(np.bincount(columns, slopes[rows], size), slopes.sum())
+        gradient[:-1] += penalty * model[:-1]
         velocity += 0.1 * (gradient - velocity)
         energy += 0.01 * (gradient**2 - energy)
         direction = velocity / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-12)

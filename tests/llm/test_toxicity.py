@@ -28,6 +28,14 @@ def test_unconfirmed_toxic_texts_are_found_and_clean_ones_stay(corpus, model):
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(900) if n % 5]
 
 
+def test_an_insult_that_was_only_seen_beside_another_counts_alone(spark):
+    insults = {0: " zorblat", 5: " zorblat vexnutty", 10: " zorblat vexnutty"}
+    docs = documents(spark, [prose(60, n) + insults.get(n % 15, "") for n in range(900)])
+    model = toxicity.fit_toxicity(docs.where("doc_id % 5 = 0"), docs, 0.2)
+    alone, harmless = model.score(documents(spark, ["vexnutty", "ba"])).orderBy("doc_id").collect()
+    assert alone.score > 2 * harmless.score
+
+
 def test_an_insult_at_the_end_of_a_long_text_counts_in_full(spark, model):
     texts = ["«ZORBLAT»", f"{prose(100_000, 1, vocabulary=10)},zorblat"]
     short, long = model.score(documents(spark, texts)).orderBy("doc_id").collect()
