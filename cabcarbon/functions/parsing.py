@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 # Spark's own casts also accept text such as "NaN", "1d" or a bare date, hence the patterns.
 DECIMAL_PATTERN = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 TIMESTAMP_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?\z"
-BIGINT_DIGITS = 19
 
 
 def is_finite(number: Column) -> Column:
@@ -28,21 +27,17 @@ def parse_number(text: Column) -> Column:
 def parse_integer(text: Column) -> Column:
     """A whole decimal such as ``3``, ``03``, ``3.0`` or ``0.3e1``, as a bigint.
 
-    Wholeness is read off the digits, because a double would round away the last of many.
+    A double would round away the last of many digits. So the text is rounded as a decimal, and is
+    whole if that leaves its significant digits as they were.
     """
-
-    def part(pattern: str) -> Column:
-        return F.regexp_extract(text, pattern, 1)
-
-    digits = F.rtrim(F.concat(part(r"^[+-]?(\d*)"), part(r"\.(\d*)")), F.lit("0"))
-    exponent = F.when(text.rlike("[eE]"), part("[eE](.*)").try_cast("int")).otherwise(0)
-    zeros = exponent.cast("long") + F.length(part(r"^[+-]?(\d*)")) - F.length(digits)
-    written_out = F.concat(part("^(-?)"), digits, F.repeat(F.lit("0"), zeros.cast("int")))
+    digits = F.trim(F.regexp_replace(text, "[eE].*|[-+.]", ""), F.lit("0"))
+    is_near_range = F.abs(text.try_cast("double")).between(0.5, 2.0**64)
+    rounded = F.when(is_near_range, text.try_cast("decimal(20)"))
     return (
         F.when(text.rlike(r"\A\d++\z"), text.try_cast("long"))
         .when(~text.rlike(DECIMAL_PATTERN), None)
         .when(digits == "", 0)
-        .when(zeros.between(0, BIGINT_DIGITS), written_out.try_cast("long"))
+        .when(digits == F.trim(rounded.cast("string"), F.lit("-0")), rounded.try_cast("long"))
     )
 
 
