@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.expressions import WORD, bind, shingles, words
-from cabcarbon.llm.frames import join_groups, without_ids
+from cabcarbon.llm.frames import join_groups, unused_name
+from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.sources.scratch import materialize
 
 GROUP = ("lang", "source")
@@ -204,5 +205,15 @@ def assess_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The documents that ``assess_quality`` keeps; rows that share an id stay or go together."""
-    return without_ids(docs, assess_quality(docs, policy).where("NOT kept"))
+    """The rows that ``assess_quality`` keeps, with all their columns.
+
+    Verdicts are matched by id and content, so a clean row stays even if a rejected one shares its
+    id or both lack one.
+    """
+    content = F.xxhash64("text", F.to_json(F.struct(*GROUP)))
+    key = F.struct(F.col("doc_id").alias("id"), content.alias("content"))
+    listed = unused_name(docs, "rejected")
+    verdicts = assess_quality(docs.withColumn("doc_id", key), policy)
+    rejected = verdicts.where("NOT kept").select(F.col("doc_id").alias(listed)).distinct()
+    stored = broadcast_if_small(materialize(rejected, "rejected"))
+    return docs.join(stored, key == F.col(listed), "left_anti")

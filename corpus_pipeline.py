@@ -23,7 +23,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop the documents that break the quality rules of their language and source.
 
     Null and empty texts go. A null language or source is a group of its own, a value exactly on a
-    threshold stays, and rows that share an id, null included, stay or go together.
+    threshold stays, and rows that share an id, null included, are each judged by their own text.
     """
     return drop_low_quality(docs)
 

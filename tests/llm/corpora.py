@@ -17,7 +17,7 @@ LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
     "bucket copies copy count group_salt group_source ids kept label listed_id lot plan range row"
-    " row_number salt score shift size words a.b"
+    " rejected row_number salt score shift size words a.b"
 ).split()
 
 

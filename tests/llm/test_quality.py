@@ -81,6 +81,13 @@ def test_odd_rows_are_filtered_with_their_columns_intact(spark):
     assert quality.assess_quality(docs.limit(0)).isEmpty()
 
 
+def test_a_clean_row_stays_when_a_rejected_one_shares_its_id(spark):
+    clean = [(doc_id, prose(50, n), "en", None) for n, doc_id in enumerate([7, None])]
+    junk = [(doc_id, text, "en", None) for doc_id in (7, None) for text in ("too short", None)]
+    kept = quality.drop_low_quality(table(spark, clean + junk, DOCUMENTS))
+    assert Counter(kept.collect()) == Counter(clean)
+
+
 def test_the_sample_loses_its_junk_and_keeps_its_prose(spark, sample_folder):
     labels = spark.read.parquet(f"{sample_folder}/labels.parquet")
     judged = queries.quality_verdicts(spark, sample_folder).join(labels, "doc_id").toPandas()
