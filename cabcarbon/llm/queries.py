@@ -58,11 +58,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the licenses that it states, and the templates that show it."""
+    """Every document with the licenses that it states, and the templates that show it.
+
+    Rows that share an id, null included, each get the licenses of them all.
+    """
     docs = read_table(spark, folder, "documents")
     found = (
         find_licenses(docs)
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("found_id"))
         .agg(
             F.sort_array(F.collect_set("license")).alias("licenses"),
             F.sort_array(F.collect_set("template")).alias("templates"),
@@ -70,7 +73,8 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     lists = {name: F.coalesce(name, F.array()) for name in ("licenses", "templates")}
-    return docs.select("doc_id").join(found, "doc_id", "left").withColumns(lists)
+    same_id = F.col("doc_id").eqNullSafe(F.col("found_id"))
+    return docs.select("doc_id").join(found, same_id, "left").drop("found_id").withColumns(lists)
 
 
 LICENSE_REPORT_SQL = rf"""
@@ -91,11 +95,13 @@ wanted AS (
 ),
 matches AS (
     SELECT held.doc_id, wanted.template, wanted.license, count(*) / min(size) AS share
-    FROM shingles AS held JOIN wanted USING (shingle) GROUP BY ALL HAVING share >= 0.8
+    FROM shingles AS held JOIN wanted USING (shingle)
+    WHERE held.template IS NULL GROUP BY ALL HAVING share >= 0.8
 )
-SELECT doc_id, list_sort(list_distinct(list(license))) AS licenses,
+SELECT documents.doc_id, list_sort(list_distinct(list(license))) AS licenses,
     list_sort(list_distinct(list(template))) AS templates, max(share) AS containment
-FROM documents LEFT JOIN matches USING (doc_id) GROUP BY doc_id
+FROM documents LEFT JOIN matches ON documents.doc_id IS NOT DISTINCT FROM matches.doc_id
+GROUP BY documents.doc_id
 """
 
 

@@ -64,6 +64,13 @@ def test_odd_rows(spark):
         find_licenses(docs, [Template("short", "MIT", "MIT License")])
 
 
+def test_the_report_keeps_the_licenses_of_a_row_without_an_id(spark, tmp_path):
+    rows = [(None, "released under the MIT license", None, None), (1, prose(20, 1), None, None)]
+    table(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.license_report(spark, str(tmp_path)).orderBy("doc_id")
+    assert report.select("doc_id", "licenses").collect() == [(None, ["MIT"]), (1, [])]
+
+
 def test_the_sample_matches_brute_force(spark, sample_folder):
     rows = spark.read.parquet(f"{sample_folder}/documents.parquet").collect()
     report = queries.license_report(spark, sample_folder).collect()
