@@ -1,5 +1,6 @@
 """Reading an HTTP payload as a page: the one step of archive conversion that Spark lacks."""
 
+import codecs
 import html
 import io
 import re
@@ -27,6 +28,26 @@ BLOCK_TAG = re.compile(rf"</?(?:{BLOCK_ELEMENTS})\b{TAG_REST}", re.I)
 OTHER_TAG = re.compile(rf"<[/!?a-zA-Z]{TAG_REST}")
 CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.I)
 
+GZIP_OR_ZLIB = zlib.MAX_WBITS | 32
+
+# A byte order mark overrules any character set that a page declares.
+MARKED_CHARSETS = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
+
+# Declared character sets that browsers read as a wider one.
+WIDER_CHARSETS = {
+    "ascii": "cp1252",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "shift_jis": "cp932",
+}
+
 
 def _unchunked(payload: bytes) -> bytes:
     stream, chunks = io.BytesIO(payload), []
@@ -36,17 +57,43 @@ def _unchunked(payload: bytes) -> bytes:
     return b"".join(chunks)
 
 
+def _inflated(payload: bytes) -> bytes:
+    """The content of gzip or zlib streams in a row, or of one whole stream of bare deflate."""
+    parts, source, stream = [], io.BytesIO(payload), zlib.decompressobj(GZIP_OR_ZLIB)
+    with suppress(zlib.error):
+        while data := stream.unused_data or source.read(io.DEFAULT_BUFFER_SIZE):
+            if stream.eof:
+                stream = zlib.decompressobj(GZIP_OR_ZLIB)
+            parts.append(stream.decompress(data))
+    if parts:
+        return b"".join(parts)
+    with suppress(zlib.error):
+        stream = zlib.decompressobj(-zlib.MAX_WBITS)
+        content = stream.decompress(payload)
+        if stream.eof and not stream.unused_data:
+            return content
+    return payload
+
+
+def _charset(payload: bytes, content_type: str) -> str:
+    for mark, name in MARKED_CHARSETS.items():
+        if payload.startswith(mark):
+            return name
+    declared = CHARSET.search(content_type.encode() + b" " + payload[:1024])
+    name = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+    return WIDER_CHARSETS.get(name, name)
+
+
 def decode_payload(payload: bytes, content_type: str, codings: str) -> str:
     """Undo chunking and compression, where they were not undone already, and decode the bytes."""
     if "chunked" in codings:
         with suppress(ValueError, OverflowError):
             payload = _unchunked(payload)
     if "gzip" in codings or "deflate" in codings:
-        with suppress(zlib.error):
-            payload = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(payload)
-    if named := CHARSET.search(content_type.encode() + b" " + payload[:1024]):
-        with suppress(LookupError, UnicodeError):
-            return payload.decode(named[1].decode(), "replace").encode(errors="replace").decode()
+        payload = _inflated(payload)
+    with suppress(LookupError, UnicodeError):
+        text = payload.decode(_charset(payload, content_type), "replace")
+        return text.encode(errors="replace").decode()
     return payload.decode(errors="replace")
 
 

@@ -4,13 +4,14 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 from collections import Counter
 
 import pytest
 
 from cabcarbon.llm.warc import derive_records
 from cabcarbon.llm.warc_records import read_archives, write_archives
-from cabcarbon.llm.web_pages import parse_html
+from cabcarbon.llm.web_pages import decode_payload, parse_html
 from tests.llm.corpora import prose, table, with_clashing_columns
 from tests.plans import planned
 
@@ -20,6 +21,7 @@ PAGE = (
     '<a title="a>b" HREF="/x?a&amp;b">größer</a></body></html>'
 )
 TEXT = "Café list\nOne bold line\n1 < 2 größer"
+QUOTED = "“Café” costs 3 € – or more"
 
 
 def sha1(content):
@@ -87,6 +89,23 @@ def test_codings_and_character_sets_are_undone(spark):
     assert [parsed(row.record)[1] for row in conversions] == [TEXT] * 4
 
 
+@pytest.mark.parametrize(
+    "payload, content_type, codings",
+    [
+        (zlib.compress(QUOTED.encode()), "", "deflate"),
+        (zlib.compress(QUOTED.encode(), wbits=-zlib.MAX_WBITS), "", "deflate"),
+        (gzip.compress(QUOTED[:4].encode()) + gzip.compress(QUOTED[4:].encode()), "", "gzip"),
+        (gzip.compress(QUOTED.encode()) + b"\r\n\r\n", "", "gzip"),
+        (QUOTED.encode("utf-8-sig"), "text/html; charset=iso-8859-1", ""),
+        (QUOTED.encode("utf-16"), "text/html", ""),
+        (QUOTED.encode("cp1252"), "text/html; charset=ISO-8859-1", ""),
+    ],
+    ids=["zlib", "bare-deflate", "two-members", "trailing-bytes", "marked", "utf-16", "windows"],
+)
+def test_loosely_labelled_payloads_are_read_whole(payload, content_type, codings):
+    assert decode_payload(payload, content_type, codings) == QUOTED
+
+
 def test_odd_records(spark):
     long, twice = prose(200_000, 0), response("twice", b"")
     left_out = dict.fromkeys(["WARC_Record_ID", "WARC_Payload_Digest", "WARC_Block_Digest"])
