@@ -48,13 +48,20 @@ def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     return rows
 
 
+def _project(vectors: pa.Array, axes: np.ndarray) -> np.ndarray:
+    return _unit_rows(vectors, len(axes)) @ axes
+
+
 @dataclass(frozen=True)
 class GridJoin:
-    """The least cosine of a link. The other settings shape the work and change no result."""
+    """The least cosine of a link. The other settings shape the work and change no result.
+
+    A task holds two blocks, each of at most ``block_values`` coordinates or else of one leaf.
+    """
 
     cosine: float = 0.9
     dimensions: int = 8
-    block_rows: int = 4096
+    block_values: int = 1 << 22
     leaf_rows: int = 512
 
     @property
@@ -62,6 +69,14 @@ class GridJoin:
         """The greatest distance of two linked unit vectors."""
         return math.sqrt(2 - 2 * self.cosine + SLACK)
 
+    def block_rows(self, vectors: int, longest: int, cores: int) -> int:
+        """As many rows as fit a block, but few enough that every core gets a pair of blocks.
+
+        A vector is shuffled once for each block that it meets, so larger blocks shuffle less.
+        """
+        shared_out = math.ceil(vectors / math.ceil(math.sqrt(2 * cores)))
+        return max(min(shared_out, self.block_values // longest), self.leaf_rows)
+
     def close_intervals(
         self, points: np.ndarray, left: range, right: range
     ) -> Iterator[tuple[range, range]]:
@@ -84,11 +99,17 @@ class GridJoin:
         middle = len(rows) // 2
         return [rows] if len(rows) <= self.leaf_rows else [rows[:middle], rows[middle:]]
 
-    def link(self, tile: pa.Table) -> pa.Table:
-        """For two blocks of equally long vectors: each one's links and the first it reaches."""
-        size = tile.num_rows
-        vectors = _unit_rows(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
-        points = tile["point"].combine_chunks().flatten().to_numpy().reshape(size, -1)
+    def link(self, tile: pa.Table, axes: np.ndarray) -> pa.Table:
+        """For two blocks of equally long vectors: each one's links and the first it reaches.
+
+        Single precision rules out the rows that miss the threshold by more than its rounding error,
+        and double precision decides on the others. Links inside a known group are only counted.
+        """
+        embeddings = tile["embedding"].combine_chunks()
+        size, length = tile.num_rows, len(embeddings[0])
+        vectors, points = _unit_rows(embeddings, length), _project(embeddings, axes)
+        rough = vectors.astype(np.float32)
+        least_rough = self.cosine - (length + 2) * np.finfo(np.float32).eps
         blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
         sides = (
             range(*np.searchsorted(blocks, [block, block + 1]))
@@ -96,20 +117,21 @@ class GridJoin:
         )
         links, labels = np.zeros(size, np.int64), np.arange(size)
         for left, right in self.close_intervals(points, *sides):
-            cosines = vectors[left.start : left.stop] @ vectors[right.start : right.stop].T
-            ours, theirs = np.divmod(np.flatnonzero(cosines >= self.cosine), len(right))
-            ours, theirs = ours + left.start, theirs + right.start
-            ours, theirs = ours[ours < theirs], theirs[ours < theirs]
-            np.add.at(links, ours, copies[theirs])
-            np.add.at(links, theirs, copies[ours])
-            merge_labels(labels, ours, theirs)
+            theirs = slice(right.start, right.stop)
+            nearest = (rough[theirs] @ rough[left.start : left.stop].T).max(axis=0)
+            ours = left.start + np.flatnonzero(nearest >= least_rough)
+            linked = vectors[ours] @ vectors[theirs].T >= self.cosine
+            linked &= ours[:, None] < np.arange(right.start, right.stop)
+            links[ours] += linked @ copies[theirs]
+            links[theirs] += copies[ours] @ linked
+            rows, columns = np.nonzero(linked & (labels[ours, None] != labels[theirs]))
+            merge_labels(labels, ours[rows], right.start + columns)
         found = tile.select(["position", "vec_id"]).append_column("links", [links])
         return found.append_column("parent", tile["vec_id"].take(labels)).filter(links > 0)
 
 
-def _principal_axes(vectors: DataFrame, dimensions: int) -> np.ndarray:
+def _principal_axes(vectors: DataFrame, longest: int, dimensions: int) -> np.ndarray:
     """Orthonormal columns along which the unit vectors vary most, from the moments of all."""
-    longest = vectors.agg(F.max("length")).first()[0] or 0
     width = max(min(longest, AXIS_COORDINATES), dimensions)
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,19 +150,17 @@ def _principal_axes(vectors: DataFrame, dimensions: int) -> np.ndarray:
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :dimensions]
 
 
-def _in_grid_order(vectors: DataFrame, method: GridJoin) -> DataFrame:
-    """Add each vector's projected ``point``, and its ``position`` and ``block`` in grid order."""
-    axes = _principal_axes(vectors, method.dimensions)
+def _in_grid_order(vectors: DataFrame, axes: np.ndarray, method: GridJoin) -> DataFrame:
+    """Add each vector's projected ``point`` and its ``position`` in grid order."""
 
     @F.arrow_udf("array<double>")
     def project(embeddings: pa.Array) -> pa.Array:
-        points = _unit_rows(embeddings, len(axes)) @ axes
+        points = _project(embeddings, axes)
         return pa.ListArray.from_arrays(np.arange(len(points) + 1) * axes.shape[1], points.ravel())
 
     cell = F.transform("point", lambda value: F.floor(value / method.epsilon))
     placed = vectors.withColumn("point", project("embedding")).withColumn("cell", cell)
-    ordered = number_rows(placed, ["length", "cell", "fingerprint"], "position")
-    return ordered.withColumn("block", F.expr(f"position DIV {method.block_rows}"))
+    return number_rows(placed, ["length", "cell", "fingerprint"], "position")
 
 
 def close_blocks(ordered: DataFrame, method: GridJoin) -> DataFrame:
@@ -171,17 +191,17 @@ def close_blocks(ordered: DataFrame, method: GridJoin) -> DataFrame:
     return materialize(pairs, "block-pairs")
 
 
-def _links(ordered: DataFrame, method: GridJoin) -> DataFrame:
+def _links(ordered: DataFrame, axes: np.ndarray, method: GridJoin) -> DataFrame:
     """Per vector and pair of blocks: its number of ``links`` there, and one spanning link."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("position")
         alike = (tile.filter(pc.field("length") == length) for length in tile["length"].unique())
-        return pa.concat_tables(map(method.link, alike))
+        return pa.concat_tables(method.link(rows, axes) for rows in alike)
 
     sides = F.explode(F.array_distinct(F.array("left", "right")))
     visits = close_blocks(ordered, method).withColumn("block", sides)
-    rows = ordered.select("block", "position", "vec_id", "copies", "length", "point", "embedding")
+    rows = ordered.select("block", "position", "vec_id", "copies", "length", "embedding")
     tiles = rows.join(broadcast_if_small(visits), "block").groupBy("left", "right")
     schema = "position long, vec_id long, links long, parent long"
     return materialize(tiles.applyInArrow(link, schema), "vector-links")
@@ -218,8 +238,12 @@ def near_duplicate_vectors(embeddings: DataFrame, method: GridJoin = GridJoin())
         .withColumn("length", F.size("embedding")),
         "vectors",
     )
-    ordered = _in_grid_order(vectors, method)
-    links = _links(ordered, method)
+    count, longest = vectors.selectExpr("count(*)", "coalesce(max(length), 1)").first()
+    axes = _principal_axes(vectors, longest, method.dimensions)
+    cores = embeddings.sparkSession.sparkContext.defaultParallelism
+    block = F.expr(f"position DIV {method.block_rows(count, longest, cores)}")
+    ordered = _in_grid_order(vectors, axes, method).withColumn("block", block)
+    links = _links(ordered, axes, method)
     components = connected_components(links.select("vec_id", "parent")).toDF("vec_id", "lowest")
     totals = links.groupBy("position").agg(F.sum("links").alias("links"))
     results = (

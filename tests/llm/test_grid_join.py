@@ -1,6 +1,7 @@
 """The epsilon grid order join against the cosines of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ def brute_groups(vectors, cosine=0.9):
 
 @pytest.mark.parametrize(
     "width, method",
-    [(12, GridJoin()), (3, GridJoin(cosine=0.995, dimensions=2, block_rows=20, leaf_rows=4))],
+    [(12, GridJoin()), (3, GridJoin(cosine=0.995, dimensions=2, block_values=60, leaf_rows=4))],
     ids=["one-block", "many-blocks"],
 )
 def test_links_and_groups_match_brute_force(spark, width, method):
@@ -43,6 +44,26 @@ def test_distant_intervals_are_skipped(spark):
     assert sorted((left.start, right.start) for left, right in leaves) == neighbours
 
 
+def test_blocks_fit_a_task_and_occupy_every_core():
+    method = GridJoin()
+    assert method.block_rows(10**9, 64, cores=4000) == method.block_values // 64
+    assert method.block_rows(10**9, 4096, cores=4000) == method.block_values // 4096
+    assert method.block_rows(40_000, 64, cores=8) == 10_000
+    assert method.block_rows(0, 1, cores=8) == method.leaf_rows
+
+
+def test_cosines_within_single_precision_of_the_threshold_are_decided_exactly():
+    basis = np.linalg.qr(np.random.default_rng(1).normal(size=(400, 400))).Q
+    cosines = 0.9 + np.resize([1e-11, -1e-11], 200)[:, None]
+    partners = cosines * basis[:200] + np.sqrt(1 - cosines**2) * basis[200:]
+    columns = {"embedding": np.vstack([basis[:200], partners]).tolist(), "copies": [1] * 400}
+    columns |= dict.fromkeys(["position", "vec_id"], np.arange(400))
+    columns |= dict.fromkeys(["block", "left", "right"], [0] * 400)
+    found = GridJoin(leaf_rows=16).link(pa.table(columns), basis[:, :8])
+    links = zip(found["vec_id"].to_pylist(), found["parent"].to_pylist(), strict=True)
+    assert dict(links) == {n + half: n for n in range(0, 200, 2) for half in (0, 200)}
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (None, [1.0, 0.0]), (23, [1.0, 0.0, 0.0])]
