@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import closing
 from functools import cached_property
 from typing import NamedTuple
@@ -92,6 +92,17 @@ class Storage:
             return [entry.path]
         return [path for child in self.children(entry.path) for path in self.leaves(child)]
 
+    def empty_files(self, folder: str, names: Container[str]) -> Iterator[Entry]:
+        """The files of zero bytes with one of the names; folders of such a name are not entered."""
+        for child in self.children(folder):
+            if child.name not in names:
+                if child.is_folder:
+                    yield from self.empty_files(child.path, names)
+            elif not child.is_folder:
+                system, located = self.locate(child.path)
+                if system.getFileStatus(located).getLen() == 0:
+                    yield child._replace(path=self.qualified(child.path))
+
     def qualified(self, path: str) -> str:
         """A path in full, with its file system."""
         system, located = self.locate(path)

@@ -209,3 +209,20 @@ def test_retries_and_reissues_settle_on_one_delivery_per_month(spark, tmp_path,
     assert deliver("repeat", passenger_count=[7]) == ("loaded", 3, 1, 2, [1, 1])
     assert deliver("june", passenger_count=[2.0], issued_at=june) == ("loaded", 4, 1, 1, [2])
     assert deliver("may", passenger_count=[0.5], issued_at=may) == ("loaded", 5, 1, 1, [2])
+
+
+def test_a_delivery_of_zero_bytes_is_recorded_once_and_can_be_retried(spark, tmp_path, warehouse):
+    folder, name = tmp_path / "landing zone", trip()["source_file"]
+    job = LandingFolder(warehouse)
+
+    def status():
+        found = job.catch_up(watch_deliveries(spark, str(folder)))
+        return values(found, "status", "deliveries", "failed_deliveries", "row_count")
+
+    (folder / "first").mkdir(parents=True)
+    (folder / "first" / name).touch()
+    (folder / "first" / "ready").touch()
+    assert status() == [("failed", 1, 1, 0)]
+    pq.write_table(pa.table({"passenger_count": [1, 2]}), folder / name)
+    assert status() == [("loaded", 2, 1, 2)]
+    assert values(job.failed_files.read(), "source_file") == [name]
