@@ -38,14 +38,13 @@ class Training:
 
     The classifier is fitted on a seeded sample of at most ``max_positives`` and ``max_unlabelled``
     distinct texts. The fit holds at most ``max_features`` feature numbers for each of them. A
-    feature must be ``least_lift`` times as common in toxic texts as in unlabelled ones, with a
-    likelihood-ratio statistic of ``least_evidence``.
+    feature must be more common in confirmed texts than in the others, with a likelihood-ratio
+    statistic of ``least_evidence``.
     """
 
     max_positives: int = 10_000
     max_unlabelled: int = 40_000
     max_features: int = 2_048
-    least_lift: float = 3.0
     least_evidence: float = 10.0
     steps: int = 400
     step_size: float = 0.1
@@ -114,17 +113,21 @@ def _lot(seed: int) -> Column:
 
 
 def _sample(docs: DataFrame, bound: int, seed: int) -> DataFrame:
-    """The distinct texts with the lowest hashes, at most ``bound`` of them."""
+    """The texts with the ``bound`` lowest distinct hashes, repeats included."""
     lot = _lot(seed)
     lowest = docs.select(lot.alias("lot")).distinct().orderBy("lot").limit(bound)
     cutoff = lowest.agg(F.max("lot")).first()[0]
-    return docs.where(lot <= F.lit(cutoff)).selectExpr("make_valid_utf8(text) AS text").distinct()
+    return docs.where(lot <= F.lit(cutoff)).selectExpr("make_valid_utf8(text) AS text")
 
 
 def _telling_features(
-    sample: DataFrame, positives: int, unlabelled: int, training: Training
+    sample: DataFrame, positives: int, unconfirmed: int, training: Training
 ) -> np.ndarray:
-    """The hashes of the features that are most clearly more common among the toxic texts."""
+    """The hashes of the features that are most clearly more common among the confirmed texts.
+
+    Toxic texts hide among the unconfirmed ones, and the more do, the closer an insult's two rates
+    lie. So only the evidence for a difference counts, not the ratio of the rates.
+    """
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
@@ -136,16 +139,16 @@ def _telling_features(
             yield pa.record_batch([features, *counts], ["feature", "toxic", "other"])
 
     toxic, other = F.col("toxic"), F.col("other")
-    pooled = (toxic + other) / (positives + unlabelled)
+    pooled = (toxic + other) / (positives + unconfirmed)
     evidence = 2 * (
         toxic * F.ln(toxic / positives / pooled)
-        + F.coalesce(other * F.ln(other / unlabelled / pooled), F.lit(0.0))
+        + F.coalesce(other * F.ln(other / unconfirmed / pooled), F.lit(0.0))
     )
     chosen = (
         sample.mapInArrow(count_blocks, "feature long, toxic long, other long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where(toxic / positives >= training.least_lift * other / unlabelled)
+        .where(toxic / positives > other / unconfirmed)
         .where(evidence >= training.least_evidence)
         .orderBy(evidence.desc(), "feature")
         .limit(training.max_features)
@@ -155,16 +158,18 @@ def _telling_features(
 
 def _patterns(sample: DataFrame, features: np.ndarray) -> pa.Table:
     """Each set of features that texts of the sample hold, with the ``count`` of such texts."""
+    sides = ["positive", "unlabelled"]
 
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
             rows, held = _presence(*_features(block["text"]), features)
             bounds = np.searchsorted(rows, np.arange(block.num_rows + 1))
             lists = pa.ListArray.from_arrays(bounds, held.astype(np.int32))
-            yield pa.record_batch({"positive": block["positive"], "held": lists})
+            yield pa.record_batch({side: block[side] for side in sides} | {"held": lists})
 
-    listed = sample.mapInArrow(list_features, "positive boolean, held array<int>")
-    return listed.groupBy("positive", "held").count().orderBy("positive", "held").toArrow()
+    schema = "positive boolean, unlabelled boolean, held array<int>"
+    listed = sample.mapInArrow(list_features, schema)
+    return listed.groupBy(*sides, "held").count().orderBy(*sides, "held").toArrow()
 
 
 def risk_slopes(
@@ -192,7 +197,7 @@ def _minimize_risk(patterns: pa.Table, size: int, prior: float, training: Traini
     held = patterns["held"].combine_chunks()
     rows, columns = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
     counts, is_positive = patterns["count"].to_numpy(), patterns["positive"].to_numpy()
-    sides = is_positive, ~is_positive
+    sides = is_positive, patterns["unlabelled"].to_numpy()
     positive, unlabelled = (counts * side / counts[side].sum() for side in sides)
     penalty = training.shrinkage * prior / counts[is_positive].sum()
 
@@ -216,15 +221,16 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on toxic texts and on unlabelled ones, of which the share ``prior`` is toxic.
 
-    Repeated texts count once. If either table is empty or the prior is 0 or 1, there is nothing to
-    tell apart, and the model scores every text with the prior.
+    Repeated texts count once. If no text or every text is confirmed, or the prior is 0 or 1, there
+    is nothing to tell apart, and the model scores every text with the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share between 0 and 1")
     toxic = _sample(positives, training.max_positives, training.seed)
     others = _sample(unlabelled, training.max_unlabelled, training.seed)
     both = toxic.selectExpr("text", "true AS positive").union(others.selectExpr("text", "false"))
-    sample = materialize(both, "toxicity-sample")
+    sides = F.max("positive").alias("positive"), F.max(~F.col("positive")).alias("unlabelled")
+    sample = materialize(both.groupBy("text").agg(*sides), "toxicity-sample")
     sizes = dict(sample.groupBy("positive").count().collect())
     if len(sizes) < 2 or prior in (0, 1):
         with np.errstate(divide="ignore"):

@@ -28,6 +28,16 @@ def test_unconfirmed_toxic_texts_are_found_and_clean_ones_stay(corpus, model):
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(900) if n % 5]
 
 
+@pytest.mark.parametrize("fifths", [2, 4], ids=["40-percent", "80-percent"])
+def test_insults_are_learned_where_much_of_the_corpus_is_toxic(spark, fifths):
+    texts = [prose(60, n) + (f" {INSULTS[n % 3]}!" if n % 5 < fifths else "") for n in range(900)]
+    docs = documents(spark, texts)
+    confirmed = docs.where(f"doc_id % 5 < {fifths} AND doc_id < 675")
+    kept = toxicity.drop_toxic(docs, toxicity.fit_toxicity(confirmed, docs, fifths / 5))
+    clean = [n for n in range(900) if n % 5 >= fifths]
+    assert sorted(row.doc_id for row in kept.collect()) == clean
+
+
 def test_an_insult_that_was_only_seen_beside_another_counts_alone(spark):
     insults = {0: " zorblat", 5: " zorblat vexnutty", 10: " zorblat vexnutty"}
     docs = documents(spark, [prose(60, n) + insults.get(n % 15, "") for n in range(900)])
