@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabcarbon.llm.expressions import WORD
 from cabcarbon.llm.frames import number_rows, read_table
 from cabcarbon.llm.grid_join import near_duplicate_vectors
-from cabcarbon.llm.katz import fit_katz
+from cabcarbon.llm.katz import fit_katz, releasing_shuffles
 from cabcarbon.llm.katz_scoring import score_katz
 from cabcarbon.llm.license_notices import NOTICES
 from cabcarbon.llm.licenses import find_licenses
@@ -19,9 +19,10 @@ from cabcarbon.llm.minhash import near_duplicates
 from cabcarbon.llm.mixing import Mix, plan_mix
 from cabcarbon.llm.pieces import PieceCodec
 from cabcarbon.llm.quality import assess_quality
-from cabcarbon.llm.sharding import assign_shards
+from cabcarbon.llm.sharding import assign_shards, write_shards
 from cabcarbon.llm.toxicity import THRESHOLD, ToxicityModel, fit_from_labels
 from cabcarbon.sources.scratch import scratch_folder
+from cabcarbon.sources.storage import join, literal
 
 MIX = Mix(budget=1.0, max_epochs=3.0)
 WEIGHT_CYCLE = (5, 2, 1)
@@ -124,13 +125,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place among 40 shuffled shards of equally many rows."""
+    """Every document's place among 40 shuffled shards of equally many rows.
+
+    Whole documents are written to the shards, and sizes and digests are those of the texts there.
+    """
+    shards = join(scratch_folder(spark, "shards"), "rows")
+    with releasing_shuffles(spark):
+        placed = assign_shards(read_table(spark, folder, "documents"), SHARDS)
+        write_shards(placed, shards)
+    written = spark.read.schema(placed.schema).parquet(literal(shards))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD_BYTES
-    manifest = read_table(spark, folder, "documents").select(
-        "doc_id", size.alias("size"), F.crc32(F.col("text").cast("binary")).alias("text_crc32")
-    )
-    return assign_shards(manifest, SHARDS).select(
-        *manifest.columns,
+    return written.select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -1,5 +1,6 @@
 """The Feistel shuffle is a reproducible bijection onto gapless shards."""
 
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -64,3 +65,19 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
 def test_the_sample_fills_forty_equal_shards(spark, sample_folder):
     rows = queries.shard_assignment(spark, sample_folder).collect()
     assert sorted(row.slot * 40 + row.shard for row in rows) == list(range(len(rows)))
+
+
+def test_sizes_and_digests_are_those_of_the_written_texts(spark, sample_folder, monkeypatch):
+    def write_altered(placed, folder):
+        # The damage to one text is made up for the test.
+        text = F.when(F.expr("shard = 0 AND slot = 0"), "damaged").otherwise(F.col("text"))
+        write_shards(placed.withColumn("text", text), folder)
+
+    monkeypatch.setattr(queries, "write_shards", write_altered, raising=False)
+    docs = pq.read_table(f"{sample_folder}/documents.parquet").to_pylist()
+    texts = {doc["doc_id"]: doc["text"].encode() for doc in docs}
+    rows = queries.shard_assignment(spark, sample_folder).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    for row in rows:
+        text = b"damaged" if row.shard == row.slot == 0 else texts[row.doc_id]
+        assert (row.size, row.text_crc32) == (len(text) + 16, zlib.crc32(text))
