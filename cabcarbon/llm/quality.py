@@ -29,6 +29,9 @@ BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 BUCKET_GROWTH = 1.02
 SMALLEST_VALUE = 1e-9
 
+# Where the quartiles tell no spread, the distance from the upper one to this quantile does.
+TAIL_SHARE = 0.95
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -36,19 +39,29 @@ class Rule:
 
     ``least_spread`` stands in for the distance between the quartiles where nearly all of a group's
     documents have the same value, as when they hold no symbols at all.
+
+    A share of rare events has a ``grain``: SQL for what one event adds to it. Its stand-in is the
+    group's own tail, or a document's sampling error if that is larger, so that a stray event
+    rejects nothing. ``least_spread`` then only bounds both, because a tail can consist of junk.
     """
 
     name: str
     signal: str
     least_spread: float
     reject_low: bool = False
+    grain: str | None = None
 
 
 RULES = (
     Rule("word_length", "word_chars / n_words", least_spread=0.4, reject_low=True),
-    Rule("symbols", "n_symbols / word_chars", least_spread=0.006),
-    Rule("duplicate_lines", "n_dup_lines / n_lines", least_spread=0.08),
-    Rule("repeated_words", "n_repeat_words / n_words", least_spread=0.03),
+    Rule("symbols", "n_symbols / word_chars", least_spread=0.006, grain="1 / word_chars"),
+    Rule("duplicate_lines", "n_dup_lines / n_lines", least_spread=0.08, grain="1 / n_lines"),
+    Rule(
+        "repeated_words",
+        "n_repeat_words / n_words",
+        least_spread=0.03,
+        grain=f"{2 * REPEAT_WINDOW} / n_words",
+    ),
 )
 
 
@@ -151,14 +164,20 @@ def _fences(sketches: DataFrame, keys: Sequence[str], policy: Policy, least: int
         bucket = F.min(F.when(F.col("reached") >= share * F.col("total"), F.col("bucket")))
         return 2 * F.pow(F.lit(BUCKET_GROWTH), bucket) / (1 + BUCKET_GROWTH)
 
-    floors = F.create_map(*(F.lit(c) for r in policy.rules for c in (r.name, r.least_spread)))
-    margin = policy.spreads * F.greatest(F.expr("upper - lower"), floors[F.col("rule")])
+    def stand_in(rule: Rule) -> Column:
+        # Values within one bucket cannot be told apart, so a tail is at least that wide.
+        tail = BUCKET_GROWTH * F.col("tail") - F.col("upper")
+        return F.least(tail, F.lit(rule.least_spread)) if rule.grain else F.lit(rule.least_spread)
+
+    stand_ins = F.create_map(*(c for r in policy.rules for c in (F.lit(r.name), stand_in(r))))
+    margin = policy.spreads * F.greatest(F.expr("upper - lower"), stand_ins[F.col("rule")])
     low, high = F.col("lower") - margin, F.col("upper") + margin
-    fence = F.struct(low.alias("low"), high.alias("high"))
+    fence = F.struct(low.alias("low"), high.alias("high"), "upper")
+    shares = {"lower": 0.25, "upper": 0.75, "tail": TAIL_SHARE}
     return (
         ranked.where(F.col("total") >= least)
         .groupBy(*keys, "rule")
-        .agg(quantile(0.25).alias("lower"), quantile(0.75).alias("upper"))
+        .agg(*(quantile(share).alias(name) for name, share in shares.items()))
         .select(*keys, "rule", fence.alias("fence"))
     )
 
@@ -167,6 +186,7 @@ def adaptive_thresholds(sketches: DataFrame, policy: Policy = Policy()) -> DataF
     """Per group, a map ``fences`` from each rule to its ``low`` and ``high`` threshold.
 
     A group with too few documents takes the fences of its language, or else of the whole corpus.
+    The map ``upper_quartiles`` holds the values from which the high thresholds were measured.
     """
     chosen = sketches.select(*GROUP, "rule").distinct().withColumn("chosen", F.lit(None))
     for keys in (GROUP, GROUP[:1], ()):
@@ -175,8 +195,14 @@ def adaptive_thresholds(sketches: DataFrame, policy: Policy = Policy()) -> DataF
         chosen = chosen.join(fences, F.struct(*keys, "rule") == F.col("sketch"), "left").select(
             *GROUP, "rule", F.coalesce("chosen", "fence").alias("chosen")
         )
-    by_rule = F.map_from_entries(F.collect_list(F.struct("rule", "chosen")))
-    return chosen.groupBy(*GROUP).agg(by_rule.alias("fences"))
+
+    def by_rule(value: Column) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct("rule", value)))
+
+    return chosen.groupBy(*GROUP).agg(
+        by_rule(F.col("chosen").dropFields("upper")).alias("fences"),
+        by_rule(F.col("chosen.upper")).alias("upper_quartiles"),
+    )
 
 
 def assess_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -193,14 +219,19 @@ def assess_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     def if_broken(rule: Rule) -> Column:
         value, fence = F.expr(rule.signal), F.col("fences")[rule.name]
-        outside = (value > fence["high"]) | (F.lit(rule.reject_low) & (value < fence["low"]))
+        high = fence["high"]
+        if rule.grain:
+            bound = F.lit(rule.least_spread)
+            error = F.least(F.sqrt(bound * F.expr(rule.grain)), bound)
+            high = F.greatest(high, F.col("upper_quartiles")[rule.name] + policy.spreads * error)
+        outside = (value > high) | (F.lit(rule.reject_low) & (value < fence["low"]))
         return F.when(F.col("base_failed"), None).when(outside, rule.name)
 
     return (
         join_groups(counts, thresholds, GROUP)
         .withColumn("broken_rules", F.array_compact(F.array(*map(if_broken, policy.rules))))
         .withColumn("kept", F.expr("NOT base_failed AND size(broken_rules) = 0"))
-        .drop("fences")
+        .drop("fences", "upper_quartiles")
     )
 
 

@@ -63,6 +63,19 @@ def test_thresholds_follow_the_source_or_else_the_language(spark):
     assert all("symbols" in row.broken_rules for row in rejected)
 
 
+def test_repeated_lines_are_judged_by_the_tail_where_the_quartiles_coincide(spark):
+    def page(seed, repeats):
+        lines = [prose(20, 100 * seed + line) for line in range(49 - repeats)]
+        return "\n".join(f"{line}\nba" if at <= repeats else line for at, line in enumerate(lines))
+
+    rows = [(n, page(n, 0), "en", "books") for n in range(60)]
+    rows += [(n, page(n, 0 if n % 6 else 10), "en", "songs") for n in range(60, 120)]
+    rows += [(200, page(200, 20), "en", "books"), (201, page(201, 20), "en", "songs")]
+    rows += [(202, page(202, 2) + " & 5%", "en", "books")]
+    rejected = quality.assess_quality(table(spark, rows, DOCUMENTS)).where("NOT kept").collect()
+    assert [(row.doc_id, row.broken_rules) for row in rejected] == [(200, ["duplicate_lines"])]
+
+
 def test_sketches_merge_exactly_and_give_the_quartiles(spark):
     counts = quality.count_signals(documents(spark, [prose(12, n) for n in range(200)]))
     halves = [quality.sketch_signals(counts.where(f"doc_id % 2 = {half}")) for half in (0, 1)]
