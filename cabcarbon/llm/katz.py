@@ -35,7 +35,7 @@ from cabcarbon.llm.ngram_shards import (
     word_totals,
 )
 from cabcarbon.llm.parcels import pack, sort_order, stack, tally, tally_all, unpack
-from cabcarbon.llm.routing import PARCEL, Batches, Parcels, Router, parcel_batch
+from cabcarbon.llm.routing import PARCEL, Batches, Parcels, Router, parcel_batch, post
 from cabcarbon.sources.storage import Storage, join
 from cabcarbon.sources.table import Table
 
@@ -56,11 +56,10 @@ class Katz:
     cutoff: int = 5
     shard_tokens: int = 1_000_000
     lexicon_words: int = 1 << 20
-    fan_out: int = 256
 
     def __post_init__(self) -> None:
-        if min(self.cutoff, self.shard_tokens) < 1 or self.fan_out < 2:
-            raise ValueError("The cutoff and shard size must be positive, and the fan-out above 1")
+        if min(self.cutoff, self.shard_tokens) < 1:
+            raise ValueError("The cutoff and shard size must be positive")
 
 
 @dataclass(frozen=True)
@@ -74,7 +73,6 @@ class KatzModel:
     shards: int
     lexicon_count: int
     split_count: int
-    fan_out: int
     frequencies: list[list[int]]
 
     @classmethod
@@ -82,7 +80,10 @@ class KatzModel:
         """Open a model whose training has finished."""
         storage, summary = Storage(spark), join(folder, SUMMARY_FILE)
         storage.require(summary, "Language model")
-        return cls(spark, folder, **json.loads(storage.read_text(summary)))
+        figures = json.loads(storage.read_text(summary))
+        # Older summaries hold a routing setting, on which no table depends.
+        figures.pop("fan_out", None)
+        return cls(spark, folder, **figures)
 
     def table(self, name: str) -> Table:
         """One of the model's tables."""
@@ -117,9 +118,8 @@ class KatzModel:
         return self.spark.sparkContext.broadcast(fields)
 
     def router(self) -> Router:
-        """The way to the model's shards, and to as many groups of documents as there are tasks."""
-        tasks = max(shuffle_partitions(self.spark), self.shards // SHARDS_PER_TASK)
-        return Router(max(self.shards, tasks), tasks, self.fan_out)
+        """The way to the model's shards."""
+        return Router(max(shuffle_partitions(self.spark), self.shards // SHARDS_PER_TASK))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -164,7 +164,6 @@ def _summarise_words(words: DataFrame, settings: Katz) -> dict:
         "shards": max(math.ceil(tokens / settings.shard_tokens), 1),
         "lexicon_count": min(compress(sizes, fitting), default=tokens + 1),
         "split_count": settings.shard_tokens // 8,
-        "fan_out": settings.fan_out,
         "frequencies": [[sizes.get(count, 0) for count in range(settings.cutoff + 2)]],
     }
 
@@ -180,7 +179,7 @@ def _count_ngrams(
         for block in text_blocks(batches):
             for _, first, middle, last in lexicon.trigrams(block["text"]):
                 counted = tally(middle, last, first, np.ones(len(last), np.int64))
-                yield router.post(lexicon.shard_of(*counted[:2]), counted, TRIGRAMS)
+                yield post(lexicon.shard_of(*counted[:2]), counted, TRIGRAMS)
 
     def add_up(shard: int, parcels: Parcels) -> Batches:
         parts = (unpack(parcel["data"]) for parcel in parcels)
@@ -189,7 +188,7 @@ def _count_ngrams(
         bigrams = pack([middle[starts], last[starts], lower[starts]], ordered=2)
         yield parcel_batch([shard], BIGRAMS, [bigrams])
         shards = Lexicon(*shared.value).shard_of(middle, first)
-        yield router.post(shards, [middle, last, first, counts, lower], TRIGRAMS)
+        yield post(shards, [middle, last, first, counts, lower], TRIGRAMS)
 
     def frequencies(counts: np.ndarray) -> np.ndarray:
         return np.bincount(counts[counts <= settings.cutoff + 1], minlength=settings.cutoff + 2)
@@ -211,11 +210,10 @@ def _count_ngrams(
         }
         yield pa.RecordBatch.from_pylist([row])
 
-    of_blocks = router.relayed(texts.mapInArrow(count_blocks, PARCEL))
-    counted = router.relayed(router.deliver(of_blocks, add_up, PARCEL))
+    counted = router.deliver(texts.mapInArrow(count_blocks, PARCEL), add_up, PARCEL)
     # An empty parcel gives a row also to a shard in which no n-gram falls.
     empty = F.lit(pack(stack([], 3)))
-    every_shard = model.spark.range(model.shards).select("id", F.lit(1), F.lit(BIGRAMS), empty)
+    every_shard = model.spark.range(model.shards).select("id", F.lit(BIGRAMS), empty)
     return router.deliver(
         counted.union(every_shard),
         arrange,

@@ -8,8 +8,6 @@ that the table of words. Each step returns sums per document, so the texts thems
 import math
 from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import batched, groupby
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -19,15 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cabcarbon.llm.blocks import run_starts, scramble, text_blocks
+from cabcarbon.llm.blocks import run_starts, text_blocks
 from cabcarbon.llm.katz import KatzModel, releasing_shuffles, shuffle_partitions
 from cabcarbon.llm.ngram_shards import Lexicon, Lookup, run_totals, word_totals
 from cabcarbon.llm.parcels import sort_order, unpack
-from cabcarbon.llm.routing import PARCEL, PARCELS_AT_ONCE, Batches, Parcels, Router, unpacked
+from cabcarbon.llm.routing import PARCEL, Batches, Parcels, Router, post, unpacked
 from cabcarbon.sources.scratch import materialize
 
-# Kinds of parcels. They sort after the model's, so that a task has its shard before any question.
-QUESTIONS, PARTIAL_SUMS, RARE_WORDS = range(10, 13)
+# This kind of parcel sorts after the model's, so that a task has its shard before any question.
+QUESTIONS = 10
 NO_ID = -(2**63)
 
 SUMS = ("n_tokens", "n_known", "log_counts", "score")
@@ -43,50 +41,25 @@ ANSWERS = pa.schema(
 )
 
 
-def _answers(**columns: np.ndarray | Sequence) -> pa.RecordBatch:
+def _answers(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """Rows of sums per document, or of open questions; the columns that they lack are null."""
     rows = len(next(iter(columns.values())))
     filled = [columns.get(field.name, pa.nulls(rows, field.type)) for field in ANSWERS]
     return pa.record_batch(filled, schema=ANSWERS)
 
 
-def _per_document(doc_ids: np.ndarray, *terms: np.ndarray) -> list[np.ndarray]:
-    rows, ids = pd.factorize(doc_ids, sort=True)
-    return [ids, *(np.bincount(rows, term) for term in terms)]
+def _sums(doc_ids: np.ndarray, **terms: np.ndarray) -> pa.RecordBatch:
+    rows, ids = pd.factorize(doc_ids)
+    return _answers(doc_id=ids, **{name: np.bincount(rows, term) for name, term in terms.items()})
 
 
-def _to_documents(router: Router, kind: int, columns: list[np.ndarray]) -> pa.RecordBatch:
-    """Post rows whose first column is a document to that document's group."""
-    groups = scramble(columns[0]) % np.uint64(router.tasks)
-    return router.post(groups.view(np.int64), columns, kind)
-
-
-def _partial_sums(router: Router, doc_ids: np.ndarray, terms: list[np.ndarray]) -> pa.RecordBatch:
-    ids, tokens, known, *logs = _per_document(doc_ids, *terms)
-    counts = [tokens.astype(np.int64), (tokens - known).astype(np.int64)]
-    as_bits = [log.view(np.int64) for log in logs]
-    return _to_documents(router, PARTIAL_SUMS, [ids, *counts, *as_bits])
-
-
-def _gather(shard: int, parcels: Parcels) -> Batches:
-    """Turn the parcels that shards sent out into ``ANSWERS``, adding up each document's sums."""
-    for kind, alike in groupby(parcels, itemgetter("kind")):
-        if kind == QUESTIONS:
-            for some in batched(alike, PARCELS_AT_ONCE):
-                yield _answers(shard=[shard] * len(some), data=[one["data"] for one in some])
-        elif kind == RARE_WORDS:
-            for doc_ids, roles, words in unpacked(alike):
-                yield _answers(doc_id=doc_ids, word=words, is_context=roles > 0)
-        else:
-            for doc_ids, tokens, unknown, *as_bits in unpacked(alike):
-                logs = (bits.view(np.float64) for bits in as_bits)
-                ids, *sums = _per_document(doc_ids, tokens, tokens - unknown, *logs)
-                yield _answers(doc_id=ids, **dict(zip(SUMS, sums, strict=True)))
-
-
-def _answered(parcels: DataFrame, router: Router, answer: Callable) -> DataFrame:
-    sent = router.relayed(router.deliver(parcels, answer, PARCEL))
-    return materialize(router.deliver(sent, _gather, from_arrow_schema(ANSWERS)), "answers")
+def _answered(
+    parcels: DataFrame, router: Router, answer: Callable, asked: Sequence[str], sums: Sequence[str]
+) -> DataFrame:
+    """Each document's ``sums``, and the ``copies`` of each open question in ``asked``."""
+    answers = router.deliver(parcels, answer, from_arrow_schema(ANSWERS))
+    totals = [*(F.sum(name).alias(name) for name in sums), F.count("*").alias("copies")]
+    return materialize(answers.groupBy("doc_id", *asked).agg(*totals), "answers")
 
 
 def _with_shards(
@@ -133,7 +106,7 @@ def _ask_trigrams(
                 due = due[sort_order([middle[due], first[due]])]
                 doc_ids = block["doc_id"].to_numpy()[rows[due]]
                 asked = [middle[due], first[due], last[due], doc_ids]
-                yield router.post(shards[due], asked, QUESTIONS)
+                yield post(shards[due], asked, QUESTIONS)
 
     def open_shard(parcels: Parcels, lexicon: Lexicon) -> tuple[Lookup, Lookup, Lookup]:
         middle, first, last, counts = unpack(next(parcels)["data"])
@@ -156,17 +129,23 @@ def _ask_trigrams(
             # Every token is the middle of exactly one trigram, with the start in place of the end.
             listed = lexicon.counts.take(middle, mode="clip")
             counts = np.where(lexicon.holds(middle), listed, word_counts(middle))
-            terms = [np.ones(len(counts)), counts > 0, np.log10(counts + 1), scores]
-            yield _partial_sums(router, doc_ids, terms)
+            yield _sums(
+                doc_ids,
+                n_tokens=np.ones(len(counts)),
+                n_known=counts > 0,
+                log_counts=np.log10(counts + 1),
+                score=scores,
+            )
             bigrams = middle[unseen], last[unseen]
-            yield router.post(lexicon.shard_of(*bigrams), [*bigrams, doc_ids[unseen]], QUESTIONS)
+            onward = post(lexicon.shard_of(*bigrams), [*bigrams, doc_ids[unseen]], QUESTIONS)
+            yield _answers(shard=onward["shard"], data=onward["data"])
 
     parts = (
         model.table(table).read().where(F.col("shard") % passes == turn).select("shard", column)
         for table, column in (("counts", "trigrams"), ("pair_backoffs", "backoffs"))
     )
-    questions = router.relayed(texts.mapInArrow(ask, PARCEL))
-    return _answered(_with_shards(questions, model, "trigram_tokens", *parts), router, answer)
+    parcels = _with_shards(texts.mapInArrow(ask, PARCEL), model, "trigram_tokens", *parts)
+    return _answered(parcels, router, answer, ["shard", "data"], SUMS)
 
 
 def _ask_bigrams(questions: DataFrame, model: KatzModel, shared: Broadcast) -> DataFrame:
@@ -193,13 +172,14 @@ def _ask_bigrams(questions: DataFrame, model: KatzModel, shared: Broadcast) -> D
             for is_context, words in ((True, middle), (False, last)):
                 here, later = unseen & lexicon.holds(words), unseen & ~lexicon.holds(words)
                 scores[here] += word_scores.value[is_context][words[here]]
-                rare = [doc_ids[later], np.full(later.sum(), int(is_context)), words[later]]
-                yield _to_documents(router, RARE_WORDS, rare)
-            yield _partial_sums(router, doc_ids, [*np.zeros((3, len(scores))), scores])
+                roles = np.full(later.sum(), is_context)
+                yield _answers(doc_id=doc_ids[later], word=words[later], is_context=roles)
+            yield _sums(doc_ids, score=scores)
 
     shards = model.table("counts").read().select("shard", "bigrams")
-    parcels = _with_shards(questions, model, "bigram_tokens", shards)
-    answers = _answered(parcels, router, answer)
+    every_copy = questions.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    parcels = _with_shards(every_copy, model, "bigram_tokens", shards)
+    answers = _answered(parcels, router, answer, ["word", "is_context"], ["score"])
     words = model.table("words").read()
     unigrams = words.select("word", F.lit(False), F.log10(model.kept_count() / tokens))
     terms = unigrams.union(backoffs.select("word", F.lit(True), "backoff"))
@@ -207,7 +187,7 @@ def _ask_bigrams(questions: DataFrame, model: KatzModel, shared: Broadcast) -> D
     return (
         answers.where("word IS NOT NULL")
         .join(terms.toDF("word", "is_context", "term"), ["word", "is_context"], "left")
-        .select("doc_id", term.alias("score"))
+        .select("doc_id", (term * F.col("copies")).alias("score"))
         .union(answers.where("word IS NULL").select("doc_id", "score"))
     )
 

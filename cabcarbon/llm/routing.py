@@ -1,14 +1,11 @@
 """Getting parcels from the tasks that make them to the tasks of their shards.
 
-A task that wrote to each of a million shards would make parcels of one row. It therefore writes to
-a bounded number of ranges of shards. Relays merge the parcels of a range and split them more
-finely, so parcels stay large at any scale, and shuffles grow with the logarithm of the shards.
+A task packs its rows into one parcel per shard, and one shuffle by shard brings those together.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -20,24 +17,19 @@ from pyspark.sql.types import StructType
 from cabcarbon.llm.blocks import rows_of, run_starts
 from cabcarbon.llm.parcels import Columns, pack, stack, unpack
 
-# A parcel is for the ``span`` shards from ``shard`` on.
-PARCEL = "shard long, span long, kind int, data binary"
+PARCEL = "shard long, kind int, data binary"
 
 ROWS_AT_ONCE = 1 << 18
-PARCELS_AT_ONCE = 16
 
 Batches = Iterator[pa.RecordBatch]
 Parcels = Iterator[dict]
 
 
-def parcel_batch(
-    shards: Sequence[int], kind: int, data: Sequence[bytes], span: int = 1
-) -> pa.RecordBatch:
+def parcel_batch(shards: Sequence[int], kind: int, data: Sequence[bytes]) -> pa.RecordBatch:
     """Parcels of one kind, in the schema ``PARCEL``."""
     return pa.record_batch(
         {
             "shard": pa.array(shards, pa.int64()),
-            "span": pa.array([span] * len(data), pa.int64()),
             "kind": pa.array([kind] * len(data), pa.int32()),
             "data": pa.array(data, pa.binary()),
         }
@@ -57,58 +49,22 @@ def unpacked(parcels: Iterable[dict]) -> Iterator[list[np.ndarray]]:
         yield stack(parts, len(parts[0]))
 
 
-def _post(shards: np.ndarray, columns: Columns, kind: int, span: int) -> pa.RecordBatch:
-    if span > 1:
-        shards, columns = shards - shards % span, [*columns, shards]
+def post(shards: np.ndarray, columns: Columns, kind: int) -> pa.RecordBatch:
+    """Pack rows for their shards; they shrink most if sorted by their first two columns."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     starts = run_starts(shards[order])
     data = [
         pack([column[order[start:stop]] for column in columns], ordered=2)
         for start, stop in pairwise([*starts, len(order)])
     ]
-    return parcel_batch(shards[order[starts]], kind, data, span)
-
-
-def _relay(finer_span: int, batches: Batches) -> Batches:
-    address = itemgetter("shard", "span", "kind")
-    for (shard, span, kind), parcels in groupby(rows_of(batches), address):
-        if span == 1:
-            for some in batched(parcels, PARCELS_AT_ONCE):
-                yield parcel_batch([shard] * len(some), kind, [one["data"] for one in some])
-        else:
-            for *columns, shards in unpacked(parcels):
-                yield _post(shards, columns, kind, finer_span)
+    return parcel_batch(shards[order[starts]], kind, data)
 
 
 @dataclass(frozen=True)
 class Router:
-    """Routes to so many ``shards`` over so many ``tasks``, each writing to ``fan_out`` ranges."""
+    """Deals shards over so many ``tasks``."""
 
-    shards: int
     tasks: int
-    fan_out: int
-
-    def spans(self) -> list[int]:
-        """How many shards a parcel is for at first, and after each relay."""
-        spans = [1]
-        while spans[0] * self.fan_out < self.shards:
-            spans.insert(0, spans[0] * self.fan_out)
-        return spans
-
-    def post(self, shards: np.ndarray, columns: Columns, kind: int) -> pa.RecordBatch:
-        """Pack rows for their shards; they shrink most if sorted by their first two columns."""
-        return _post(shards, columns, kind, self.spans()[0])
-
-    def relayed(self, parcels: DataFrame) -> DataFrame:
-        """Posted parcels, split until each is for one shard."""
-        for span, finer_span in pairwise(self.spans()):
-            lane = F.pmod(F.xxhash64("data"), F.lit(self.tasks * span // self.shards + 1))
-            parcels = (
-                parcels.repartition(self.tasks, "shard", lane)
-                .sortWithinPartitions("shard", "span", "kind")
-                .mapInArrow(partial(_relay, finer_span), PARCEL)
-            )
-        return parcels
 
     def deliver(
         self, parcels: DataFrame, task: Callable[[int, Parcels], Batches], schema: StructType | str

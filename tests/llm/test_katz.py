@@ -7,10 +7,11 @@ from functools import cache
 
 import pytest
 
-from cabcarbon.llm import queries
+from cabcarbon.llm import katz_scoring, queries
 from cabcarbon.llm.katz import Katz, KatzModel, fit_katz
 from cabcarbon.llm.katz_scoring import score_katz
 from cabcarbon.llm.ngram_shards import good_turing
+from cabcarbon.sources.scratch import materialize
 from tests.llm.corpora import (
     DOCUMENTS,
     documents,
@@ -20,7 +21,7 @@ from tests.llm.corpora import (
     tokens_of,
     with_clashing_columns,
 )
-from tests.plans import session_settings
+from tests.plans import planned, session_settings
 
 START, END, UNKNOWN = " start", " end", " unknown"
 
@@ -88,8 +89,8 @@ def test_every_context_sums_to_one(training):
 
 @pytest.mark.parametrize(
     "settings, passes",
-    [(Katz(), 1), (Katz(shard_tokens=200, lexicon_words=30, fan_out=3), 2)],
-    ids=["one-shard", "split-words-joins-and-relays"],
+    [(Katz(), 1), (Katz(shard_tokens=200, lexicon_words=30), 2)],
+    ids=["one-shard", "split-words-and-joins"],
 )
 def test_scores_match_the_plain_recursion(spark, tmp_path, training, settings, passes):
     texts = training + [prose(50, 100 + n, vocabulary=4 + 40 * n) for n in range(30)]
@@ -103,6 +104,23 @@ def test_scores_match_the_plain_recursion(spark, tmp_path, training, settings, p
         fit_katz(documents(spark, training), str(tmp_path))
 
 
+def test_spark_routes_to_many_shards_and_sums_their_answers(spark, tmp_path, training, monkeypatch):
+    def store_checked(rows, purpose):
+        plan = planned(rows)
+        assert "partial_sum(score" in plan
+        assert plan.count("MapInArrow") <= 2
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(katz_scoring, "materialize", store_checked)
+    model = fit_katz(documents(spark, training), str(tmp_path), Katz(shard_tokens=14))
+    assert model.shards > 256
+    # Unseen trigrams that end alike make different shards pass on the very same question.
+    texts = [training[9], " of only ".join(training[9].split())]
+    scored, plain = score_katz(documents(spark, texts), model, passes=1), PlainKatz(training)
+    for row, text in zip(scored.orderBy("doc_id").collect(), texts, strict=True):
+        assert row[1:] == pytest.approx(plain.row(text), rel=1e-9)
+
+
 @pytest.mark.parametrize("learned", [len(odd_rows()), 0], ids=["trained", "untrained"])
 def test_odd_rows_are_summed_by_id(spark, tmp_path, learned):
     docs = with_clashing_columns(table(spark, odd_rows(), DOCUMENTS))
