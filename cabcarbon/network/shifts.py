@@ -5,12 +5,12 @@ meter vendor, serves one trip at a time, and works within one twelve-hour shift.
 the vehicle that became free most recently in the same zone, or else in the same travel area. Only
 the direct way between fares is counted, not cruising, so the empty miles are a low estimate.
 
-No task holds more than a few minutes of one place. Matches that span such blocks are found from
-the number of free vehicles that each block inherits, and chains are labelled by joins.
+Trips are shuffled once, in batches of whole depots. Of a depot too crowded for that, no task holds
+more than a few minutes of one place. Matches that span such blocks are found from the number of
+free vehicles that each block inherits, and chains are labelled by joins.
 """
 
-from dataclasses import dataclass
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,33 +19,21 @@ from cabcarbon.functions.clock import HOUR, MICROS_PER_SECOND, micros, slot
 from cabcarbon.functions.formulas import co2_kgs
 from cabcarbon.functions.hashing import trip_fingerprint
 from cabcarbon.network.areas import travel_areas
+from cabcarbon.network.depots import DEPOT, Columns, ShiftRules, chain_depots
+from cabcarbon.network.small_graphs import IN_MEMORY_EDGE_LIMIT, fetch_if_small
 from cabcarbon.operators.components import connected_components
 from cabcarbon.operators.geography import on_known_route
 from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.operators.ranking import binned_quantiles
-from cabcarbon.schemas import ROUTE, TRIP_TIMES
+from cabcarbon.schemas import DOUBLE, LONG, ROUTE, TRIP_TIMES, schema
 from cabcarbon.sources.scratch import checkpoint, materialize
 
 TRIP_DETAILS = ("vendorid", *TRIP_TIMES, "trip_distance", "co2_grams_per_mile")
-DEPOT = ["shift", "fleet", "vendor"]
+CHAINED = ["fleet", "chain", *TRIP_DETAILS, "empty_miles"]
 PLACE = [*DEPOT, "place"]
 
-
-@dataclass(frozen=True)
-class ShiftRules:
-    """What a vehicle can do between two fares.
-
-    ``block_seconds`` only sets how finely a busy place is shared among tasks; it changes no chain.
-    """
-
-    shift_hours: int = 12
-    first_shift_hour: int = 5
-    seconds_within_zone: int = 60
-    seconds_within_area: int = 600
-    max_idle_seconds: int = 3_600
-    max_empty_mph: float = 30.0
-    block_seconds: int = 300
-
+# Small depots are chained together, about so many trips at a time.
+BATCH_TRIPS = 50_000
 
 SHIFT_RULES = ShiftRules()
 
@@ -122,31 +110,18 @@ def _hand_over(
     )
 
 
-def chain_trips(trips: DataFrame, rules: ShiftRules = SHIFT_RULES) -> DataFrame:
-    """Every trip with a number that its whole ``chain`` shares, and the ``empty_miles`` to it."""
-    shift_clock = f"pickup_datetime - INTERVAL '{rules.first_shift_hour}' HOUR"
-    described = trips.select(
-        slot(shift_clock, rules.shift_hours * HOUR).alias("shift"),
-        "fleet",
-        F.coalesce(F.col("vendorid").cast("string"), F.lit("")).alias("vendor"),
-        trip_fingerprint().alias("fingerprint"),
-        F.monotonically_increasing_id().alias("number"),
-        *ROUTE,
-        *TRIP_DETAILS,
-    )
-    stored = materialize(described, "shift-trips")
-    routes = checkpoint(_typical_miles(stored))
-    areas = broadcast_if_small(checkpoint(travel_areas(routes)))
-    miles = broadcast_if_small(routes)
-
-    events = _events(stored, areas)
+def _chain_by_joins(
+    trips: DataFrame, areas: DataFrame, routes: DataFrame, rules: ShiftRules
+) -> DataFrame:
+    """Chain depots of any size, at the price of a shuffle for every step."""
+    events, miles = _events(trips, broadcast_if_small(areas)), broadcast_if_small(routes)
     in_zones = _hand_over(events, "zone", rules.seconds_within_zone, miles, rules)
     used = in_zones.selectExpr("stack(2, number, -1, previous, 1) AS (number, change)")
     unused = events.join(used, used.columns, "left_anti")
     links = in_zones.union(_hand_over(unused, "area", rules.seconds_within_area, miles, rules))
     chains = connected_components(links.select("number", "previous")).toDF("number", "chain")
     return (
-        stored.join(links, "number", "left")
+        trips.join(links, "number", "left")
         .join(chains, "number", "left")
         .selectExpr(
             "fleet",
@@ -157,6 +132,57 @@ def chain_trips(trips: DataFrame, rules: ShiftRules = SHIFT_RULES) -> DataFrame:
     )
 
 
+def _chain_in_batches(
+    trips: DataFrame, areas: Columns, routes: Columns, rules: ShiftRules
+) -> DataFrame:
+    """Chain depots that fit in a task, after one shuffle."""
+    context = trips.sparkSession.sparkContext
+    zone_map = context.broadcast((areas, routes))
+    batches = max(trips.count() // BATCH_TRIPS, context.defaultParallelism)
+    fields = schema(trips.schema, chain=LONG, empty_miles=DOUBLE)
+
+    def chain(batch: pa.Table) -> pa.Table:
+        return chain_depots(batch, *zone_map.value, rules).select(CHAINED)
+
+    batched = trips.withColumn("batch", F.pmod(F.xxhash64(*DEPOT), F.lit(batches))).groupBy("batch")
+    return batched.applyInArrow(chain, schema(**{name: fields[name].dataType for name in CHAINED}))
+
+
+def _depots_to_split(trips: DataFrame, rules: ShiftRules) -> DataFrame:
+    """The hash of each ``depot`` that is too large for a task, or lacks a fleet or a time."""
+    has_gaps = F.expr(" OR ".join(f"{name} IS NULL" for name in ("fleet", *TRIP_TIMES)))
+    is_split = (F.count("*") > rules.depot_trips) | F.bool_or(has_gaps)
+    depots = trips.groupBy(F.xxhash64(*DEPOT).alias("depot")).agg(is_split.alias("is_split"))
+    return checkpoint(depots.where("is_split").select("depot"))
+
+
+def chain_trips(trips: DataFrame, rules: ShiftRules = SHIFT_RULES) -> DataFrame:
+    """Every trip with a number that its whole ``chain`` shares, and the ``empty_miles`` to it."""
+    shift_clock = f"pickup_datetime - INTERVAL '{rules.first_shift_hour}' HOUR"
+    described = trips.select(
+        slot(shift_clock, rules.shift_hours * HOUR).alias("shift"),
+        "fleet",
+        F.coalesce(F.col("vendorid").cast("string"), F.lit("")).alias("vendor"),
+        trip_fingerprint().alias("fingerprint"),
+        F.monotonically_increasing_id().alias("number"),
+        *ROUTE,
+        *TRIP_DETAILS,
+    )
+    stored = materialize(described, "shift-trips")
+    routes = checkpoint(_typical_miles(stored))
+    areas = checkpoint(travel_areas(routes))
+    zone_map = [fetch_if_small(table, IN_MEMORY_EDGE_LIMIT) for table in (areas, routes)]
+    if None in zone_map:
+        return _chain_by_joins(stored, areas, routes, rules)
+    if (split := _depots_to_split(stored, rules)).isEmpty():
+        return _chain_in_batches(stored, *zone_map, rules)
+
+    split, is_listed = broadcast_if_small(split), F.xxhash64(*DEPOT) == F.col("depot")
+    ordinary = _chain_in_batches(stored.join(split, is_listed, "left_anti"), *zone_map, rules)
+    crowded = _chain_by_joins(stored.join(split, is_listed, "left_semi"), areas, routes, rules)
+    return ordinary.union(crowded)
+
+
 def vehicle_shifts(chained: DataFrame) -> DataFrame:
     """One row per chain of ``chain_trips``: its miles and CO2, with a fare and empty."""
     return (

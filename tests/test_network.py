@@ -14,7 +14,7 @@ from cabcarbon.schemas import LONG, ROUTE, schema
 from cabcarbon.sources.literals import literal_frame
 from tests.builders import co2_trips, later, records, trip, values
 from tests.comparison import assert_same_rows
-from tests.plans import session_settings
+from tests.plans import planned, session_settings
 
 EITHER_WAY = pytest.mark.parametrize("limit", [IN_MEMORY_EDGE_LIMIT, 0], ids=["memory", "cluster"])
 
@@ -174,3 +174,34 @@ def test_chains_are_drivable_and_hold_every_trip_once(awkward):
         assert rules.seconds_within_zone <= idle < rules.max_idle_seconds + 1
         assert following["empty_miles"] <= rules.max_empty_mph * idle / 3600
         assert earlier["vendorid"] == following["vendorid"]
+
+
+def test_ordinary_depots_are_chained_with_one_shuffle(awkward):
+    plan = planned(shifts.chain_trips(awkward.co2_trips()))
+    assert plan.count("Exchange") == 1
+    assert "Join" not in plan
+
+
+@pytest.mark.parametrize(("depot_trips", "block_seconds"), [(0, 7), (500, 300), (0, 10**6)])
+def test_splitting_crowded_depots_changes_no_chain(spark, warehouse, depot_trips, block_seconds):
+    draw, zones = random.Random(1), [1, 1, 2, 2, 3, 4, 5, None]
+    rows = [
+        trip(
+            later(draw.randrange(15_000, 27_000, 60)),
+            draw.randrange(60, 900, 60),
+            draw.choice([0.5, 1.0, 4.0]),
+            draw.choices(zones, k=2),
+            vendorid=draw.choice([1, 1, 1, 1, 2, None]),
+        )
+        for _ in range(3_000)
+    ]
+    trips = warehouse.save("trips", co2_trips(spark, rows))
+    split = shifts.ShiftRules(depot_trips=depot_trips, block_seconds=block_seconds)
+    whole = shifts.chain_trips(trips).toArrow()
+    assert len(whole["chain"].unique()) < whole.num_rows / 2
+    assert_same_rows(shifts.chain_trips(trips, split), whole)
+
+
+def test_trips_without_zones_are_chains_of_their_own(spark):
+    trips = co2_trips(spark, [trip(later(2_000 * n), route=(None, None)) for n in range(3)])
+    assert values(shifts.vehicle_shifts(shifts.chain_trips(trips)), "trips") == [1, 1, 1]
