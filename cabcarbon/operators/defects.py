@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.functions.formulas import HAS_DISTANCE, HAS_DURATION
 from cabcarbon.functions.hashing import trip_fingerprint
-from cabcarbon.operators.cleaning import any_of, broken_rules
+from cabcarbon.operators.cleaning import any_of, broken_rules, split_repeats
 from cabcarbon.operators.grids import fill_grid, fleet_grid
 from cabcarbon.schemas import TRIP_IDENTITY
 from cabcarbon.settings import FLEETS, LIMITS, Fleet, Limits
@@ -32,8 +32,9 @@ def row_checks(limits: Limits = LIMITS) -> dict[str, Column]:
 
 def checked_trips(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """One row per distinct trip, with its number of ``copies`` and a flag for each row check."""
-    copies = rows.groupBy(*TRIP_IDENTITY).agg(F.count("*").alias("copies"))
-    return copies.withColumns(row_checks(limits))
+    single, repeats = split_repeats(rows.select(*TRIP_IDENTITY))
+    counted = repeats.groupBy(*TRIP_IDENTITY).agg(F.count("*").alias("copies"))
+    return single.selectExpr("*", "1L AS copies").union(counted).withColumns(row_checks(limits))
 
 
 def checked_fingerprints(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame:

@@ -32,7 +32,7 @@ def clean(
     Given a stored table, the cleaned trips become stale when that table changes.
 
     The audit's check ``rows`` gives each fleet's rows before, after and removed. Its raw counts
-    are observed while the cleaned trips are written, so the raw rows are shuffled only once.
+    are observed while the cleaned trips are written, and only repeated trips are shuffled whole.
     """
     affected = defects.rows_affected(limits)
     counters = [

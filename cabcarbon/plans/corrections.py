@@ -35,8 +35,9 @@ def dedupe_in_place(raw_table: Table) -> DataFrame:
     def without_repeats(raw: DataFrame) -> DataFrame:
         if not is_split_by_file:
             return cleaning.first_deliveries(raw)
-        other_deliveries(raw_table).append(cleaning.later_deliveries(raw))
-        return cleaning.first_deliveries(raw).hint("rebalance", *reissues.FILE)
+        flagged = cleaning.flag_repeats(raw)
+        other_deliveries(raw_table).append(cleaning.later_deliveries(flagged))
+        return cleaning.first_deliveries(flagged)
 
     return raw_table.untracked.rewrite(without_repeats)
 

@@ -31,3 +31,17 @@ def executed(rows: DataFrame) -> str:
     """Run a query, and return the plan with which adaptive execution ended."""
     rows.toArrow()
     return planned(rows).partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Run a query, and count the rows of all its shuffles that carry a column."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        carries = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
