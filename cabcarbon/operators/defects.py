@@ -41,11 +41,13 @@ def checked_fingerprints(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """Like ``checked_trips``, but shuffling a hash of each trip instead of its columns.
 
     Equal hashes can make different trips pass as copies, never the reverse. Finding no copies
-    here therefore proves that there are none.
+    here therefore proves that there are none. The flags travel as the bits of one number.
     """
-    flags = [check.alias(name) for name, check in row_checks(limits).items()]
-    grouped = rows.groupBy("pickup_datetime", trip_fingerprint(), "fleet", *flags)
-    return grouped.agg(F.count("*").alias("copies"))
+    checks = row_checks(limits)
+    bits = sum(check.cast("int") * (1 << bit) for bit, check in enumerate(checks.values()))
+    flags = {name: F.bit_get("bits", F.lit(bit)) == 1 for bit, name in enumerate(checks)}
+    grouped = rows.groupBy(trip_fingerprint().alias("fingerprint"), "fleet", bits.alias("bits"))
+    return grouped.agg(F.count("*").alias("copies")).withColumns(flags).drop("bits")
 
 
 def rows_affected(limits: Limits = LIMITS) -> dict[str, Column]:

@@ -4,6 +4,7 @@ import shutil
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cabcarbon import FLEETS
@@ -68,3 +69,9 @@ def test_scattered_arrivals_still_meet_all_their_copies(spark, warehouse, monkey
     clean.store_cleaned(scattered, warehouse)
     clean.merge_new_trips(scattered, warehouse, "new")
     assert values(warehouse.cleaned_trips.read(), "load_batch") == ["base"] * 12
+
+
+def test_trips_are_stored_tightly_compressed(spark, warehouse):
+    clean.store_cleaned(raw_frame(spark, [trip()]), warehouse)
+    (part,) = data_files(warehouse.cleaned_trips.path)
+    assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
