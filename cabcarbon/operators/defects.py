@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from cabcarbon.functions.formulas import HAS_DISTANCE, HAS_DURATION
 from cabcarbon.functions.hashing import trip_fingerprint
-from cabcarbon.operators.cleaning import any_of, broken_rules, split_repeats
+from cabcarbon.operators.cleaning import (
+    MAY_REPEAT,
+    any_of,
+    broken_rules,
+    flag_repeats,
+    split_repeats,
+)
 from cabcarbon.operators.grids import fill_grid, fleet_grid
-from cabcarbon.schemas import TRIP_IDENTITY
+from cabcarbon.schemas import TRIP_COLUMNS, TRIP_IDENTITY
 from cabcarbon.settings import FLEETS, LIMITS, Fleet, Limits
 
 
@@ -30,11 +36,30 @@ def row_checks(limits: Limits = LIMITS) -> dict[str, Column]:
     }
 
 
+def count_trips(rows: DataFrame, **kinds: Column) -> DataFrame:
+    """Per fleet and kind of trip, its rows as ``copies`` and the distinct ones as ``trips``.
+
+    Only possible repeats are grouped by their columns. All other rows of a kind share one group,
+    so tasks count them without holding them.
+    """
+    if_repeated = {name: F.expr(f"IF({MAY_REPEAT}, {name}, NULL)") for name in TRIP_COLUMNS}
+    trips = F.expr(f"IF({MAY_REPEAT}, 1, copies)")
+    return (
+        flag_repeats(rows)
+        .withColumns(kinds | if_repeated)
+        .groupBy(*TRIP_IDENTITY, MAY_REPEAT, *kinds)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("fleet", *kinds)
+        .agg(F.sum("copies").alias("copies"), F.sum(trips).alias("trips"))
+    )
+
+
 def checked_trips(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """One row per distinct trip, with its number of ``copies`` and a flag for each row check."""
     single, repeats = split_repeats(rows.select(*TRIP_IDENTITY))
     counted = repeats.groupBy(*TRIP_IDENTITY).agg(F.count("*").alias("copies"))
-    return single.selectExpr("*", "1L AS copies").union(counted).withColumns(row_checks(limits))
+    copies = single.selectExpr("*", "1L AS copies").union(counted)
+    return copies.withColumns(row_checks(limits) | {"trips": F.lit(1)})
 
 
 def checked_fingerprints(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame:
@@ -47,13 +72,14 @@ def checked_fingerprints(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     bits = sum(check.cast("int") * (1 << bit) for bit, check in enumerate(checks.values()))
     flags = {name: F.bit_get("bits", F.lit(bit)) == 1 for bit, name in enumerate(checks)}
     grouped = rows.groupBy(trip_fingerprint().alias("fingerprint"), "fleet", bits.alias("bits"))
-    return grouped.agg(F.count("*").alias("copies")).withColumns(flags).drop("bits")
+    copies = grouped.agg(F.count("*").alias("copies"))
+    return copies.withColumns(flags | {"trips": F.lit(1)}).drop("bits")
 
 
 def rows_affected(limits: Limits = LIMITS) -> dict[str, Column]:
-    """For each check of the audit, how many rows one row of ``checked_trips`` adds to it."""
+    """For each check of the audit, how many rows the ``copies`` of some ``trips`` add to it."""
     flagged = {name: F.expr(f"IF({name}, copies, 0)") for name in row_checks(limits)}
-    return {"rows": F.col("copies"), "duplicates": F.col("copies") - 1, **flagged}
+    return {"rows": F.col("copies"), "duplicates": F.expr("copies - trips"), **flagged}
 
 
 def defect_counts(
@@ -98,9 +124,9 @@ def cleaning_audit(
     names = ["raw_count", "cleaned_count"]
     stages = F.when(is_rejected, F.lit(names[:1])).otherwise(F.lit(names))
     both = (
-        checked_trips(raw, limits)
+        count_trips(raw, **row_checks(limits))
         .withColumn("stage", F.explode(stages))
-        .withColumn("copies", F.expr("IF(stage = 'raw_count', copies, 1)"))
+        .withColumn("copies", F.expr("IF(stage = 'raw_count', copies, trips)"))
     )
     counts = defect_counts(both, limits, ["fleet", "stage"]).groupBy("fleet", "check_name")
     side_by_side = counts.pivot("stage", names).sum("row_count")
