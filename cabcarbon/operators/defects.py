@@ -142,12 +142,8 @@ def row_outcomes(
         "not_positive": F.expr(f"({HAS_DISTANCE} AND {HAS_DURATION}) IS NOT TRUE"),
     }
     fates = [F.when(applies, name) for name, applies in removals.items()]
-    counts = (
-        raw.groupBy(*TRIP_IDENTITY)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("fleet", F.coalesce(*fates, F.lit("kept")).alias("fate"))
-        .agg(F.count("*").alias("originals"), F.sum(F.col("copies") - 1).alias("repeats"))
-        .selectExpr("fleet", "stack(2, fate, originals, 'duplicate', repeats) AS (outcome, part)")
+    counts = count_trips(raw, fate=F.coalesce(*fates, F.lit("kept"))).selectExpr(
+        "fleet", "stack(2, fate, trips, 'duplicate', copies - trips) AS (outcome, part)"
     )
     outcomes = F.posexplode(F.lit(["duplicate", *removals, "kept"])).alias("position", "outcome")
     fleet_rows = F.sum("row_count").over(Window.partitionBy("fleet"))
