@@ -9,6 +9,7 @@ from cabcarbon.operators.enrichment import enrich
 from cabcarbon.schemas import ENRICHED_TRIPS
 from cabcarbon.settings import FLEETS, Fleet
 from cabcarbon.sources import csv_files
+from cabcarbon.sources.splits import in_small_splits
 from cabcarbon.sources.warehouse import Warehouse, sql_string
 
 
@@ -18,7 +19,9 @@ def transform(source: Warehouse, target: Warehouse, fleets: Sequence[Fleet] = FL
     Each fleet's ``vehicle_type`` says which row of the stored lookup applies to it.
     """
     spark, inputs = source.spark, (source.cleaned_trips, source.vehicle_emissions)
-    cleaned, lookup = (spark.table(source.register(table)) for table in inputs)
+    cleaned_name, lookup_name = map(source.register, inputs)
+    cleaned = in_small_splits(spark, lambda session: session.table(cleaned_name))
+    lookup = spark.table(lookup_name)
     with target.enriched_trips.rebuilding(inputs, tuple(fleets)) as table:
         enriched = table.replace(enrich(cleaned, lookup, fleets))
         csv_files.write_export(enriched, target.exports_folder, fleets)
