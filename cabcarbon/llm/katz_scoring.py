@@ -7,7 +7,7 @@ that the table of words. Each step returns sums per document, so the texts thems
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,9 @@ from cabcarbon.sources.scratch import materialize
 QUESTIONS = 10
 NO_ID = -(2**63)
 
+# A task passes on its running sums when they are of more documents than this.
+HELD_DOCUMENTS = 1 << 20
+
 SUMS = ("n_tokens", "n_known", "log_counts", "score")
 ANSWERS = pa.schema(
     {
@@ -53,11 +56,34 @@ def _sums(doc_ids: np.ndarray, **terms: np.ndarray) -> pa.RecordBatch:
     return _answers(doc_id=ids, **{name: np.bincount(rows, term) for name, term in terms.items()})
 
 
+def _added_up(answers: Batches, sums: Sequence[str]) -> Batches:
+    """Add up the sums of all shards of a task per document, and let open questions pass."""
+
+    def total(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts)
+        return _sums(rows["doc_id"].to_numpy(), **{name: rows[name].to_numpy() for name in sums})
+
+    held, pending = [], 0
+    for batch in answers:
+        if batch["score"].null_count:
+            yield batch
+        elif batch.num_rows:
+            held.append(batch)
+            pending += batch.num_rows
+            if pending >= held[0].num_rows:
+                held, pending = [total(held)], 0
+                if held[0].num_rows > HELD_DOCUMENTS:
+                    yield held.pop()
+    if held:
+        yield total(held)
+
+
 def _answered(
     parcels: DataFrame, router: Router, answer: Callable, asked: Sequence[str], sums: Sequence[str]
 ) -> DataFrame:
     """Each document's ``sums``, and the ``copies`` of each open question in ``asked``."""
-    answers = router.deliver(parcels, answer, from_arrow_schema(ANSWERS))
+    combine = partial(_added_up, sums=sums)
+    answers = router.deliver(parcels, answer, from_arrow_schema(ANSWERS), combine)
     totals = [*(F.sum(name).alias(name) for name in sums), F.count("*").alias("copies")]
     return materialize(answers.groupBy("doc_id", *asked).agg(*totals), "answers")
 

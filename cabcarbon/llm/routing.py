@@ -67,18 +67,29 @@ class Router:
     tasks: int
 
     def deliver(
-        self, parcels: DataFrame, task: Callable[[int, Parcels], Batches], schema: StructType | str
+        self,
+        parcels: DataFrame,
+        task: Callable[[int, Parcels], Batches],
+        schema: StructType | str,
+        combine: Callable[[Batches], Batches] | None = None,
     ) -> DataFrame:
         """Stream each shard's parcels through a task, in the order of their kinds.
 
-        Parcels with a column ``lane`` go to one call of the task per lane.
+        Parcels with a column ``lane`` go to one call of the task per lane. With ``combine``, each
+        core takes its shards one after another, and streams all their results through that.
         """
 
-        def run(batches: Batches) -> Batches:
+        def results(batches: Batches) -> Batches:
             for (shard, _), group in groupby(rows_of(batches), itemgetter("shard", "lane")):
                 yield from task(shard, group)
 
+        def run(batches: Batches) -> Batches:
+            return combine(results(batches)) if combine else results(batches)
+
         if "lane" not in parcels.columns:
             parcels = parcels.withColumn("lane", F.lit(0))
         dealt = parcels.repartition(self.tasks, "shard", "lane")
-        return dealt.sortWithinPartitions("shard", "lane", "kind").mapInArrow(run, schema)
+        ordered = dealt.sortWithinPartitions("shard", "lane", "kind")
+        if combine:
+            ordered = ordered.coalesce(parcels.sparkSession.sparkContext.defaultParallelism)
+        return ordered.mapInArrow(run, schema)

@@ -11,6 +11,7 @@ from cabcarbon.llm import katz_scoring, queries
 from cabcarbon.llm.katz import Katz, KatzModel, fit_katz
 from cabcarbon.llm.katz_scoring import score_katz
 from cabcarbon.llm.ngram_shards import good_turing
+from cabcarbon.llm.routing import Router
 from cabcarbon.sources.scratch import materialize
 from tests.llm.corpora import (
     DOCUMENTS,
@@ -121,6 +122,26 @@ def test_spark_routes_to_many_shards_and_sums_their_answers(spark, tmp_path, tra
         assert row[1:] == pytest.approx(plain.row(text), rel=1e-9)
 
 
+@pytest.mark.parametrize("held", [1_000, 3], ids=["all-held", "passed-on-early"])
+def test_a_task_answers_once_for_all_its_shards(spark, tmp_path, training, monkeypatch, held):
+    model = fit_katz(documents(spark, training), str(tmp_path), Katz(shard_tokens=100))
+    deliver, most = Router.deliver, []
+
+    def counting(*arguments):
+        answers = materialize(deliver(*arguments), "answers")
+        sums = Counter(row.doc_id for row in answers.where("score IS NOT NULL").collect())
+        most.append(max(sums.values()))
+        return answers
+
+    monkeypatch.setattr(Router, "deliver", counting)
+    monkeypatch.setattr(katz_scoring, "HELD_DOCUMENTS", held)
+    texts, plain = [prose(200, n, vocabulary=300) for n in range(10)], PlainKatz(training)
+    scored = score_katz(documents(spark, texts), model, passes=1)
+    assert (max(most) <= spark.sparkContext.defaultParallelism) == (held >= len(texts))
+    for row, text in zip(scored.orderBy("doc_id").collect(), texts, strict=True):
+        assert row[1:] == pytest.approx(plain.row(text), rel=1e-9)
+
+
 @pytest.mark.parametrize("learned", [len(odd_rows()), 0], ids=["trained", "untrained"])
 def test_odd_rows_are_summed_by_id(spark, tmp_path, learned):
     docs = with_clashing_columns(table(spark, odd_rows(), DOCUMENTS))
