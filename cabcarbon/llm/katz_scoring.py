@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cabcarbon.llm.blocks import run_starts, text_blocks
-from cabcarbon.llm.katz import KatzModel, releasing_shuffles, shuffle_partitions
+from cabcarbon.llm.katz import KatzModel, in_small_batches, releasing_shuffles, shuffle_partitions
 from cabcarbon.llm.ngram_shards import Lexicon, Lookup, run_totals, word_totals
 from cabcarbon.llm.parcels import sort_order, unpack
 from cabcarbon.llm.routing import PARCEL, Batches, Parcels, Router, post, unpacked
@@ -231,7 +231,7 @@ def score_katz(docs: DataFrame, model: KatzModel, passes: int = 2) -> DataFrame:
     """
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
     texts, shared = docs.select(doc_id, "text"), model.share_lexicon()
-    with releasing_shuffles(model.spark):
+    with releasing_shuffles(model.spark), in_small_batches(model.spark):
         turns = [_ask_trigrams(texts, model, shared, turn, passes) for turn in range(passes)]
         answers = reduce(DataFrame.union, turns)
         lower = _ask_bigrams(answers.where("shard IS NOT NULL"), model, shared)

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow as pa
 import pytest
 
 from cabcarbon.llm import katz_scoring, queries
@@ -142,6 +143,27 @@ def test_a_task_answers_once_for_all_its_shards(spark, tmp_path, training, monke
         assert row[1:] == pytest.approx(plain.row(text), rel=1e-9)
 
 
+def test_many_large_parcels_reach_a_task_in_small_batches(spark, tmp_path, training, monkeypatch):
+    parcels = spark.range(0, 300, 1, 1).selectExpr("binary(repeat(string(id % 10), 100000)) data")
+    largest = []
+
+    def sizes(batches):
+        yield pa.record_batch({"size": [max(batch.nbytes for batch in batches)]})
+
+    def largest_batch():
+        return parcels.mapInArrow(sizes, "size long").first().size
+
+    def store_probed(rows, purpose):
+        largest.append(largest_batch())
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(katz_scoring, "materialize", store_probed)
+    docs, usual = documents(spark, training), largest_batch()
+    score_katz(docs, fit_katz(docs, str(tmp_path)), passes=1)
+    assert max(largest) < 5 << 20
+    assert largest_batch() == usual > 25 << 20
+
+
 @pytest.mark.parametrize("learned", [len(odd_rows()), 0], ids=["trained", "untrained"])
 def test_odd_rows_are_summed_by_id(spark, tmp_path, learned):
     docs = with_clashing_columns(table(spark, odd_rows(), DOCUMENTS))
