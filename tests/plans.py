@@ -1,9 +1,12 @@
 """Looking at physical plans."""
 
 import io
+import time
 from collections.abc import Mapping
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,6 +36,25 @@ def executed(rows: DataFrame) -> str:
     return planned(rows).partition("== Initial Plan ==")[0]
 
 
+def failing_if_held(rows: DataFrame, folder: Path) -> DataFrame:
+    """Rows that fail a write into a folder if a task reads them all before it begins a part."""
+    earlier = set(folder.rglob("part-*"))
+
+    def relay(batches):
+        count, own_parts = 0, f"part-{TaskContext.get().partitionId():05d}-*"
+        for batch in batches:
+            count += 1
+            yield batch
+        deadline = time.monotonic() + 20
+        # The last batch may still lie in a buffer, so only an earlier one must have been written.
+        while count > 1 and folder.exists() and set(folder.rglob(own_parts)) <= earlier:
+            if time.monotonic() > deadline:
+                raise TimeoutError("The task holds all its rows")
+            time.sleep(0.05)
+
+    return rows.mapInArrow(relay, rows.schema)
+
+
 def shuffled_rows(rows: DataFrame, column: str) -> int:
     """Run a query, and count the rows of all its shuffles that carry a column."""
 

@@ -1,5 +1,7 @@
 """How many rows a task gets, and when rows are moved before they are written."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +11,12 @@ from cabcarbon import YELLOW, Dataset
 from cabcarbon.operators import cleaning
 from cabcarbon.plans import load
 from cabcarbon.sources import splits
+from cabcarbon.sources.trip_files import TripFiles
 from tests.builders import data_files, values, write_with_damaged_page
-from tests.plans import planned, session_settings
+from tests.plans import failing_if_held, planned, session_settings
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 ROWS = 40_000
 
 
@@ -83,3 +87,26 @@ def test_duplicate_removal_reads_delivered_trips_in_small_tasks(spark, tmp_path,
     raw = Dataset(spark, str(tmp_path), [YELLOW]).raw_trips()
     assert max(values(raw.groupBy(F.spark_partition_id()).count(), "count")) < ROWS / 4
     assert values(cleaning.distinct_trips(raw), "vendorid") == list(range(ROWS))
+
+
+def write_one_row_group(path):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    rows = pa.table({"vendorid": range(ROWS)})
+    pq.write_table(rows, path, use_dictionary=False, data_page_size=4 << 10)
+
+
+@pytest.fixture
+def no_rows_held(spark, warehouse, monkeypatch):
+    """A session with Spark's own way of writing, in which a load fails if it holds its rows."""
+    read, folder = TripFiles.rows, Path(warehouse.raw_trips.path)
+    monkeypatch.setattr(TripFiles, "rows", lambda files: failing_if_held(read(files), folder))
+    with session_settings(spark, {OPEN_WRITERS: "0"}):
+        yield
+        assert spark.conf.get(OPEN_WRITERS) == "0"
+
+
+def test_a_resumed_load_writes_a_row_group_while_reading_it(tmp_path, warehouse, no_rows_held):
+    for month in ("01", "02"):
+        write_one_row_group(tmp_path / f"landing/yellow_tripdata_2024-{month}.parquet")
+        assert load.load_new_files(str(tmp_path / "landing"), warehouse, [YELLOW]) == 1
+    assert values(warehouse.raw_trips.read(), "vendorid") == sorted([*range(ROWS)] * 2)
