@@ -110,3 +110,16 @@ def test_a_resumed_load_writes_a_row_group_while_reading_it(tmp_path, warehouse,
         write_one_row_group(tmp_path / f"landing/yellow_tripdata_2024-{month}.parquet")
         assert load.load_new_files(str(tmp_path / "landing"), warehouse, [YELLOW]) == 1
     assert values(warehouse.raw_trips.read(), "vendorid") == sorted([*range(ROWS)] * 2)
+
+
+def test_a_file_damaged_near_its_end_leaves_no_written_rows(tmp_path, warehouse, no_rows_held):
+    damaged, whole = (tmp_path / f"landing/yellow_tripdata_2024-0{n}.parquet" for n in (1, 2))
+    write_one_row_group(whole)
+    # Made-up damage: the last pages are overwritten, and the footer stays readable.
+    content = bytearray(whole.read_bytes())
+    content[-20_000:-5_000] = b"\xff" * 15_000
+    damaged.write_bytes(content)
+    load.refresh_trips(str(whole.parent), warehouse, [YELLOW], [2024])
+    landed = warehouse.table("file_status").read().where("status <> 'missing'")
+    assert values(landed, "status", "row_count") == [("failed", 0), ("loaded", ROWS)]
+    assert values(warehouse.raw_trips.read(), "vendorid") == list(range(ROWS))
