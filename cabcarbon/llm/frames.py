@@ -95,14 +95,18 @@ def join_salted(rows: DataFrame, totals: DataFrame, key: str, salt_by: str, how:
     return rows.withColumn("salt", _salt(salt_by)).join(copies, [key, "salt"], how).drop("salt")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, is_large: bool = False
+) -> DataFrame:
     """Add each row's position in a global order, from 0, without a global window.
 
     Ranges of the order are sorted in parallel and stored. A row's number is its place in its range
-    plus the sizes of the ranges before, of which there is one per shuffle partition.
+    plus the sizes of the ranges before, of which there is one per shuffle partition. With
+    ``is_large``, meant for rows with whole texts, the stored copy is compressed more tightly.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(ranges.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    placed = ranges.withColumn(name, F.monotonically_increasing_id())
+    stored = materialize(placed, "numbered", is_large)
     own_range = F.shiftright(name, POSITION_BITS)
     part, shift = unused_name(stored, "range"), unused_name(stored, "shift")
     before = F.sum("count").over(Window.orderBy(part)) - F.col("count")

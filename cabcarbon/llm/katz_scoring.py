@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cabcarbon.llm.blocks import run_starts, text_blocks
-from cabcarbon.llm.katz import KatzModel, in_small_batches, releasing_shuffles, shuffle_partitions
+from cabcarbon.llm.katz import KatzModel, in_small_batches, shuffle_partitions
 from cabcarbon.llm.ngram_shards import Lexicon, Lookup, run_totals, word_totals
 from cabcarbon.llm.parcels import sort_order, unpack
 from cabcarbon.llm.routing import PARCEL, Batches, Parcels, Router, post, unpacked
+from cabcarbon.session import releasing_shuffles
 from cabcarbon.sources.scratch import materialize
 
 # This kind of parcel sorts after the model's, so that a task has its shard before any question.

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.frames import named, number_rows, unused_name
+from cabcarbon.session import releasing_shuffles
+from cabcarbon.sources.table import LARGE_TABLE_CODEC
 
 FEISTEL_STEPS = 8
 
@@ -81,7 +83,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         raise ValueError("There must be at least one shard")
     number = unused_name(docs, "row_number")
     content = F.xxhash64(F.to_json(F.struct(*map(named, docs.columns))))
-    numbered = number_rows(docs.withColumn(number, content), ["doc_id", number], number)
+    hashed = docs.withColumn(number, content)
+    with releasing_shuffles(docs.sparkSession):
+        numbered = number_rows(hashed, ["doc_id", number], number, is_large=True)
     position = Permutation(numbered.count(), seed).forward(F.col(number))
     places = {
         "shard": (F.col(number) % shards).cast("int"),
@@ -90,16 +94,19 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     return numbered.withColumn(number, position).withColumns(places).drop(number)
 
 
-def write_shards(placed: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
+def write_shards(
+    placed: DataFrame, folder: str, rows_per_file: int = 100_000, codec: str = LARGE_TABLE_CODEC
+) -> None:
     """Write rows with a shard and a slot to a new folder, as ``shard=<n>/slot_block=<m>/``.
 
     Each block is one file of consecutive slots, in order, so that many tasks write a large shard.
+    The numbered copy, one shuffle and the shards lie on disk together, hence the tight ``codec``.
     """
     files = ["shard", "slot_block"]
-    (
+    blocks = (
         placed.withColumn("slot_block", F.expr(f"slot DIV {rows_per_file}"))
         .repartition(*files)
         .sortWithinPartitions(*files, "slot")
-        .write.partitionBy(*files)
-        .parquet(folder)
     )
+    with releasing_shuffles(placed.sparkSession):
+        blocks.write.parquet(folder, partitionBy=files, compression=codec)

@@ -1,7 +1,10 @@
 """The Feistel shuffle is a reproducible bijection onto gapless shards."""
 
+import time
 import zlib
 from collections import Counter
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,7 +13,9 @@ from pyspark.sql import functions as F
 
 from cabcarbon.llm import queries
 from cabcarbon.llm.sharding import Permutation, assign_shards, write_shards
-from tests.llm.corpora import DOCUMENTS, odd_rows, table, with_clashing_columns
+from cabcarbon.sources.scratch import shared_folder
+from tests.builders import data_files, values
+from tests.llm.corpora import DOCUMENTS, documents, odd_rows, prose, table, with_clashing_columns
 from tests.plans import planned
 
 
@@ -62,6 +67,43 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
     assert slots == [list(range(10)), list(range(10, 20)), list(range(20, 25))]
 
 
+def test_the_numbered_copy_and_the_shards_each_take_less_disk_than_the_corpus(spark, tmp_path):
+    texts = [prose(400, seed) for seed in range(1_000)]
+    corpus, shards, scratch = str(tmp_path / "in"), str(tmp_path / "out"), shared_folder(spark)
+    documents(spark, texts).write.parquet(corpus)
+    earlier = data_files(scratch)
+    write_shards(assign_shards(spark.read.parquet(corpus), 4), shards)
+
+    corpus_bytes = sum(Path(file).stat().st_size for file in data_files(corpus))
+    for files in (data_files(scratch) - earlier, data_files(shards)):
+        assert 0 < sum(Path(file).stat().st_size for file in files) < 0.8 * corpus_bytes
+    assert values(spark.read.parquet(shards), "doc_id", "text") == list(enumerate(texts))
+
+
+def test_no_shuffle_of_the_texts_outlasts_its_step(spark, tmp_path):
+    local = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in local for file in Path(folder).rglob("shuffle_*.data")}
+
+    def assert_released():
+        # Spark removes the files in the background.
+        deadline = time.monotonic() + 10
+        while True:
+            with suppress(FileNotFoundError):
+                held = sum(file.stat().st_size for file in shuffle_files() - earlier)
+                if held < sum(map(len, texts)) / 20:
+                    return
+            assert time.monotonic() < deadline, "The shuffled texts are still on disk"
+            time.sleep(0.05)
+
+    texts, earlier = [prose(400, seed) for seed in range(200)], shuffle_files()
+    placed = assign_shards(documents(spark, texts), 4)
+    assert_released()
+    write_shards(placed, str(tmp_path / "out"))
+    assert_released()
+
+
 def test_the_sample_fills_forty_equal_shards(spark, sample_folder):
     rows = queries.shard_assignment(spark, sample_folder).collect()
     assert sorted(row.slot * 40 + row.shard for row in rows) == list(range(len(rows)))
