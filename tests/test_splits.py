@@ -1,5 +1,6 @@
 """How many rows a task gets, and when rows are moved before they are written."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
@@ -50,6 +51,29 @@ def test_only_scattered_files_are_gathered_by_a_shuffle(spark, file, is_shuffled
     assert values(by_file, "id") == list(range(1_000))
 
 
+@pytest.mark.parametrize(
+    ("count", "file", "is_shuffled"),
+    [
+        (1_200_000, "id % 32", True),
+        (1_200_000, "id DIV 10000", True),
+        (1_200_000, "id % 31", False),
+        (800_000, "id % 32", False),
+        (0, "id", False),
+    ],
+)
+def test_no_long_task_runs_out_of_open_parts(spark, tmp_path, count, file, is_shuffled):
+    rows = spark.range(0, count, 1, 1).selectExpr("id", f"{file} AS file")
+    by_file = splits.gathered(rows, "file")
+    with splits.writing_unsorted(spark):
+        by_file.write.parquet(str(tmp_path / "out"), partitionBy="file")
+    parts_by_task = defaultdict(list)
+    for part in data_files(tmp_path):
+        parts_by_task[part.name.split("-")[1]].append(pq.read_metadata(part).num_rows)
+    assert all(len(sizes) < 32 or sum(sizes) <= 1_000_000 for sizes in parts_by_task.values())
+    assert sum(map(sum, parts_by_task.values())) == count
+    assert ("Exchange" in planned(by_file)) == is_shuffled
+
+
 def test_a_long_file_is_loaded_by_small_tasks(landing, warehouse):
     load.refresh_trips(str(landing), warehouse, [YELLOW], years=None)
     assert_written_by_small_tasks(data_files(warehouse.raw_trips.path))
