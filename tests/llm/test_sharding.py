@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cabcarbon.llm import queries
 from cabcarbon.llm.sharding import Permutation, assign_shards, write_shards
-from cabcarbon.sources.scratch import shared_folder
 from tests.builders import data_files, values
 from tests.llm.corpora import DOCUMENTS, documents, odd_rows, prose, table, with_clashing_columns
 from tests.plans import planned
@@ -67,16 +66,18 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
     assert slots == [list(range(10)), list(range(10, 20)), list(range(20, 25))]
 
 
-def test_the_numbered_copy_and_the_shards_each_take_less_disk_than_the_corpus(spark, tmp_path):
+def test_the_numbered_copy_and_the_shards_each_take_less_disk_than_the_corpus(
+    spark, tmp_path, monkeypatch
+):
     texts = [prose(400, seed) for seed in range(1_000)]
-    corpus, shards, scratch = str(tmp_path / "in"), str(tmp_path / "out"), shared_folder(spark)
+    corpus, shards, scratch = (str(tmp_path / name) for name in ("in", "out", "scratch"))
+    monkeypatch.setattr("cabcarbon.sources.scratch.shared_folder", lambda spark: scratch)
     documents(spark, texts).write.parquet(corpus)
-    earlier = data_files(scratch)
     write_shards(assign_shards(spark.read.parquet(corpus), 4), shards)
 
-    corpus_bytes = sum(Path(file).stat().st_size for file in data_files(corpus))
-    for files in (data_files(scratch) - earlier, data_files(shards)):
-        assert 0 < sum(Path(file).stat().st_size for file in files) < 0.8 * corpus_bytes
+    corpus_bytes = sum(file.stat().st_size for file in data_files(corpus))
+    for files in (data_files(scratch), data_files(shards)):
+        assert 0 < sum(file.stat().st_size for file in files) < 0.8 * corpus_bytes
     assert values(spark.read.parquet(shards), "doc_id", "text") == list(enumerate(texts))
 
 
